@@ -16,7 +16,7 @@ _RECORD = rf'(?!\z)([^"\n]*+|{_CELL}(?:,{_CELL})*+)(?:\n|\z)'
 
 def csv_records(text: Column) -> Column:
     """The records of a file, blank ones included. Lines end in LF or CRLF; quoted line breaks stay."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit("﻿")), F.lit(_RECORD), 1)
+    return F.regexp_extract_all(F.ltrim(text, F.lit("\ufeff")), F.lit(_RECORD), 1)
 
 
 def csv_cells(record: Column) -> Column:
@@ -27,5 +27,5 @@ def csv_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside, rest = (F.regexp_extract(cell, rf'(?s)(?:"({_INSIDE_QUOTES})"?+)?+(.*+)', group) for group in (1, 2))
+    return F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)

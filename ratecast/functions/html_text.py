@@ -51,4 +51,4 @@ def _numbered_character(entity: Column) -> Column:
     digits = F.regexp_extract(entity, r"\A#[xX]?0*([0-9A-Fa-f]{1,7});?\z", 1)
     code = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
     is_character = code.between(1, _LAST_CODE_POINT) & ~code.between(0xD800, 0xDFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("�")
+    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")

@@ -1,5 +1,6 @@
 """The modelled layer: staging views, the feature view and the two marts."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ VIEWS = ("stg_interest_rates", *(f"stg_{name}" for name in SERIES), "stg_decisio
 TABLES = ("mart_annual", "mart_decisions")
 
 
-def build(lake: Lake, indicators: DataFrame, readings: Readings, decisions: DataFrame) -> None:
+def build(
+    lake: Lake, indicators: DataFrame, readings: Readings, decisions: DataFrame, country_name: str | None = None
+) -> None:
     """Create the session's views, rebuild both marts and register them in the catalog."""
     staged = stage(decisions)
     views = {
@@ -33,7 +36,7 @@ def build(lake: Lake, indicators: DataFrame, readings: Readings, decisions: Data
         view.createOrReplaceTempView(name)
     run_together(
         lake.spark,
-        partial(store_annual_mart, lake, indicators),
+        partial(store_annual_mart, lake, indicators, country_name),
         partial(store_decision_mart, lake, staged, readings),
         partial(quarantine_decisions, lake, decisions),
     )
@@ -57,28 +60,27 @@ def store_decision_mart(lake: Lake, staged: DataFrame, readings: Readings) -> Da
     return lake.decision_mart.read()
 
 
-def refresh_decision_mart(
-    lake: Lake, staged: DataFrame, readings: Readings, new_decisions: DataFrame, new_readings: DataFrame
-) -> None:
-    """Bring the stored mart up to date. `staged` and `readings` are everything, the new rows included.
+def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, since: date) -> None:
+    """Bring the stored mart up to date with new decisions and with the snapshots taken from `since` on.
 
     News dated on a day can change an economy's rows from that day on, and nothing else. Only economies
     with news are computed again, and only the rows that then differ from the stored ones are written.
+    Every decision that the mart lacks counts as new, so one that arrives long after its date is not missed.
     """
-    usable = new_readings.where(F.col("series").isin(*SERIES) & mart.is_complete())
-    news = new_decisions.select("economy_id", "decision_date").union(usable.select("economy_id", "obs_date"))
+    stored = lake.decision_mart.read()
+    new_decisions = staged.join(stored, "decision_id", "left_anti")
+    new_readings = readings.rows.where((F.col("snapshot_date") >= since) & mart.feeds_mart())
+    news = new_decisions.select("economy_id", "decision_date").union(new_readings.select("economy_id", "obs_date"))
     with cached(news.groupBy("economy_id").agg(F.min("decision_date").alias("disturbed_from"))) as disturbed:
         disturbed.count()
 
-        def of_disturbed(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, disturbed, ["economy_id"], "left_semi")
-
         def from_then_on(rows: DataFrame) -> DataFrame:
             dated = lookup_join(rows, disturbed, ["economy_id"])
             return dated.where(F.col("decision_date") >= F.col("disturbed_from")).drop("disturbed_from")
 
-        rebuilt = mart.decision_mart(of_disturbed(staged), readings._replace(rows=of_disturbed(readings.rows)))
-        compared = with_change_kind(from_then_on(rebuilt), from_then_on(lake.decision_mart.read()), ["decision_id"])
+        decisions = lookup_join(staged, disturbed, ["economy_id"], "left_semi")
+        rebuilt = mart.decision_mart(decisions, readings.of_economies(disturbed))
+        compared = with_change_kind(from_then_on(rebuilt), from_then_on(stored), ["decision_id"])
         lake.decision_mart.merge(compared.where(F.col("change_kind") != "unchanged"))
 
 

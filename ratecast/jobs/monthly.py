@@ -14,7 +14,9 @@ from ratecast.sources.downloads import downloads_from_table
 from ratecast.sources.tables import Inputs
 
 
-def refresh(lake: Lake, inputs: Inputs, run_date: date, settings: ModelSettings = ModelSettings()) -> None:
+def refresh(
+    lake: Lake, inputs: Inputs, decisions: DataFrame, run_date: date, settings: ModelSettings = ModelSettings()
+) -> None:
     """Land and clean both branches side by side; if both succeed, rebuild the marts and train.
 
     Every step replaces its own output, so a run that stopped is resumed by starting it again.
@@ -30,7 +32,7 @@ def refresh(lake: Lake, inputs: Inputs, run_date: date, settings: ModelSettings
 
     run_together(lake.spark, annual_branch, series_branch)
     readings = Readings.from_snapshot(lake.series_rows.read(run_date))
-    gold.build(lake, lake.annual_rows.read(run_date), readings, inputs.table("rate_decisions"))
+    gold.build(lake, lake.annual_rows.read(run_date), readings, decisions)
     training.train_meeting_models(lake, run_date, settings)
 
 

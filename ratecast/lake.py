@@ -108,7 +108,8 @@ class Lake:
     @property
     def decisions(self) -> Table:
         """Decisions as text. `origin` says how a row came: 'history', 'batch' or 'message'."""
-        return self._table("feed/decisions", f"{SCHEMAS['rate_decisions']}, origin string, page_id long, message_id long")
+        schema = f"{SCHEMAS['rate_decisions']}, origin string, page_id long, message_id long"
+        return self._table("feed/decisions", schema)
 
     @property
     def decision_topic(self) -> Topic:

@@ -65,7 +65,8 @@ class Classifier:
         )
 
         def write(path: str) -> None:
-            writes = (partial(model.write().overwrite().save, f"{path}/model-{n}") for n, model in enumerate(self.models))
+            writers = (model.write().overwrite() for model in self.models)
+            writes = (partial(writer.save, f"{path}/model-{n}") for n, writer in enumerate(writers))
             run_together(spark, partial(manifest.write.mode("overwrite").json, f"{path}/manifest"), *writes)
 
         location.replace_with(write)
@@ -84,8 +85,8 @@ class Classifier:
         """Add `_chances`, each label's probability, to the rows whose inputs are all present."""
         scored, outputs = df.withColumn("_vector", feature_vector(inputs)), []
         for n, model in enumerate(self.models):
-            columns = {"featuresCol": "_vector", "probabilityCol": f"_model_{n}", "rawPredictionCol": "", "predictionCol": ""}
-            scored = model.transform(scored, {model.getParam(name): value for name, value in columns.items()})
+            wanted = {model.featuresCol: "_vector", model.probabilityCol: f"_model_{n}"}
+            scored = model.transform(scored, {**wanted, model.rawPredictionCol: "", model.predictionCol: ""})
             outputs.append(vector_to_array(f"_model_{n}"))
         if len(outputs) > 1:
             against_rest = [F.get(output, 1) for output in outputs]

@@ -18,7 +18,7 @@ from ratecast.storage.scratch import cached
 MODEL_NAMES = ("logistic", "forest", "boosted")
 
 # Every step of a fit is a Spark job, so tasks should be worth starting and still fit in memory.
-_MIN_TASK_ROWS = 20_000
+_MIN_TASK_ROWS = 40_000
 _MAX_TASK_ROWS = 500_000
 # Boosting sets one training row in ten aside to see when more trees stop helping. Below this many rows
 # that would say nothing, and a few trees are all that the rows can support.
@@ -28,17 +28,21 @@ _TREES_WITHOUT_VALIDATION = 5
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The seed of every random choice, and the sizes of the models."""
+    """The seed of every random choice, and the sizes of the models.
+
+    Boosting stops before `boosted_max_trees` once a tree lowers the validation loss by less than the share
+    `boosted_min_gain`. Each level of each tree is a pass over the rows, so larger models cost accordingly.
+    """
 
     seed: int = 42
     logistic_iterations: int = 100
     logistic_tolerance: float = 1e-6
     forest_trees: int = 100
-    forest_depth: int = 8
+    forest_depth: int = 6
     boosted_max_trees: int = 100
     boosted_depth: int = 6
     boosted_learning_rate: float = 0.3
-    boosted_min_gain: float = 0.01
+    boosted_min_gain: float = 0.03
 
 
 def fit_classifiers(
@@ -56,7 +60,7 @@ def fit_classifiers(
     makes a fit repeatable, also when a lost partition is computed again.
     """
     spark = df.sparkSession
-    matrix = TrainingMatrix.assemble(df.select(*key, label, *features), features, label)
+    matrix = TrainingMatrix.assemble(df.select(*key, F.col(label).alias("_class"), *features), features, "_class")
     if len(matrix.labels) < 2:
         return {name: Classifier(name, features, matrix.labels) for name in names}
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(matrix.row_count / _MIN_TASK_ROWS))

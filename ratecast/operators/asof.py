@@ -7,6 +7,7 @@ walks it sees at most one per calendar day.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,64 +18,58 @@ from ratecast.operators.ordered import RowOrder, with_position
 _HISTORY_BLOCK_ROWS = 256
 
 
+class History(NamedTuple):
+    """Rows to look up by day.
+
+    `offers` names one result column for each series: an expression that gives what a row contributes, or
+    null if the row is no candidate. Offer a struct to take several values, or nulls, from the same row.
+    Of the candidates whose date `visible_from` is on or before a day, the greatest by `order` is matched.
+
+    Normally what becomes visible later is also greater. Set `out_of_order` where it need not be, as with
+    a late revision of an old period.
+    """
+
+    rows: DataFrame
+    visible_from: str
+    order: Sequence[str]
+    offers: Mapping[str, Column]
+    out_of_order: bool = False
+
+
 def latest_as_of(
-    days: DataFrame,
-    history: DataFrame,
-    *,
-    by: Sequence[str],
-    on: str,
-    visible_from: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    matches: Mapping[str, Column],
-    summaries: Sequence[Column] = (),
+    days: DataFrame, history: History, by: Sequence[str], on: str, least: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per distinct `by` and date `on` of `days`, with one struct for each entry of `matches`.
-
-    The candidates of a match are the key's `history` rows that satisfy its condition and whose date
-    `visible_from` is on or before the day. The one greatest by `order` is taken whole, as a struct of its
-    `order` and `values` columns; without a candidate the struct is null.
+    """One row per distinct `by` and date `on` of `days`, with the match of each offer or null.
 
-    `summaries` are further aggregates over the rows of `days`, computed in the same pass. They may use
-    only columns that `history` lacks, and must ignore nulls.
+    The columns of `days` named in `least` are kept too, as their least value of the day.
     """
-    fields = list(dict.fromkeys([*order, *values]))
-    offers = {name: F.when(condition, F.struct(*fields)) for name, condition in matches.items()}
-    offered = history.where(F.col(visible_from).isNotNull()).withColumn(on, F.col(visible_from))
-    asked = days.select(*by, on, *(name for name in days.columns if name not in offered.columns))
-    timeline = offered.withColumn("_asked", F.lit(False)).unionByName(
-        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True
-    )
-    daily = timeline.groupBy(*by, on).agg(
-        F.max("_asked").alias("_asked"),
-        *(F.max(F.when(~F.col("_asked"), offer)).alias(name) for name, offer in offers.items()),
-        *summaries,
+    offers = [offer.alias(name) for name, offer in history.offers.items()]
+    offered = history.rows.where(F.col(history.visible_from).isNotNull()).select(
+        *by, F.col(history.visible_from).alias(on), F.struct(*history.order).alias("_rank"), *offers
     )
+    asked = days.select(*by, on, *least, F.lit(True).alias("_asked"))
     so_far = Window.partitionBy(*by).orderBy(on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = daily.withColumns({name: F.max(name).over(so_far) for name in matches})
-    return carried.where("_asked").drop("_asked")
-
-
-def asof_join(
-    rows: DataFrame,
-    history: DataFrame,
-    *,
-    by: Sequence[str],
-    on: str,
-    visible_from: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    matches: Mapping[str, Column],
-    how: str = "left",
-) -> DataFrame:
-    """Attach the structs of `latest_as_of` to every row. 'inner' keeps only rows that have every match."""
+    best_of_day, carried = [], {}
+    for name in history.offers:
+        best = F.max(F.when(F.col(name).isNotNull(), F.struct("_rank", name)))
+        if history.out_of_order:
+            best_of_day.append(best.alias(name))
+            carried[name] = F.max(name).over(so_far)[name]
+        else:
+            best_of_day.append(best[name].alias(name))
+            carried[name] = F.last(name, ignorenulls=True).over(so_far)
+    timeline = offered.unionByName(asked, allowMissingColumns=True)
+    daily = timeline.groupBy(*by, on).agg(*(F.min(name).alias(name) for name in ("_asked", *least)), *best_of_day)
+    return daily.withColumns(carried).where("_asked").drop("_asked")
+
+
+def asof_join(rows: DataFrame, history: History, by: Sequence[str], on: str, how: str = "left") -> DataFrame:
+    """Attach the match of each offer to every row. 'inner' keeps only the rows that have every match."""
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    found = latest_as_of(
-        rows.select(*by, on), history, by=by, on=on, visible_from=visible_from, order=order, values=values, matches=matches
-    )
+    found = latest_as_of(rows, history, by, on)
     if how == "inner":
-        found = found.dropna(subset=list(matches))
+        found = found.dropna(subset=list(history.offers))
     return lookup_join(rows, found, [*by, on], how)
 
 

@@ -13,7 +13,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     tasks. It will not split, though, when an aggregate before or after the join shares the join's
     partitioning. Joining on a hash of the key as well gives the join a shuffle of its own.
     """
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_key_hash")
     joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", *on], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_key_hash")]
     return joined.select(*rows.columns, *added)

@@ -66,16 +66,15 @@ class RowOrder:
         return Window.partitionBy(*self.by).orderBy(sort(_SLICE))
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search; it is null in groups that are not cut."""
+        """Add each row's slice number, found by binary search, and whether its group `_is_cut` at all."""
         if self.by:
             df = _join_bounded(df, self.cuts, self.by)
         else:
             df = df.withColumn("_cuts", self.cuts.scalar())
-        df = df.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        df = df.withColumns({_SLICE: F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            passed = F.get("_cuts", further - 1) < F.struct(*self.order)
-            df = df.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
+            passed = F.get("_cuts", F.col(_SLICE) + (2**bit - 1)) < F.struct(*self.order)
+            df = df.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**bit).otherwise(0))
         return df.drop("_cuts")
 
 
@@ -162,12 +161,12 @@ def _fill(df: DataFrame, order: RowOrder, passes: Mapping[str, tuple[str, Callab
 
 
 def _cut_groups(sliced: DataFrame) -> DataFrame:
-    return sliced.where(F.col(_SLICE).isNotNull())
+    return sliced.where("_is_cut")
 
 
 def _finish(sliced: DataFrame, order: RowOrder, carries: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Hand each slice its `_carry`, compute `columns`, and drop the working columns."""
-    return _join_bounded(sliced, carries, order.slice_key).withColumns(columns).drop("_carry", _SLICE)
+    return _join_bounded(sliced, carries, order.slice_key).withColumns(columns).drop("_carry", "_is_cut", _SLICE)
 
 
 def _join_bounded(df: DataFrame, per_slice: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,13 +1,10 @@
 """Decisions set against single series, for checking what the mart's matches rest on."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.dates import nanos_to_date
 from ratecast.indicators import MEASURES
-from ratecast.operators.asof import asof_join, history_join, latest_as_of
+from ratecast.operators.asof import History, asof_join, history_join, latest_as_of
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ordered import RowOrder
 from ratecast.operators.reshape import stack
@@ -18,32 +15,22 @@ from ratecast.plans.series import SERIES_KEY, current_versions, with_finite_meas
 
 def latest_of_series(staged: DataFrame, observations: DataFrame, series: str) -> DataFrame:
     """Every decision with the latest row of one series, complete or not, if there is one."""
-    readings = Readings.from_observations(observations.where(F.col("series") == series))
-    matched = asof_join(
-        staged,
-        readings.rows,
-        by=["economy_id"],
-        on="decision_date",
-        visible_from="obs_date",
-        order=readings.order,
-        values=MEASURES,
-        matches={"match": F.lit(True)},
-    )
-    found = ("match.obs_id", "match.date_ns", "match.measure_1", "match.measure_2")
-    return with_finite_measures(matched.select(*DECISION_KEY, *found))
+    readings = Readings.from_observations(observations).where(F.col("series") == series)
+    history = readings.offering({"match": F.struct("obs_id", "date_ns", *MEASURES)})
+    matched = asof_join(staged, history, ["economy_id"], "decision_date")
+    return with_finite_measures(matched.select(*DECISION_KEY, "match.*"))
 
 
 def latest_of_every_series(staged: DataFrame, observations: DataFrame) -> DataFrame:
     """Each decision with the latest complete row of every series that has one, and that row's age."""
-    readings = Readings.from_observations(observations.where(is_complete()))
-    matched = _match_every_series(staged, readings, readings.rows, "obs_date", {"match": F.lit(True)})
-    obs_date = nanos_to_date(F.col("match.date_ns"))
-    return matched.select(
+    readings = Readings.from_observations(observations).where(is_complete())
+    history = readings.offering({"match": F.struct("obs_id", "obs_date", *MEASURES)})
+    return _match_every_series(staged, readings, history).select(
         *DECISION_KEY,
         "series",
         "match.obs_id",
-        obs_date.alias("obs_date"),
-        F.datediff("decision_date", obs_date).alias("age_days"),
+        "match.obs_date",
+        F.datediff("decision_date", "match.obs_date").alias("age_days"),
         "match.measure_1",
         "match.measure_2",
     )
@@ -51,22 +38,26 @@ def latest_of_every_series(staged: DataFrame, observations: DataFrame) -> DataFr
 
 def latest_as_known(staged: DataFrame, observations: DataFrame) -> DataFrame:
     """Each match of `latest_of_every_series` beside the match among the rows published by the decision."""
-    readings = Readings.from_observations(observations.where(is_complete()))
+    readings = Readings.from_observations(observations).where(is_complete() & F.col("date_ns").isNotNull())
     appearances = [
         {"visible_from": F.col("obs_date"), "published": F.lit(False)},
         {"visible_from": F.greatest("obs_date", "snapshot_date"), "published": F.lit(True)},
     ]
-    history = readings.rows.where(F.col("date_ns").isNotNull()).select("*", stack(appearances))
-    matches = {"hindsight": ~F.col("published"), "known": F.col("published")}
-    return _match_every_series(staged, readings, history, "visible_from", matches).select(
+    offers = {
+        "hindsight_obs_id": F.when(~F.col("published"), F.col("obs_id")),
+        "known": F.when(F.col("published"), F.struct("obs_id", "obs_date", *MEASURES)),
+    }
+    rows = readings.rows.select("*", stack(appearances))
+    history = History(rows, "visible_from", readings.order, offers, out_of_order=True)
+    return _match_every_series(staged, readings, history).select(
         *DECISION_KEY,
         "series",
-        F.col("hindsight.obs_id").alias("hindsight_obs_id"),
+        "hindsight_obs_id",
         F.col("known.obs_id").alias("known_obs_id"),
-        nanos_to_date(F.col("known.date_ns")).alias("known_date"),
+        F.col("known.obs_date").alias("known_date"),
         "known.measure_1",
         "known.measure_2",
-        (~F.col("hindsight.obs_id").eqNullSafe(F.col("known.obs_id"))).alias("uses_hindsight"),
+        (~F.col("hindsight_obs_id").eqNullSafe(F.col("known.obs_id"))).alias("uses_hindsight"),
     )
 
 
@@ -78,21 +69,9 @@ def history_up_to_meetings(staged: DataFrame, observations: DataFrame, series: s
     return history_join(staged, periods, order, on="decision_date", visible_from="obs_date")
 
 
-def _match_every_series(
-    staged: DataFrame, readings: Readings, history: DataFrame, visible_from: str, matches: Mapping[str, Column]
-) -> DataFrame:
-    """One row per decision and series that had begun by then, with the `matches` found in `history`."""
+def _match_every_series(staged: DataFrame, readings: Readings, history: History) -> DataFrame:
+    """One row per decision and series that had begun by then, with its matches in `history`."""
     begun = readings.rows.groupBy(*SERIES_KEY).agg(F.min("obs_date").alias("first_day"))
     meetings = staged.select(*MEETING).distinct()
     wanted = meetings.join(begun, "economy_id").where(F.col("first_day") <= F.col("decision_date"))
-    found = latest_as_of(
-        wanted,
-        history,
-        by=SERIES_KEY,
-        on="decision_date",
-        visible_from=visible_from,
-        order=readings.order,
-        values=MEASURES,
-        matches=matches,
-    )
-    return lookup_join(staged, found, MEETING)
+    return lookup_join(staged, latest_as_of(wanted, history, SERIES_KEY, "decision_date"), MEETING)

@@ -9,6 +9,7 @@ from ratecast.operators.joins import patch
 from ratecast.operators.ordered import RowOrder, with_position
 from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import with_computed_once
+from ratecast.storage.scratch import materialize
 
 DECISION_KEY = ("decision_id", "economy_id", "decision_date")
 MEETING = ("economy_id", "decision_date")
@@ -20,13 +21,17 @@ def with_decision_date(decisions: DataFrame) -> DataFrame:
     return with_computed_once(decisions, {"decision_date": parse_month_name_date(F.col("date_text"))})
 
 
-def stage(decisions: DataFrame) -> DataFrame:
-    """The decisions with a valid date, under the marts' column names. Rates stay text."""
-    valid = with_decision_date(decisions).where(F.col("decision_date").isNotNull())
-    renamed = valid.withColumns({"rate_change": F.col("change_text"), "cash_rate": F.col("cash_rate_text")})
+def with_staged_names(dated: DataFrame) -> DataFrame:
+    """Dated decisions under the marts' column names. Rates stay text."""
+    renamed = dated.withColumns({"rate_change": F.col("change_text"), "cash_rate": F.col("cash_rate_text")})
     return renamed.drop("date_text", "change_text", "cash_rate_text")
 
 
+def stage(decisions: DataFrame) -> DataFrame:
+    """The decisions that have a valid date, ready for the marts."""
+    return with_staged_names(with_decision_date(decisions).where(F.col("decision_date").isNotNull()))
+
+
 def invalid_dates(decisions: DataFrame) -> DataFrame:
     """The rows that `stage` leaves out, unchanged."""
     return decisions.where(parse_month_name_date(F.col("date_text")).isNull())
@@ -67,7 +72,7 @@ def quoted_rates(decisions: DataFrame) -> DataFrame:
 
 def ordinals(staged: DataFrame) -> DataFrame:
     """Each decision's position in date order, among all decisions and among its economy's."""
-    rows = staged.select(*DECISION_KEY)
+    rows = materialize(staged.select(*DECISION_KEY), "decision-keys")
     numbered = with_position(rows, RowOrder.measure(rows, [], CHRONOLOGY), "global_index")
     return with_position(numbered, meeting_order(rows), "economy_index")
 

@@ -38,16 +38,9 @@ CORRELATED_COLUMNS = (
 
 def merged(corrected: DataFrame, readings: Readings) -> DataFrame:
     """Every decision with the latest row of each series. A null in that row is not replaced by an older value."""
-    matched = asof_join(
-        corrected,
-        readings.rows.where(F.col("series").isin(*SERIES)),
-        by=["economy_id"],
-        on="decision_date",
-        visible_from="obs_date",
-        order=readings.order,
-        values=MEASURES,
-        matches={name: F.col("series") == name for name in SERIES},
-    )
+    offers = {name: F.when(F.col("series") == name, F.struct(*MEASURES)) for name in SERIES}
+    history = readings.where(F.col("series").isin(*SERIES)).offering(offers)
+    matched = asof_join(corrected, history, ["economy_id"], "decision_date")
     measures = (finite(F.col(source)).alias(name) for name, source in _SOURCES.items())
     return matched.select(*DECISION_KEY, "rate_change", "cash_rate", *measures)
 

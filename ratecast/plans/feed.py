@@ -41,6 +41,12 @@ def new_decisions(scanned: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def as_stored(decisions: DataFrame, origin: str) -> DataFrame:
-    """Rows for the decisions table: marked with their origin, and with null for the ids that they lack."""
+    """Rows for the decisions table, marked with their origin.
+
+    Rows without a `decision_id` get a hash of their identity. It is the same on every retry, needs no
+    shared counter, and is large enough to sort after the ids of imported history.
+    """
     absent = (name for name in ("decision_id", "page_id", "message_id") if name not in decisions.columns)
-    return decisions.withColumns({"origin": F.lit(origin), **{name: F.lit(None) for name in absent}})
+    rows = decisions.withColumns({"origin": F.lit(origin), **{name: F.lit(None).cast("long") for name in absent}})
+    identity = F.xxhash64("origin", "economy_id", "date_text", "message_id")
+    return rows.withColumn("decision_id", F.coalesce("decision_id", F.shiftrightunsigned(identity, 2) + 2**62))

@@ -1,6 +1,6 @@
 """The decision mart: what was known at each rate decision, and at the one before."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.labels import raise_hold_or_cut
 from ratecast.functions.numbers import is_finite, parse_signed
-from ratecast.indicators import MEASURES, MEETING_FEATURES, MEETING_LAGS, SERIES
-from ratecast.operators.asof import latest_as_of
+from ratecast.indicators import MEASURES, MEETING_LAGS, SERIES
+from ratecast.operators.asof import History, latest_as_of
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ordered import RowOrder, with_lags
 from ratecast.operators.reshape import stack
@@ -33,40 +33,54 @@ class Readings(NamedTuple):
         """One day's cleaned CSV rows, which have no versions: a repeated date goes to the greatest measures."""
         return cls(cleaned, ("obs_date", *MEASURES))
 
+    def where(self, condition: Column) -> "Readings":
+        """The readings that satisfy a condition."""
+        return self._replace(rows=self.rows.where(condition))
+
+    def of_economies(self, economies: DataFrame) -> "Readings":
+        """The readings of the economies in a table that lists each once."""
+        return self._replace(rows=lookup_join(self.rows, economies, ["economy_id"], "left_semi"))
+
+    def offering(self, offers: Mapping[str, Column]) -> History:
+        """The readings as the history of an as-of join, each visible from its own day."""
+        return History(self.rows, "obs_date", self.order, offers)
+
 
 def is_complete() -> Column:
-    """Only observations with both measures feed the mart, so an incomplete row never hides an older one."""
+    """Whether a reading has both measures."""
     return is_finite(F.col("measure_1")) & is_finite(F.col("measure_2"))
 
 
-def features_as_of(days: DataFrame, readings: Readings, summaries: Sequence[Column] = ()) -> DataFrame:
+def feeds_mart() -> Column:
+    """Only complete readings of the six series count, so an incomplete row never hides an older one."""
+    return F.col("series").isin(*SERIES) & is_complete()
+
+
+def features_as_of(days: DataFrame, readings: Readings, least: Sequence[str] = ()) -> DataFrame:
     """The six features at each distinct economy and `decision_date`, and how many series had a match."""
-    matched = latest_as_of(
-        days,
-        readings.rows.where(F.col("series").isin(*SERIES) & is_complete()),
-        by=["economy_id"],
-        on="decision_date",
-        visible_from="obs_date",
-        order=readings.order,
-        values=MEASURES,
-        matches={name: F.col("series") == name for name in SERIES},
-        summaries=summaries,
-    )
-    features = {
-        "matched_series": sum(F.col(name).isNotNull().cast("int") for name in SERIES),
-        "trimmed_mean_yoy": F.col("cpi.measure_1"),
-        "unemployment_rate": F.col("labour_force.measure_1"),
-        "ratio_commodity": F.try_divide("commodity_prices.measure_2", "commodity_prices.measure_1"),
-        "gdp_growth": F.col("gdp.measure_1"),
-        "government_spending": F.col("government_expenditure.measure_2"),
-        "year_ended_productivity_growth": F.col("productivity.measure_2"),
+    first, second = map(F.col, MEASURES)
+    sources = {
+        "trimmed_mean_yoy": ("cpi", first),
+        "unemployment_rate": ("labour_force", first),
+        # Inside a struct, the null of a zero divisor still counts as a match.
+        "ratio_commodity": ("commodity_prices", F.struct(F.try_divide(second, first).alias("ratio"))),
+        "gdp_growth": ("gdp", first),
+        "government_spending": ("government_expenditure", second),
+        "year_ended_productivity_growth": ("productivity", second),
     }
-    return matched.withColumns(features).drop(*SERIES)
+    offers = {name: F.when(F.col("series") == series, value) for name, (series, value) in sources.items()}
+    history = readings.where(feeds_mart()).offering(offers)
+    return latest_as_of(days, history, ["economy_id"], "decision_date", least).withColumns(
+        {
+            "matched_series": sum(F.isnotnull(name).cast("int") for name in sources),
+            "ratio_commodity": F.col("ratio_commodity.ratio"),
+        }
+    )
 
 
-def meeting_features(staged: DataFrame, readings: Readings, summaries: Sequence[Column] = ()) -> DataFrame:
+def meeting_features(staged: DataFrame, readings: Readings, least: Sequence[str] = ()) -> DataFrame:
     """The features of each meeting that has a match in all six series."""
-    features = features_as_of(staged, readings, summaries)
+    features = features_as_of(staged, readings, least)
     return features.where(F.col("matched_series") == len(SERIES)).drop("matched_series")
 
 
@@ -76,7 +90,7 @@ def decision_mart(staged: DataFrame, readings: Readings) -> DataFrame:
     Lags are taken over meetings, of which an economy has at most one a day. Only the first decision of a
     meeting needs the previous meeting's values; for its repeats the previous row is the same meeting.
     """
-    meetings = meeting_features(staged, readings, [F.min("decision_id").alias("first_id")])
+    meetings = meeting_features(staged, readings, least=["decision_id"]).withColumnRenamed("decision_id", "first_id")
     lagged = with_lags(meetings, RowOrder(["economy_id"], ["decision_date"]), MEETING_LAGS)
     is_first = F.col("decision_id") == F.col("first_id")
     features = []

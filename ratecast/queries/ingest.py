@@ -27,7 +27,8 @@ def api_response_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PAGING_SQL = ", ".join(
-    f"CASE WHEN json_type(good, '$[0].{name}') LIKE '%BIGINT' THEN TRY_CAST(good ->> '$[0].{name}' AS BIGINT) END AS {name}"
+    f"CASE WHEN json_type(good, '$[0].{name}') LIKE '%BIGINT' "
+    f"THEN TRY_CAST(good ->> '$[0].{name}' AS BIGINT) END AS {name}"
     for name in _PAGING
 )
 API_RESPONSE_SPLIT_SQL = f"""

@@ -87,10 +87,9 @@ WHERE COLUMNS(*) IS NOT NULL
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
     """The mart as it stood before `since`, refreshed with all that came later, and what that changed."""
     lake, decisions, history = Lake.scratch(spark), staged(spark, data_dir), readings(spark, data_dir)
-    new_decision, new_reading = F.col("decision_date") >= since, F.col("snapshot_date") >= since
-    earlier = history._replace(rows=history.rows.where(~new_reading))
-    before = gold.store_decision_mart(lake, decisions.where(~new_decision), earlier)
-    gold.refresh_decision_mart(lake, decisions, history, decisions.where(new_decision), history.rows.where(new_reading))
+    earlier_decisions = decisions.where(F.col("decision_date") < since)
+    before = gold.store_decision_mart(lake, earlier_decisions, history.where(F.col("snapshot_date") < since))
+    gold.refresh_decision_mart(lake, decisions, history, since)
     return with_change_kind(lake.decision_mart.read(), before, ["decision_id"])
 
 

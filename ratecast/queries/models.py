@@ -33,7 +33,9 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return MEETINGS.examples(labelled_meetings(spark, data_dir))
 
 
-def _split_and_fit(spark: SparkSession, data_dir: str, name: str, settings: ModelSettings) -> tuple[DataFrame, Classifier]:
+def _split_and_fit(
+    spark: SparkSession, data_dir: str, name: str, settings: ModelSettings
+) -> tuple[DataFrame, Classifier]:
     split = MEETINGS.split(_examples(spark, data_dir), settings.seed)
     return split, MEETINGS.fit(split, settings, [name])[name]
 
@@ -102,9 +104,9 @@ QUALIFY place <= 5
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULTS.seed) -> DataFrame:
     """All meetings, plus the synthetic ones that make the three directions equally frequent."""
-    features = MEETINGS.features
-    balanced = oversample(_examples(spark, data_dir), id_column="decision_id", label=LABEL, features=features, seed=seed)
-    return balanced.rows.withColumn("features", F.array(*features)).drop(*features).withColumnRenamed(LABEL, "direction")
+    examples, features = _examples(spark, data_dir).withColumnRenamed(LABEL, "direction"), MEETINGS.features
+    balanced = oversample(examples, id_column="decision_id", label="direction", features=features, seed=seed)
+    return balanced.rows.withColumn("features", F.array(*features)).drop(*features)
 
 
 def decision_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +190,6 @@ def monthly_refresh(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The whole scheduled run for one day, summarised per country and economy."""
-    lake = Lake.scratch(spark)
-    monthly.refresh(lake, Inputs(spark, data_dir), run_date, settings)
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    monthly.refresh(lake, inputs, inputs.table("rate_decisions"), run_date, settings)
     return monthly.summary(lake)

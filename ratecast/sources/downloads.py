@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.storage import files
+from ratecast.storage.parquet import no_rows
 from ratecast.storage.snapshots import DAY, on_day
 
 MANIFEST = "file_name string, byte_count long, file_id long, economy_id long, series string, fetched_at timestamp_ntz"
@@ -31,8 +33,7 @@ def downloads_from_folder(spark: SparkSession, folder: str, day: date | None = N
     """
     manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest", mode="FAILFAST")
     listed = on_day(with_snapshot_date(manifest), day)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    dropped = scan.load(f"{folder}/files/{day or ''}").select(
+    dropped = _files_under(spark, f"{folder}/files/{day or ''}").select(
         F.split_part("path", F.lit("/"), F.lit(-2)).try_cast("date").alias(DAY),
         F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
         "content",
@@ -40,4 +41,11 @@ def downloads_from_folder(spark: SparkSession, folder: str, day: date | None = N
     content = F.coalesce("content", F.lit(b""))
     damaged = F.raise_error(F.concat(F.lit("dropped file is missing or incomplete: "), "file_name"))
     checked = F.when(F.length(content) == F.col("byte_count"), content).otherwise(damaged)
-    return listed.join(dropped, [DAY, "file_name"], "left").withColumn("content", checked).drop("file_name", "byte_count")
+    joined = listed.join(dropped, [DAY, "file_name"], "left")
+    return joined.withColumn("content", checked).drop("file_name", "byte_count")
+
+
+def _files_under(spark: SparkSession, folder: str) -> DataFrame:
+    if not files.exists(spark, folder):
+        return no_rows(spark, "path string, content binary")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

@@ -27,4 +27,5 @@ class Topic:
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """Everything published so far and from now on."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratecast.lake import Lake
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ranking import latest_per_key
-from ratecast.plans.decisions import MEETING, high_water_marks
+from ratecast.plans.decisions import MEETING, high_water_marks, with_staged_names
 from ratecast.plans.feed import as_stored
 from ratecast.session import run_together
 from ratecast.sources.messages import bad_messages, decode_messages, good_messages
@@ -44,7 +44,7 @@ def keep_current_decisions(lake: Lake, messages: DataFrame, staged: DataFrame, *
 
     def merge(batch: DataFrame, _tag: str) -> None:
         with cached(decode_messages(batch)) as decoded:
-            good = good_messages(decoded).withColumnsRenamed({"change_text": "rate_change", "cash_rate_text": "cash_rate"})
+            good = with_staged_names(good_messages(decoded))
             run_together(
                 lake.spark,
                 partial(table.merge, latest_per_key(good, MEETING, table.precedence)),

@@ -22,7 +22,9 @@ def enrich_decisions(lake: Lake, messages: DataFrame, readings: Readings, *, con
     consume_once(lake, "enrichment", messages, store, continuous)
 
 
-def forecast_following_meetings(lake: Lake, messages: DataFrame, readings: Readings, *, continuous: bool = False) -> None:
+def forecast_following_meetings(
+    lake: Lake, messages: DataFrame, readings: Readings, *, continuous: bool = False
+) -> None:
     """Store the stored model's forecast for the meeting after each decision that has all features."""
     model = Classifier.load(lake.meeting_model)
 
@@ -36,5 +38,5 @@ def forecast_following_meetings(lake: Lake, messages: DataFrame, readings: Readi
 def _with_features(batch: DataFrame, readings: Readings) -> DataFrame:
     """Only the histories of the economies in the batch go through the as-of join."""
     decisions = good_messages(batch).select("message_id", *MEETING)
-    histories = lookup_join(readings.rows, decisions.select("economy_id").distinct(), ["economy_id"], "left_semi")
-    return lookup_join(decisions, features_as_of(decisions, readings._replace(rows=histories)), MEETING)
+    histories = readings.of_economies(decisions.select("economy_id").distinct())
+    return lookup_join(decisions, features_as_of(decisions, histories), MEETING)

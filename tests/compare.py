@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ratecast.sources.tables import SCHEMAS
@@ -30,14 +31,20 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            parts = [str(part) for part in (path.glob("*.parquet") if path.is_dir() else [path])]
+            if parts:
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet({parts})")
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert df.dtypes == list(zip(relation.columns, types))
         assert_same_rows(df, relation.fetchall())
 
 
+def mean_recall(rows: pd.DataFrame, predicted: str) -> float:
+    """Recall averaged over the actual directions."""
+    return (rows[predicted] == rows.actual_direction).groupby(rows.actual_direction).mean().mean()
+
+
 def _sort_key(value):
     if isinstance(value, (tuple, list)):
         return 1, tuple(map(_sort_key, value))
