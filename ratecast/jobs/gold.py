@@ -72,7 +72,6 @@ def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, sin
     new_readings = readings.rows.where((F.col("snapshot_date") >= since) & mart.feeds_mart())
     news = new_decisions.select("economy_id", "decision_date").union(new_readings.select("economy_id", "obs_date"))
     with cached(news.groupBy("economy_id").agg(F.min("decision_date").alias("disturbed_from"))) as disturbed:
-        disturbed.count()
 
         def from_then_on(rows: DataFrame) -> DataFrame:
             dated = lookup_join(rows, disturbed, ["economy_id"])

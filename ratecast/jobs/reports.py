@@ -11,7 +11,6 @@ from ratecast.plans.decisions import corrected, meeting_order, stage
 from ratecast.plans.mart import Readings
 from ratecast.session import run_together
 from ratecast.sources.tables import Inputs
-from ratecast.storage.scratch import materialize
 
 
 def publish_dashboard(lake: Lake, since: date = dashboard.TRENDS_SINCE) -> None:
@@ -37,7 +36,12 @@ def merge_for_exploration(inputs: Inputs) -> DataFrame:
     return exploration.merged(decisions, Readings.from_observations(inputs.table("observations")))
 
 
+def exploration_dataset(inputs: Inputs) -> DataFrame:
+    """The complete rows of the merged data."""
+    chronology = meeting_order(stage(inputs.table("rate_decisions")))
+    return exploration.complete_dataset(merge_for_exploration(inputs), chronology)
+
+
 def store_exploration_dataset(lake: Lake, inputs: Inputs) -> DataFrame:
     """Replace the analyst's data set and return it as stored."""
-    merged = materialize(merge_for_exploration(inputs), "merged")
-    return lake.save("gold/exploration", exploration.complete_dataset(merged, meeting_order(merged)))
+    return lake.save("gold/exploration", exploration_dataset(inputs))

@@ -69,7 +69,6 @@ def fit_classifiers(
     placed = matrix.rows.repartition(tasks, *key).sortWithinPartitions(*key)
     fitters = {"logistic": _fit_logistic, "forest": _fit_forest, "boosted": _fit_boosted}
     with cached(placed.select("features", "label", is_validation.alias("is_validation"))) as rows:
-        rows.count()
         fits = [partial(fitters[name], replace(matrix, rows=rows), settings) for name in names]
         fitted = run_together(spark, *fits)
     return {name: Classifier(name, features, matrix.labels, models) for name, models in zip(names, fitted)}

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from ratecast.ml.matrix import class_sizes
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.neighbours import with_nearest_neighbours
-from ratecast.operators.ordered import RowOrder, with_position
+from ratecast.operators.selection import among_smallest
+from ratecast.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +51,13 @@ def oversample(
         return Balanced(originals, too_small)
 
     members = originals.where(F.col(label).isin(*growing)).select("base_id", label, *features)
-    bases = with_nearest_neighbours(members, by=[label], id_column="base_id", features=features, k=k)
-    lot = {"lot": F.xxhash64(F.lit(seed), "base_id")}
-    queue = RowOrder.measure(members.withColumns(lot), [label], ["lot", "base_id"])
-    share = F.coalesce(*(F.when(F.col(label) == name, _share(size, target)) for name, size in growing.items()))
-    copies = with_position(bases.withColumns(lot), queue, "turn").select(
-        "*", F.explode(F.when(share > 0, F.sequence(F.lit(1), share))).alias("copy_no")
+    bases, *shares = run_together(
+        df.sparkSession,
+        partial(with_nearest_neighbours, members, by=[label], id_column="base_id", features=features, k=k),
+        *(partial(_share, members, F.col(label) == name, size, target, seed) for name, size in growing.items()),
     )
+    share = F.coalesce(*shares)
+    copies = bases.where(share > 0).withColumn("copy_no", F.explode(F.sequence(F.lit(1), share)))
     chosen = F.floor(_uniform(seed, "neighbour") * F.size("neighbours")).cast("int")
     drawn = copies.withColumns({"neighbour_id": F.get("neighbours", chosen).id, "gap": _uniform(seed, "gap")})
     ends = members.select(F.col("base_id").alias("neighbour_id"), F.struct(*features).alias("end"))
@@ -64,10 +66,11 @@ def oversample(
     return Balanced(originals.unionByName(synthetic.select(*originals.columns)), too_small)
 
 
-def _share(size: int, target: int) -> Column:
-    """How many new rows a base makes, given its `turn` in a class of `size` rows."""
+def _share(members: DataFrame, in_class: Column, size: int, target: int, seed: int) -> Column:
+    """How many new rows each base of a class makes. Lots decide which bases make one more than the rest."""
     each, remainder = divmod(target - size, size)
-    return (F.col("turn") < remainder).cast("long") + each
+    lots = [F.xxhash64(F.lit(seed), F.lit("turn"), "base_id"), F.col("base_id")]
+    return F.when(in_class, among_smallest(members.where(in_class), lots, remainder).cast("long") + each)
 
 
 def _uniform(seed: int, purpose: str) -> Column:

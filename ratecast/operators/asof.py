@@ -7,13 +7,15 @@ walks it sees at most one per calendar day.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup_join
-from ratecast.operators.ordered import RowOrder, with_position
+from ratecast.operators.ordered import with_position
+from ratecast.operators.slicing import Slicing
 
 _HISTORY_BLOCK_ROWS = 256
 
@@ -73,7 +75,7 @@ def asof_join(rows: DataFrame, history: History, by: Sequence[str], on: str, how
     return lookup_join(rows, found, [*by, on], how)
 
 
-def history_join(days: DataFrame, history: DataFrame, order: RowOrder, *, on: str, visible_from: str) -> DataFrame:
+def history_join(days: DataFrame, history: DataFrame, order: Slicing, *, on: str, visible_from: str) -> DataFrame:
     """Pair each distinct key and day with every history row visible by then; `recency` 1 is the newest.
 
     `visible_from` must not decrease along `order`. Each day learns how many rows it can see and asks for
@@ -91,7 +93,7 @@ def history_join(days: DataFrame, history: DataFrame, order: RowOrder, *, on: st
     requests = visible.where(F.col("_asked") & (F.col("_visible") > 0)).select(
         *by, on, "_visible", F.explode(blocks).alias("_block")
     )
-    numbered = with_position(history, order, "_position")
+    numbered = order.apply(history, partial(with_position, name="_position"))
     blocked = numbered.withColumn("_block", F.floor(F.col("_position") / _HISTORY_BLOCK_ROWS))
     pairs = requests.join(blocked, [*by, "_block"]).withColumn("recency", F.col("_visible") - F.col("_position"))
     return pairs.where(F.col("recency") > 0).drop("_block", "_visible", "_position")

@@ -58,7 +58,8 @@ def _search_groups(points: DataFrame, k: int) -> DataFrame:
     if not trees:
         return _search_cells(residents.withColumn("cell", F.lit(0).cast("long")), k, buckets).drop("cell")
 
-    shared = spark.sparkContext.broadcast(trees)
+    # A broadcast pickles classes by name, so the trees travel as plain tuples.
+    shared = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in trees.items()})
     residents = residents.withColumn("cell", _home_cell(shared))
     at_home = materialize(_search_cells(residents, k, buckets), "neighbours")
     bounded = at_home.withColumn("radius", F.coalesce(F.get("found", k - 1).squared_distance, F.lit(np.inf)))
@@ -85,7 +86,7 @@ def _home_cell(trees: Broadcast) -> Column:
         matrix, cells = _matrix(point), np.zeros(len(group), np.int64)
         for name, at in _groups(group):
             if name in trees.value:
-                cells[at] = trees.value[name].locate(matrix[at])
+                cells[at] = KdTree(*trees.value[name]).locate(matrix[at])
         return pa.array(cells)
 
     return home_cell("_group", "_point")
@@ -98,7 +99,7 @@ def _other_cells(trees: Broadcast) -> Column:
         visits = [np.empty((2, 0), np.int64)]
         for name, at in _groups(group):
             if name in trees.value:
-                index, cells = trees.value[name].reach(matrix[at], radii[at])
+                index, cells = KdTree(*trees.value[name]).reach(matrix[at], radii[at])
                 visits.append(np.stack([at[index], cells]))
         row, cell = np.concatenate(visits, axis=1)
         away = np.flatnonzero(cell != home.to_numpy()[row])

@@ -1,93 +1,58 @@
-"""Positions, running totals, lags and gap filling over ordered groups of any size.
+"""Positions, running totals, lags and gap filling over ordered groups.
 
-A window sends a whole group to one task. Here a group that is too large is cut into consecutive slices,
-the window runs per slice, and the little that a slice must know about the others (their row count, their
-last values) is worked out from one summary row per slice and broadcast back. The number of slices is
-capped, so the broadcasts do not grow with the data. Without a large group the plan is one plain window.
+Call these directly where groups have a known bound, such as one row per year, and through
+`Slicing.apply` everywhere else. On sliced rows the window runs per slice, and the little that a slice must
+know about the others (their row count, their last values) is worked out from one summary row per slice
+and broadcast back. The number of slices is capped, so the broadcast does not grow with the data.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratecast.operators.balance import sample_for_splitting
 from ratecast.operators.ranking import top_per_key
 
-_SLICE = "_slice"
-_MIN_SLICE_ROWS = 100_000
+SLICE = "_slice"
+
 _UP_TO_CURRENT = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_CURRENT = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class RowOrder:
-    """Rows grouped by `by` and sorted by `order`, which must be unique within a group.
+    """Rows grouped by `by` and sorted by `columns`, which must be unique within a group.
 
-    Construct it directly where groups have a known bound, such as one row per year. Use `measure`
-    everywhere else. Cuts never change a result, so those measured on one table serve any table derived
-    from it.
+    `sliced` says that the rows carry the number of their slice, which never decreases along the order.
     """
 
     by: Sequence[str]
-    order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
-
-    @classmethod
-    def measure(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> "RowOrder":
-        """Sample `df` and choose cuts for its oversized groups. With no `by`, the table is one such group."""
-        keyed = df.select(*by, F.struct(*order).alias("_cut"))
-        sample = sample_for_splitting(keyed, by, _MIN_SLICE_ROWS if by else 1)
-        if sample is None:
-            return cls(by, order)
-        place = F.row_number().over(Window.partitionBy(*by).orderBy("_cut"))
-        marked = sample.rows.withColumn("_cut", F.when(place % sample.per_piece == 0, F.col("_cut")))
-        per_group = marked.groupBy(*by).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        cuts = per_group.where(F.size("_cuts") > 0).toArrow()
-        if not cuts.num_rows:
-            return cls(by, order)
-        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return cls(by, order, df.sparkSession.createDataFrame(cuts, per_group.schema), most_cuts)
+    columns: Sequence[str]
+    sliced: bool = False
 
     @property
     def slice_key(self) -> list[str]:
-        """The columns that identify a slice."""
-        return [*self.by] if self.cuts is None else [*self.by, _SLICE]
+        """The columns that identify a slice. A group that is not cut is one slice."""
+        return [*self.by, SLICE] if self.sliced else [*self.by]
 
     def rows_in_slice(self, sort: Callable[[str], Column] = F.asc) -> WindowSpec:
         """A window over the rows of each slice."""
-        return Window.partitionBy(*self.slice_key).orderBy(*map(sort, self.order))
+        return Window.partitionBy(*self.slice_key).orderBy(*map(sort, self.columns))
 
     def slices_in_group(self, sort: Callable[[str], Column] = F.asc) -> WindowSpec:
         """A window over the slice summaries of each group."""
-        return Window.partitionBy(*self.by).orderBy(sort(_SLICE))
-
-    def sliced(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search, and whether its group `_is_cut` at all."""
-        if self.by:
-            df = _join_bounded(df, self.cuts, self.by)
-        else:
-            df = df.withColumn("_cuts", self.cuts.scalar())
-        df = df.withColumns({_SLICE: F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", F.col(_SLICE) + (2**bit - 1)) < F.struct(*self.order)
-            df = df.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**bit).otherwise(0))
-        return df.drop("_cuts")
+        return Window.partitionBy(*self.by).orderBy(sort(SLICE))
 
 
 def with_running_total(df: DataFrame, order: RowOrder, name: str, amount: Column) -> DataFrame:
     """Add the sum of `amount` over the earlier rows of the group; 0 on its first row."""
     local = F.coalesce(F.sum(amount).over(order.rows_in_slice().rowsBetween(*_BEFORE_CURRENT)), F.lit(0))
-    if order.cuts is None:
+    if not order.sliced:
         return df.withColumn(name, local)
-    sliced = order.sliced(df)
-    totals = _cut_groups(sliced).groupBy(*order.slice_key).agg(F.sum(amount).alias("_carry"))
+    totals = df.groupBy(*order.slice_key).agg(F.sum(amount).alias("_carry"))
     earlier = F.sum("_carry").over(order.slices_in_group().rowsBetween(*_BEFORE_CURRENT))
-    total = local + F.coalesce("_carry", F.lit(0))
-    return _finish(sliced, order, totals.withColumn("_carry", earlier), {name: total})
+    return _with_carry(df, order, totals.withColumn("_carry", earlier), {name: local + F.coalesce("_carry", F.lit(0))})
 
 
 def with_position(df: DataFrame, order: RowOrder, name: str) -> DataFrame:
@@ -99,12 +64,11 @@ def with_lags(df: DataFrame, order: RowOrder, lags: Mapping[str, str], offset: i
     """Add, for each `name: column`, the column's value `offset` rows earlier in the group."""
     window = order.rows_in_slice()
     local = {name: F.lag(column, offset).over(window) for name, column in lags.items()}
-    if order.cuts is None:
+    if not order.sliced:
         return df.withColumns(local)
-    sliced = order.sliced(df)
-    last_rows = top_per_key(_cut_groups(sliced), order.slice_key, [*map(F.desc, order.order)], offset, "_back")
-    row = F.struct("_back", *dict.fromkeys(lags.values()))
-    tails = last_rows.groupBy(*order.slice_key).agg(F.sort_array(F.collect_list(row), asc=False).alias("_carry"))
+    last_rows = top_per_key(df, order.slice_key, [*map(F.desc, order.columns)], offset, "_back")
+    tail = F.sort_array(F.collect_list(F.struct("_back", *dict.fromkeys(lags.values()))), asc=False)
+    tails = last_rows.groupBy(*order.slice_key).agg(tail.alias("_carry"))
     # Every slice has a row, so the `offset` slices before this one reach back far enough.
     earlier = F.flatten(F.collect_list("_carry").over(order.slices_in_group().rowsBetween(-offset, -1)))
     shortfall = offset + 1 - F.row_number().over(window)
@@ -112,7 +76,7 @@ def with_lags(df: DataFrame, order: RowOrder, lags: Mapping[str, str], offset: i
         name: F.when(shortfall > 0, F.try_element_at("_carry", -shortfall)[column]).otherwise(local[name])
         for name, column in lags.items()
     }
-    return _finish(sliced, order, tails.withColumn("_carry", earlier), lagged)
+    return _with_carry(df, order, tails.withColumn("_carry", earlier), lagged)
 
 
 def fill_forward(df: DataFrame, order: RowOrder, fills: Mapping[str, str]) -> DataFrame:
@@ -140,37 +104,32 @@ def fill_gaps(df: DataFrame, order: RowOrder, columns: Sequence[str]) -> DataFra
     return _fill(df, order, passes).withColumns(results).drop(*passes)
 
 
+def join_per_slice(df: DataFrame, per_slice: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Broadcast join with a table of at most one row per slice. Null keys match, as they do in a window."""
+    twins = {name: f"_twin_{name}" for name in key}
+    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return df.join(F.broadcast(per_slice.withColumnsRenamed(twins)), same, how).drop(*twins.values())
+
+
 def _fill(df: DataFrame, order: RowOrder, passes: Mapping[str, tuple[str, Callable]]) -> DataFrame:
     """Set each name to the last value of its column seen so far, walking in the direction of its sort."""
     local = {
         name: F.last(column, ignorenulls=True).over(order.rows_in_slice(sort).rowsBetween(*_UP_TO_CURRENT))
         for name, (column, sort) in passes.items()
     }
-    if order.cuts is None:
+    if not order.sliced:
         return df.withColumns(local)
     last_seen, handed_on = [], []
     for name, (column, sort) in passes.items():
         pick = F.max_by if sort is F.asc else F.min_by
-        last_seen.append(pick(column, F.when(F.col(column).isNotNull(), F.struct(*order.order))).alias(name))
+        last_seen.append(pick(column, F.when(F.col(column).isNotNull(), F.struct(*order.columns))).alias(name))
         passed_slices = order.slices_in_group(sort).rowsBetween(*_BEFORE_CURRENT)
         handed_on.append(F.last(name, ignorenulls=True).over(passed_slices).alias(name))
-    sliced = order.sliced(df)
-    summaries = _cut_groups(sliced).groupBy(*order.slice_key).agg(*last_seen)
+    summaries = df.groupBy(*order.slice_key).agg(*last_seen)
     carries = summaries.select(*order.slice_key, F.struct(*handed_on).alias("_carry"))
-    return _finish(sliced, order, carries, {name: F.coalesce(local[name], F.col("_carry")[name]) for name in passes})
+    return _with_carry(df, order, carries, {name: F.coalesce(local[name], F.col("_carry")[name]) for name in passes})
 
 
-def _cut_groups(sliced: DataFrame) -> DataFrame:
-    return sliced.where("_is_cut")
-
-
-def _finish(sliced: DataFrame, order: RowOrder, carries: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Hand each slice its `_carry`, compute `columns`, and drop the working columns."""
-    return _join_bounded(sliced, carries, order.slice_key).withColumns(columns).drop("_carry", "_is_cut", _SLICE)
-
-
-def _join_bounded(df: DataFrame, per_slice: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join with a table of at most one row per slice. Null keys match, as they do in a window."""
-    twins = {name: f"_twin_{name}" for name in key}
-    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return df.join(F.broadcast(per_slice.withColumnsRenamed(twins)), same, "left").drop(*twins.values())
+def _with_carry(df: DataFrame, order: RowOrder, carries: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Hand each slice its `_carry`, for `columns` to use."""
+    return join_per_slice(df, carries, order.slice_key, "left").withColumns(columns).drop("_carry")

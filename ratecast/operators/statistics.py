@@ -1,14 +1,17 @@
 """Summary statistics per group."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import partial
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup_join
-from ratecast.operators.ordered import RowOrder, with_running_total
+from ratecast.operators.ordered import with_running_total
 from ratecast.operators.reshape import stack
+from ratecast.operators.slicing import Slicing
+from ratecast.session import scoped_setting
 from ratecast.storage.scratch import materialize
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -28,7 +31,8 @@ def describe(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFr
         F.sum(weight).alias("value_count"),
         F.try_divide(F.sum(value * weight), F.sum(weight)).alias("mean_value"),
     )
-    ranked = with_running_total(counts, RowOrder.measure(counts, group, ["value"]), "smaller", weight)
+    by_value = Slicing.measure(counts, group, ["value"])
+    ranked = by_value.apply(counts, partial(with_running_total, name="smaller", amount=weight))
     last = F.col("value_count") - 1
 
     def value_at(position: Column) -> Column:
@@ -62,7 +66,7 @@ def describe_short_groups(df: DataFrame, by: Sequence[str], columns: Sequence[st
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean_value"),
             F.stddev_samp("value").alias("std_value"),
-            *_five_numbers(quartiles),
+            *_five_numbers("value", quartiles),
         )
     )
 
@@ -71,9 +75,16 @@ def approximate_quartiles(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Exact count and extremes, with quartiles from a sketch, for each column that has a value."""
-    quartiles = F.percentile_approx("value", list(_QUARTILES.values()), round(1 / rank_error))
-    present = _long_form(df, by, columns).where(F.col("value").isNotNull())
-    return present.groupBy(*by, "column_name").agg(F.count("*").alias("value_count"), *_five_numbers(quartiles))
+
+    def profile(name: str) -> Column:
+        quartiles = F.percentile_approx(name, list(_QUARTILES.values()), round(1 / rank_error))
+        counted = F.lit(name).alias("column_name"), F.count(name).alias("value_count")
+        return F.struct(*counted, *_five_numbers(name, quartiles))
+
+    groups = df.groupBy(*by).agg(F.array(*map(profile, columns)).alias("profiles"))
+    # By default a task that meets more than 128 groups stops sketching as it reads, and sorts its rows first.
+    with scoped_setting(df.sparkSession, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024"):
+        return materialize(groups.select(*by, F.inline("profiles")).where(F.col("value_count") > 0), "quartiles")
 
 
 def correlation_matrix(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -81,18 +92,25 @@ def correlation_matrix(df: DataFrame, by: Sequence[str], columns: Sequence[str])
 
     It is null where either column is constant.
     """
-    varies = {name: F.min(name) < F.max(name) for name in columns}
-    pearson = {(name, name): F.lit(1.0) for name in columns}
-    for a, b in combinations(columns, 2):
-        pearson[a, b] = pearson[b, a] = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    pairs = list(product(columns, repeat=2))
-    matrix = F.array(*(F.when(varies[a] & varies[b], pearson[a, b]) for a, b in pairs))
-    groups = df.dropna(subset=list(columns)).groupBy(*by).agg(F.count("*").alias("rows"), matrix.alias("matrix"))
+
+    def covariance(*pair: str) -> str:
+        return "_with_".join(sorted(pair))
+
+    complete = df.dropna(subset=list(columns))
+    groups = complete.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        *((F.min(name) < F.max(name)).alias(f"{name}_varies") for name in columns),
+        *(F.covar_pop(*pair).alias(covariance(*pair)) for pair in combinations_with_replacement(columns, 2)),
+    )
+    spread = {name: F.when(F.col(f"{name}_varies"), F.sqrt(covariance(name, name))) for name in columns}
     cells = [
-        {"column_a": F.lit(a), "column_b": F.lit(b), "row_count": F.col("rows"), "correlation": F.get("matrix", n)}
-        for n, (a, b) in enumerate(pairs)
+        {"column_a": F.lit(a), "column_b": F.lit(b), "joint": F.col(covariance(a, b)), "apart": F.col(a) * F.col(b)}
+        for a, b in product(columns, repeat=2)
     ]
-    return groups.select(*by, stack(cells))
+    on_diagonal = (F.col("column_a") == F.col("column_b")) & F.col("apart").isNotNull()
+    pearson = F.when(on_diagonal, 1.0).otherwise(F.try_divide("joint", "apart"))
+    pairs = groups.withColumns(spread).select(*by, "row_count", stack(cells))
+    return pairs.select(*by, "column_a", "column_b", "row_count", pearson.alias("correlation"))
 
 
 def value_counts(df: DataFrame, by: Sequence[str], label: str) -> DataFrame:
@@ -111,6 +129,6 @@ def _long_form(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Data
     return df.unpivot(list(by), list(columns), "column_name", "value")
 
 
-def _five_numbers(quartiles: Column) -> list[Column]:
+def _five_numbers(column: str, quartiles: Column) -> list[Column]:
     middle = (F.get(quartiles, n).alias(name) for n, name in enumerate(_QUARTILES))
-    return [F.min("value").alias("min_value"), *middle, F.max("value").alias("max_value")]
+    return [F.min(column).alias("min_value"), *middle, F.max(column).alias("max_value")]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ratecast.indicators import MEASURES
 from ratecast.operators.asof import History, asof_join, history_join, latest_as_of
 from ratecast.operators.joins import lookup_join
-from ratecast.operators.ordered import RowOrder
 from ratecast.operators.reshape import stack
+from ratecast.operators.slicing import Slicing
 from ratecast.plans.decisions import DECISION_KEY, MEETING
 from ratecast.plans.mart import Readings, is_complete
 from ratecast.plans.series import SERIES_KEY, current_versions, with_finite_measures
@@ -65,7 +65,7 @@ def history_up_to_meetings(staged: DataFrame, observations: DataFrame, series: s
     """Each meeting paired with every current period of one series up to it, numbered from the newest."""
     chosen = observations.where(F.col("series") == series)
     periods = current_versions(chosen).select("economy_id", "date_ns", "obs_date", *MEASURES)
-    order = RowOrder.measure(chosen, ["economy_id"], ["date_ns"])
+    order = Slicing.measure(chosen, ["economy_id"], ["date_ns"])
     return history_join(staged, periods, order, on="decision_date", visible_from="obs_date")
 
 

@@ -1,7 +1,7 @@
 """The tables behind the dashboard, computed from the stored mart and the published model results."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def trends(mart: DataFrame, since: date = TRENDS_SINCE) -> DataFrame:
     """The points of each economy's charts: three features and the cash rate at every recent meeting."""
     recent = mart.where(F.col("decision_date") >= since)
     points = recent.select(*DECISION_KEY, *_CHARTED_FEATURES, parse_signed(F.col("cash_rate")).alias("cash_rate"))
-    numbered = with_position(points, meeting_order(recent), "point_no")
+    numbered = meeting_order(recent).apply(points, partial(with_position, name="point_no"))
     return numbered.select(*DECISION_KEY, "point_no", *_CHARTED_FEATURES, "cash_rate")
 
 

@@ -1,14 +1,17 @@
 """Stored rate decisions: staging their scraped text, numbering them and correcting them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.dates import parse_month_name_date
 from ratecast.functions.numbers import finite, is_range, parse_signed, range_midpoint
 from ratecast.operators.joins import patch
-from ratecast.operators.ordered import RowOrder, with_position
+from ratecast.operators.ordered import with_position
 from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import with_computed_once
+from ratecast.operators.slicing import Slicing
 from ratecast.storage.scratch import materialize
 
 DECISION_KEY = ("decision_id", "economy_id", "decision_date")
@@ -37,9 +40,9 @@ def invalid_dates(decisions: DataFrame) -> DataFrame:
     return decisions.where(parse_month_name_date(F.col("date_text")).isNull())
 
 
-def meeting_order(staged: DataFrame) -> RowOrder:
+def meeting_order(staged: DataFrame) -> Slicing:
     """Each economy's decisions in date order."""
-    return RowOrder.measure(staged, ["economy_id"], CHRONOLOGY)
+    return Slicing.measure(staged, ["economy_id"], CHRONOLOGY)
 
 
 def high_water_marks(staged: DataFrame) -> DataFrame:
@@ -72,9 +75,10 @@ def quoted_rates(decisions: DataFrame) -> DataFrame:
 
 def ordinals(staged: DataFrame) -> DataFrame:
     """Each decision's position in date order, among all decisions and among its economy's."""
-    rows = materialize(staged.select(*DECISION_KEY), "decision-keys")
-    numbered = with_position(rows, RowOrder.measure(rows, [], CHRONOLOGY), "global_index")
-    return with_position(numbered, meeting_order(rows), "economy_index")
+    rows = staged.select(*DECISION_KEY)
+    rows = materialize(meeting_order(rows).apply(rows, partial(with_position, name="economy_index")), "ordinals")
+    numbered = Slicing.measure(rows, [], CHRONOLOGY).apply(rows, partial(with_position, name="global_index"))
+    return numbered.select(*DECISION_KEY, "global_index", "economy_index")
 
 
 def corrected(staged: DataFrame, fixes: DataFrame) -> DataFrame:

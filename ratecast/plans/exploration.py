@@ -7,8 +7,10 @@ from ratecast.functions.numbers import finite
 from ratecast.indicators import MEASURES, SERIES
 from ratecast.operators.asof import asof_join
 from ratecast.operators.ordered import RowOrder, fill_gaps, with_position
+from ratecast.operators.slicing import Slicing
 from ratecast.plans.decisions import DECISION_KEY
 from ratecast.plans.mart import Readings
+from ratecast.storage.scratch import materialize
 
 # Each column of the merged data, with the series and measure that it shows.
 _SOURCES = {
@@ -45,13 +47,19 @@ def merged(corrected: DataFrame, readings: Readings) -> DataFrame:
     return matched.select(*DECISION_KEY, "rate_change", "cash_rate", *measures)
 
 
-def complete_dataset(merged_rows: DataFrame, order: RowOrder) -> DataFrame:
+def complete_dataset(merged_rows: DataFrame, chronology: Slicing) -> DataFrame:
     """The complete rows, numbered per economy.
 
     Wage growth is missing for years on end and is dropped first, so that its gaps cost no rows. The short
     gaps in government spending are filled instead.
     """
-    filled = fill_gaps(merged_rows.drop("year_ended_wage_growth"), order, ["government_spending"])
-    complete = filled.drop("government_spending_origin").dropna()
-    values = [name for name in NUMERIC_COLUMNS if name in complete.columns]
-    return with_position(complete, order, "row_index").select(*DECISION_KEY, "row_index", *values)
+
+    def fill_and_number(rows: DataFrame, order: RowOrder) -> DataFrame:
+        return with_position(fill_gaps(rows, order, ["government_spending"]).dropna(), order, "row_index")
+
+    values = [name for name in NUMERIC_COLUMNS if name != "year_ended_wage_growth"]
+    kept = merged_rows.select(*DECISION_KEY, *values)
+    if chronology.cuts is not None:
+        # Sliced work reads its input several times, and this input is a join.
+        kept = materialize(kept, "merged")
+    return chronology.apply(kept, fill_and_number).select(*DECISION_KEY, "row_index", *values)

@@ -1,6 +1,8 @@
 """Stored series: their current versions, derived measures and profiles."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from ratecast.functions.numbers import finite, percent_growth
 from ratecast.indicators import MEASURES
 from ratecast.operators.ordered import RowOrder, fill_forward, fill_gaps, with_lags
 from ratecast.operators.ranking import latest_per_key, tail_per_key, top_per_key
+from ratecast.operators.slicing import Slicing
 
 SERIES_KEY = ("economy_id", "series")
 PERIOD_KEY = (*SERIES_KEY, "date_ns")
@@ -27,11 +30,6 @@ def with_finite_measures(observations: DataFrame) -> DataFrame:
     return observations.withColumns({name: finite(F.col(name)) for name in MEASURES})
 
 
-def period_order(observations: DataFrame) -> RowOrder:
-    """Each series' periods in date order."""
-    return RowOrder.measure(observations, SERIES_KEY, ["date_ns"])
-
-
 def current_versions(observations: DataFrame) -> DataFrame:
     """The newest version of each dated period, taken whole: its nulls stay null."""
     newest = latest_per_key(observations.where(F.col("date_ns").isNotNull()), PERIOD_KEY, VERSION_ORDER)
@@ -42,26 +40,29 @@ def current_versions(observations: DataFrame) -> DataFrame:
 def lags_and_differences(observations: DataFrame) -> DataFrame:
     """Each current period with the previous period's measures and the change since."""
     lags = {"lag_1": "measure_1", "lag_2": "measure_2"}
-    return with_lags(_current_values(observations), period_order(observations), lags).withColumns(
+    return _along_periods(observations, partial(with_lags, lags=lags)).withColumns(
         {"diff_1": F.col("measure_1") - F.col("lag_1"), "diff_2": F.col("measure_2") - F.col("lag_2")}
     )
 
 
 def filled(observations: DataFrame) -> DataFrame:
     """Each current period with its gaps filled, and where each value came from."""
-    return fill_gaps(_current_values(observations), period_order(observations), MEASURES).withColumnsRenamed(
+    return _along_periods(observations, partial(fill_gaps, columns=MEASURES)).withColumnsRenamed(
         {"measure_1_origin": "fill_1", "measure_2_origin": "fill_2"}
     )
 
 
 def commodity_growth(observations: DataFrame, since: date, periods: int) -> DataFrame:
     """Growth of both price indexes over `periods` rows, from the last value known by then."""
+
+    def with_bases(rows: DataFrame, order: RowOrder) -> DataFrame:
+        known = fill_forward(rows, order, {"known_1": "measure_1", "known_2": "measure_2"})
+        return with_lags(known, order, {"base_1": "known_1", "base_2": "known_2"}, periods)
+
     prices = observations.where(
         (F.col("series") == "commodity_prices") & (F.col("date_ns") >= date_to_nanos(F.lit(since)))
     )
-    order = period_order(prices)
-    known = fill_forward(_current_values(prices), order, {"known_1": "measure_1", "known_2": "measure_2"})
-    growth = with_lags(known, order, {"base_1": "known_1", "base_2": "known_2"}, periods).select(
+    growth = _along_periods(prices, with_bases).select(
         "economy_id",
         "date_ns",
         "obs_date",
@@ -94,9 +95,9 @@ def load_order_check(observations: DataFrame) -> DataFrame:
     """Whether each series' dates never decrease in load order."""
     # Undated rows form groups of their own, so that a dated row is compared with the dated row before it.
     rows = observations.select(*SERIES_KEY, "obs_id", "date_ns", F.col("date_ns").isNull().alias("undated"))
-    order = RowOrder.measure(rows, [*SERIES_KEY, "undated"], ["obs_id"])
+    load_order = Slicing.measure(rows, [*SERIES_KEY, "undated"], ["obs_id"])
     return (
-        with_lags(rows, order, {"previous_ns": "date_ns"})
+        load_order.apply(rows, partial(with_lags, lags={"previous_ns": "date_ns"}))
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -117,3 +118,8 @@ def periods_from_snapshots(cleaned: DataFrame) -> DataFrame:
 
 def _current_values(observations: DataFrame) -> DataFrame:
     return current_versions(observations).drop(*VERSION_ORDER)
+
+
+def _along_periods(observations: DataFrame, compute: Callable[[DataFrame, RowOrder], DataFrame]) -> DataFrame:
+    """Run ordered operators over the current periods of each series, in date order."""
+    return Slicing.measure(observations, SERIES_KEY, ["date_ns"]).apply(observations, compute, _current_values)

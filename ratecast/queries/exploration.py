@@ -91,7 +91,7 @@ WHERE COLUMNS(*) IS NOT NULL
 
 def indicator_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How six indicators move together over each economy's meetings."""
-    return correlation_matrix(exploration_dataset(spark, data_dir), ["economy_id"], CORRELATED_COLUMNS)
+    return correlation_matrix(reports.exploration_dataset(Inputs(spark, data_dir)), ["economy_id"], CORRELATED_COLUMNS)
 
 
 _FIRSTS, _SECONDS = zip(*product(CORRELATED_COLUMNS, repeat=2))

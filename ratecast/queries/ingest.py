@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratecast.indicators import ANNUAL_INDICATORS, SERIES
 from ratecast.jobs import annual, series
 from ratecast.lake import Lake
-from ratecast.operators.joins import with_change_kind
 from ratecast.queries.sql_fragments import sql_list
 from ratecast.session import run_together
 from ratecast.sources import cubes
@@ -105,10 +104,8 @@ def series_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(series.start_current_series, lake, inputs.table("observations")),
         partial(_land_and_clean, lake, inputs),
     )
-    table = lake.current_series
-    before = table.read().drop("snapshot_date")
     series.merge_snapshots(lake)
-    return with_change_kind(table.read(), before, table.key, changed="revised")
+    return lake.current_series.read_with_changes("revised")
 
 
 def series_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratecast.indicators import MEETING_FEATURES, MEETING_LAGS, SERIES
 from ratecast.jobs import checks, gold, training
 from ratecast.lake import Lake
-from ratecast.operators.joins import with_change_kind
 from ratecast.operators.statistics import value_counts
 from ratecast.plans import dashboard, mart
 from ratecast.plans.mart import Readings
@@ -88,9 +87,9 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, since: date = d
     """The mart as it stood before `since`, refreshed with all that came later, and what that changed."""
     lake, decisions, history = Lake.scratch(spark), staged(spark, data_dir), readings(spark, data_dir)
     earlier_decisions = decisions.where(F.col("decision_date") < since)
-    before = gold.store_decision_mart(lake, earlier_decisions, history.where(F.col("snapshot_date") < since))
+    gold.store_decision_mart(lake, earlier_decisions, history.where(F.col("snapshot_date") < since))
     gold.refresh_decision_mart(lake, decisions, history, since)
-    return with_change_kind(lake.decision_mart.read(), before, ["decision_id"])
+    return lake.decision_mart.read_with_changes()
 
 
 _COMPARED = (*MEETING_FEATURES, *MEETING_LAGS)

@@ -32,9 +32,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the length of a block. Lost parts are recomputed from lineage."""
+    """Keep `df` on the executors for the length of a block. Lost parts are recomputed from lineage.
+
+    It is computed on entry, as readers that started side by side would each compute it.
+    """
     df.persist()
     try:
+        df.select().write.format("noop").mode("overwrite").save()
         yield df
     finally:
         df.unpersist()

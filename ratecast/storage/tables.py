@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratecast.operators.joins import lookup_join
+from ratecast.operators.joins import lookup_join, with_change_kind
 from ratecast.operators.ranking import latest_per_key
 from ratecast.storage import files
 from ratecast.storage.parquet import no_rows
@@ -119,9 +119,23 @@ class KeyedTable(Table):
         folders = self.live_folders()
         if len(folders) < 2:
             return self._scan(folders)
-        stored, *merges = (self._scan([folder]).withColumn("_merge", F.lit(n)) for n, folder in enumerate(folders))
-        changes = reduce(DataFrame.unionByName, merges)
-        touched = changes.select(*self.key)
-        contenders = lookup_join(stored, touched, self.key, "left_semi").unionByName(changes)
-        winners = latest_per_key(contenders, self.key, [*self.precedence, "_merge"])
-        return lookup_join(stored, touched, self.key, "left_anti").unionByName(winners).drop("_merge")
+        untouched, _, winners = self._settle(folders)
+        return untouched.unionByName(winners)
+
+    def read_with_changes(self, changed: str = "updated") -> DataFrame:
+        """`read`, with a `change_kind` that says what the merges since the last full write did to each row.
+
+        A row whose `precedence` alone has moved counts as unchanged.
+        """
+        untouched, touched, winners = self._settle(self.live_folders())
+        compared = with_change_kind(winners, touched.drop(*self.precedence), self.key, changed)
+        return untouched.withColumn("change_kind", F.lit("unchanged")).unionByName(compared)
+
+    def _settle(self, folders: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The stored rows that no merge touches, those that one does, and the winners of all merged keys."""
+        stored = self._scan(folders[:1])
+        merges = (self._scan([folder]).withColumn("_merge", F.lit(n)) for n, folder in enumerate(folders[1:], start=1))
+        changes = reduce(DataFrame.unionByName, merges, self._scan([]).withColumn("_merge", F.lit(0)))
+        touched, untouched = (lookup_join(stored, changes, self.key, how) for how in ("left_semi", "left_anti"))
+        contenders = touched.withColumn("_merge", F.lit(0)).unionByName(changes)
+        return untouched, touched, latest_per_key(contenders, self.key, [*self.precedence, "_merge"]).drop("_merge")

@@ -1,5 +1,6 @@
 """The shared session, the sample tables, and helpers for building small inputs."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -27,6 +28,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Hundreds of short queries spend more time in the optimising compiler than it saves them.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -34,19 +39,21 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("ratecast-tests", settings)
+    # Started from elsewhere, the Python workers cannot import the package, just as on a plain cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("ratecast-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").absolute())
 
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").absolute())
 
 
 @pytest.fixture

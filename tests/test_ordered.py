@@ -1,6 +1,7 @@
 """Ordered operators and as-of joins against pandas, with groups whole and cut into slices."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ratecast.operators import ordered
 from ratecast.operators.asof import History, asof_join, history_join
-from ratecast.operators.ordered import RowOrder
+from ratecast.operators.ordered import SLICE, RowOrder
+from ratecast.operators.slicing import Slicing
+from ratecast.session import scoped_setting
 from tests.compare import assert_same_rows, rows_of
 
 GROUPINGS = pytest.mark.parametrize("by", [["key"], []], ids=["keyed", "keyless"])
@@ -35,36 +38,51 @@ def rows(frame, series):
     return frame(tuples(series.sample(frac=1, random_state=2)), "key string, step long, tie long, value double")
 
 
+def in_order(rows, by, compute):
+    return Slicing.measure(rows, by, ["step", "tie"]).apply(rows, compute)
+
+
 def grouped(series: pd.DataFrame, by):
     return series.groupby(series["key"].fillna("") if by else np.zeros(len(series)))["value"]
 
 
 def test_only_oversized_groups_are_cut(spark):
     table = spark.range(900_000).withColumn("key", F.when(F.col("id") < 300_000, -1).otherwise(F.col("id") % 500))
-    order = RowOrder.measure(table, ["key"], ["id"])
-    sizes = rows_of(order.sliced(table).groupBy(*order.slice_key).count(), "key", "count")
+    order = Slicing.measure(table, ["key"], ["id"])
+    sizes = rows_of(order.with_slice(table).groupBy(SLICE).count())
     assert rows_of(order.cuts, "key") == [(-1,)]
     assert max(count for _, count in sizes) < 170_000
-    assert RowOrder.measure(table.where("key >= 0"), ["key"], ["id"]).cuts is None
+    assert Slicing.measure(table.where("key >= 0"), ["key"], ["id"]).cuts is None
+
+
+def test_tens_of_thousands_of_slices_still_plan_and_run(spark, tiny_pieces):
+    table = spark.range(100_000).withColumn("key", F.col("id") % 2)
+    with scoped_setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        slicing = Slicing.measure(table, ["key"], ["id"])
+    lagged = slicing.apply(table, partial(ordered.with_lags, lags={"previous": "id"}))
+    assert slicing.most_cuts >= 10_000
+    assert lagged.where("previous = id - 2").count() == 100_000 - 2
 
 
 @GROUPINGS
 def test_positions(rows, series, by, any_piece_size):
-    result = ordered.with_position(rows, RowOrder.measure(rows, by, ["step", "tie"]), "position")
+    result = in_order(rows, by, partial(ordered.with_position, name="position"))
     assert_same_rows(result, tuples(series.assign(position=grouped(series, by).cumcount())))
 
 
 @GROUPINGS
 @pytest.mark.parametrize("offset", [1, 12])
 def test_lags_reach_across_short_slices(rows, series, by, offset, any_piece_size):
-    result = ordered.with_lags(rows, RowOrder.measure(rows, by, ["step", "tie"]), {"lag": "value"}, offset)
+    result = in_order(rows, by, partial(ordered.with_lags, lags={"lag": "value"}, offset=offset))
     assert_same_rows(result, tuples(series.assign(lag=grouped(series, by).shift(offset))))
 
 
 @GROUPINGS
 def test_fills_reach_across_slices_without_values(rows, series, by, any_piece_size):
-    order = RowOrder.measure(rows, by, ["step", "tie"])
-    result = ordered.fill_backward(ordered.fill_forward(rows, order, {"earlier": "value"}), order, {"later": "value"})
+    def both_ways(part, order):
+        return ordered.fill_backward(ordered.fill_forward(part, order, {"earlier": "value"}), order, {"later": "value"})
+
+    result = in_order(rows, by, both_ways)
     values = grouped(series, by)
     assert_same_rows(result, tuples(series.assign(earlier=values.ffill(), later=values.bfill())))
 
@@ -82,8 +100,7 @@ def test_gap_filling_says_where_values_came_from(frame):
 
 @GROUPINGS
 def test_no_rows(rows, by, tiny_pieces):
-    nothing = rows.limit(0)
-    assert ordered.with_position(nothing, RowOrder.measure(nothing, by, ["step"]), "position").count() == 0
+    assert in_order(rows.limit(0), by, partial(ordered.with_position, name="position")).count() == 0
 
 
 @GROUPINGS
@@ -113,7 +130,7 @@ def test_history_join_spans_blocks(frame, any_piece_size):
     history = [(1, n, start + timedelta(n // 4)) for n in range(700)] + [(2, 0, start)]
     days = [(key, start + timedelta(n)) for key in (1, 1, 3) for n in (-1, 0, 63, 64, 400)]
     table = frame(history, "key int, n int, seen date")
-    order = RowOrder.measure(table, ["key"], ["n"])
+    order = Slicing.measure(table, ["key"], ["n"])
     result = history_join(frame(days, "key int, day date"), table, order, on="day", visible_from="seen")
     expected = [
         (key, day, n, recency)
