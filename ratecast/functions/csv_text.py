@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _CELL = rf"{_QUOTED}[^,\n]*+"
-_RECORD = rf'(?!\z)([^"\n]*+|{_CELL}(?:,{_CELL})*+)(?:\n|\z)'
+_RECORD = rf'(?!\z)((?>[^"\n]*)|{_CELL}(?:,{_CELL})*+)(?:\n|\z)'
 
 
 def csv_records(text: Column) -> Column:

@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 # What follows a tag's name. A quoted attribute value may contain '>'.
-_TAG_END = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_TAG_END = r"""(?:>|(?=[\s/])(?>[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>)"""
 _ANY_TAG = rf"</?[A-Za-z][^\s/>]*+{_TAG_END}"
 _NAMED_CHARACTERS = json.dumps(html5)
 _LAST_CODE_POINT = 0x10FFFF
 
 
+def _markup_before(tag: str) -> str:
+    """A group of all markup up to the next `<tag`. It never backtracks, so long pages need no stack."""
+    return rf"((?>[^<]*)(?:<(?!{tag})(?>[^<]*))*+)"
+
+
 def _element(name: str) -> str:
     """An element whose content runs to its end tag or, as that is optional, to its next sibling."""
-    return rf"(?i)<{name}{_TAG_END}((?:[^<]++|<(?!/?{name}[\s/>]))*+)"
+    return f"(?i)<{name}{_TAG_END}" + _markup_before(rf"/?{name}[\s/>]")
 
 
 def first_table_rows(html: Column) -> Column:
     """The markup of each row of the first table outside comments; empty if that table is never closed."""
-    pattern = rf"(?i)<table{_TAG_END}((?:[^<]++|<(?!/table\s*>))*+)</table"
+    pattern = f"(?i)<table{_TAG_END}" + _markup_before(r"/table\s*>") + "</table"
     table = F.regexp_extract(F.regexp_replace(html, _COMMENT, ""), pattern, 1)
     return F.regexp_extract_all(table, F.lit(_element("tr")), 1)
 
@@ -36,8 +41,8 @@ def cell_text(cell: Column) -> Column:
     # The commonest entity is replaced directly, so that most cells need no lookup.
     text = F.replace(F.regexp_replace(cell, _ANY_TAG, ""), F.lit("&nbsp;"), F.lit(" "))
     decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
-    plain = F.when(cell.contains("&"), decoded).otherwise(text)
-    return F.regexp_substr(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), F.lit(".+"))
+    plain = F.when(cell.rlike("&(?!nbsp;)"), decoded).otherwise(text)
+    return F.nullif(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), F.lit(""))
 
 
 def _decode_leading_entity(piece: Column) -> Column:

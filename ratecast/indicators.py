@@ -23,6 +23,9 @@ SERIES = {
     "productivity": (Measure(1, "year_ended_wage_growth"), Measure(9, "year_ended_productivity_growth")),
 }
 
+# Published by few economies and used in no mart, but timelier than the quarterly index.
+MONTHLY_CPI = {"monthly_cpi": (Measure(2, "inflation_yearly"), Measure(3, "inflation_monthly"))}
+
 # Codes of the yearly indicator service, with the column that each becomes.
 ANNUAL_INDICATORS = {
     "FR.INR.LEND": "lending_rate",

@@ -54,4 +54,4 @@ def spread(df: DataFrame) -> DataFrame:
     A scan with enough splits already is returned as it is, so large inputs are never shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

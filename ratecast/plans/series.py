@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.dates import date_to_nanos, nanos_to_date
@@ -19,6 +19,15 @@ PERIOD_KEY = (*SERIES_KEY, "date_ns")
 # Among the versions of a period the latest snapshot wins, so an old snapshot that was loaded late loses.
 VERSION_ORDER = ("snapshot_date", "obs_id")
 
+# The names under which measure_1 and, where it is drawn, measure_2 appear in a series' chart.
+_CHART_LINES = {
+    "cpi": ("trimmed_mean_yoy",),
+    "labour_force": ("unemployment_rate", "unemployed_trend"),
+    "government_expenditure": ("household_consump", "government_spending"),
+    "gdp": ("gdp_growth",),
+    "productivity": ("year_ended_wage_growth", "year_ended_productivity_growth"),
+}
+
 
 def with_obs_date(observations: DataFrame) -> DataFrame:
     """Add the UTC day of each observation."""
@@ -72,6 +81,28 @@ def commodity_growth(observations: DataFrame, since: date, periods: int) -> Data
     return growth.dropna()
 
 
+def chart_points(observations: DataFrame, since: date, growth_periods: int) -> DataFrame:
+    """The lines of one chart per series. A period is drawn only if all of its chart's lines have a value.
+
+    Commodity prices are drawn as growth, since their levels are on a scale of their own.
+    """
+    charted = observations.where(
+        F.col("series").isin(*_CHART_LINES) & (F.col("date_ns") >= date_to_nanos(F.lit(since)))
+    )
+
+    def lines(columns: dict[str, str]) -> Column:
+        return F.create_map(*(part for line, column in columns.items() for part in (F.lit(line), F.col(column))))
+
+    own_lines = (F.when(F.col("series") == name, lines(dict(zip(own, MEASURES)))) for name, own in _CHART_LINES.items())
+    levels = current_versions(charted).select(*PERIOD_KEY, "obs_date", F.coalesce(*own_lines).alias("lines"))
+    growth_lines = lines({"overall_growth": "overall_growth", "bulk_growth": "bulk_growth"})
+    growth = commodity_growth(observations, since, growth_periods).withColumns(
+        {"series": F.lit("commodity_prices"), "lines": growth_lines}
+    )
+    periods = levels.unionByName(growth.select(*levels.columns)).where(F.forall(F.map_values("lines"), F.isnotnull))
+    return periods.select(*PERIOD_KEY, "obs_date", F.explode("lines").alias("line_name", "line_value"))
+
+
 def head_and_tail(observations: DataFrame, rows: int) -> DataFrame:
     """The first and the last `rows` current periods of every series."""
     current = _current_values(observations)

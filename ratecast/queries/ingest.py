@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.indicators import ANNUAL_INDICATORS, SERIES
+from ratecast.indicators import ANNUAL_INDICATORS, MEASURES, MONTHLY_CPI, SERIES
 from ratecast.jobs import annual, series
 from ratecast.lake import Lake
 from ratecast.queries.sql_fragments import sql_list
@@ -13,7 +13,7 @@ from ratecast.session import run_together
 from ratecast.sources import cubes
 from ratecast.sources.downloads import downloads_from_table, with_snapshot_date
 from ratecast.sources.responses import ENVELOPE_KEY, split_responses
-from ratecast.sources.series_csv import scan_all_columns
+from ratecast.sources.series_csv import complete_rows, parse_series_files, scan_all_columns
 from ratecast.sources.tables import Inputs
 
 _PAGING = ("page", "pages", "per_page", "total")
@@ -113,6 +113,13 @@ def series_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_all_columns(Inputs(spark, data_dir).documents("series_files"))
 
 
+def monthly_cpi_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete records of every monthly inflation file, read with that series' own column layout."""
+    rows = complete_rows(parse_series_files(Inputs(spark, data_dir).documents("series_files"), MONTHLY_CPI))
+    named = (F.col(column).alias(measure.name) for column, measure in zip(MEASURES, MONTHLY_CPI["monthly_cpi"]))
+    return rows.select("file_id", "economy_id", "obs_date", *named)
+
+
 def cube_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions of each cube message with their members."""
     return cubes.dimension_members(Inputs(spark, data_dir).documents("cube_messages"))

@@ -180,6 +180,13 @@ def annual_training_run(spark: SparkSession, data_dir: str, settings: ModelSetti
     return training.train_annual_models(Lake.scratch(spark), indicators(spark, data_dir), settings).rows
 
 
+def annual_predictions(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+    """The predictions table that a yearly training run publishes: test rows, their features, both labels."""
+    lake = Lake.scratch(spark)
+    training.train_annual_models(lake, indicators(spark, data_dir), settings)
+    return lake.load("models/annual/predictions")
+
+
 def annual_logistic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a separate up/down logistic model for each country."""
     weights = {f"w_{lag.removesuffix('_lag1')}": lag for lag in ANNUAL_LAGS}

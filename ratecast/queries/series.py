@@ -86,6 +86,30 @@ QUALIFY overall_growth IS NOT NULL AND bulk_growth IS NOT NULL
 """
 
 
+def indicator_charts(
+    spark: SparkSession, data_dir: str, since: date = date(1990, 1, 1), growth_periods: int = 12
+) -> DataFrame:
+    """The points of each economy's six long-run indicator charts."""
+    return series.chart_points(observations(spark, data_dir), since, growth_periods)
+
+
+INDICATOR_CHARTS_SQL = f"""
+SELECT economy_id, series, date_ns, obs_date, line_name, if(measure = 1, measure_1, measure_2) AS line_value
+FROM ({SERIES_CURRENT_SQL})
+JOIN (VALUES ('cpi', 1, 'trimmed_mean_yoy'), ('gdp', 1, 'gdp_growth'),
+             ('labour_force', 1, 'unemployment_rate'), ('labour_force', 2, 'unemployed_trend'),
+             ('government_expenditure', 1, 'household_consump'), ('government_expenditure', 2, 'government_spending'),
+             ('productivity', 1, 'year_ended_wage_growth'), ('productivity', 2, 'year_ended_productivity_growth')
+     ) drawn (series, measure, line_name) USING (series)
+WHERE obs_date >= DATE '1990-01-01'
+QUALIFY bool_and(line_value IS NOT NULL) OVER (PARTITION BY economy_id, series, date_ns)
+UNION ALL
+SELECT economy_id, 'commodity_prices', date_ns, obs_date,
+       unnest(['overall_growth', 'bulk_growth']), unnest([overall_growth, bulk_growth])
+FROM ({COMMODITY_GROWTH_SQL})
+"""
+
+
 def series_head_tail(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A preview of every series: its first and its last `rows` periods."""
     return series.head_and_tail(observations(spark, data_dir), rows)

@@ -53,11 +53,11 @@ def dated_records(text: str) -> list[tuple]:
     return [(period, cells) for period, cells in dated if period]
 
 
-def cleaned_records(file: dict) -> list[tuple]:
-    if file["series"] not in SERIES:
+def cleaned_records(file: dict, layouts=SERIES) -> list[tuple]:
+    if file["series"] not in layouts:
         return []
     rows = (
-        (period, *(number("".join(cells[measure.cell : measure.cell + 1])) for measure in SERIES[file["series"]]))
+        (period, *(number("".join(cells[measure.cell : measure.cell + 1])) for measure in layouts[file["series"]]))
         for period, cells in dated_records(file["csv_text"])
     )
     return [row for row in rows if None not in row]

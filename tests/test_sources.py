@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from ratecast.indicators import MONTHLY_CPI
 from ratecast.queries import feed, ingest
 from ratecast.sources.decision_pages import unusable_pages
 from ratecast.sources.messages import decode_messages, encode_payload
@@ -82,6 +83,13 @@ def test_cleaned_series(spark, folder):
     assert_same_rows(ingest.series_transform_job(spark, folder), expected)
 
 
+def test_another_column_layout(spark, small):
+    files = plain.table(small, "series_files")
+    expected = [(f["file_id"], f["economy_id"], *row) for f in files for row in plain.cleaned_records(f, MONTHLY_CPI)]
+    assert expected
+    assert_same_rows(ingest.monthly_cpi_scan(spark, small), expected)
+
+
 def test_all_csv_columns(spark, folder):
     expected = []
     for file in plain.table(folder, "series_files"):

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.indicators import MEETING_FEATURES, MEETING_LAGS
+from ratecast.indicators import ANNUAL_LAGS, MEETING_FEATURES, MEETING_LAGS
 from ratecast.jobs import monthly, reports, series, training
 from ratecast.ml import experiment
 from ratecast.ml.fitting import MODEL_NAMES
@@ -58,6 +58,15 @@ def test_the_annual_run_learns_and_publishes_apart(trained):
     assert (lake.load("models/annual/importance").count(), lake.load("models/meeting/importance").count()) == (4, 6)
 
 
+def test_published_predictions_carry_their_own_features_and_label(spark, small):
+    columns = "country_id", "obs_year", *ANNUAL_LAGS
+    examples = rows_of(annual.annual_features(spark, small), *columns, "direction")
+    table = models.annual_predictions(spark, small, QUICK)
+    published = rows_of(table, *columns, "actual_direction", "predicted_direction")
+    assert len(published) == math.ceil(len(examples) / 2) and {row[:-1] for row in published} < set(examples)
+    assert sum(row[-1] == row[-2] for row in published) >= 0.68 * len(published)
+
+
 def test_forecasts_cover_every_economy(spark, small, trained):
     forecasts = trained[0].load("models/meeting/forecast").toPandas()
     meetings = marts.labelled_meetings(spark, small).toPandas().sort_values(["decision_date", "decision_id"])
