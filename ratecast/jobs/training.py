@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.functions.nulls import all_present
 from ratecast.indicators import MEETING_LAGS
 from ratecast.lake import Lake
 from ratecast.ml import metrics
 from ratecast.ml.classifier import Classifier
 from ratecast.ml.experiment import LABEL, MEETINGS, YEARS, Experiment
 from ratecast.ml.fitting import MODEL_NAMES, ModelSettings, feature_importance
-from ratecast.ml.matrix import all_present
 from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import stack
 from ratecast.plans import annual, mart

@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.ml.matrix import all_present, decode_label, feature_vector
+from ratecast.functions.nulls import all_present
+from ratecast.ml.matrix import decode_label, feature_vector
 from ratecast.session import run_together
 from ratecast.storage.tables import CommittedFolder
 

@@ -1,10 +1,8 @@
 """Feature vectors and encoded labels, as MLlib wants them."""
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -26,11 +24,6 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(name, F.lit(math.nan)) for name in features)))
 
 
-def all_present(features: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, features))
-
-
 def decode_label(labels: Sequence[str], position: Column) -> Column:
     """The label at a zero-based position."""
     return F.get(_label_array(labels), position.cast("int"))

@@ -1,12 +1,13 @@
 """Axis-aligned partitions of feature space, which spare the neighbour search from comparing all pairs."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 # Distances are compared to nine decimals, so that equal distances tie whatever their binary noise.
 _SCALE = 1e9
-_LEAF_ROWS = 64
+_LEAF_ROWS = 192
 _QUERY_BATCH = 8192
 
 
@@ -40,7 +41,7 @@ class KdTree(NamedTuple):
 
     def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a point's index and a leaf that lies within its squared radius."""
-        limits = radii * (1 + 1e-12) + 1 / _SCALE
+        limits = _with_ties(radii)
         index, node, gaps = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros_like(points)
         found = [(index[:0], node[:0])]
         while len(index):
@@ -60,28 +61,23 @@ class KdTree(NamedTuple):
 def nearest(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int):
     """The `k` nearest points within each query's squared radius, ties going to the least id.
 
-    Returns the arrays query index, squared distance and id, sorted in that order.
+    Returns the arrays query index, squared distance and id. A query's entries stand together, nearest first.
     """
-    tree = KdTree.fit(points, max(_LEAF_ROWS, 4 * k))
-    residents = dict(group_indices(tree.locate(points)))
-    radii = radii.copy()
-    for leaf, asking in group_indices(tree.locate(queries)):
-        if len(residents[leaf]) >= k:
-            nearby = np.partition(_distances(queries[asking], points[residents[leaf]]), k - 1, axis=1)
-            radii[asking] = np.minimum(radii[asking], nearby[:, k - 1])
+    leaf_rows = max(_LEAF_ROWS, 4 * k)
+    search, queue = _candidates_in_leaf, np.arange(len(queries))
+    if len(points) > leaf_rows:
+        tree = KdTree.fit(points, leaf_rows)
+        search = partial(_candidates_in_tree, tree, dict(group_indices(tree.locate(points))))
+        # Queries that lie close together visit the same leaves, so they share a batch.
+        queue = np.argsort(tree.locate(queries))
     batches = []
     for start in range(0, len(queries), _QUERY_BATCH):
-        index, leaves = tree.reach(queries[start : start + _QUERY_BATCH], radii[start : start + _QUERY_BATCH])
-        hits = []
-        for leaf, pairs in group_indices(leaves):
-            asking = start + index[pairs]
-            distances = _distances(queries[asking], points[residents[leaf]])
-            row, column = np.nonzero(distances <= radii[asking, None])
-            hits.append((asking[row], distances[row, column], ids[residents[leaf][column]]))
-        query, distance, found = map(np.concatenate, zip(*hits))
-        ranked = np.lexsort((found, distance, query))
+        batch = queue[start : start + _QUERY_BATCH]
+        query, distance, point = search(points, queries[batch], radii[batch], k)
+        distance = np.floor(distance * _SCALE + 0.5) / _SCALE
+        ranked = np.lexsort((ids[point], distance, query))
         best = ranked[np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked]) < k]
-        batches.append((query[best], distance[best], found[best]))
+        batches.append((batch[query[best]], distance[best], ids[point[best]]))
     return tuple(map(np.concatenate, zip(*batches)))
 
 
@@ -92,11 +88,45 @@ def group_indices(labels: np.ndarray):
     return zip(distinct.tolist(), np.split(ranked, starts[1:]))
 
 
-def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(queries), len(points)))
-    for axis in range(points.shape[1]):
-        total += (queries[:, axis, None] - points[:, axis]) ** 2
-    return np.floor(total * _SCALE + 0.5) / _SCALE
+def _candidates_in_leaf(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int):
+    """Query index, squared distance and point index of every pair that may be among a query's `k` nearest."""
+    distances = _distances(points, queries)
+    return _within(distances, np.minimum(radii, _kth_least(distances, k)))
+
+
+def _candidates_in_tree(tree: KdTree, leaves: dict, points: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int):
+    """The same for many points: a query's own leaf gives a radius, and that says which other leaves to try."""
+    radii, hits = radii.copy(), []
+    for leaf, asking in group_indices(tree.locate(queries)):
+        radii[asking] = np.minimum(radii[asking], _kth_least(_distances(points[leaves[leaf]], queries[asking]), k))
+    visitors, visited = tree.reach(queries, radii)
+    for leaf, visits in group_indices(visited):
+        asking = visitors[visits]
+        query, distance, point = _within(_distances(points[leaves[leaf]], queries[asking]), radii[asking])
+        hits.append((asking[query], distance, leaves[leaf][point]))
+    return map(np.concatenate, zip(*hits))
+
+
+def _distances(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Squared distances, with a row per point and a column per query."""
+    total, step = np.zeros((2, len(points), len(queries)))
+    for own, asked in zip(points.T, np.ascontiguousarray(queries.T)):
+        total += np.square(np.subtract(own[:, None], asked, out=step), out=step)
+    return total
+
+
+def _kth_least(distances: np.ndarray, k: int):
+    return np.partition(distances, k - 1, axis=0)[k - 1] if len(distances) >= k else np.inf
+
+
+def _within(distances: np.ndarray, radii: np.ndarray):
+    point, query = np.divmod(np.flatnonzero(distances <= _with_ties(radii)), len(radii))
+    return query, distances[point, query], point
+
+
+def _with_ties(radii: np.ndarray) -> np.ndarray:
+    """Radii widened to take in every distance that equals them to nine decimals."""
+    return radii * (1 + 1e-12) + 1 / _SCALE
 
 
 def _median_split(points: np.ndarray, min_side: int) -> tuple[int, float] | None:

@@ -8,6 +8,7 @@
 
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from ratecast.operators.balance import sample_for_splitting
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.kdtree import KdTree, group_indices, nearest
 from ratecast.operators.ranking import top_per_key
-from ratecast.session import shuffle_width
+from ratecast.session import run_together, shuffle_width
 from ratecast.storage.scratch import materialize
 
 # Tasks receive this code with their closure, so executors need not have the package installed.
@@ -29,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MIN_CELL_ROWS = 20_000
 _BUCKET_ROWS = 20_000
-_FOUND = "_group string, _point array<double>, cell long, found array<struct<squared_distance double, id long>>"
+_FOUND = "array<struct<squared_distance double, id long>>"
 
 
 def with_nearest_neighbours(
@@ -40,7 +41,10 @@ def with_nearest_neighbours(
     Distances are Euclidean over the finite `features`, taken to nine decimals; ties go to the least id.
     `df` is scanned several times, so it should be a stored table.
     """
-    rows = df.withColumns({"_group": F.to_json(F.struct(F.lit(0), *by)), "_point": F.array(*features)})
+    point = F.struct(*(F.col(name).cast("double").alias(name) for name in features))
+    # One text names the group. In hexadecimal no value can be mistaken for the separator or for null.
+    group = F.concat_ws("|", *(F.coalesce(F.hex(F.col(name).cast("string")), F.lit("null")) for name in by))
+    rows = df.withColumns({"_group": group, "_point": point})
     points = rows.select("_group", "_point", F.col(id_column).cast("long").alias("id"))
     # A point finds itself as well, so each search looks for one more.
     lists = _search_groups(points, k + 1)
@@ -51,22 +55,24 @@ def with_nearest_neighbours(
 def _search_groups(points: DataFrame, k: int) -> DataFrame:
     """The `k` nearest rows of each distinct point of a group."""
     spark = points.sparkSession
-    buckets = max(4 * shuffle_width(spark), points.count() // _BUCKET_ROWS)
+    row_count, trees = run_together(spark, points.count, partial(_fit_trees, points))
+    search = partial(_search_cells, k=k, buckets=max(shuffle_width(spark), row_count // _BUCKET_ROWS))
     copies = top_per_key(points, ["_group", "_point"], ["id"], k)
     residents = copies.select("_group", "_point", "id", F.when(F.col("place") == 1, np.inf).alias("radius"))
-    trees = _fit_trees(points)
+    divided = F.col("_group").isin(list(trees))
+    in_one_cell = search(residents.where(~divided).withColumn("cell", F.lit(0).cast("long"))).drop("cell")
     if not trees:
-        return _search_cells(residents.withColumn("cell", F.lit(0).cast("long")), k, buckets).drop("cell")
+        return in_one_cell
 
     # A broadcast pickles classes by name, so the trees travel as plain tuples.
     shared = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in trees.items()})
-    residents = residents.withColumn("cell", _home_cell(shared))
-    at_home = materialize(_search_cells(residents, k, buckets), "neighbours")
+    residents = residents.where(divided).withColumn("cell", _home_cell(shared))
+    at_home = materialize(search(residents), "neighbours")
     bounded = at_home.withColumn("radius", F.coalesce(F.get("found", k - 1).squared_distance, F.lit(np.inf)))
     visitors = bounded.select("_group", "_point", "radius", F.explode(_other_cells(shared)).alias("cell"))
-    abroad = _search_cells(residents.drop("radius").unionByName(visitors, allowMissingColumns=True), k, buckets)
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    return at_home.unionByName(abroad).groupBy("_group", "_point").agg(merged.alias("found"))
+    abroad = search(residents.drop("radius").unionByName(visitors, allowMissingColumns=True))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found")
+    return in_one_cell.unionByName(at_home.unionByName(abroad).groupBy("_group", "_point").agg(merged))
 
 
 def _fit_trees(points: DataFrame) -> dict[str, KdTree]:
@@ -85,8 +91,7 @@ def _home_cell(trees: Broadcast) -> Column:
     def home_cell(group: pa.Array, point: pa.Array) -> pa.Array:
         matrix, cells = _matrix(point), np.zeros(len(group), np.int64)
         for name, at in _groups(group):
-            if name in trees.value:
-                cells[at] = KdTree(*trees.value[name]).locate(matrix[at])
+            cells[at] = KdTree(*trees.value[name]).locate(matrix[at])
         return pa.array(cells)
 
     return home_cell("_group", "_point")
@@ -98,9 +103,8 @@ def _other_cells(trees: Broadcast) -> Column:
         matrix, radii = _matrix(point), radius.to_numpy()
         visits = [np.empty((2, 0), np.int64)]
         for name, at in _groups(group):
-            if name in trees.value:
-                index, cells = KdTree(*trees.value[name]).reach(matrix[at], radii[at])
-                visits.append(np.stack([at[index], cells]))
+            index, cells = KdTree(*trees.value[name]).reach(matrix[at], radii[at])
+            visits.append(np.stack([at[index], cells]))
         row, cell = np.concatenate(visits, axis=1)
         away = np.flatnonzero(cell != home.to_numpy()[row])
         away = away[np.argsort(row[away])]
@@ -133,13 +137,15 @@ def _search_cells(rows: DataFrame, k: int, buckets: int) -> DataFrame:
         lists = _lists(row[ranked], entries, len(bucket))
         return bucket.select(["_group", "_point", "cell"]).append_column("found", lists).take(np.unique(row))
 
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("_group", "cell"), F.lit(buckets)))
-    placed = bucketed.repartition(shuffle_width(rows.sparkSession), "bucket")
-    return placed.groupBy("bucket").applyInArrow(search, _FOUND)
+    # The cells of a group are numbered closely, so adding the number deals them out evenly.
+    bucket = F.pmod(F.hash("_group") + F.col("cell"), F.lit(buckets)).cast("int")
+    placed = rows.withColumn("bucket", bucket).repartitionById(shuffle_width(rows.sparkSession), "bucket")
+    schema = rows.select("_group", "_point", "cell", F.lit(None).cast(_FOUND).alias("found")).schema
+    return placed.groupBy("bucket").applyInArrow(search, schema)
 
 
-def _matrix(points: pa.Array) -> np.ndarray:
-    return points.flatten().to_numpy().reshape(len(points), -1 if len(points) else 0)
+def _matrix(points: pa.StructArray) -> np.ndarray:
+    return np.column_stack([axis.to_numpy() for axis in points.flatten()])
 
 
 def _groups(names: pa.Array) -> list[tuple[str, np.ndarray]]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratecast.operators.ranking import top_per_key
+from ratecast.session import shuffle_width
 
 SLICE = "_slice"
 
@@ -132,4 +133,6 @@ def _fill(df: DataFrame, order: RowOrder, passes: Mapping[str, tuple[str, Callab
 
 def _with_carry(df: DataFrame, order: RowOrder, carries: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Hand each slice its `_carry`, for `columns` to use."""
-    return join_per_slice(df, carries, order.slice_key, "left").withColumns(columns).drop("_carry")
+    # With a stated number of partitions, adaptive execution does not put the slices back together.
+    placed = df.repartition(shuffle_width(df.sparkSession), *order.slice_key)
+    return join_per_slice(placed, carries, order.slice_key, "left").withColumns(columns).drop("_carry")

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.labels import raise_hold_or_cut
+from ratecast.functions.nulls import all_present
 from ratecast.functions.numbers import is_finite, parse_signed
 from ratecast.indicators import MEASURES, MEETING_LAGS, SERIES
 from ratecast.operators.asof import History, latest_as_of
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ordered import RowOrder, with_lags
-from ratecast.operators.reshape import stack
+from ratecast.operators.reshape import stack, with_computed_once
 from ratecast.plans.decisions import DECISION_KEY, MEETING
 from ratecast.plans.series import VERSION_ORDER, with_obs_date
 
@@ -101,8 +102,10 @@ def decision_mart(staged: DataFrame, readings: Readings) -> DataFrame:
 
 def training_set(mart: DataFrame) -> DataFrame:
     """The complete mart rows, with a numeric `rate_change` and its `direction`."""
-    numeric = mart.withColumn("rate_change", parse_signed(F.col("rate_change")))
-    return numeric.dropna().withColumn("direction", raise_hold_or_cut(F.col("rate_change")))
+    change = F.col("change")
+    numeric = with_computed_once(mart.where(all_present(mart.columns)), {"change": parse_signed(F.col("rate_change"))})
+    labelled = numeric.withColumns({"rate_change": change, "direction": raise_hold_or_cut(change)})
+    return labelled.where(change.isNotNull()).drop("change")
 
 
 def unreadable_changes(mart: DataFrame) -> DataFrame:
