@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.jobs import annual, checks, feed, gold, legacy, monthly, reports, series, training
-from ratecast.lake import Lake
+from ratecast.lake import APPENDED_TABLES, Lake
 from ratecast.ml.fitting import ModelSettings
 from ratecast.plans.dashboard import TRENDS_SINCE
 from ratecast.plans.decisions import stage
@@ -215,6 +215,12 @@ def delete_decisions(run: Run) -> None:
     feed.delete_decisions(run.lake, run.options.date_text)
 
 
+@_command(LAKE, {"table": {"choices": APPENDED_TABLES}})
+def compact(run: Run) -> None:
+    """Fold the batches that a stream has appended to a table into one copy. Stop the stream first."""
+    getattr(run.lake, run.options.table).compact()
+
+
 @_command(LAKE, INPUTS, FROM_FEED, CONTINUOUS)
 def subscribe(run: Run) -> None:
     """Append decision messages to the feed's decisions table."""

@@ -65,10 +65,11 @@ def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, sin
 
     News dated on a day can change an economy's rows from that day on, and nothing else. Only economies
     with news are computed again, and only the rows that then differ from the stored ones are written.
-    Every decision that the mart lacks counts as new, so one that arrives long after its date is not missed.
+    A decision is new if the mart should have it and does not, so one that arrives late is not missed.
+    Deleted decisions stay in the mart until it is rebuilt.
     """
     stored = lake.decision_mart.read()
-    new_decisions = staged.join(stored, "decision_id", "left_anti")
+    new_decisions = mart.matchable(staged, readings).join(stored, "decision_id", "left_anti")
     new_readings = readings.rows.where((F.col("snapshot_date") >= since) & mart.feeds_mart())
     news = new_decisions.select("economy_id", "decision_date").union(new_readings.select("economy_id", "obs_date"))
     with cached(news.groupBy("economy_id").agg(F.min("decision_date").alias("disturbed_from"))) as disturbed:

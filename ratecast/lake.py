@@ -13,6 +13,16 @@ from ratecast.storage.snapshots import Snapshots
 from ratecast.storage.tables import CommittedFolder, KeyedTable, Table
 from ratecast.storage.topic import Topic
 
+# The tables that gain a part with every batch of a stream, and so need compacting now and then.
+APPENDED_TABLES = (
+    "decisions",
+    "dead_letters",
+    "message_tallies",
+    "enriched_decisions",
+    "live_forecasts",
+    "unusable_downloads",
+)
+
 _MEASURES = "measure_1 double, measure_2 double"
 _ANNUAL_VALUE = (
     "country_id string, country_name string, countryiso3code string, indicator_id string, "

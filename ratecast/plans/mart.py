@@ -15,7 +15,7 @@ from ratecast.operators.joins import lookup_join
 from ratecast.operators.ordered import RowOrder, with_lags
 from ratecast.operators.reshape import stack, with_computed_once
 from ratecast.plans.decisions import DECISION_KEY, MEETING
-from ratecast.plans.series import VERSION_ORDER, with_obs_date
+from ratecast.plans.series import SERIES_KEY, VERSION_ORDER, with_obs_date
 
 
 class Readings(NamedTuple):
@@ -114,6 +114,14 @@ def unreadable_changes(mart: DataFrame) -> DataFrame:
     return mart.where(change.isNotNull() & parse_signed(change).isNull()).select(*DECISION_KEY, change)
 
 
+def matchable(staged: DataFrame, readings: Readings) -> DataFrame:
+    """The decisions that belong in the mart, found without matching them: all six series had begun."""
+    begun = readings.where(feeds_mart()).rows.groupBy(*SERIES_KEY).agg(F.min("obs_date").alias("first_day"))
+    ready = F.when(F.count("first_day") == len(SERIES), F.max("first_day"))
+    dated = lookup_join(staged, begun.groupBy("economy_id").agg(ready.alias("ready_from")), ["economy_id"])
+    return dated.where(F.col("decision_date") >= F.col("ready_from")).drop("ready_from")
+
+
 def lost_decisions(staged: DataFrame, readings: Readings) -> DataFrame:
     """For each decision that the mart lacks, the series that it had no match in, and why.
 

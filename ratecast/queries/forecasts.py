@@ -15,7 +15,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_forecasts(Inputs(spark, data_dir).table("forecast_log"), staged(spark, data_dir))
 
 
-_SCORED_SQL = f"""
+_SCORED_FORECASTS_SQL = f"""
 SELECT economy_id, meeting_date, model_name, actual_direction, forecast AS predicted_direction
 FROM forecast_log
 JOIN (SELECT economy_id, decision_date AS meeting_date,
@@ -34,7 +34,7 @@ def forecast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FORECAST_CONFUSION_SQL = f"""
 SELECT model_name, actual_direction, predicted_direction, count(*) AS forecast_count
-FROM ({_SCORED_SQL})
+FROM ({_SCORED_FORECASTS_SQL})
 GROUP BY ALL
 """
 
@@ -50,7 +50,8 @@ SELECT model_name, year(meeting_date)::INT AS meeting_year, direction,
        count(*) FILTER (predicted_direction = direction) AS predicted_count,
        count(*) FILTER (actual_direction = direction) AS actual_count,
        count(*) FILTER (actual_direction = predicted_direction) AS correct_count
-FROM (SELECT *, unnest(list_distinct([actual_direction, predicted_direction])) AS direction FROM ({_SCORED_SQL}))
+FROM (SELECT *, unnest(list_distinct([actual_direction, predicted_direction])) AS direction
+      FROM ({_SCORED_FORECASTS_SQL}))
 GROUP BY ALL
 """
 _CLASS_SCORES_SQL = f"""
@@ -105,7 +106,7 @@ BEST_MODEL_PER_ECONOMY_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY economy_id) AS model_count
 FROM (SELECT economy_id, model_name, count(*) AS forecast_count,
              count(*) FILTER (actual_direction = predicted_direction) / count(*) AS accuracy
-      FROM ({_SCORED_SQL}) GROUP BY ALL)
+      FROM ({_SCORED_FORECASTS_SQL}) GROUP BY ALL)
 QUALIFY row_number() OVER (PARTITION BY economy_id ORDER BY
     accuracy DESC, list_position([{sql_list(MODEL_NAMES)}], model_name) NULLS LAST, model_name) = 1
 """

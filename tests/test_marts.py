@@ -55,7 +55,9 @@ def test_a_repeated_date_lags_behind_itself_and_a_zero_price_gives_null(sources)
 
 
 def test_lost_decisions_are_explained(sources):
-    lost = mart.lost_decisions(*sources([(900, 1, "1 Jan 2019", "0", "1"), (901, 2, "1 Jan 2019", "0", "1")]))
+    staged, readings = sources([(900, 1, "1 Jan 2019", "0", "1"), (901, 2, "1 Jan 2019", "0", "1")])
+    assert rows_of(mart.matchable(staged, readings), "decision_date") == [row[:1] for row in FEATURES]
+    lost = mart.lost_decisions(staged, readings)
     assert rows_of(lost, "decision_id", "series", "reason") == [
         (100, "productivity", "incomplete"),
         (900, "commodity_prices", "too_early"),
@@ -72,7 +74,7 @@ def test_dashboard_conditions(sources):
 
 
 def test_a_refresh_writes_only_what_changed_and_equals_a_rebuild(lake, sources):
-    quiet = samples.decisions(2)[1:], samples.observations(2)
+    quiet = samples.decisions(2), samples.observations(2)
     gold.store_decision_mart(lake, *sources(*quiet))
     late_decision = (900, 1, "1 Nov 2019", "0", "1")
     revision = (900, 1, "labour_force", day("2020-01-01"), nanos("2019-05-31"), 9.9, 9.9)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ratecast.operators import joins, quality, ranking, reshape, statistics
 from ratecast.operators.selection import among_smallest
+from ratecast.queries.series import series_quartiles_approx
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import INF, NAN
+from tests.samples import INF, NAN, day
 
 
 def test_the_latest_row_is_taken_with_its_nulls(frame):
@@ -85,6 +86,18 @@ def test_descriptions_agree_with_pandas(frame, describe, any_piece_size):
     )
 
 
+def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, inputs, deliver):
+    values = np.random.default_rng(10).exponential(size=30_000).round(3)
+    values[::3] = 0.5
+    for part in np.array_split(values, 3):
+        odd_and_ordinary = enumerate([None, NAN, INF, -INF, *part.tolist()])
+        deliver("observations", [(n, n % 2, "cpi", day("2020-05-01"), None, x, NAN) for n, x in odd_and_ordinary])
+    ((*group, count, low, q25, q50, q75, high),) = rows_of(series_quartiles_approx(spark, inputs.folder))
+    assert (group, count, low, high) == (["cpi", 2020, "measure_1"], len(values), values.min(), values.max())
+    for share, quartile in ((0.25, q25), (0.5, q50), (0.75, q75)):
+        assert quartile in values and (values < quartile).mean() - 0.002 <= share <= (values <= quartile).mean() + 0.002
+
+
 def test_correlation_is_null_for_a_constant_column(frame):
     table = pd.DataFrame(np.random.default_rng(5).random((30, 2)), columns=["a", "b"]).assign(c=0.1)
     expected = table.corr()

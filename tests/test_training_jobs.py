@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.indicators import ANNUAL_LAGS, MEETING_FEATURES, MEETING_LAGS
+from ratecast.indicators import ANNUAL_LAGS, MEETING_FEATURES, MEETING_LAGS, SERIES
 from ratecast.jobs import monthly, reports, series, training
 from ratecast.ml import experiment
 from ratecast.ml.fitting import MODEL_NAMES
@@ -16,7 +16,7 @@ from ratecast.sources.tables import Inputs
 from ratecast.streaming.enrichment import forecast_following_meetings
 from tests import samples
 from tests.compare import mean_recall, rows_of
-from tests.samples import QUICK, csv_file, day, instant, record, response_body
+from tests.samples import NAN, QUICK, csv_file, day, instant, nanos, payload, record, response_body
 
 JUNE = day("2026-06-01")
 
@@ -111,6 +111,47 @@ def test_test_rows_reach_neither_balancing_nor_fitting(spark, tiny):
     assert len(set(Counter(row[2] for row in without).values())) == 1
 
 
+@pytest.fixture
+def planted(inputs, deliver) -> str:
+    """Made-up economies whose next move follows inflation alone, among rows that must be left out."""
+    months = [day(f"{2020 + n // 12}-{n % 12 + 1:02}-01") for n in range(31)]
+    inflation = {(economy, n): (0.0, 2.0, 2.1, 4.0)[(economy + n) % 4] for economy in range(4) for n in range(-1, 31)}
+    changes = {0.0: "-0.25", 4.0: "+0.25"}
+    readings, meetings = [(0, "cpi", JUNE, None, 1.0, 1.0), (0, "cpi", JUNE, nanos("2021-01-02"), NAN, 1.0)], []
+    for economy in range(4):
+        for n, month in enumerate(months):
+            values = {name: inflation[economy, n] if name == "cpi" else 1.0 for name in SERIES}
+            readings += [(economy, name, month, nanos(str(month)), value, 1.0) for name, value in values.items()]
+            meetings.append((economy, f"5 {month:%b %Y}", changes.get(inflation[economy, n - 1], "0.00"), "1"))
+        meetings += [(economy, "99 May 2099", "0", "1"), (economy, "1 Jan 2030", "n/a", "1"), (9, None, None, None)]
+    deliver("observations", [(n, *row) for n, row in enumerate(readings)])
+    deliver("rate_decisions", [(n, *row) for n, row in enumerate(meetings)])
+    sent = instant("2022-07-05")
+    deliver("decision_messages", [(n, n, sent, payload("5 Jul 2022")) for n in (0, 1, 1, 2, 9)] + [(5, 0, sent, None)])
+    return inputs.folder
+
+
+def test_a_planted_rule_is_learned_by_every_model(spark, planted):
+    rows = models.decision_training_run(spark, planted).toPandas()
+    assert len(rows) == 4 * 30 and set(rows.best_model) == {"logistic"}
+    assert [mean_recall(rows[rows.is_test], f"{name}_direction") for name in MODEL_NAMES] == [1, 1, 1]
+
+
+def test_the_forecast_ahead_uses_current_values(spark, planted):
+    forecasts = models.next_decision_forecast(spark, planted, QUICK)
+    assert rows_of(forecasts, "economy_id", "last_direction", "predicted_direction", "ahead_direction") == [
+        (0, "hold", "hold", "hold"),
+        (1, "hold", "hold", "raise"),
+        (2, "raise", "raise", "cut"),
+        (3, "cut", "cut", "hold"),
+    ]
+
+
+def test_a_streamed_decision_is_forecast_once_if_it_has_features(spark, planted):
+    forecasts = rows_of(streams.stream_forecast(spark, planted, QUICK), "message_id", "predicted_direction")
+    assert forecasts == [(0, "hold"), (1, "raise"), (2, "cut")]
+
+
 @pytest.fixture
 def downloads(deliver):
     """One economy's files and one country's responses on the run date, and others' from the day before."""
