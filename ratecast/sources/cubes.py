@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.reshape import stack, with_computed_once
-from ratecast.sources.json_text import variant_number, with_json_variant
+from ratecast.sources.json_text import json_objects, with_json_object
 
 _LEVELS = ("series", "observation")
-_DIMENSIONS = "array<struct<id string, values array<struct<id string, name string>>>>"
-_SERIES = "map<string, struct<observations map<string, variant>>>"
+# The first element of an array in compact JSON, if that is a number.
+_LEADING_NUMBER = r"\A\[(-?[0-9][^,\]]*)"
 
 
 def dimension_members(cubes: DataFrame) -> DataFrame:
     """One row per member of each series-level and observation-level dimension."""
     levels = [{"dimension_level": F.lit(level), "dimensions": _dimensions(level)} for level in _LEVELS]
     return (
-        with_json_variant(cubes, "body", "document")
+        _valid(cubes)
         .select("cube_id", stack(levels))
         .select("*", F.posexplode("dimensions").alias("dimension_pos", "dimension"))
-        .select("*", F.posexplode("dimension.values").alias("member_pos", "member"))
+        .select("*", F.posexplode(_members(F.col("dimension"))).alias("member_pos", "member"))
         .select(
             "cube_id",
             "dimension_level",
@@ -43,7 +43,7 @@ def series_catalogue(cubes: DataFrame) -> DataFrame:
     """One row per series: its key spelled out in member names, and its latest known value."""
 
     def member_name(piece: Column, dimension: Column) -> Column:
-        member = F.get(F.get("dimensions", dimension)["values"], _position(piece))
+        member = F.get(F.get("members", dimension), _position(piece))
         return F.coalesce(member["name"], member["id"], F.lit("?"))
 
     known = F.filter("points", lambda point: point.obs_value.isNotNull())
@@ -65,32 +65,41 @@ def series_catalogue(cubes: DataFrame) -> DataFrame:
 
 
 def _series(cubes: DataFrame) -> DataFrame:
-    """One row per series, with the cube's series-level `dimensions` and the series' `points`."""
+    """One row per series, with its `points` and the `members` of each series-level dimension."""
 
     def point(entry: Column) -> Column:
         index = _position(entry["key"])
         return F.struct(
             index.alias("period_index"),
             F.get("periods", index).alias("period_id"),
-            variant_number(entry["value"], "$[0]").alias("obs_value"),
+            F.regexp_extract(entry["value"], _LEADING_NUMBER, 1).try_cast("double").alias("obs_value"),
         )
 
-    series = (
-        with_json_variant(cubes, "body", "document")
-        .select(
-            "cube_id",
-            _dimensions("series").alias("dimensions"),
-            F.get(_dimensions("observation"), 0)["values"]["id"].alias("periods"),
-            F.try_variant_get("document", "$.data.dataSets[0].series", _SERIES).alias("all_series"),
-        )
-        .select("cube_id", "dimensions", "periods", F.explode("all_series").alias("series_key", "series"))
+    parts = {
+        "members": F.transform(_dimensions("series"), _members),
+        "periods": _members(F.get(_dimensions("observation"), 0))["id"],
+        "all_series": F.from_json(F.get_json_object("body", "$.data.dataSets[0].series"), "map<string, string>"),
+    }
+    series = with_computed_once(_valid(cubes), parts).select(
+        "cube_id", "members", "periods", F.explode("all_series").alias("series_key", "series")
     )
-    points = F.transform(F.map_entries("series.observations"), point)
-    return with_computed_once(series, {"points": F.filter(points, lambda each: each.period_index.isNotNull())})
+    entries = F.map_entries(F.from_json("series", "observations map<string, string>").observations)
+    points = F.filter(F.transform(entries, point), lambda each: each.period_index.isNotNull())
+    return with_computed_once(series, {"points": points})
+
+
+def _valid(cubes: DataFrame) -> DataFrame:
+    """The messages whose body is a valid JSON object."""
+    return with_json_object(cubes, "body", "meta string", "checked").where(F.col("checked").isNotNull())
 
 
 def _dimensions(level: str) -> Column:
-    return F.try_variant_get("document", f"$.data.structures[0].dimensions.{level}", _DIMENSIONS)
+    listed = F.get_json_object("body", f"$.data.structures[0].dimensions.{level}")
+    return json_objects(listed, "struct<id string, values string>")
+
+
+def _members(dimension: Column) -> Column:
+    return json_objects(dimension["values"], "struct<id string, name string>")
 
 
 def _position(text: Column) -> Column:

@@ -34,8 +34,9 @@ def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFr
 
 
 def with_json_variant(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant `name`, for JSON whose types vary; it is null unless `text` is valid JSON.
+    """Add the variant `name`, for asking about JSON types; it is null unless `text` is valid JSON.
 
+    Do not take text out of it: Spark decodes a variant's strings in the JVM's default character set.
     Repeated field names are valid JSON, so this tells the session to accept them; the last one wins.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -43,9 +44,10 @@ def with_json_variant(df: DataFrame, text: str, name: str) -> DataFrame:
     return _unframe(df, F.try_variant_get(F.try_parse_json(_framed(text)), "$", schema), name)
 
 
-def variant_number(document: Column, path: str) -> Column:
-    """The JSON number at `path`; null for any other type, a quoted number included."""
-    return F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double")
+def json_objects(array: Column, element: str) -> Column:
+    """A JSON array as structs of type `element`. What does not fit becomes null without spoiling the rest."""
+    one_by_one = F.transform(F.from_json(array, "array<string>"), lambda text: F.from_json(text, element))
+    return F.when(array.startswith("["), F.coalesce(F.from_json(array, f"array<{element}>"), one_by_one))
 
 
 def variant_integer(document: Column, path: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.dates import iso_instant, parse_year
 from ratecast.functions.numbers import finite
 from ratecast.operators.ranking import latest_per_key
-from ratecast.sources.json_text import variant_integer, variant_length, with_json_variant
+from ratecast.sources.json_text import json_objects, variant_integer, variant_length, with_json_variant
 from ratecast.sources.tables import RECORD
 
 SOURCE_NAME = "indicator_api"
@@ -31,7 +31,7 @@ def split_responses(responses: DataFrame) -> DataFrame:
     contents = {
         **{name: variant_integer(document, f"$[0].{name}") for name in _PAGING_FIELDS},
         "record_count": record_count.cast("long"),
-        "records": F.try_variant_get(document, "$[1]", f"array<{RECORD}>"),
+        "records": json_objects(F.get_json_object("body", "$[1]"), RECORD),
     }
     return (
         with_json_variant(responses, "body", "_document")

@@ -84,7 +84,7 @@ def payload(date_text, change="0.00", cash_rate="1.50") -> str:
 def record(year, value, country="XA", code="FR.INR.LEND") -> dict:
     return {
         "indicator": {"id": code, "value": "Some rate"},
-        "country": {"id": country, "value": f"Land of {country}"},
+        "country": {"id": country, "value": f"Île {country}"},
         "countryiso3code": f"Q{country}",
         "date": year,
         "value": value,

@@ -38,16 +38,25 @@ def test_responses_become_envelopes_and_rows_one_day_at_a_time(lake, frame):
     envelopes = rows_of(lake.envelopes.read(), "envelope_id", "indicator_code", "record_count")
     assert envelopes == [(1, "FR.INR.LEND", 1), (2, "FR.INR.LEND", 5), (5, "", 0), (6, "é/=..", 0)]
     assert rows_of(lake.annual_rows.read(), "snapshot_date", "record_pos", "country_name", "obs_year", "obs_value") == [
-        (MAY, 0, "Land of XA", 2025, 1.0),
-        (JUNE, 0, "Land of XA", 2025, 1.5),
-        (JUNE, 3, "Land of XA", 2024, None),
-        (JUNE, 4, "Land of XA", 2023, 7.0),
+        (MAY, 0, "Île XA", 2025, 1.0),
+        (JUNE, 0, "Île XA", 2025, 1.5),
+        (JUNE, 3, "Île XA", 2024, None),
+        (JUNE, 4, "Île XA", 2023, 7.0),
     ]
     assert rows_of(lake.load("quarantine/responses"), "response_id", "outcome", "body") == [(4, "malformed", "<html>")]
     assert rows_of(lake.load("quarantine/annual_records"), "record_pos", "period") == [(1, None), (2, "2019Q3")]
     assert lake.load("reports/missing_indicators").count() == 2 * 5
 
 
+def test_a_record_of_the_wrong_type_spoils_no_other(lake, frame):
+    bodies = [response_body(record("2025", "n/a"), odd, record(2024, 1.5)) for odd in ({"country": "XA"}, 5, [])]
+    rows = [(n, "XA", f"code {n}", instant("2026-06-01"), 200, body) for n, body in enumerate(bodies)]
+    annual.extract(lake, frame(rows, "api_responses"))
+    annual.transform(lake)
+    stored = rows_of(lake.annual_rows.read(), "record_pos", "country_id", "obs_year", "obs_value")
+    assert stored == [(0, "XA", 2025, None)] * 3 + [(2, "XA", 2024, 1.5)] * 3
+
+
 def test_a_drop_folder_lands_byte_for_byte(spark, lake, tmp_path):
     contents = {"cpi": b"\xef\xbb\xbfa,b \r\n\xff", "gdp": b"", "Odd name": b"x"}
     (tmp_path / "files" / str(JUNE)).mkdir(parents=True)

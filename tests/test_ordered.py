@@ -55,6 +55,13 @@ def test_only_oversized_groups_are_cut(spark):
     assert Slicing.measure(table.where("key >= 0"), ["key"], ["id"]).cuts is None
 
 
+def test_the_slices_of_a_hot_key_end_up_in_different_tasks(spark, tiny_pieces):
+    table = spark.range(30_000).withColumn("key", F.when(F.col("id") < 10_000, -1).otherwise(F.col("id") % 500))
+    numbered = Slicing.measure(table, ["key"], ["id"]).apply(table, partial(ordered.with_position, name="position"))
+    placed = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.key == -1].task.value_counts().max() < 5_000
+
+
 def test_tens_of_thousands_of_slices_still_plan_and_run(spark, tiny_pieces):
     table = spark.range(100_000).withColumn("key", F.col("id") % 2)
     with scoped_setting(spark, "spark.sql.shuffle.partitions", "5000"):

@@ -39,7 +39,7 @@ ODD_CUBE = {
     "structures": [
         {
             "dimensions": {
-                "series": [{"id": "A", "values": [{"id": "a", "name": 'É "x"'}, {"id": "b"}, {}, None]}, {"id": "B"}],
+                "series": [{"id": "A", "values": [{"id": "a", "name": 'É "x"'}, {"id": "b"}, {}, None, 5]}, {}, 7],
                 "observation": [{"values": [{"id": "2021"}, {"id": "2020"}, {"name": "no id"}, {"id": "2021"}]}],
             }
         }
