@@ -42,7 +42,9 @@ def cell_text(cell: Column) -> Column:
     text = F.replace(F.regexp_replace(cell, _ANY_TAG, ""), F.lit("&nbsp;"), F.lit(" "))
     decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
     plain = F.when(cell.rlike("&(?!nbsp;)"), decoded).otherwise(text)
-    return F.nullif(F.trim(F.regexp_replace(plain, r"(?U)\s+", " ")), F.lit(""))
+    collapsed = F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))
+    # `nullif` would evaluate all of the above twice.
+    return F.get(F.array_remove(F.array(collapsed), ""), 0)
 
 
 def _decode_leading_entity(piece: Column) -> Column:

@@ -40,11 +40,12 @@ def stack(rows: Sequence[Mapping[str, Column]]) -> Column:
 
 
 def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns, such as parsed text, so that each is evaluated once per row.
+    """Set costly columns, such as parsed text, so that each is evaluated once per row.
 
     Spark copies an expression into every filter on its result, but does not look through a generator.
     """
-    return df.select("*", stack([columns]))
+    kept = [name for name in df.columns if name not in columns]
+    return df.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def safe_name(name: str) -> str:

@@ -102,10 +102,9 @@ def decision_mart(staged: DataFrame, readings: Readings) -> DataFrame:
 
 def training_set(mart: DataFrame) -> DataFrame:
     """The complete mart rows, with a numeric `rate_change` and its `direction`."""
-    change = F.col("change")
-    numeric = with_computed_once(mart.where(all_present(mart.columns)), {"change": parse_signed(F.col("rate_change"))})
-    labelled = numeric.withColumns({"rate_change": change, "direction": raise_hold_or_cut(change)})
-    return labelled.where(change.isNotNull()).drop("change")
+    change = F.col("rate_change")
+    numeric = with_computed_once(mart.where(all_present(mart.columns)), {"rate_change": parse_signed(change)})
+    return numeric.where(change.isNotNull()).withColumn("direction", raise_hold_or_cut(change))
 
 
 def unreadable_changes(mart: DataFrame) -> DataFrame:

@@ -33,6 +33,6 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
 
 def _with_table(pages: DataFrame) -> DataFrame:
     """Replace `html` with the table's `_rows` and the place, from 1, of its `_links` column (0 if none)."""
-    tables = pages.withColumn("_rows", first_table_rows(F.col("html"))).drop("html")
+    tables = with_computed_once(pages, {"_rows": first_table_rows(F.col("html"))}).drop("html")
     headings = F.transform(row_cells(F.get("_rows", 0)), cell_text)
     return with_computed_once(tables, {"_links": F.array_position(headings, LINKS_HEADING)})

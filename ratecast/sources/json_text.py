@@ -46,8 +46,13 @@ def with_json_variant(df: DataFrame, text: str, name: str) -> DataFrame:
 
 def json_objects(array: Column, element: str) -> Column:
     """A JSON array as structs of type `element`. What does not fit becomes null without spoiling the rest."""
-    one_by_one = F.transform(F.from_json(array, "array<string>"), lambda text: F.from_json(text, element))
-    return F.when(array.startswith("["), F.coalesce(F.from_json(array, f"array<{element}>"), one_by_one))
+
+    def parse(text: Column) -> Column:
+        one_by_one = F.transform(F.from_json(text, "array<string>"), lambda item: F.from_json(item, element))
+        return F.when(text.startswith("["), F.coalesce(F.from_json(text, f"array<{element}>"), one_by_one))
+
+    # As the argument of a lambda, `array` is evaluated once however often `parse` uses it.
+    return F.get(F.transform(F.array(array), parse), 0)
 
 
 def variant_integer(document: Column, path: str) -> Column:

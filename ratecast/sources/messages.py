@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.dates import parse_month_name_date
+from ratecast.operators.reshape import with_computed_once
 from ratecast.sources.json_text import with_json_object
 
 # The fields of a payload, with the column that each is stored in.
@@ -28,7 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         with_json_object(messages, "payload", fields, "_body")
         .withColumns({column: body[field] for field, column in PAYLOAD_FIELDS.items()})
-        .withColumn("decision_date", parse_month_name_date(F.col("date_text")))
+        .transform(with_computed_once, {"decision_date": parse_month_name_date(F.col("date_text"))})
         .withColumn("reason", reason)
         .drop("_body")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.dates import iso_instant, parse_year
 from ratecast.functions.numbers import finite
 from ratecast.operators.ranking import latest_per_key
+from ratecast.operators.reshape import with_computed_once
 from ratecast.sources.json_text import json_objects, variant_integer, variant_length, with_json_variant
 from ratecast.sources.tables import RECORD
 
@@ -21,24 +22,25 @@ def split_responses(responses: DataFrame) -> DataFrame:
     `truncated` says that the service holds more records than the page that was downloaded.
     """
     document, status = F.col("_document"), F.col("http_status")
-    record_count = variant_length(document, "$[1]")
+    record_count = F.col("_record_count")
     outcome = (
         F.when(status.isNull() | (status >= 400), "http_error")
-        .when(variant_length(document, "$").isNull(), "malformed")
-        .when(record_count.isNull(), "no_records")
-        .otherwise("ok")
+        .when(record_count.isNotNull(), "ok")
+        .when(variant_length(document, "$").isNotNull(), "no_records")
+        .otherwise("malformed")
     )
     contents = {
         **{name: variant_integer(document, f"$[0].{name}") for name in _PAGING_FIELDS},
         "record_count": record_count.cast("long"),
         "records": json_objects(F.get_json_object("body", "$[1]"), RECORD),
     }
+    parsed = with_json_variant(responses, "body", "_document")
     return (
-        with_json_variant(responses, "body", "_document")
+        with_computed_once(parsed, {"_record_count": variant_length(document, "$[1]")})
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == "ok", value) for name, value in contents.items()})
         .withColumn("truncated", F.col("total") > F.col("record_count"))
-        .drop("_document")
+        .drop("_document", "_record_count")
     )
 
 

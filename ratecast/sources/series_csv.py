@@ -19,8 +19,7 @@ def parse_series_files(files: DataFrame, layouts: Mapping[str, Sequence[Measure]
 
     `csv_text` gives way to `record`, `obs_date` and the measures, each null where it cannot be read.
     """
-    known = files.where(F.col("series").isin(*layouts))
-    records = _data_records(known.withColumn("_records", csv_records(F.col("csv_text"))).drop("csv_text"))
+    records = _data_records(_split(files.where(F.col("series").isin(*layouts))))
     measures = {}
     for place, measure in enumerate(MEASURES):
         cell = F.coalesce(*(F.when(F.col("series") == name, layout[place].cell) for name, layout in layouts.items()))
@@ -40,7 +39,7 @@ def undated_records(parsed: DataFrame) -> DataFrame:
 
 def scan_all_columns(files: DataFrame) -> DataFrame:
     """Every filled cell of every dated record in long form, under the code that the preamble gives it."""
-    split = files.select("file_id", csv_records(F.col("csv_text")).alias("_records"))
+    split = _split(files)
     codes = F.transform(csv_cells(F.get("_records", PREAMBLE_RECORDS - 1)), lambda code: F.trim(code))
     records = with_computed_once(_data_records(split.withColumn("_codes", codes)), {"obs_date": _period()})
     cells = records.where(F.col("obs_date").isNotNull()).select(
@@ -55,6 +54,10 @@ def scan_all_columns(files: DataFrame) -> DataFrame:
     )
 
 
+def _split(files: DataFrame) -> DataFrame:
+    return with_computed_once(files, {"_records": csv_records(F.col("csv_text"))}).drop("csv_text")
+
+
 def _data_records(split: DataFrame) -> DataFrame:
     numbered = split.select("*", F.posexplode("_records").alias("_number", "record"))
     records = numbered.where(F.col("_number") >= PREAMBLE_RECORDS).drop("_records", "_number")
