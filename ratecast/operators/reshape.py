@@ -45,7 +45,8 @@ def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFram
     Spark copies an expression into every filter on its result, but does not look through a generator.
     """
     kept = [name for name in df.columns if name not in columns]
-    return df.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
+    computed = df.withColumns(dict(columns))
+    return computed.select(*kept, F.inline(F.array(F.struct(*columns)))).select(*computed.columns)
 
 
 def safe_name(name: str) -> str:
