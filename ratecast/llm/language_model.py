@@ -42,7 +42,7 @@ class ModelSettings:
     own_symbols: int = 1280
     shared_symbols: int = 255
     dimensions: int = 16
-    rate: float = 0.2
+    rate: float = 0.5
     shard_tokens: int = 1_000_000
     seed: int = 42
 
