@@ -156,7 +156,7 @@ def _descend(
 def _best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature with the least log loss. Platt's softened targets keep it finite when no label is missed."""
     rows, classes = logits.shape
-    targets = (rows * np.eye(classes)[labels] + 1) / (rows + classes)
+    targets = np.where(np.eye(classes)[labels], rows + 1, 1 / max(classes - 1, 1)) / (rows + 2)
     candidates = np.geomspace(1 / 8, 8, 49)
     losses = [-(targets * np.log(_softmax(logits / temperature) + 1e-300)).sum() for temperature in candidates]
     return float(candidates[np.argmin(losses)])
