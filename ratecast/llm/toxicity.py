@@ -31,6 +31,7 @@ class ToxicitySettings:
     trees: int = 30
     depth: int = 3
     step: float = 0.2
+    min_leaf_share: float = 0.005
     seed: int = 42
 
 
@@ -57,7 +58,9 @@ class ToxicityModel:
         if self.trees is None:
             return docs.select(key.alias("key"), F.lit(self.toxic_share).alias("score"))
         features = _vectors(docs.select(key.alias("key"), "text", F.lit(-1).alias("fold")), self.lexicon)
-        return self.calibration.transform(_with_raw_score(features, self.trees)).select("key", "score")
+        calibrated = self.calibration.transform(_with_raw_score(features, self.trees))
+        # The curve is flat in places; a trace of the raw score still ranks the texts there.
+        return calibrated.select("key", ((999 * F.col("score") + F.col("raw_score")) / 1000).alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -73,13 +76,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     training = features.where(F.col("fold") > 0)
     training = features if training.isEmpty() else training
     booster = GBTClassifier(
-        maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.step, maxBins=256, seed=settings.seed
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.step,
+        minWeightFractionPerNode=settings.min_leaf_share,
+        maxBins=256,
+        seed=settings.seed,
     )
     trees = booster.fit(training.coalesce(math.ceil(count / _ROWS_PER_TASK)).sortWithinPartitions("example"))
 
-    # One certain example of each class pins the ends of the curve, whatever the fold holds.
-    ends = docs.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), F.col("id").cast("int"))
-    unseen = _with_raw_score(features.where(F.col("fold") == 0), trees).select("raw_score", "label").union(ends)
+    # A few points on the diagonal keep the curve near the raw score where the fold has too few examples.
+    diagonal = docs.sparkSession.range(11, numPartitions=1).select(F.col("id") / 10, F.col("id") / 10)
+    unseen = _with_raw_score(features.where(F.col("fold") == 0), trees).select("raw_score", "label").union(diagonal)
     calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(unseen)
     return ToxicityModel(toxic_share, lexicon, trees, calibration)
 
