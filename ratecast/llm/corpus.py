@@ -13,8 +13,9 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, white space is the space and the characters from tab to carriage return.
+SPACE = r"\s"
+WORD = r"\S+"
 
 # The most fixed-width entries, such as ids or spans, that are broadcast. Larger tables are joined by a shuffle.
 MAX_BROADCAST_ENTRIES = "spark.ratecast.maxBroadcastEntries"
@@ -37,6 +38,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def declaration(df: DataFrame, name: str) -> str:
+    """A column's name and type as they stand in a schema string, for passing it through a task unchanged."""
+    return f"{name} {df.schema[name].dataType.simpleString()}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write one step's result to the shared checkpoint folder, and let Spark drop the step's shuffle files."""
     with scoped_setting(df.sparkSession, _DROP_SHUFFLE_FILES, "true"):
@@ -56,9 +62,9 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
 def with_text(docs: DataFrame, text: Column) -> list[Column]:
     """The columns of `docs` with `text` replaced, and `n_chars`, if there is one, brought up to date."""
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return [changed[name].alias(name) if name in changed else column_of(docs, name) for name in docs.columns]
+    return [changed[name].alias(name) if name in changed else _column_of(docs, name) for name in docs.columns]
 
 
-def column_of(df: DataFrame, name: str) -> Column:
+def _column_of(df: DataFrame, name: str) -> Column:
     """The column with exactly this name, dots and backticks included."""
     return df["`" + name.replace("`", "``") + "`"]

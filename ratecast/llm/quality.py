@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.corpus import WORD
+from ratecast.llm.corpus import SPACE, WORD
 from ratecast.operators.reshape import with_computed_once
 
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
@@ -47,24 +47,24 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     test or loses more than `max_lost_percent` of those characters. Blank lines stay.
     """
     text = F.coalesce("text", F.lit(""))
-    parts = {"words": _matches(text, WORD), "lines": F.split(text, "\n"), "n_symbols": _count(text, _SYMBOL)}
+    parts = {"spaced": _single_spaced(text), "lines": F.split(text, "\n"), "n_symbols": _count(text, _SYMBOL)}
     split = with_computed_once(docs.select("doc_id", "text"), parts).drop("text")
     judged = with_computed_once(
         split,
         {
-            "windows": _windows(F.col("words"), rules.repeat_window),
-            "word_chars": F.length(F.array_join("words", "")),
+            "windows": _windows(F.col("spaced"), rules.repeat_window),
+            "word_chars": F.length(F.replace("spaced", F.lit(" "), F.lit(""))),
             "judged": F.zip_with("lines", _repeats_earlier(F.col("lines")), _judge_line),
         },
     )
     failed = F.filter("judged", lambda line: line.fault.isNotNull())
     counts = {
-        "n_words": F.size("words"),
+        "n_words": F.length("spaced") - F.col("word_chars"),
         "word_chars": F.col("word_chars"),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size(F.filter("judged", lambda line: line.repeated)),
         "n_repeat_words": _words_in_repeats(F.col("windows"), rules.repeat_window),
-        "lost_chars": F.length(F.array_join(_matches(F.array_join(failed.text, "\n"), WORD), "")),
+        "lost_chars": F.length(F.regexp_replace(F.array_join(failed.text, ""), SPACE, "")),
     }
     counted = with_computed_once(judged, {name: count.cast("long") for name, count in counts.items()})
     words = F.col("n_words")
@@ -94,18 +94,19 @@ def _lines_failing(rule: str) -> Column:
     return F.size(F.filter("judged", lambda line: line.fault == rule)).cast("long")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Every `width` consecutive words as one string."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, width)))
+def _single_spaced(text: Column) -> Column:
+    """The words of a text, each followed by one space."""
+    return F.ltrim(F.regexp_replace(F.concat(text, F.lit(" ")), rf"{SPACE}(?:{SPACE}+|(?<! ))", " "))
+
+
+def _windows(spaced: Column, width: int) -> Column:
+    """Every `width` consecutive words as one string. One lookahead per word is far cheaper than a lambda per word."""
+    word = "[^ ]++ "
+    return F.regexp_extract_all(spaced, F.lit(rf"\G(?=({word * width})){word}"), 1)
 
 
 def _on_sorted(values: Column, compute) -> Column:
@@ -119,7 +120,8 @@ def _repeats_earlier(lines: Column) -> Column:
 
     def mark(pairs: Column) -> Column:
         def with_mark(pair: Column, rank: Column) -> Column:
-            return F.struct(pair.place.alias("place"), pair.value.eqNullSafe(F.get(pairs, rank - 1).value).alias("again"))
+            again = pair.value.eqNullSafe(F.get(pairs, rank - 1).value)
+            return F.struct(pair.place.alias("place"), again.alias("again"))
 
         return F.sort_array(F.transform(pairs, with_mark)).again
 
