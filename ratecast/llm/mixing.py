@@ -32,7 +32,7 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds `budget` times the corpus's words, in blocks of `block_words`, and no word over `max_epochs` times."""
+    """A mix has `budget` times the corpus's words in blocks of `block_words`, and none over `max_epochs` times."""
 
     budget: float = 1.5
     max_epochs: int = 2
@@ -89,7 +89,7 @@ def words_taken(sizes: DataFrame, targets: DataFrame, pieces: DataFrame) -> Data
     """`doc_id, size, source_size, target, taken, source, first_slot` for every document, repeats counted."""
     taken = pieces.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.min("slot").alias("first_slot"))
     joined = _join_sources(sizes.join(taken, "doc_id", "left"), broadcast_if_small(targets))
-    return joined.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source", "first_slot")
+    return joined.fillna(0, "taken").select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def with_piece_text(pieces: DataFrame, docs: DataFrame) -> DataFrame:
@@ -98,12 +98,8 @@ def with_piece_text(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     by_document = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*others)).alias("pieces"))
     joined = docs.groupBy("doc_id").agg(F.max("text").alias("text")).join(by_document, "doc_id")
     split = with_computed_once(joined, {"words": F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)})
-
-    def with_words(piece: Column) -> Column:
-        words = F.slice("words", (piece.start + 1).cast("int"), piece.taken.cast("int"))
-        return piece.withField("text", F.array_join(words, ""))
-
-    return split.select("doc_id", F.inline(F.transform("pieces", with_words))).select(*pieces.columns, "text")
+    text = F.array_join(F.slice("words", (F.col("start") + 1).cast("int"), F.col("taken").cast("int")), "")
+    return split.select("doc_id", "words", F.inline("pieces")).select(*pieces.columns, text.alias("text"))
 
 
 def _join_sources(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
@@ -121,7 +117,8 @@ def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
     sized = targets.where(words > 0).select(
         "source", "source_size", words.alias("words"), _whole(words + block_words - 1, block_words).alias("blocks")
     )
-    return sized.withColumn("first_point", F.zeroifnull(F.sum("blocks").over(Window.orderBy("source").rowsBetween(*_EARLIER))))
+    earlier_sources = Window.orderBy("source").rowsBetween(*_EARLIER)
+    return sized.withColumn("first_point", F.zeroifnull(F.sum("blocks").over(earlier_sources)))
 
 
 def _slots(quotas: DataFrame, points: int) -> DataFrame:
@@ -153,7 +150,8 @@ def _drawn_earlier(point: Column, limit: Column, bits: int) -> Column:
 def _pieces(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     """Cut each source's stream into blocks, up to its quota, and give each block a shuffled `rank`."""
     epochs = F.sequence(F.lit(0), _whole(F.col("words") - 1, F.col("source_size")).cast("int"))
-    shuffled = sizes.withColumn("epoch", F.explode(epochs)).withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(settings.seed)))
+    lot = F.xxhash64("doc_id", "epoch", F.lit(settings.seed))
+    shuffled = sizes.withColumn("epoch", F.explode(epochs)).withColumn("lot", lot)
     placed = _with_stream_offset(shuffled).where(F.col("offset") < F.col("words"))
 
     width, offset = settings.block_words, F.col("offset")

@@ -10,6 +10,7 @@ stretch of text, so a long document full of keys is no burden. Each input row gi
 and null ids included. A null text counts as empty, and an empty table gives an empty result.
 """
 
+import codecs
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -49,7 +50,7 @@ PATTERNS = (
     ),
     Pattern("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
     Pattern("hex", "secret", r"[0-9a-f]{16,}"),
-    Pattern("identifier", "identifier", rf"(?i)(user(?:name)?|login|account|uid|[_-]s?id){_GIVEN}([\w.@+-]{{2,}}\w)", 2),
+    Pattern("identifier", "identifier", rf"(?i)(user(?:name)?|login|account|uid|[_-]s?id){_GIVEN}([\w.@+-]+\w)", 2),
     Pattern("identifier", "identifier", r"://([\w.%+-]+)(?=:[^\s/@]+@)", 1),
     Pattern("secret", "secret", rf"""(?i)(pass(?:word|wd)?|pwd|secret|token|key){_GIVEN}([^\s"',;\[]{{4,}})""", 2),
     Pattern("secret", "secret", r"://[\w.%+-]+:([^\s/@\[]+)(?=@)", 1),
@@ -60,12 +61,14 @@ PATTERNS = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 
+_ROLES = ("identifier", "secret", "endpoint")
 _KINDS = list(dict.fromkeys(pattern.kind for pattern in PATTERNS))
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """`doc_id, spans`, each span a `kind, start, end`, by start. Linked parts are at most `reach` characters apart."""
-    by_place = F.sort_array(F.collect_set(F.struct("start", F.array_position(F.lit(_KINDS), F.col("kind")), "end", "kind")))
+    rank = F.array_position(F.lit(_KINDS), F.col("kind"))
+    by_place = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
     spans = F.transform(by_place, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     found = stored(_findings(docs, reach).groupBy("key").agg(spans.alias("spans")), "secrets")
     joined = docs.select(row_key().alias("key")).join(found, "key", "left")
@@ -81,12 +84,17 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200)
     plans = placed.groupBy("key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
     plans = broadcast_if_small(stored(plans, "redactions"), F.size("gaps"))
 
-    def masked(characters: Column) -> Column:
-        kept = F.transform(plans["gaps"], lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
-        return F.concat(F.array_join(kept, mask), F.lit(mask), F.substr(docs["text"], plans["tail"] + 1))
+    def masked(wide: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            characters = F.substr(wide, 4 * gap.start + 1, 4 * (gap.end - gap.start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
 
-    # Slices of an array of characters cost their own length, where each substring would scan the text from its start.
-    text = F.when(plans["gaps"].isNull(), docs["text"]).otherwise(F.transform(F.array(F.split(docs["text"], "")), masked)[0])
+        rest = F.substr(docs["text"], plans["tail"] + 1)
+        return F.concat(F.array_join(F.transform(plans["gaps"], kept), mask), F.lit(mask), rest)
+
+    # In a fixed-width encoding a substring costs its own length, instead of a scan from the start of the text.
+    redacted = F.transform(F.array(F.encode(docs["text"], "UTF-32")), masked)[0]
+    text = F.when(plans["gaps"].isNull(), docs["text"]).otherwise(redacted)
     return docs.join(plans, row_key() == plans["key"], "left").select(*with_text(docs, text))
 
 
@@ -100,11 +108,13 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
         return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach))).alias("stretch")
 
     weak = parts.where(~is_base).select("*", stretches(reach))
-    others = parts.select("key", "scope", stretches(0), F.struct("role", "start", "end", is_base.alias("base")).alias("other"))
+    described = F.struct("role", "start", "end", is_base.alias("base"))
+    others = parts.select("key", "scope", stretches(0), described.alias("other"))
     other = F.col("other")
     distance = F.greatest(other.start - F.col("end"), F.col("start") - other.end)
-    linked = weak.join(others, ["key", "scope", "stretch"]).groupBy("key", "kind", "start", "end").agg(
-        *(F.bool_or(distance.between(0, reach) & (other.role == role)).alias(role) for role in ("identifier", "secret", "endpoint")),
+    neighbours = weak.join(others, ["key", "scope", "stretch"])
+    linked = neighbours.groupBy("key", "kind", "start", "end").agg(
+        *(F.bool_or(distance.between(0, reach) & (other.role == role)).alias(role) for role in _ROLES),
         F.bool_or(other.base & (other.start <= F.col("start")) & (F.col("end") <= other.end)).alias("known"),
     )
     complete = (
@@ -131,10 +141,11 @@ def _parts(docs: DataFrame) -> DataFrame:
 
     so_far = (Window.unboundedPreceding, Window.currentRow)
     end = F.sum("advance").over(Window.partitionBy("key", "pattern").orderBy("place").rowsBetween(*so_far)).cast("int")
-    placed = matches.select("key", F.inline("found")).withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    placed = matches.select("key", F.inline("found")).withColumns({"start": end - F.col("length"), "end": end})
     is_break = F.col("kind") == "scope"
     scope = F.count_if(is_break).over(Window.partitionBy("key").orderBy("start", "pattern").rowsBetween(*so_far))
-    return placed.withColumn("scope", scope).where(F.col("qualifies") & ~is_break).select("key", "kind", "role", "start", "end", "scope")
+    scoped = placed.withColumn("scope", scope).where(F.col("qualifies") & ~is_break)
+    return scoped.select("key", "kind", "role", "start", "end", "scope")
 
 
 def _measure(number: int, matches: Column) -> Column:
