@@ -12,7 +12,7 @@ from ratecast.llm.tokens import run_starts
 
 # Past the ends of a chain, this many equal words justify skipping a few unequal ones.
 _RESUME_WORDS = 3
-_SKIPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=lambda skip: (max(skip), skip[0] != skip[1]))
+_SKIPS = sorted(np.ndindex(4, 4), key=lambda skip: (max(skip), skip[0] != skip[1]))[1:]
 
 
 class Alignment(NamedTuple):
@@ -95,7 +95,7 @@ def chains(segments: np.ndarray, overlap: int, gap_cost: float, max_gap: int) ->
 
 
 def align(words: np.ndarray, source: np.ndarray, chain: np.ndarray, max_gap_edits: int) -> Iterator[Alignment]:
-    """Align two texts along a chain. A gap that needs over `max_gap_edits` edits ends one alignment and begins another."""
+    """Align two texts along a chain. A gap of over `max_gap_edits` edits ends one alignment and begins another."""
     current = None
     for x, y, length in chain.tolist():
         if current:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
-from ratecast.llm.corpus import broadcast_if_small, row_key, stored
+from ratecast.llm.corpus import broadcast_if_small, declaration, row_key, stored
 from ratecast.llm.suffix_array import SuffixArray, build_suffix_array
 
 
@@ -61,10 +61,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) ->
     # An item weighs its text and eight bytes for its id.
     total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     blocks = math.ceil(total / settings.block_bytes)
-    schema = (
-        f"key {texts.schema['key'].dataType.simpleString()}, n_words long, matches array<struct<"
-        f"start long, end long, longest long, item_id {items.schema['item_id'].dataType.simpleString()}>>"
-    )
+    match = f"start long, end long, longest long, {declaration(items, 'item_id')}"
+    schema = f"{declaration(texts, 'key')}, n_words long, matches array<struct<{match}>>"
     results = []
     for block in range(blocks):
         some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
@@ -83,7 +81,9 @@ def _words_covered(matches: Column) -> Column:
     return F.aggregate(matches, F.struct(zero.alias("total"), zero.alias("reach")), add).total
 
 
-def _search_shards(items: pa.Table, settings: SearchSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    items: pa.Table, settings: SearchSettings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     item_ids = items["item_id"].combine_chunks()
     item_words = tokens.lower_words(items["text"].combine_chunks(), tokens.ALPHANUMERIC)
     item_strings = item_words.strings()

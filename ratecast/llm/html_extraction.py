@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
-from ratecast.llm.corpus import broadcast_if_small, stored
+from ratecast.llm.corpus import broadcast_if_small, declaration, stored
 from ratecast.llm.html_blocks import FURNITURE, INVISIBLE, UNMARKED, Block, page_blocks
 from ratecast.llm.suffix_array import SuffixArray, build_suffix_array
 from ratecast.session import shuffle_width
@@ -63,8 +63,8 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
         "url",
         F.regexp_replace("html", INVISIBLE, "").alias("html"),
     )
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {id_type}, url string, text string, n_chars long, n_blocks long, n_template_blocks long"
+    counts = "n_chars long, n_blocks long, n_template_blocks long"
+    schema = f"{declaration(pages, 'page_id')}, url string, text string, {counts}"
     shards = sharded.repartition(shuffle_width(pages.sparkSession), "host", "shard").groupBy("host", "shard")
     return shards.applyInArrow(lambda shard: _extract_shard(shard, settings), schema)
 
@@ -98,14 +98,15 @@ def _template_marks(pages: list[list[Block]], settings: ExtractionSettings) -> l
 
     versions: dict[tuple[str, ...], int] = {}
     contents = (tuple(block.text for block in page if block.zone != FURNITURE) for page in pages)
-    spread = _pages_per_run(index, np.array([versions.setdefault(text, len(versions)) for text in contents]), settings.run_tokens)
+    version_of_page = np.array([versions.setdefault(text, len(versions)) for text in contents])
+    spread = _pages_per_run(index, version_of_page, settings.run_tokens)
 
     # The stream has one separator after each page.
     shift = tokens.owners_of(first_blocks)
     starts, ends = words.bounds[1::2] + shift, words.bounds[2::2] + shift
     marks = []
-    for least in max(2, settings.min_share * len(versions)), max(settings.content_pages, settings.content_share * len(versions)):
-        runs = np.flatnonzero(spread >= least)
+    for least, share in (2, settings.min_share), (settings.content_pages, settings.content_share):
+        runs = np.flatnonzero(spread >= max(least, share * len(versions)))
         covered = tokens.offsets_of(tokens.covered(runs, runs + settings.run_tokens, len(spread)))
         template = covered[ends] - covered[starts] >= _COVERED_SHARE * (ends - starts)
         marks.append([page.tolist() for page in np.split(template, first_blocks[1:-1])])

@@ -55,9 +55,9 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     membership, ranked = _prepare(docs, settings)
     edges = neighbourhoods.spanning_edges(_candidates(ranked, settings), ranked, settings.percent)
     components = connected_components(edges).toDF("set_id", "component_id")
-    return membership.join(components, "set_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "set_id").alias("component_id"), "set_id"
-    )
+    component = F.coalesce("component_id", "set_id").alias("component_id")
+    joined = membership.join(components, "set_id", "left")
+    return joined.select("doc_id", F.col("size").alias("n_shingles"), component, "set_id")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
@@ -140,7 +140,8 @@ def _signatures(ranked: DataFrame, boundary: int, percent: int) -> DataFrame:
     room = F.col("shared") - F.col("place")
 
     def signed(rows: DataFrame, signature: Column, room: Column, seeks: Column) -> DataFrame:
-        return rows.select("set_id", "size", "scanned", signature.alias("signature"), room.alias("room"), seeks.alias("seeks"))
+        described = signature.alias("signature"), room.alias("room"), seeks.alias("seeks")
+        return rows.select("set_id", "size", "scanned", *described)
 
     subsets = heads.where(small).select("*", entry).select("*", F.explode(F.slice("head", 1, "place")).alias("rarer"))
     listed = heads.where(100 * F.col("size") >= percent * boundary).select("*", entry)

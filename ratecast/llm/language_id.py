@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
+from ratecast.llm.corpus import declaration
 
 UNDETERMINED = "und"
 
@@ -56,7 +57,7 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """`doc_id, lang_pred, score, accepted`: the likeliest language, its probability, and whether to rely on it."""
         texts = docs.select("doc_id", F.when(_has_letter() & F.lit(bool(self.languages)), F.col("text")).alias("text"))
-        schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
+        schema = f"{declaration(texts, 'doc_id')}, lang_pred string, score double"
         return texts.mapInArrow(self._predict_batches, schema).withColumn("accepted", F.col("score") >= self.threshold)
 
     def _predict_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,16 +77,18 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     """Learn from `text` and `lang`. Rows without a language or a letter are ignored, and copies count once."""
     sample = _sample(docs, settings).toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")])
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    bags = [(row.values.to_numpy(), shares.values.to_numpy()) for row, shares in zip(sample["buckets"], sample["shares"])]
+    bags = list(zip(sample["buckets"].to_numpy(), sample["shares"].to_numpy()))
     # Counting within each language leaves even the rarest one something to train on.
-    held_back = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+    turns = np.arange(1, len(labels) + 1) - np.searchsorted(labels, labels)
+    held_back = turns % _CALIBRATION_EVERY == 0
     embeddings, weights = _descend(bags, labels, np.flatnonzero(~held_back), len(languages), settings)
     threshold = 0.5
     if held_back.any():
         logits = _embed([bags[row] for row in np.flatnonzero(held_back)], embeddings) @ weights
         temperature = _best_temperature(logits, labels[held_back])
         weights = weights / temperature
-        threshold = max(threshold, _least_precise_score(_softmax(logits / temperature), labels[held_back], settings.precision))
+        probabilities = _softmax(logits / temperature)
+        threshold = max(threshold, _least_precise_score(probabilities, labels[held_back], settings.precision))
     return LanguageModel(languages.tolist(), embeddings, weights, threshold)
 
 
@@ -100,7 +103,8 @@ def _sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     lots = texts.select("lang", "lot").distinct()
     # Spark keeps only the first turns of each language in every task before it shuffles them.
     turns = lots.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-    chosen = turns.where(F.col("turn") <= settings.max_per_language).orderBy("turn", "lang").limit(settings.max_labelled)
+    first_turns = turns.where(F.col("turn") <= settings.max_per_language)
+    chosen = first_turns.orderBy("turn", "lang").limit(settings.max_labelled)
     sampled = texts.join(F.broadcast(chosen), ["lang", "lot"], "left_semi").dropDuplicates(["lang", "lot"])
 
     def to_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,5 +170,6 @@ def _least_precise_score(probabilities: np.ndarray, labels: np.ndarray, precisio
     """The lowest score from which predictions reach `precision`; 0 if they all do together, and 1 if none do."""
     scores = probabilities.max(axis=1)
     order = np.argsort(-scores)
-    precise = np.cumsum(probabilities.argmax(axis=1)[order] == labels[order]) >= precision * np.arange(1, len(order) + 1)
+    correct = probabilities.argmax(axis=1) == labels
+    precise = np.cumsum(correct[order]) >= precision * np.arange(1, len(order) + 1)
     return 0.0 if precise[-1] else float(scores[order][precise].min(initial=1.0))

@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import log_bilinear, tokens
-from ratecast.llm.corpus import stored
+from ratecast.llm.corpus import declaration, stored
 
 _END_TOKEN = 0
+# Above the frequency class of any count, of which there are eight to a doubling.
+_TOP_LEVEL = 8 * 64
 _DISCOUNT = 0.75
 _WAVE_GROWTH = 8
 
@@ -79,22 +81,23 @@ def score_texts(docs: DataFrame, trains: Column, settings: ModelSettings = Model
     counts = stored(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     vocabulary, rare_counts = _split_vocabulary(counts, settings)
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sums = "n_tokens long, log_counts double, log_shares double"
-    encoded = texts.mapInArrow(partial(_encode, vocabulary), f"doc_id {id_type}, trains boolean, {sums}, symbols binary, rare array<long>")
+    sums = f"{declaration(texts, 'doc_id')}, trains boolean, n_tokens long, log_counts double, log_shares double"
+    encoded = texts.mapInArrow(partial(_encode, vocabulary), f"{sums}, symbols binary, rare array<long>")
     # Once stored, the row numbers are fixed, and identify rows whatever their ids are.
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
 
     frequencies = vocabulary.frequencies()
-    scorer = log_bilinear.normalise(_train(encoded.where("trains"), vocabulary.total, frequencies, settings), frequencies)
-    scored = encoded.drop("trains", "rare").mapInArrow(partial(_score, scorer), f"doc_id {id_type}, {sums}, row long, log_symbols double")
+    matrix = _train(encoded.where("trains"), vocabulary.total, frequencies, settings)
+    scorer = log_bilinear.normalise(matrix, frequencies)
+    scored = encoded.drop("rare").mapInArrow(partial(_score, scorer), f"{sums}, row long, log_symbols double")
     joined = scored.join(_rare_sums(encoded, rare_counts, vocabulary), "row", "left")
     score = F.col("log_symbols") + F.col("log_shares") + F.zeroifnull("rare_log_shares")
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+    unknown = F.zeroifnull("n_unknown") if vocabulary.total else F.col("n_tokens")
     return joined.select(
         "doc_id",
         "n_tokens",
-        ((F.col("n_tokens") - F.zeroifnull("n_unknown")) if vocabulary.total else F.lit(0).cast("long")).alias("n_known"),
+        (F.col("n_tokens") - unknown).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(vocabulary.total + vocabulary.distinct + 1)).alias("base_score"),
         score.alias("score"),
@@ -104,10 +107,12 @@ def score_texts(docs: DataFrame, trains: Column, settings: ModelSettings = Model
 
 def _split_vocabulary(counts: DataFrame, settings: ModelSettings) -> tuple[_Vocabulary, DataFrame]:
     """Fetch as many whole frequency classes as fit the bound, and leave the rest, and all single tokens, in Spark."""
-    level = F.when(F.col("token") == _END_TOKEN, 1000).otherwise(F.floor(8 * F.log2("count"))).alias("level")
-    levels = sorted(counts.groupBy(level).agg(F.count("*").alias("tokens"), F.sum("count").alias("uses")).collect(), reverse=True)
-    fitting = zip(levels, accumulate(row.tokens for row in levels))
-    lowest = min((row.level for row, held in fitting if held <= settings.frequent_tokens and row.level > 0), default=1000)
+    level = F.when(F.col("token") == _END_TOKEN, _TOP_LEVEL).otherwise(F.floor(8 * F.log2("count")))
+    by_level = counts.groupBy(level.alias("level")).agg(F.count("*").alias("tokens"), F.sum("count").alias("uses"))
+    levels = sorted(by_level.collect(), reverse=True)
+    held = accumulate(row.tokens for row in levels)
+    fitting = (row.level for row, size in zip(levels, held) if size <= settings.frequent_tokens and row.level > 0)
+    lowest = min(fitting, default=_TOP_LEVEL)
     table = counts.where(level >= lowest).toArrow()
     found, uses = table["token"].to_numpy(), table["count"].to_numpy()
     if not levels:
@@ -120,7 +125,8 @@ def _split_vocabulary(counts: DataFrame, settings: ModelSettings) -> tuple[_Voca
     symbols = np.concatenate([np.arange(own), own + np.arange(banded) * bands // max(banded, 1), [own + bands]])
     total, distinct = sum(row.uses for row in levels), sum(row.tokens for row in levels)
     all_counts = np.append(uses[order], total - uses.sum())
-    vocabulary = _Vocabulary(found[order], all_counts, symbols.astype(np.uint16), total, distinct, distinct - len(table))
+    rare_distinct = distinct - len(table)
+    vocabulary = _Vocabulary(found[order], all_counts, symbols.astype(np.uint16), total, distinct, rare_distinct)
     return vocabulary, counts.where(level < lowest)
 
 
@@ -128,36 +134,41 @@ def _rare_sums(encoded: DataFrame, rare_counts: DataFrame, vocabulary: _Vocabula
     """What the tokens that are not held in memory add to the sums of each row."""
     mass = int(vocabulary.counts[-1])
     unknown = _DISCOUNT * vocabulary.rare_distinct / mass if mass else 1.0
+    share = F.coalesce((F.col("count") - _DISCOUNT) / max(mass, 1), F.lit(unknown))
     counted = encoded.select("row", F.explode("rare").alias("token")).join(rare_counts, "token", "left")
     return counted.groupBy("row").agg(
         F.count_if(F.col("count").isNull()).alias("n_unknown"),
         F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-        F.sum(F.log10(F.coalesce((F.col("count") - _DISCOUNT) / max(mass, 1), F.lit(unknown)))).alias("rare_log_shares"),
+        F.sum(F.log10(share)).alias("rare_log_shares"),
     )
 
 
 def _train(encoded: DataFrame, total: int, frequencies: np.ndarray, settings: ModelSettings) -> np.ndarray:
     """One pass over all training texts. Each wave starts from the average of the shards of the wave before."""
     shards = math.ceil(total / settings.shard_tokens)
-    sharded = encoded.select(F.pmod(F.xxhash64("doc_id", "n_tokens"), max(shards, 1)).alias("shard"), "symbols")
+    shard = F.pmod(F.xxhash64("doc_id", "n_tokens"), max(shards, 1)).cast("int")
+    sharded = encoded.select(shard.alias("shard"), "symbols")
     matrix = log_bilinear.initial_matrix(len(frequencies), settings.dimensions, settings.seed)
-    average = F.array(*(F.sum(F.col("vector")[i] * F.col("weight")) / F.sum("weight") for i in range(settings.dimensions)))
+    weighted = (F.sum(F.col("vector")[axis] * F.col("weight")) for axis in range(settings.dimensions))
+    average = F.array(*(part / F.sum("weight") for part in weighted))
     done = 0
     while done < shards:
-        wave = sharded.where(F.col("shard").between(done, _WAVE_GROWTH * done)).repartition(_WAVE_GROWTH * done + 1, "shard")
+        end = min(_WAVE_GROWTH * done + 1, shards)
+        wave = sharded.where(F.col("shard").between(done, end - 1)).repartitionById(end - done, "shard")
         trained = wave.groupBy("shard").applyInArrow(
             _shard_trainer(matrix, frequencies, settings), "row long, weight long, vector array<float>"
         )
         rows = trained.groupBy("row").agg(average.alias("vector")).toArrow().sort_by("row")
         matrix = np.array(rows["vector"].to_pylist(), np.float32) if len(rows) else matrix
-        done = _WAVE_GROWTH * done + 1
+        done = end
     return matrix
 
 
 def _shard_trainer(start: np.ndarray, frequencies: np.ndarray, settings: ModelSettings):
     def train_shard(shard: pa.Table) -> pa.Table:
         stream = np.frombuffer(b"".join(sorted(shard["symbols"].to_pylist())), np.uint16)
-        matrix = log_bilinear.train(start, stream, frequencies, settings.rate, settings.seed + shard["shard"][0].as_py())
+        seed = settings.seed + shard["shard"][0].as_py()
+        matrix = log_bilinear.train(start, stream, frequencies, settings.rate, seed)
         vectors = tokens.list_array(matrix.ravel(), settings.dimensions * np.arange(len(matrix) + 1))
         return pa.table({"row": np.arange(len(matrix)), "weight": np.full(len(matrix), len(stream)), "vector": vectors})
 
@@ -167,7 +178,8 @@ def _shard_trainer(start: np.ndarray, frequencies: np.ndarray, settings: ModelSe
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the bounds of each text among them."""
     words = tokens.lower_words(texts)
-    return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN), words.bounds + np.arange(len(texts) + 1)
+    stream = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN)
+    return stream, words.bounds + np.arange(len(texts) + 1)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,7 @@ def train(matrix: np.ndarray, stream: np.ndarray, frequencies: np.ndarray, rate:
 
 
 def nce_gradient(matrix: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """The gradient of the log probability of telling `symbols` from noise. Each row of `noise` serves a group of them."""
+    """The gradient of the log probability of telling `symbols` from noise. Each row of `noise` serves one group."""
     weights, dimensions = views(matrix), matrix.shape[1]
     groups, draws = noise.shape
     inputs = weights.contexts.take(contexts, axis=0).reshape(len(symbols), -1)

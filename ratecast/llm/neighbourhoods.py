@@ -29,21 +29,19 @@ def spanning_edges(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     placed = lookup_join(members, blocks, ["anchor"]).withColumn("block", F.explode(places))
     tiles = _with_shingles(placed, sets).groupBy("anchor", "block")
     schema = "anchor long, set_id long, load double, root long, settled boolean"
-    within = stored(tiles.applyInArrow(_on_tile(_connect, percent), schema), "block-components")
+    within = stored(tiles.applyInArrow(lambda tile: _connect(tile, percent), schema), "block-components")
 
-    split = lookup_join(within, blocks.where(F.col("blocks") > 1), ["anchor"], "left_semi")
-    across = _tiles(split.where(F.col("set_id") != F.col("anchor")), sets).applyInArrow(_on_tile(_connect, percent), schema)
+    others = within.where(F.col("set_id") != F.col("anchor"))
+    split = lookup_join(others, blocks.where(F.col("blocks") > 1), ["anchor"], "left_semi")
+    across = _tiles(split, sets).applyInArrow(lambda tile: _connect(tile, percent), schema)
     return within.unionByName(across).select("set_id", "root")
 
 
 def all_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`left_id, right_id, jaccard` for each linked pair, the smaller id on the left."""
     tiles = _tiles(members.withColumn("settled", F.lit(False)), sets)
-    return tiles.applyInArrow(_on_tile(_list_links, percent), "left_id long, right_id long, jaccard double").distinct()
-
-
-def _on_tile(work, percent: int):
-    return lambda tile: work(tile, percent)
+    schema = "left_id long, right_id long, jaccard double"
+    return tiles.applyInArrow(lambda tile: _list_links(tile, percent), schema).distinct()
 
 
 def _block_among(count: str) -> Column:
@@ -62,7 +60,8 @@ def _tiles(members: DataFrame, sets: DataFrame) -> GroupedData:
         F.ceil(F.sum(F.when(settled, F.col("load")).otherwise(0))).alias("settled_blocks"),
     )
     rows = _with_shingles(lookup_join(members, counts.where(F.col("open_blocks") > 0), ["anchor"]), sets)
-    block = F.when(settled, F.col("open_blocks") + _block_among("settled_blocks")).otherwise(_block_among("open_blocks"))
+    settled_block = F.col("open_blocks") + _block_among("settled_blocks")
+    block = F.when(settled, settled_block).otherwise(_block_among("open_blocks"))
     partners = F.col("open_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiled = paired.withColumns({"row": F.least(block, "partner"), "column": F.greatest(block, "partner")})
@@ -93,7 +92,7 @@ def _list_links(tile: pa.Table, percent: int) -> pa.Table:
     ids = tile["set_id"].to_numpy()
     overlap, union = _overlaps(tile)
     left, right = np.nonzero((100 * overlap >= percent * union) & (ids[:, None] < ids))
-    return pa.table({"left_id": ids[left], "right_id": ids[right], "jaccard": overlap[left, right] / union[left, right]})
+    return pa.table({"left_id": ids[left], "right_id": ids[right], "jaccard": (overlap / union)[left, right]})
 
 
 def _connect(tile: pa.Table, percent: int) -> pa.Table:

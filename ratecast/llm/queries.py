@@ -43,14 +43,16 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, the lines that cleaning removes, and whether enough is left to keep it."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     removed = ["lost_chars", *(f"n_{rule}_lines" for rule in LINE_RULES)]
-    return clean_lines(read_table(spark, folder, "documents")).select("doc_id", *statistics, "base_failed", "kept", *removed)
+    cleaned = clean_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", *statistics, "base_failed", "kept", *removed)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic. The labels of one fifth of them are held out from training."""
     docs, held_out = read_table(spark, folder, "documents"), fold(5) == 0
     scores = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

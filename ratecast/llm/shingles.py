@@ -37,7 +37,8 @@ def isolated_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     holders = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("own"))
+    unique = holders.where(F.col("holders") == 1)
+    own = unique.groupBy("doc_id").agg(F.max("size").alias("size"), F.count("*").alias("own"))
     return own.where(100 * (F.col("size") - F.col("own")) < percent * F.col("size")).drop("own")
 
 

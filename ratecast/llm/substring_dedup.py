@@ -65,7 +65,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     by_document = broadcast_if_small(stored(by_document, "cuts"), F.size("cuts"))
     joined = docs.select(F.col("doc_id").cast("long"), "text").join(by_document, "doc_id", "left")
     joined = joined.withColumn("source_ids", F.coalesce("source_ids", F.array()))
-    return joined.mapInArrow(_cut_texts, "doc_id long, n_words long, n_removed_words long, source_ids array<long>, text string")
+    schema = "doc_id long, n_words long, n_removed_words long, source_ids array<long>, text string"
+    return joined.mapInArrow(_cut_texts, schema)
 
 
 def _cuts() -> Column:
@@ -105,13 +106,14 @@ def _chains(shared: DataFrame, settings: DedupSettings) -> DataFrame:
 def _align_chains(chains: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
     """Fetch the words around each chain from both documents, and align them."""
     involved = stored(chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct(), "involved")
-    encoded = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").mapInArrow(_encode, "doc_id long, all_words binary")
+    needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    encoded = needed.mapInArrow(_encode, "doc_id long, all_words binary")
     encoded = stored(encoded.groupBy("doc_id").agg(F.max("all_words").alias("all_words")), "words")
 
     def fetch(rows: DataFrame, side: int, owner: str, prefix: str) -> DataFrame:
         first = F.greatest(F.col("segments")[side] - settings.max_gap, F.lit(0))
         end = F.element_at("segments", side - 3) + F.element_at("segments", -1) + settings.max_gap
-        words = F.substring("all_words", (_WORD_BYTES * first + 1).cast("int"), (_WORD_BYTES * (end - first)).cast("int"))
+        words = F.substring("all_words", _WORD_BYTES * first.cast("int") + 1, _WORD_BYTES * (end - first).cast("int"))
         joined = rows.join(encoded.withColumnRenamed("doc_id", owner), owner)
         return joined.withColumns({f"{prefix}first": first, f"{prefix}words": words}).drop("all_words")
 
@@ -121,7 +123,8 @@ def _align_chains(chains: DataFrame, texts: DataFrame, settings: DedupSettings)
 
 def _verbatim_rest(texts: DataFrame, shared: DataFrame, aligned: DataFrame, settings: DedupSettings) -> DataFrame:
     """The windows of `min_words` words that still repeat once the aligned passages are gone, as passages."""
-    marks = shared.select("doc_id", "place").unionByName(aligned.select("doc_id", "start", "end"), allowMissingColumns=True)
+    cuts = aligned.select("doc_id", "start", "end")
+    marks = shared.select("doc_id", "place").unionByName(cuts, allowMissingColumns=True)
     by_document = marks.groupBy("doc_id").agg(F.collect_list("place").alias("places"), _cuts())
     stretches = by_document.where(F.size("places") > 1).mapInArrow(
         partial(_open_stretches, settings), "doc_id long, stretches array<struct<start long, end long>>"
@@ -202,7 +205,8 @@ def _open_stretches(settings: DedupSettings, batches: Iterable[pa.RecordBatch])
         for doc_id, places, cuts in zip(batch["doc_id"].to_pylist(), batch["places"], batch["cuts"].to_pylist()):
             places = places.values.to_numpy()
             length = int(places.max()) + settings.min_words + 1
-            seeded = tokens.offsets_of(tokens.covered(np.maximum(places - settings.seed_window + 1, 0), places + 1, length))
+            first_windows = np.maximum(places - settings.seed_window + 1, 0)
+            seeded = tokens.offsets_of(tokens.covered(first_windows, places + 1, length))
             starts = np.flatnonzero(seeded[inner:] - seeded[:-inner] == inner)
             if len(starts) and cuts:
                 bounds = np.array([(cut["start"], cut["end"]) for cut in cuts])
@@ -226,7 +230,8 @@ def _whole_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for chunk in tokens.chunks(batches):
         words = tokens.lower_words(chunk["text"])
         starts, ends = _word_ranges(chunk["stretches"], words.bounds, width - 1)
-        yield _seed_batch(chunk, words, tokens.window_hashes(words.hashes(), width), tokens.ranges(starts, ends - starts))
+        hashes = tokens.window_hashes(words.hashes(), width)
+        yield _seed_batch(chunk, words, hashes, tokens.ranges(starts, ends - starts))
 
 
 def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,9 @@ class Words(NamedTuple):
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `size` bytes of `column`, or one longer row. This bounds task memory."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)

@@ -62,8 +62,9 @@ def learn_lexicon(examples: DataFrame, folds: int, toxic_share: float, max_terms
     found = examples.select("text", "label", "fold").mapInArrow(_count_terms, "term long, cell long, texts long")
     cells = [F.sum(F.when(F.col("cell") == cell, F.col("texts")).otherwise(0)) for cell in range(2 * folds)]
     clean, toxic = cells[0::2], cells[1::2]
-    variants = [(sum(toxic) - toxic[fold], sum(clean) - clean[fold]) for fold in range(folds)] + [(sum(toxic), sum(clean))]
-    weighted = found.groupBy("term").agg(F.array(*(_weight(*counts, toxic_share) for counts in variants)).alias("weights"))
+    left_out = [*zip(toxic, clean), (0, 0)]
+    variants = (_weight(sum(toxic) - fewer[0], sum(clean) - fewer[1], toxic_share) for fewer in left_out)
+    weighted = found.groupBy("term").agg(F.array(*variants).alias("weights"))
     best = F.array_max("weights")
     table = weighted.where(best >= _MIN_WEIGHT).orderBy(best.desc(), "term").limit(max_terms).toArrow()
     weights = np.array(table["weights"].to_pylist()).reshape(-1, folds + 1).T
@@ -123,7 +124,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in tokens.chunks(batches):
         words, _ = _plain_words(*tokens.concatenate(chunk["text"]))
         vocabulary = _vocabulary(words)
-        held = [tokens.distinct(vocabulary.terms[own].ravel()) for own in np.split(vocabulary.numbers, words.bounds[1:-1])]
+        texts = np.split(vocabulary.numbers, words.bounds[1:-1])
+        held = [tokens.distinct(vocabulary.terms[text].ravel()) for text in texts]
         cells = 2 * chunk["fold"].to_numpy().astype(np.int64) + chunk["label"].to_numpy()
         pairs = pa.table({"term": np.concatenate(held), "cell": np.repeat(cells, [*map(len, held)])})
         counts = pairs.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
@@ -146,7 +148,8 @@ def _feature_batches(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Ite
             "symbol_rate": _places(data, b"#$%&*@"),
             "obfuscation_rate": disguised,
         }
-        features |= {name: np.diff(np.searchsorted(places, offsets)) / np.diff(offsets) for name, places in marks.items()}
+        for name, places in marks.items():
+            features[name] = np.diff(np.searchsorted(places, offsets)) / np.diff(offsets)
         others = {name: chunk[name] for name in chunk.schema.names if name != "text"}
         yield pa.record_batch(others | {name: features[name].astype(np.float64) for name in FEATURES})
 
