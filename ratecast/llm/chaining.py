@@ -3,6 +3,7 @@
 A segment is a row (x, y, length): the words from x of the later text match those from y of its source.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -59,39 +60,41 @@ def merge_seeds(xs: np.ndarray, ys: np.ndarray, length: int, spacing: int) -> np
     return np.column_stack([xs[firsts], ys[firsts], np.maximum.reduceat(xs, firsts) - xs[firsts] + length])
 
 
-def chains(segments: np.ndarray, overlap: int, gap_cost: float, max_gap: int) -> Iterator[np.ndarray]:
+def chains(segments: np.ndarray, overlap: int, gap_cost: float, max_gap: int) -> Iterator[list[list[int]]]:
     """Divide the segments into chains that ascend in both texts, the best chain first.
 
     A chain scores the words of its segments, less `gap_cost` per word skipped in either text. Neighbours may share
     `overlap` words. That cost splits into a part for each of the two segments, so a sweep along x with prefix
     maxima over y finds every best predecessor in O(log n). Chains are cut where they skip over `max_gap` words.
     """
-    x, y, length = segments.T
-    x_end, y_end = x + length - overlap, y + length - overlap
-    heights = np.sort(y_end)
-    entered_at, visible = np.searchsorted(heights, y_end).tolist(), np.searchsorted(heights, y, side="right").tolist()
-    waiting = np.argsort(-x_end).tolist()
-    maxima, scores, previous = PrefixMaxima(len(segments)), length.astype(np.float64), [-1] * len(segments)
-    for current in np.argsort(x, kind="stable").tolist():
-        while waiting and x_end[waiting[-1]] <= x[current]:
+    rows = segments.tolist()
+    x_ends, y_ends = ([row[side] + row[2] - overlap for row in rows] for side in (0, 1))
+    heights, numbers = sorted(set(y_ends)), range(len(rows))
+    waiting = sorted(numbers, key=x_ends.__getitem__, reverse=True)
+    maxima, scores, previous = PrefixMaxima(len(heights)), [0.0] * len(rows), [-1] * len(rows)
+    for current in sorted(numbers, key=rows.__getitem__):
+        x, y, length = rows[current]
+        while waiting and x_ends[waiting[-1]] <= x:
             passed = waiting.pop()
-            maxima.enter(entered_at[passed], (scores[passed] + gap_cost * (x_end[passed] + y_end[passed]), passed))
-        value, owner = maxima.best_below(visible[current])
-        gain = value - gap_cost * (x[current] + y[current])
-        if gain > 0:
-            scores[current], previous[current] = scores[current] + gain, owner
+            offer = scores[passed] + gap_cost * (x_ends[passed] + y_ends[passed])
+            maxima.enter(bisect_left(heights, y_ends[passed]), (offer, passed))
+        value, owner = maxima.best_below(bisect_right(heights, y))
+        gain = value - gap_cost * (x + y)
+        scores[current], previous[current] = (length + gain, owner) if gain > 0 else (length, -1)
 
     used = {-1}
-    for current in np.argsort(-scores, kind="stable").tolist():
-        members = []
+    for current in sorted(numbers, key=scores.__getitem__, reverse=True):
+        chain = []
         while current not in used:
+            x, y, length = rows[current]
+            if chain and max(chain[-1][0] - x, chain[-1][1] - y) - length > max_gap:
+                yield chain[::-1]
+                chain = []
+            chain.append(rows[current])
             used.add(current)
-            members.append(current)
             current = previous[current]
-        if members:
-            chain = segments[members[::-1]]
-            gaps = (chain[1:, :2] - chain[:-1, :2] - chain[:-1, 2:]).max(axis=1)
-            yield from np.split(chain, np.flatnonzero(gaps > max_gap) + 1)
+        if chain:
+            yield chain[::-1]
 
 
 def align(words: np.ndarray, source: np.ndarray, chain: np.ndarray, max_gap_edits: int) -> Iterator[Alignment]:

@@ -70,7 +70,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _cuts() -> Column:
-    return F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end"))).alias("cuts")
+    """A document's passages merged into disjoint ranges. A repetitive text may have one passage per word.
+
+    With starts and ends each sorted on their own, there is a gap wherever a start lies beyond the end before it.
+    """
+    starts, ends = (F.sort_array(F.collect_list(name)) for name in ("start", "end"))
+    opening = F.filter(starts, lambda start, rank: start > F.coalesce(F.get(ends, rank - 1), F.lit(-1)))
+    closing = F.filter(ends, lambda end, rank: F.coalesce(F.get(starts, rank + 1) > end, F.lit(True)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("cuts")
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
@@ -93,13 +100,19 @@ def _chains(shared: DataFrame, settings: DedupSettings) -> DataFrame:
                 places = (side.values.to_numpy().astype(np.int64) for side in (xs, ys))
                 segments = chaining.merge_seeds(*places, settings.seed_words, settings.seed_window)
                 for chain in chaining.chains(segments, settings.seed_words - 1, settings.gap_cost, settings.max_gap):
-                    if chain[-1, 0] + chain[-1, 2] - chain[0, 0] >= least:
+                    if chain[-1][0] + chain[-1][2] - chain[0][0] >= least:
                         rows.append(row)
-                        found.append(chain.ravel())
+                        found.append(np.ravel(chain))
             if rows:
                 yield batch.select(["doc_id", "source_id"]).take(rows).append_column("segments", pa.array(found))
 
-    wide = pairs.where(F.array_max("xs") - F.array_min("xs") + settings.seed_words >= least)
+    # Most pairs share one line, or a few phrases far apart. Only steps that a chain can bridge count for its length.
+    def step(so_far: Column, place: Column) -> Column:
+        bridged = F.when(place - so_far.last <= settings.max_gap + settings.seed_words, place - so_far.last)
+        return F.struct((so_far.length + F.zeroifnull(bridged)).alias("length"), place.alias("last"))
+
+    start = F.struct(F.lit(settings.seed_words).alias("length"), F.lit(None).cast("int").alias("last"))
+    wide = pairs.where(F.aggregate(F.sort_array("xs"), start, step).length >= least)
     return wide.mapInArrow(chain_pairs, "doc_id long, source_id long, segments array<long>")
 
 

@@ -59,7 +59,7 @@ def test_the_first_chain_is_the_best_and_every_segment_is_in_one(segments):
     best = {}
     for segment in sorted(segments):
         best[segment] = max([segment[2], *(score + step(before, segment) for before, score in best.items())])
-    chains = [chain.tolist() for chain in chaining.chains(np.array(segments), overlap=0, gap_cost=0.25, max_gap=100)]
+    chains = list(chaining.chains(np.array(segments), overlap=0, gap_cost=0.25, max_gap=100))
     assert chains[0][0][2] + sum(map(step, chains[0], chains[0][1:])) == max(best.values())
     assert sorted(map(tuple, sum(chains, []))) == sorted(segments)
 
