@@ -1,6 +1,7 @@
 """Rows, cells and cell text of a plain HTML table. Spans and nested tables get no special treatment."""
 
 import json
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _TAG_END = r"""(?:>|(?=[\s/])(?>[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>)"""
 _ANY_TAG = rf"</?[A-Za-z][^\s/>]*+{_TAG_END}"
 _NAMED_CHARACTERS = json.dumps(html5)
+# Old names that count even without their semicolon, whatever follows them.
+_UNTERMINATED_NAME = rf"\A&({'|'.join(name for name in html5 if not name.endswith(';'))})"
+# Numbered references to these control characters mean what Windows-1252 has in their places.
+_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
 _LAST_CODE_POINT = 0x10FFFF
 
 
@@ -48,8 +54,10 @@ def cell_text(cell: Column) -> Column:
 
 
 def _decode_leading_entity(piece: Column) -> Column:
-    entity = F.regexp_extract(piece, r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;?)", 1)
     names = F.from_json(F.lit(_NAMED_CHARACTERS), "map<string, string>")
+    whole = F.regexp_extract(piece, r"\A&(#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;?)", 1)
+    is_known = whole.startswith("#") | F.map_contains_key(names, whole)
+    entity = F.when(is_known, whole).otherwise(F.regexp_extract(piece, _UNTERMINATED_NAME, 1))
     character = F.when(entity.startswith("#"), _numbered_character(entity)).when(entity != "", names[entity])
     return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 2)), piece)
 
@@ -58,4 +66,5 @@ def _numbered_character(entity: Column) -> Column:
     digits = F.regexp_extract(entity, r"\A#[xX]?0*([0-9A-Fa-f]{1,7});?\z", 1)
     code = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
     is_character = code.between(1, _LAST_CODE_POINT) & ~code.between(0xD800, 0xDFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+    character = F.translate(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"), _CONTROLS, _WINDOWS_CHARACTERS)
+    return F.when(is_character, character).otherwise("\ufffd")

@@ -17,7 +17,13 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         # Recording the Python call site of every expression makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return prepare(SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session the one setting that results depend on: JSON may repeat a field name, and the last one wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ def dimension_members(cubes: DataFrame) -> DataFrame:
     """One row per member of each series-level and observation-level dimension."""
     levels = [{"dimension_level": F.lit(level), "dimensions": _dimensions(level)} for level in _LEVELS]
     return (
-        _valid(cubes)
+        _with_data(cubes, "structures string")
         .select("cube_id", stack(levels))
         .select("*", F.posexplode("dimensions").alias("dimension_pos", "dimension"))
         .select("*", F.posexplode(_members(F.col("dimension"))).alias("member_pos", "member"))
@@ -78,9 +78,9 @@ def _series(cubes: DataFrame) -> DataFrame:
     parts = {
         "members": F.transform(_dimensions("series"), _members),
         "periods": _members(F.get(_dimensions("observation"), 0))["id"],
-        "all_series": F.from_json(F.get_json_object("body", "$.data.dataSets[0].series"), "map<string, string>"),
+        "all_series": F.from_json(F.get_json_object("data.dataSets", "$[0].series"), "map<string, string>"),
     }
-    series = with_computed_once(_valid(cubes), parts).select(
+    series = with_computed_once(_with_data(cubes, "structures string, dataSets string"), parts).select(
         "cube_id", "members", "periods", F.explode("all_series").alias("series_key", "series")
     )
     entries = F.map_entries(F.from_json("series", "observations map<string, string>").observations)
@@ -88,13 +88,14 @@ def _series(cubes: DataFrame) -> DataFrame:
     return with_computed_once(series, {"points": points})
 
 
-def _valid(cubes: DataFrame) -> DataFrame:
-    """The messages whose body is a valid JSON object."""
-    return with_json_object(cubes, "body", "meta string", "checked").where(F.col("checked").isNotNull())
+def _with_data(cubes: DataFrame, sections: str) -> DataFrame:
+    """The messages whose body is a valid JSON object, with the `sections` of its `data` cut out in the same pass."""
+    parsed = with_json_object(cubes, "body", f"data struct<{sections}>", "message")
+    return parsed.select("cube_id", "message.data").where(F.col("data").isNotNull())
 
 
 def _dimensions(level: str) -> Column:
-    listed = F.get_json_object("body", f"$.data.structures[0].dimensions.{level}")
+    listed = F.get_json_object("data.structures", f"$[0].dimensions.{level}")
     return json_objects(listed, "struct<id string, values string>")
 
 

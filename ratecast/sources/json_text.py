@@ -1,9 +1,12 @@
 """Strict JSON parsing.
 
-Spark's parsers stop after the first value and ignore whatever follows it. Here the text is placed
-inside a frame, and it counts as valid only if the frame comes out whole with one value in it.
+Spark's parsers stop after the first value and ignore whatever follows it. Here the text is placed in an array
+between two seals, and counts as valid only if exactly those three elements come out. A seal is a digest of the
+text, so a text that closes the array, or opens another, cannot supply the seal that it displaces.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,32 +19,39 @@ _STRICT = {
 }
 
 
-def _framed(text: str) -> Column:
-    return F.concat(F.lit('{"framed":['), F.col(text), F.lit('],"frame_closed":true}'))
+def _sealed(df: DataFrame, text: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Add the `_seal` of the text, and the `_frame` around the text as `parse` reads it."""
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+    frame = F.concat(F.lit('{"framed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return with_computed_once(with_computed_once(df, {"_seal": F.md5(text)}), {"_frame": parse(frame)})
 
 
-def _unframe(df: DataFrame, frame: Column, name: str) -> DataFrame:
-    parsed = with_computed_once(df, {"_frame": frame})
-    frame = F.col("_frame")
-    whole = frame.frame_closed & (F.size(frame.framed) == 1) & frame.corrupt.isNull()
-    return parsed.withColumn(name, F.when(whole, F.get(frame.framed, 0))).drop("_frame")
+def _is_intact(length: Column, first: Column, last: Column) -> Column:
+    return (length == 3) & (first == F.col("_seal")) & (last == F.col("_seal"))
 
 
 def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add the struct `name` with `fields`; it is null unless `text` is a valid JSON object of that shape."""
-    schema = f"framed array<struct<{fields}>>, frame_closed boolean, corrupt string"
-    return _unframe(df, F.from_json(_framed(text), schema, _STRICT), name)
+    schema = f"framed array<struct<{fields}, _seal string>>, corrupt string"
+    parsed, framed = _sealed(df, text, lambda frame: F.from_json(frame, schema, _STRICT)), F.col("_frame.framed")
+    intact = _is_intact(F.size(framed), F.get(framed, 0)["_seal"], F.get(framed, 2)["_seal"])
+    value = F.when(intact & F.col("_frame.corrupt").isNull(), F.get(framed, 1).dropFields("_seal"))
+    return parsed.withColumn(name, value).drop("_frame", "_seal")
 
 
 def with_json_variant(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant `name`, for asking about JSON types; it is null unless `text` is valid JSON.
 
     Do not take text out of it: Spark decodes a variant's strings in the JVM's default character set.
-    Repeated field names are valid JSON, so this tells the session to accept them; the last one wins.
+    Repeated field names are valid JSON, but Spark accepts them only in a session that `session.prepare` has seen.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    schema = "struct<framed array<variant>, frame_closed boolean, corrupt string>"
-    return _unframe(df, F.try_variant_get(F.try_parse_json(_framed(text)), "$", schema), name)
+
+    def part(path: str, kind: str) -> Column:
+        return F.try_variant_get("_frame", f"$.framed{path}", kind)
+
+    length = variant_length(F.col("_frame"), "$.framed")
+    value = F.when(_is_intact(length, part("[0]._seal", "string"), part("[2]._seal", "string")), part("[1]", "variant"))
+    return with_computed_once(_sealed(df, text, F.try_parse_json), {name: value}).drop("_frame", "_seal")
 
 
 def json_objects(array: Column, element: str) -> Column:
