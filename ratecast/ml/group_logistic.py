@@ -57,5 +57,5 @@ def _minimise(features: np.ndarray, outcomes: np.ndarray) -> list[float]:
             length /= 2
         coefficients -= length * step
         if decrement < 1e-16:
-            break
-    return [coefficients[0] - centre @ coefficients[1:], *coefficients[1:], objective(coefficients)]
+            return [coefficients[0] - centre @ coefficients[1:], *coefficients[1:], objective(coefficients)]
+    raise ArithmeticError(f"a logistic model did not converge in {_MAX_NEWTON_STEPS} Newton steps")
