@@ -4,19 +4,21 @@ import argparse
 import importlib
 import logging
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.jobs import annual, checks, feed, gold, legacy, monthly, reports, series, training
+from ratecast.indicators import Measure
+from ratecast.jobs import annual, checks, feed, gold, legacy, monthly, outages, reports, series, strict, training
 from ratecast.lake import APPENDED_TABLES, Lake
 from ratecast.ml.fitting import ModelSettings
 from ratecast.plans.dashboard import TRENDS_SINCE
 from ratecast.plans.decisions import stage
 from ratecast.plans.mart import Readings
-from ratecast.session import build_session
+from ratecast.session import build_session, prepare
 from ratecast.sources.downloads import downloads_from_folder, downloads_from_table
 from ratecast.sources.tables import Inputs
 from ratecast.streaming import decisions as decision_streams
@@ -124,6 +126,21 @@ def transform_series(run: Run) -> None:
     series.transform(run.lake, run.options.run_date)
 
 
+@_command(LAKE, DAY_OR_ALL, {"measures": {"nargs": "+", "metavar": "SERIES:CELL:NAME", "help": "a measure to read"}})
+def scan_layouts(run: Run) -> None:
+    """Read any cells of the landed CSV files under names of your choice, into reports/layout_scan."""
+    layouts = defaultdict(list)
+    for series_name, cell, name in (measure.split(":") for measure in run.options.measures):
+        layouts[series_name].append(Measure(int(cell), name))
+    run.lake.save("reports/layout_scan", series.scan_layouts(run.lake, layouts, run.options.run_date))
+
+
+@_command(LAKE, INPUTS, {"run_dates": {**_DAY, "nargs": "+", "help": "the days to report on"}})
+def report_outages(run: Run) -> None:
+    """List the expected downloads that did not land on the given days."""
+    outages.report(run.lake, run.inputs, run.options.run_dates)
+
+
 @_command(LAKE, INPUTS, DAY_OR_ALL)
 def merge_series(run: Run) -> None:
     """Merge cleaned series into the table of current periods."""
@@ -151,13 +168,25 @@ def build_gold(run: Run) -> None:
 
 @_command(LAKE, INPUTS, FROM_FEED, {"--since": {**_DAY, "required": True, "help": "first snapshot day not yet used"}})
 def refresh_mart(run: Run) -> None:
-    """Merge new decisions and revised observations into the stored decision mart."""
+    """Bring the stored decision mart up to date with changed decisions and revised observations."""
     gold.refresh_decision_mart(run.lake, stage(run.decisions), run.readings, run.options.since)
 
 
+@_command(LAKE, INPUTS, {"--since": {**_DAY, "help": "first snapshot day not yet used; all days if left out"}})
+def index_readings(run: Run) -> None:
+    """Update the daily readings from which streams take their features."""
+    gold.index_readings(run.lake, run.readings, run.options.since)
+
+
+@_command(LAKE, {"--fail-on-junk": {"action": "store_true", "help": "store nothing and exit with 1 if there is junk"}})
+def strict_load(run: Run) -> None:
+    """Load yearly records and meeting labels, rejecting every envelope and economy that has an unreadable value."""
+    strict.load(run.lake, run.lake.envelopes.read(), fail_on_junk=run.options.fail_on_junk)
+
+
 @_command(LAKE)
 def register_marts(run: Run) -> None:
-    """Compact the marts and point the catalog's tables at them."""
+    """Point the catalog's tables at the marts."""
     gold.register_marts(run.lake)
 
 
@@ -182,7 +211,7 @@ def forecast(run: Run) -> None:
 @_command(LAKE)
 def score(run: Run) -> None:
     """Score the whole stored mart with the stored model."""
-    run.lake.save("models/meeting/scored_mart", training.score_mart(run.lake))
+    run.lake.save("reports/scored_mart", training.score_mart(run.lake))
 
 
 @_command(LAKE, {"--since": {**_DAY, "default": TRENDS_SINCE, "help": "first day of the charts"}})
@@ -209,6 +238,18 @@ def publish(run: Run) -> None:
     feed.publish(run.lake, run.inputs.documents("decision_pages"), latest_only=not run.options.all_pages)
 
 
+@_command(LAKE, INPUTS)
+def feed_mart(run: Run) -> None:
+    """Take all landed pages through the feed, and build the decision mart from the feed's table."""
+    feed.feed_mart(run.lake, run.inputs.documents("decision_pages"), run.readings)
+
+
+@_command(LAKE, INPUTS, {"--since": {**_DAY, "required": True, "help": "first decision date to reload"}})
+def reload_decisions(run: Run) -> None:
+    """Delete a suspect period, restore it from the latest pages and update the mart."""
+    feed.reload_period(run.lake, run.inputs.documents("decision_pages"), run.readings, run.options.since)
+
+
 @_command(LAKE, {"date_text": {"help": "the exact date text of the rows to remove"}})
 def delete_decisions(run: Run) -> None:
     """Remove rows from the feed's decisions table."""
@@ -217,7 +258,7 @@ def delete_decisions(run: Run) -> None:
 
 @_command(LAKE, {"table": {"choices": APPENDED_TABLES}})
 def compact(run: Run) -> None:
-    """Fold the batches that a stream has appended to a table into one copy. Stop the stream first."""
+    """Fold the batches that a stream has appended to a table into one copy. The stream may keep running."""
     getattr(run.lake, run.options.table).compact()
 
 
@@ -302,8 +343,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratecast").setLevel(logging.INFO)
     try:
-        options.handler(Run(SparkSession.getActiveSession() or build_session("ratecast"), options))
+        options.handler(Run(prepare(SparkSession.getActiveSession() or build_session("ratecast")), options))
     except checks.ChecksFailed as failure:
         print(f"Source checks failed: {failure}", file=sys.stderr)
         return 1
+    except strict.JunkFound as failure:
+        print(f"Strict load failed: {failure}", file=sys.stderr)
+        return 1
     return 0

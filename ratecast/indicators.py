@@ -26,6 +26,22 @@ SERIES = {
 # Published by few economies and used in no mart, but timelier than the quarterly index.
 MONTHLY_CPI = {"monthly_cpi": (Measure(2, "inflation_yearly"), Measure(3, "inflation_monthly"))}
 
+# Wider readings of two files, for exploration: commodity prices in two currencies, and all of monthly inflation.
+WIDE_LAYOUTS = {
+    "commodity_prices": (
+        Measure(1, "overall_local"),
+        Measure(3, "overall_usd"),
+        Measure(13, "bulk_local"),
+        Measure(15, "bulk_usd"),
+    ),
+    "monthly_cpi": (
+        Measure(1, "cpi_index"),
+        Measure(2, "yoy_inflation"),
+        Measure(3, "monthly_change_original"),
+        Measure(4, "monthly_change_seasonally_adjusted"),
+    ),
+}
+
 # Codes of the yearly indicator service, with the column that each becomes.
 ANNUAL_INDICATORS = {
     "FR.INR.LEND": "lending_rate",

@@ -21,20 +21,20 @@ from ratecast.storage.snapshots import DAY, folder_label, on_day
 
 def extract(lake: Lake, responses: DataFrame, run_date: date | None = None) -> None:
     """Store each day's last good response as an envelope, and quarantine the responses that failed."""
-    failed = F.col("outcome") != "ok"
     split = split_responses(on_day(with_snapshot_date(responses), run_date))
-    with cached(split.withColumn("body", F.when(failed, F.col("body")))) as parsed:
-        rejects = parsed.where(failed).select(*responses.columns, "outcome", DAY)
+    with cached(split.select(*responses.columns, "outcome", DAY, "record_count")) as judged:
+        rejects = judged.where(F.col("outcome") != "ok").drop("record_count")
         run_together(
             lake.spark,
-            partial(store_envelopes, lake, pack_envelopes(parsed), run_date),
+            partial(store_envelopes, lake, pack_envelopes(judged), run_date),
             partial(lake.save_daily, "quarantine/responses", rejects, run_date),
         )
 
 
 def store_envelopes(lake: Lake, envelopes: DataFrame, run_date: date | None = None) -> None:
-    """Write envelopes to the raw layer, by day and indicator."""
+    """Write envelopes to the raw layer, by day and indicator, and then list their keys."""
     lake.envelopes.write(envelopes.withColumn("indicator", folder_label(F.col("indicator_code"))), run_date)
+    lake.landed_envelopes.write(envelopes, run_date)
 
 
 def transform(lake: Lake, run_date: date | None = None) -> None:

@@ -1,17 +1,18 @@
-"""The decision feed: from landed pages to the stored decisions."""
+"""The decision feed: from landed pages to the stored decisions, and on into the mart."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.jobs import gold
 from ratecast.lake import Lake
-from ratecast.plans.decisions import MEETING, high_water_marks, invalid_dates, stage
-from ratecast.plans.feed import as_stored, latest_page_rows, new_decisions
+from ratecast.plans.decisions import MEETING, high_water_marks, invalid_dates, stage, with_decision_date
+from ratecast.plans.feed import as_messages, as_stored, latest_page_rows, new_decisions, reload_account
+from ratecast.plans.mart import Readings
 from ratecast.session import run_together
-from ratecast.sources.decision_pages import scan_pages, unusable_pages
-from ratecast.sources.messages import encode_payload
-from ratecast.storage.scratch import materialize
+from ratecast.sources.decision_pages import decision_rows, read_pages, unusable_pages
 from ratecast.streaming.decisions import subscribe
 
 
@@ -20,9 +21,11 @@ def import_history(lake: Lake, decisions: DataFrame) -> None:
     lake.decisions.append(as_stored(decisions, "history"), tag="history")
 
 
-def report_unusable_pages(lake: Lake, pages: DataFrame) -> None:
-    """List the pages that have no table of decisions."""
-    lake.save("reports/unusable_pages", unusable_pages(pages))
+def scan(lake: Lake, pages: DataFrame) -> DataFrame:
+    """The decisions on the pages, each of which is parsed once. Pages without a usable table are reported."""
+    read = lake.save("work/publish/page_rows", read_pages(pages))
+    lake.save("reports/unusable_pages", unusable_pages(read))
+    return decision_rows(read).drop("url")
 
 
 def publish(lake: Lake, pages: DataFrame, *, latest_only: bool = True) -> None:
@@ -32,26 +35,16 @@ def publish(lake: Lake, pages: DataFrame, *, latest_only: bool = True) -> None:
     economy's rows become visible all at once, so a stop never raises its mark above a row that is missing.
     A decision that is published again has the same message id, and the subscriber stores it once.
     """
-    scanned, _ = run_together(
-        lake.spark,
-        partial(materialize, scan_pages(pages.drop("url")), "page-rows"),
-        partial(report_unusable_pages, lake, pages),
-    )
+    scanned = scan(lake, pages)
     rows = latest_page_rows(scanned) if latest_only else scanned
     added, _ = run_together(
         lake.spark,
-        partial(materialize, new_decisions(rows, high_water_marks(staged_decisions(lake))), "new-decisions"),
+        partial(lake.save, "work/publish/new_rows", new_decisions(rows, high_water_marks(staged_decisions(lake)))),
         partial(lake.save, "quarantine/page_rows", invalid_dates(rows)),
     )
     # First loads go before messages, which would otherwise give their economies a mark.
     lake.decisions.append(as_stored(added.where(F.col("route") == "batch"), "batch"))
-    messages = added.where(F.col("route") == "message").select(
-        F.xxhash64(*MEETING).alias("message_id"),
-        "economy_id",
-        F.col("fetched_at").alias("published_at"),
-        encode_payload().alias("payload"),
-        "page_id",
-    )
+    messages = as_messages(added.where(F.col("route") == "message"), lake.deleted_messages.read())
     lake.decision_topic.publish(messages, together_by="economy_id")
 
 
@@ -61,6 +54,29 @@ def replay_pages(lake: Lake, pages: DataFrame) -> None:
     subscribe(lake, lake.decision_topic.stream())
 
 
+def feed_mart(lake: Lake, pages: DataFrame, readings: Readings, *, refreshable: bool = False) -> DataFrame:
+    """Run the whole feed, then build the decision mart from the feed's own table, and return it as stored."""
+    replay_pages(lake, pages)
+    gold.quarantine_decisions(lake, lake.decisions.read())
+    return gold.store_decision_mart(lake, staged_decisions(lake), readings, refreshable=refreshable)
+
+
+def reload_period(lake: Lake, pages: DataFrame, readings: Readings, since: date) -> DataFrame:
+    """Delete the decisions from `since` on, restore them from the latest pages, and bring the mart up to date.
+
+    The result accounts for every meeting, and is kept as a report. After a stop, run it again.
+    """
+    # A message still on its way would arrive after the deletion, beside its own replacement.
+    subscribe(lake, lake.decision_topic.stream())
+    counts = staged_decisions(lake).groupBy(*MEETING).agg(F.count("*").alias("rows_before"))
+    before = lake.save("work/reload/before", counts)
+    delete_where(lake, F.col("decision_date") >= since)
+    publish(lake, pages)
+    subscribe(lake, lake.decision_topic.stream())
+    gold.refresh_decision_mart(lake, staged_decisions(lake), readings, since=None)
+    return lake.save("reports/reload", reload_account(before, staged_decisions(lake), lake.decision_mart.read(), since))
+
+
 def staged_decisions(lake: Lake) -> DataFrame:
     """History, first loads and streamed decisions as one staged view."""
     return stage(lake.decisions.read())
@@ -68,4 +84,18 @@ def staged_decisions(lake: Lake) -> DataFrame:
 
 def delete_decisions(lake: Lake, date_text: str) -> None:
     """Remove the stored decisions whose date is written exactly like `date_text`."""
-    lake.decisions.delete_where(F.col("date_text") == date_text)
+    delete_where(lake, F.col("date_text") == date_text)
+
+
+def delete_where(lake: Lake, predicate: Column) -> None:
+    """Remove the stored decisions for which `predicate` is true. It may refer to the parsed `decision_date`.
+
+    The ids of deleted messages are noted first, so that the publisher can send those decisions anew.
+    """
+
+    def remove(stored: DataFrame) -> DataFrame:
+        dated, doomed = with_decision_date(stored), predicate.eqNullSafe(True)
+        lake.deleted_messages.append(dated.where(F.col("message_id").isNotNull() & doomed))
+        return dated.where(~doomed)
+
+    lake.decisions.rewrite(remove)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ratecast.indicators import MEASURES, SERIES
 from ratecast.lake import Lake
 from ratecast.operators.joins import lookup_join, with_change_kind
+from ratecast.operators.ordered import RowOrder, with_position
 from ratecast.operators.reshape import safe_name
 from ratecast.plans import annual, mart
-from ratecast.plans.decisions import invalid_dates, stage
+from ratecast.plans.decisions import DECISION_KEY, MEETING, invalid_dates, stage
 from ratecast.plans.mart import Readings
 from ratecast.session import run_together
-from ratecast.storage import files
-from ratecast.storage.scratch import cached
+from ratecast.storage import catalog
 
 VIEWS = ("stg_interest_rates", *(f"stg_{name}" for name in SERIES), "stg_decisions", "int_features")
 TABLES = ("mart_annual", "mart_decisions")
@@ -54,48 +54,76 @@ def store_annual_mart(lake: Lake, indicators: DataFrame, country_name: str | Non
     return lake.annual_mart.read()
 
 
-def store_decision_mart(lake: Lake, staged: DataFrame, readings: Readings) -> DataFrame:
-    """Replace the decision mart and return it as stored."""
+def store_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, *, refreshable: bool = False) -> DataFrame:
+    """Replace the decision mart and return it as stored.
+
+    With `refreshable`, or once the mart has been refreshed, what the next refresh starts from is stored too.
+    """
     lake.decision_mart.replace(mart.decision_mart(staged, readings))
+    catalog.follow_buckets("mart_decisions", lake.decision_mart)
+    if refreshable or lake.mart_digests.exists():
+        index_readings(lake, readings)
+        lake.mart_digests.replace(mart.source_digests(staged, readings.rows.limit(0)))
     return lake.decision_mart.read()
 
 
-def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, since: date) -> None:
-    """Bring the stored mart up to date with new decisions and with the snapshots taken from `since` on.
+def index_readings(lake: Lake, readings: Readings, since: date | None = None) -> None:
+    """Bring the lake's daily readings up to date with the snapshots from `since` on, or else with all of them."""
+    if since and lake.daily_readings.exists():
+        _index_new_readings(lake, readings.where(F.col("snapshot_date") >= since))
+    else:
+        lake.daily_readings.replace(mart.daily_winners(readings))
 
-    News dated on a day can change an economy's rows from that day on, and nothing else. Only economies
-    with news are computed again, and only the rows that then differ from the stored ones are written.
-    A decision is new if the mart should have it and does not, so one that arrives late is not missed.
-    Deleted decisions stay in the mart until it is rebuilt.
-    """
-    stored = lake.decision_mart.read()
-    new_decisions = mart.matchable(staged, readings).join(stored, "decision_id", "left_anti")
-    new_readings = readings.rows.where((F.col("snapshot_date") >= since) & mart.feeds_mart())
-    news = new_decisions.select("economy_id", "decision_date").union(new_readings.select("economy_id", "obs_date"))
-    with cached(news.groupBy("economy_id").agg(F.min("decision_date").alias("disturbed_from"))) as disturbed:
 
-        def from_then_on(rows: DataFrame) -> DataFrame:
-            dated = lookup_join(rows, disturbed, ["economy_id"])
-            return dated.where(F.col("decision_date") >= F.col("disturbed_from")).drop("disturbed_from")
+def readings_of(lake: Lake, economies: DataFrame) -> Readings:
+    """The daily readings of the economies in a table that lists each once. Only their buckets are read."""
+    table = lake.daily_readings
+    return Readings(table.read(table.buckets_of(economies)), ["obs_date"]).of_economies(economies)
+
 
-        decisions = lookup_join(staged, disturbed, ["economy_id"], "left_semi")
-        rebuilt = mart.decision_mart(decisions, readings.of_economies(disturbed))
-        compared = with_change_kind(from_then_on(rebuilt), from_then_on(stored), ["decision_id"])
-        lake.decision_mart.merge(compared.where(F.col("change_kind") != "unchanged"))
+def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, since: date | None) -> None:
+    """Bring the stored mart up to date with `staged`, and with the snapshots from `since` on if that is given.
+
+    Only economies with news are computed again, from their own buckets of the daily readings, and only their
+    buckets of the mart are rewritten. Older snapshots are not read, except that a mart which was not stored as
+    refreshable is first built anew. After a stop, run it again with the same `since`.
+    """
+    if not lake.mart_digests.exists():
+        store_decision_mart(lake, staged, readings, refreshable=True)
+        return
+    table = lake.decision_mart
+    revised = _index_new_readings(lake, readings.where(F.col("snapshot_date") >= F.lit(since)))
+    digests = lake.save("work/refresh/digests", mart.source_digests(staged, revised))
+    # Digests show late and deleted decisions as well as new ones, and readings that were applied before.
+    compared = digests.join(lake.mart_digests.read().toDF("economy_id", "built", "applied"), "economy_id", "full")
+    has_news = ~F.equal_null("decisions", "built") | (F.isnotnull("readings") & ~F.equal_null("readings", "applied"))
+    disturbed = lake.save("work/refresh/economies", compared.where(has_news).select("economy_id"))
+    if buckets := table.buckets_of(disturbed):
+        decisions = lake.save("work/refresh/decisions", lookup_join(staged, disturbed, ["economy_id"], "left_semi"))
+        quiet = lookup_join(table.read(buckets), disturbed, ["economy_id"], "left_anti")
+        table.replace_buckets(buckets, quiet.unionByName(mart.decision_mart(decisions, readings_of(lake, disturbed))))
+        catalog.follow_buckets("mart_decisions", table)
+        lake.mart_digests.replace(digests)
+
+
+def changes_since_build(lake: Lake) -> DataFrame:
+    """The stored mart with a `change_kind` that compares each row's values with the last full build."""
+
+    def identified(rows: DataFrame) -> DataFrame:
+        # A decision without an id is known by its date and its place among that date's other such decisions.
+        without_id = rows.where(F.col("decision_id").isNull())
+        numbered = with_position(without_id, RowOrder(MEETING, ["mart_index"]), "turn")
+        both = rows.where(F.col("decision_id").isNotNull()).unionByName(numbered, allowMissingColumns=True)
+        return both.withColumn("identity", F.struct(*DECISION_KEY, "turn")).drop("turn")
+
+    before = identified(lake.decision_mart.read_start()).select("identity", *mart.MART_VALUES)
+    return with_change_kind(identified(lake.decision_mart.read()), before, ["identity"]).drop("identity")
 
 
 def register_marts(lake: Lake) -> None:
-    """Point the catalog's mart tables at the lake's marts, first folding in any merges that are pending."""
-    spark = lake.spark
-    for name, table in zip(TABLES, (lake.annual_mart, lake.decision_mart)):
-        if len(table.live_folders()) != 1:
-            table.compact()
-        (folder,) = table.live_folders()
-        location = files.qualified(spark, folder)
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": location})
-        else:
-            spark.catalog.createTable(name, location, "parquet", table.read().schema)
+    """Point the catalog's mart tables at the lake's marts. The decision mart's table then follows every change."""
+    catalog.register_table("mart_annual", lake.annual_mart)
+    catalog.register_buckets("mart_decisions", lake.decision_mart)
 
 
 def inventory(spark: SparkSession) -> DataFrame:
@@ -110,6 +138,12 @@ def inventory(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _index_new_readings(lake: Lake, new: Readings) -> DataFrame:
+    winners = lake.save("work/refresh/readings", mart.daily_winners(new))
+    lake.daily_readings.merge(winners)
+    return winners
+
+
 def _staged_series(readings: Readings, series: str) -> DataFrame:
     names = {column: safe_name(measure.name) for column, measure in zip(MEASURES, SERIES[series])}
     return readings.rows.where(F.col("series") == series).withColumnsRenamed(names)

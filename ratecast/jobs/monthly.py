@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.jobs import annual, gold, series, training
+from ratecast.jobs import annual, gold, outages, series, training
 from ratecast.lake import Lake
 from ratecast.ml.fitting import ModelSettings
 from ratecast.plans.mart import Readings
@@ -19,7 +19,8 @@ def refresh(
 ) -> None:
     """Land and clean both branches side by side; if both succeed, rebuild the marts and train.
 
-    Every step replaces its own output, so a run that stopped is resumed by starting it again.
+    Downloads that did not land are reported, with a warning if a whole branch got none. Every step replaces its
+    own output, so a run that stopped is resumed by starting it again.
     """
 
     def annual_branch() -> None:
@@ -31,6 +32,7 @@ def refresh(
         series.transform(lake, run_date)
 
     run_together(lake.spark, annual_branch, series_branch)
+    outages.report(lake, inputs, [run_date])
     readings = Readings.from_snapshot(lake.series_rows.read(run_date))
     gold.build(lake, lake.annual_rows.read(run_date), readings, decisions)
     training.train_meeting_models(lake, run_date, settings)
@@ -46,7 +48,7 @@ def summary(lake: Lake) -> DataFrame:
 
     countries = entities("annual", lake.annual_mart.read(), "country_id", "obs_year")
     economies = entities("meeting", lake.decision_mart.read(), "economy_id", "decision_date")
-    forecasts = lake.load("models/meeting/forecast").select(
+    forecasts = training.meeting_results(lake).forecasts.read().select(
         F.col("economy_id").cast("string").alias("entity"), "predicted_direction"
     )
     return countries.unionByName(economies.join(forecasts, "entity", "left"), allowMissingColumns=True)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ratecast.jobs import training
 from ratecast.lake import Lake
 from ratecast.plans import dashboard, exploration
 from ratecast.plans.decisions import corrected, meeting_order, stage
@@ -26,8 +27,14 @@ def publish_dashboard(lake: Lake, since: date = dashboard.TRENDS_SINCE) -> None:
 
 def model_report(lake: Lake) -> DataFrame:
     """The dashboard's model panels, from the published tables."""
-    published = (lake.load(f"models/meeting/{name}") for name in ("scores", "importance", "forecast"))
-    return dashboard.model_panels(*published)
+    results = training.meeting_results(lake)
+    return dashboard.model_panels(results.table("scores"), results.table("importance"), results.forecasts.read())
+
+
+def annual_model_report(lake: Lake) -> DataFrame:
+    """The yearly models' test counts, scores and feature importance, from the published tables."""
+    published = map(training.annual_results(lake).table, ("confusion", "scores", "importance"))
+    return dashboard.binary_model_report(*published, labels=("down", "up"))
 
 
 def merge_for_exploration(inputs: Inputs) -> DataFrame:

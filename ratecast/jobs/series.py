@@ -3,20 +3,21 @@
 The jobs take a run date and touch only that day. Without one they backfill all days in a single pass.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.indicators import SERIES
+from ratecast.indicators import SERIES, Measure
 from ratecast.lake import Lake
 from ratecast.operators.balance import spread
 from ratecast.operators.quality import missing_items
 from ratecast.operators.ranking import latest_per_key
 from ratecast.plans.series import SERIES_KEY, current_versions, periods_from_snapshots
 from ratecast.session import run_together
-from ratecast.sources.series_csv import complete_rows, parse_series_files, undated_records
+from ratecast.sources.series_csv import complete_rows, parse_layouts, parse_series_files, undated_records
 from ratecast.storage.scratch import cached
 from ratecast.storage.snapshots import DAY, folder_label, on_day
 
@@ -41,9 +42,8 @@ def landed_digests(lake: Lake, run_date: date | None = None) -> DataFrame:
 def transform(lake: Lake, run_date: date | None = None) -> None:
     """Clean the landed files, quarantine records with unreadable dates, and report missing series."""
     landed = lake.series_files.read(run_date)
-    texts = spread(landed).select(*SERIES_KEY, DAY, "file_id", F.col("content").cast("string").alias("csv_text"))
-    parsed = parse_series_files(texts).withColumn("record", F.when(F.col("obs_date").isNull(), F.col("record")))
-    with cached(parsed) as records:
+    parsed = parse_series_files(_as_text(landed))
+    with cached(parsed.withColumn("record", F.when(F.col("obs_date").isNull(), F.col("record")))) as records:
         run_together(
             lake.spark,
             partial(lake.series_rows.write, complete_rows(records), run_date),
@@ -52,6 +52,13 @@ def transform(lake: Lake, run_date: date | None = None) -> None:
         )
 
 
+def scan_layouts(lake: Lake, layouts: Mapping[str, Sequence[Measure]], run_date: date | None = None) -> DataFrame:
+    """Every dated record of the landed files that have a layout, with each measure under its name, even if null."""
+    folders = [folder_label(F.lit(series)) for series in layouts]
+    parsed = parse_layouts(_as_text(lake.series_files.read(run_date).where(F.col("kind").isin(folders))), layouts)
+    return parsed.where(F.col("obs_date").isNotNull()).drop("record")
+
+
 def missing_series(downloads: DataFrame) -> DataFrame:
     """The expected series that an economy lacks on a day on which it has any download."""
     return missing_items(downloads, ["economy_id", DAY], "series", list(SERIES))
@@ -66,3 +73,7 @@ def start_current_series(lake: Lake, observations: DataFrame) -> None:
 def merge_snapshots(lake: Lake, run_date: date | None = None) -> None:
     """Merge cleaned rows into the current series. Days may be merged in any order, and more than once."""
     lake.current_series.merge(periods_from_snapshots(lake.series_rows.read(run_date)))
+
+
+def _as_text(landed: DataFrame) -> DataFrame:
+    return spread(landed).select("file_id", *SERIES_KEY, DAY, F.col("content").cast("string").alias("csv_text"))

@@ -1,14 +1,16 @@
 """Training runs: compare three classifiers, publish the results and forecast with the best.
 
-Each experiment publishes under `models/<name>/`, so one run never overwrites the other's tables.
+Each experiment publishes under `models/<name>/`, so one run never overwrites the other's tables. A run's tables,
+model and forecasts become visible together; until then readers see those of the run before.
 """
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.nulls import all_present
@@ -21,11 +23,17 @@ from ratecast.ml.fitting import MODEL_NAMES, ModelSettings, feature_importance
 from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import stack
 from ratecast.plans import annual, mart
-from ratecast.plans.decisions import CHRONOLOGY
 from ratecast.session import run_together
+from ratecast.storage.parquet import overwrite
+from ratecast.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+_FORECAST = (
+    "economy_id long, run_date date, decision_id long, decision_date date, last_direction string, "
+    "predicted_direction string, ahead_direction string"
+)
+
 
 class TrainingRun(NamedTuple):
     """The winner, and every example with `is_test` and, on test rows, each model's prediction."""
@@ -34,22 +42,66 @@ class TrainingRun(NamedTuple):
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Results:
+    """The folder of one training run."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        """One of scores, class_scores, confusion, importance, predictions and test_rows."""
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one of the run's tables, and return it as stored."""
+        return overwrite(df, f"{self.folder}/{name}")
+
+    def model(self) -> Classifier:
+        """The best classifier of a meeting run."""
+        return Classifier.load(self.spark, f"{self.folder}/model")
+
+    @property
+    def forecasts(self) -> Table:
+        """Each economy's forecast by that classifier. It can be replaced without training again."""
+        return Table(self.spark, f"{self.folder}/forecast", _FORECAST)
+
+
+def meeting_results(lake: Lake) -> Results:
+    """What the last finished meeting run published."""
+    return Results(lake.spark, lake.training_runs(MEETINGS.name).current_copy())
+
+
+def annual_results(lake: Lake) -> Results:
+    """What the last finished yearly run published."""
+    return Results(lake.spark, lake.training_runs(YEARS.name).current_copy())
+
+
 def train_annual_models(lake: Lake, indicators: DataFrame, settings: ModelSettings = ModelSettings()) -> TrainingRun:
     """Compare up/down classifiers on the yearly indicators."""
-    return compare_models(lake, YEARS, annual.training_set(indicators), settings)
+
+    def train(folder: str) -> TrainingRun:
+        return compare_models(Results(lake.spark, folder), YEARS, annual.training_set(indicators), settings)
+
+    return lake.training_runs(YEARS.name).replace_with(train)
 
 
 def train_meeting_models(lake: Lake, run_date: date, settings: ModelSettings = ModelSettings()) -> TrainingRun:
     """Compare raise/hold/cut classifiers on the stored mart, save the best and forecast with it."""
     stored = lake.decision_mart.read()
-    run, _ = run_together(
-        lake.spark,
-        partial(compare_models, lake, MEETINGS, mart.training_set(stored), settings),
-        partial(quarantine_changes, lake, stored),
-    )
-    run.best.save(lake.meeting_model)
-    forecast_next_decisions(lake, run_date)
-    return run
+
+    def train(folder: str) -> TrainingRun:
+        results = Results(lake.spark, folder)
+        run, _ = run_together(
+            lake.spark,
+            partial(compare_models, results, MEETINGS, mart.training_set(stored), settings),
+            partial(quarantine_changes, lake, stored),
+        )
+        run.best.save(lake.spark, f"{folder}/model")
+        _forecast(results, stored, run_date)
+        return run
+
+    return lake.training_runs(MEETINGS.name).replace_with(train)
 
 
 def quarantine_changes(lake: Lake, mart_rows: DataFrame) -> None:
@@ -57,36 +109,36 @@ def quarantine_changes(lake: Lake, mart_rows: DataFrame) -> None:
     lake.save("quarantine/rate_changes", mart.unreadable_changes(mart_rows))
 
 
-def compare_models(lake: Lake, experiment: Experiment, training_set: DataFrame, settings: ModelSettings) -> TrainingRun:
-    """Split, fit and test, and replace the tables of scores, per-class scores, importance and predictions."""
-    spark, folder = lake.spark, f"models/{experiment.name}"
+def compare_models(
+    results: Results, experiment: Experiment, training_set: DataFrame, settings: ModelSettings
+) -> TrainingRun:
+    """Split, fit and test, and write the tables of scores, per-class scores, importance and predictions."""
     split = experiment.split(experiment.examples(training_set), settings.seed)
     classifiers = experiment.fit(split, settings)
 
     tested = split.where("is_test")
     for name, classifier in classifiers.items():
         tested = classifier.predict(tested, f"{name}_direction")
-    tested = lake.save(f"{folder}/test_rows", tested)
+    tested = results.save("test_rows", tested)
     answers = [{"model_name": F.lit(name), "predicted_direction": F.col(f"{name}_direction")} for name in classifiers]
-    cells = lake.save(f"{folder}/confusion", metrics.confusion(tested.select(LABEL, stack(answers))))
+    cells = results.save("confusion", metrics.confusion(tested.select(LABEL, stack(answers))))
     winner = metrics.best_models(cells, [], MODEL_NAMES).first()
     best = classifiers[winner.model_name or MODEL_NAMES[0]]
     log.info("Best %s model: %s, with test accuracy %s", experiment.name, best.name, winner.accuracy)
 
-    identity = (*experiment.key, *experiment.context)
-    predicted = F.col(f"{best.name}_direction").alias("predicted_direction")
+    chosen, predicted = F.lit(best.name), F.col(f"{best.name}_direction").alias("predicted_direction")
+    described = (*experiment.context, *experiment.features)
     tables = {
         "scores": metrics.model_scores(cells),
-        "class_scores": metrics.classification_report(cells),
-        "importance": feature_importance(spark, classifiers["forest"]),
-        "predictions": tested.select(*identity, *experiment.features, predicted, LABEL),
+        "class_scores": metrics.classification_report(cells).withColumn("is_best", F.col("model_name") == chosen),
+        "importance": feature_importance(results.spark, classifiers["forest"]),
+        "predictions": tested.select(*described, chosen.alias("model_name"), predicted, LABEL),
     }
-    run_together(spark, *(partial(lake.save, f"{folder}/{name}", table) for name, table in tables.items()))
+    run_together(results.spark, *(partial(results.save, name, table) for name, table in tables.items()))
 
     rows = tested.unionByName(split.where(~F.col("is_test")), allowMissingColumns=True)
-    directions = (f"{name}_direction" for name in classifiers)
-    chosen = F.lit(best.name).alias("best_model")
-    return TrainingRun(best, rows.select(*identity, "is_test", LABEL, *directions, chosen, predicted))
+    outcomes = ("is_test", LABEL, *(f"{name}_direction" for name in classifiers))
+    return TrainingRun(best, rows.select(*experiment.context, *outcomes, chosen.alias("best_model"), predicted))
 
 
 def forecast_next_decisions(lake: Lake, run_date: date) -> DataFrame:
@@ -95,18 +147,7 @@ def forecast_next_decisions(lake: Lake, run_date: date) -> DataFrame:
     `predicted_direction` answers for that row's lags. `ahead_direction` answers for its current features,
     which will be the lags of the meeting to come.
     """
-    model = Classifier.load(lake.meeting_model)
-    last = latest_per_key(mart.training_set(lake.decision_mart.read()), ["economy_id"], CHRONOLOGY)
-    forecasts = predict_ahead(model, model.predict(last, "predicted_direction"), "ahead_direction").select(
-        "economy_id",
-        F.lit(run_date).alias("run_date"),
-        "decision_id",
-        "decision_date",
-        F.col("direction").alias("last_direction"),
-        "predicted_direction",
-        "ahead_direction",
-    )
-    return lake.save("models/meeting/forecast", forecasts)
+    return _forecast(meeting_results(lake), lake.decision_mart.read(), run_date)
 
 
 def predict_ahead(model: Classifier, meetings: DataFrame, output: str) -> DataFrame:
@@ -116,6 +157,14 @@ def predict_ahead(model: Classifier, meetings: DataFrame, output: str) -> DataFr
 
 def score_mart(lake: Lake) -> DataFrame:
     """Every stored mart row with the stored model's `predicted_direction`, null unless it is `scorable`."""
-    model = Classifier.load(lake.meeting_model)
+    model = meeting_results(lake).model()
     rows = lake.decision_mart.read().withColumn("scorable", all_present(model.features))
     return model.predict(rows, "predicted_direction")
+
+
+def _forecast(results: Results, mart_rows: DataFrame, run_date: date) -> DataFrame:
+    model = results.model()
+    last = latest_per_key(mart.training_set(mart_rows), ["economy_id"], ["mart_index"])
+    answered = predict_ahead(model, model.predict(last, "predicted_direction"), "ahead_direction")
+    results.forecasts.replace(answered.withColumns({"run_date": F.lit(run_date), "last_direction": F.col("direction")}))
+    return results.forecasts.read()

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratecast.indicators import MEETING_FEATURES
+from ratecast.indicators import MEASURES, MEETING_FEATURES
 from ratecast.sources.tables import SCHEMAS
+from ratecast.storage.buckets import BucketedTable, KeyedTable
 from ratecast.storage.parquet import overwrite
 from ratecast.storage.scratch import scratch_folder
 from ratecast.storage.snapshots import Snapshots
-from ratecast.storage.tables import CommittedFolder, KeyedTable, Table
+from ratecast.storage.tables import CommittedFolder, Table
 from ratecast.storage.topic import Topic
 
 # The tables that gain a part with every batch of a stream, and so need compacting now and then.
@@ -28,6 +29,7 @@ _ANNUAL_VALUE = (
     "country_id string, country_name string, countryiso3code string, indicator_id string, "
     "indicator_name string, obs_year int, obs_value double"
 )
+_ANNUAL_RECORD = f"envelope_id long, record_pos int, snapshot_date date, {_ANNUAL_VALUE}"
 _STAGED = "economy_id long, decision_date date, rate_change string, cash_rate string"
 _FEATURES = ", ".join(f"{name} double" for name in MEETING_FEATURES)
 _FEATURES_WITH_LAGS = ", ".join(f"{name} double, {name}_lag1 double" for name in MEETING_FEATURES)
@@ -71,6 +73,11 @@ class Lake:
         schema = f"{SCHEMAS['indicator_envelopes']}, indicator string"
         return self._snapshots("raw/envelopes", schema, subfolders=("indicator",), format="json")
 
+    @property
+    def landed_envelopes(self) -> Snapshots:
+        """The keys of the envelopes, so that finding what has landed needs no pass over their JSON."""
+        return self._snapshots("raw/envelope_keys", "country_id string, indicator_code string, snapshot_date date")
+
     @property
     def series_files(self) -> Snapshots:
         """Downloaded CSV files, byte for byte."""
@@ -80,8 +87,12 @@ class Lake:
     @property
     def annual_rows(self) -> Snapshots:
         """Typed yearly values."""
-        schema = f"envelope_id long, record_pos int, snapshot_date date, {_ANNUAL_VALUE}"
-        return self._snapshots("clean/annual", schema)
+        return self._snapshots("clean/annual", _ANNUAL_RECORD)
+
+    @property
+    def strict_annual_rows(self) -> Table:
+        """The typed yearly values of the envelopes in which every year is readable."""
+        return self._table("clean/strict_annual", _ANNUAL_RECORD)
 
     @property
     def series_rows(self) -> Snapshots:
@@ -95,6 +106,13 @@ class Lake:
         schema = f"economy_id long, series string, date_ns long, snapshot_date date, {_MEASURES}"
         return self._keyed("clean/current_series", schema, ("economy_id", "series", "date_ns"), ("snapshot_date",))
 
+    @property
+    def daily_readings(self) -> KeyedTable:
+        """The reading that counts for each of the mart's series and day, for looking up a few economies at a time."""
+        schema = f"{SCHEMAS['observations']}, obs_date date"
+        precedence = ("date_ns", "snapshot_date", "obs_id", *MEASURES)
+        return self._keyed("clean/daily_readings", schema, ("economy_id", "series", "obs_date"), precedence)
+
     # Marts and models
 
     @property
@@ -103,23 +121,38 @@ class Lake:
         return self._table("gold/mart_annual", _ANNUAL_VALUE)
 
     @property
-    def decision_mart(self) -> KeyedTable:
-        """Decisions with their features and lags."""
-        schema = f"decision_id long, {_STAGED}, {_FEATURES_WITH_LAGS}"
-        return self._keyed("gold/mart_decisions", schema, ("decision_id",))
+    def decision_mart(self) -> BucketedTable:
+        """Decisions with their features and lags. `economy_id` and the position `mart_index` identify a row."""
+        schema = f"decision_id long, {_STAGED}, {_FEATURES_WITH_LAGS}, mart_index long, origin string, page_id long"
+        return BucketedTable(self.spark, self.path("gold/mart_decisions"), schema, "economy_id")
 
     @property
-    def meeting_model(self) -> CommittedFolder:
-        """The best classifier of the last meeting training run."""
-        return CommittedFolder(self.spark, self.path("models/meeting/best"))
+    def mart_digests(self) -> Table:
+        """Digests of each economy's decisions, and of its new readings, as the mart last saw them."""
+        return self._table("gold/mart_digests", "economy_id long, decisions decimal(38), readings decimal(38)")
+
+    @property
+    def strict_training_rows(self) -> Table:
+        """The labelled mart rows of the economies in which every rate change is readable."""
+        decision = "decision_id long, economy_id long, decision_date date, rate_change double, cash_rate string"
+        return self._table("gold/strict_training", f"{decision}, {_FEATURES_WITH_LAGS}, direction string")
+
+    def training_runs(self, experiment: str) -> CommittedFolder:
+        """The tables and the model of an experiment's last training run, which are replaced all at once."""
+        return CommittedFolder(self.spark, self.path(f"models/{experiment}"))
 
     # Decision feed
 
     @property
     def decisions(self) -> Table:
-        """Decisions as text. `origin` says how a row came: 'history', 'batch' or 'message'."""
-        schema = f"{SCHEMAS['rate_decisions']}, origin string, page_id long, message_id long"
-        return self._table("feed/decisions", schema)
+        """Decisions as text. `origin` is 'history', 'batch' or 'message'; only history has a `decision_id`."""
+        arrival = "origin string, page_id long, message_id long, published_at timestamp_ntz"
+        return self._table("feed/decisions", f"{SCHEMAS['rate_decisions']}, {arrival}")
+
+    @property
+    def deleted_messages(self) -> Table:
+        """The messages whose decisions were deleted. Their ids are used up."""
+        return self._table("feed/deleted_messages", _MESSAGE_DAY)
 
     @property
     def decision_topic(self) -> Topic:
@@ -194,4 +227,4 @@ class Lake:
         return Table(self.spark, self.path(name), schema)
 
     def _keyed(self, name: str, schema: str, key: tuple[str, ...], precedence: tuple[str, ...] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key, precedence)
+        return KeyedTable(self.spark, self.path(name), schema, "economy_id", key, precedence)

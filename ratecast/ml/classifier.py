@@ -11,13 +11,13 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.nulls import all_present
 from ratecast.ml.matrix import decode_label, feature_vector
 from ratecast.session import run_together
-from ratecast.storage.tables import CommittedFolder
+from ratecast.storage import files
 
 _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
@@ -55,30 +55,24 @@ class Classifier:
         }
         return self._scored(df, self.features).withColumns({**chances, output: self._likeliest()}).drop("_chances")
 
-    def save(self, location: CommittedFolder) -> None:
-        """Replace the stored classifier. Until this has finished, `load` gives the previous one."""
-        spark = location.spark
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a folder, over any that is there."""
         manifest = spark.range(1, numPartitions=1).select(
             F.lit(self.name).alias("name"),
             F.lit(list(self.features)).alias("features"),
             F.lit(list(self.labels)).cast("array<string>").alias("labels"),
             F.lit(len(self.models)).alias("model_count"),
         )
-
-        def write(path: str) -> None:
-            writers = (model.write().overwrite() for model in self.models)
-            writes = (partial(writer.save, f"{path}/model-{n}") for n, writer in enumerate(writers))
-            run_together(spark, partial(manifest.write.mode("overwrite").json, f"{path}/manifest"), *writes)
-
-        location.replace_with(write)
+        writers = (model.write().overwrite() for model in self.models)
+        writes = (partial(writer.save, f"{path}/model-{n}") for n, writer in enumerate(writers))
+        run_together(spark, partial(manifest.write.mode("overwrite").json, f"{path}/manifest"), *writes)
 
     @classmethod
-    def load(cls, location: CommittedFolder) -> "Classifier":
-        """The classifier that was last saved."""
-        if not location.exists():
-            raise FileNotFoundError(f"no model has been saved under {location.path}")
-        (path,) = location.live_folders()
-        manifest = location.spark.read.schema(_MANIFEST).json(f"{path}/manifest").first()
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """The classifier that was saved to a folder."""
+        if not files.exists(spark, f"{path}/manifest"):
+            raise FileNotFoundError(f"no model has been saved under {path}")
+        manifest = spark.read.schema(_MANIFEST).json(f"{path}/manifest").first()
         models = [_MODEL_TYPES[manifest.name].load(f"{path}/model-{n}") for n in range(manifest.model_count)]
         return cls(manifest.name, manifest.features, manifest.labels, models)
 

@@ -1,7 +1,8 @@
 """The two learning problems, and the steps from labelled rows to fitted classifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from ratecast.ml.classifier import Classifier
 from ratecast.ml.fitting import MODEL_NAMES, ModelSettings, fit_classifiers
 from ratecast.ml.smote import oversample
 from ratecast.ml.split import random_split
+from ratecast.operators.ordered import with_position
+from ratecast.operators.slicing import Slicing
 from ratecast.storage.scratch import materialize
 
 LABEL = "actual_direction"
@@ -18,7 +21,10 @@ LABEL = "actual_direction"
 
 @dataclass(frozen=True)
 class Experiment:
-    """`key` identifies a row, `context` is carried along for reports, and only `features` reach a model."""
+    """`context` names a row in reports, and only `features` reach a model.
+
+    `key` is unique and never null; `identify` adds it to the examples if it is not part of their context.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -26,11 +32,12 @@ class Experiment:
     features: tuple[str, ...]
     test_share: float
     balance: bool
+    identify: Callable[[DataFrame], DataFrame] = lambda examples: examples
 
     def examples(self, training_set: DataFrame) -> DataFrame:
         """The columns that the experiment needs, stored once for the many passes that follow."""
         label = F.col("direction").alias(LABEL)
-        return materialize(training_set.select(*self.key, *self.context, *self.features, label), "examples")
+        return self.identify(materialize(training_set.select(*self.context, *self.features, label), "examples"))
 
     def split(self, examples: DataFrame, seed: int) -> DataFrame:
         """Add `is_test` for a random share of the examples."""
@@ -40,26 +47,44 @@ class Experiment:
         self, split: DataFrame, settings: ModelSettings, names: Sequence[str] = MODEL_NAMES
     ) -> dict[str, Classifier]:
         """Fit classifiers to the rows that are not `is_test`. Test rows reach neither balancing nor fitting."""
-        rows, key = split.where(~F.col("is_test")), self.key
+        rows, key, sizes = split.where(~F.col("is_test")), self.key, None
         if self.balance:
             (id_column,) = self.key
             balanced = oversample(rows, id_column=id_column, label=LABEL, features=self.features, seed=settings.seed)
-            rows, key = materialize(balanced.rows.drop("neighbour_id", "gap"), "balanced"), ("base_id", "copy_no")
-        return fit_classifiers(rows, key=key, features=self.features, label=LABEL, settings=settings, names=names)
+            rows = materialize(balanced.rows.drop("neighbour_id", "gap"), "balanced")
+            key, sizes = ("base_id", "copy_no"), balanced.sizes
+        return fit_classifiers(
+            rows, key=key, features=self.features, label=LABEL, settings=settings, names=names, class_sizes=sizes
+        )
+
+
+def _with_example_id(meetings: DataFrame) -> DataFrame:
+    """A decision's own id where it has one. The others are numbered on from the greatest, in the mart's order."""
+    own = F.col("decision_id")
+    greatest, unnumbered = meetings.agg(F.max(own), F.count_if(own.isNull())).first()
+    known = meetings.where(own.isNotNull()).withColumn("example_id", own)
+    if not unnumbered:
+        return known
+    others = meetings.where(own.isNull())
+    in_mart_order = Slicing.measure(others, [], ["economy_id", "mart_index"])
+    numbered = in_mart_order.apply(others, partial(with_position, name="example_id"))
+    shifted = numbered.withColumn("example_id", F.col("example_id") + (greatest or 0) + 1)
+    return known.unionByName(materialize(shifted, "examples"))
 
 
 MEETINGS = Experiment(
     name="meeting",
-    key=("decision_id",),
-    context=("economy_id", "decision_date"),
+    key=("example_id",),
+    context=("decision_id", "economy_id", "decision_date", "mart_index"),
     features=tuple(MEETING_LAGS),
     test_share=0.2,
     balance=True,
+    identify=_with_example_id,
 )
 YEARS = Experiment(
     name="annual",
     key=("country_id", "obs_year"),
-    context=(),
+    context=("country_id", "obs_year"),
     features=tuple(ANNUAL_LAGS),
     test_share=0.5,
     balance=False,

@@ -20,18 +20,15 @@ MODEL_NAMES = ("logistic", "forest", "boosted")
 # Every step of a fit is a Spark job, so tasks should be worth starting and still fit in memory.
 _MIN_TASK_ROWS = 40_000
 _MAX_TASK_ROWS = 500_000
-# Boosting sets one training row in ten aside to see when more trees stop helping. Below this many rows
-# that would say nothing, and a few trees are all that the rows can support.
-_MIN_ROWS_TO_VALIDATE = 200
-_TREES_WITHOUT_VALIDATION = 5
+_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The seed of every random choice, and the sizes of the models.
 
-    Boosting stops before `boosted_max_trees` once a tree lowers the validation loss by less than the share
-    `boosted_min_gain`. Each level of each tree is a pass over the rows, so larger models cost accordingly.
+    Every model is fitted on all training rows at exactly these sizes. Each level of each boosted tree is a pass
+    over the rows, so `boosted_rounds` times `boosted_depth` decides what a training run costs.
     """
 
     seed: int = 42
@@ -39,10 +36,9 @@ class ModelSettings:
     logistic_tolerance: float = 1e-6
     forest_trees: int = 100
     forest_depth: int = 6
-    boosted_max_trees: int = 100
+    boosted_rounds: int = 100
     boosted_depth: int = 6
     boosted_learning_rate: float = 0.3
-    boosted_min_gain: float = 0.03
 
 
 def fit_classifiers(
@@ -53,22 +49,23 @@ def fit_classifiers(
     label: str,
     settings: ModelSettings,
     names: Sequence[str] = MODEL_NAMES,
+    class_sizes: dict[str, int] | None = None,
 ) -> dict[str, Classifier]:
     """Fit the named classifiers side by side on one cached copy of `df`, which should be a stored table.
 
-    Rows are placed and ordered by their unique `key`. MLlib samples by position in a partition, so this
-    makes a fit repeatable, also when a lost partition is computed again.
+    Rows are placed and ordered by their unique `key`, in as many partitions as their number calls for. MLlib
+    samples by position in a partition, so this makes a fit repeatable on any cluster, and after a lost executor.
     """
     spark = df.sparkSession
-    matrix = TrainingMatrix.assemble(df.select(*key, F.col(label).alias("_class"), *features), features, "_class")
+    examples = df.select(*key, F.col(label).alias("_class"), *features)
+    matrix = TrainingMatrix.assemble(examples, features, "_class", class_sizes)
     if len(matrix.labels) < 2:
         return {name: Classifier(name, features, matrix.labels) for name in names}
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(matrix.row_count / _MIN_TASK_ROWS))
+    worthwhile = min(_SMALL_TASKS, math.ceil(matrix.row_count / _MIN_TASK_ROWS))
     tasks = max(2, worthwhile, math.ceil(matrix.row_count / _MAX_TASK_ROWS))
-    is_validation = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit("validation"), *key), F.lit(10)) == 0
     placed = matrix.rows.repartition(tasks, *key).sortWithinPartitions(*key)
     fitters = {"logistic": _fit_logistic, "forest": _fit_forest, "boosted": _fit_boosted}
-    with cached(placed.select("features", "label", is_validation.alias("is_validation"))) as rows:
+    with cached(placed.select("features", "label")) as rows:
         fits = [partial(fitters[name], replace(matrix, rows=rows), settings) for name in names]
         fitted = run_together(spark, *fits)
     return {name: Classifier(name, features, matrix.labels, models) for name, models in zip(names, fitted)}
@@ -113,16 +110,11 @@ def _fit_boosted(matrix: TrainingMatrix, settings: ModelSettings) -> list:
 
     def fit(positive: int):
         estimator = GBTClassifier(
-            maxIter=settings.boosted_max_trees,
+            maxIter=settings.boosted_rounds,
             maxDepth=settings.boosted_depth,
             stepSize=settings.boosted_learning_rate,
-            validationTol=settings.boosted_min_gain,
             seed=settings.seed,
         )
-        if matrix.row_count >= _MIN_ROWS_TO_VALIDATE:
-            estimator.setValidationIndicatorCol("is_validation")
-        else:
-            estimator.setMaxIter(min(settings.boosted_max_trees, _TREES_WITHOUT_VALIDATION))
         return estimator.fit(matrix.rows.withColumn("label", (F.col("label") == positive).cast("double")))
 
     classes = [1] if len(matrix.labels) == 2 else range(len(matrix.labels))

@@ -39,10 +39,12 @@ class TrainingMatrix:
     row_count: int
 
     @classmethod
-    def assemble(cls, df: DataFrame, features: Sequence[str], label: str) -> "TrainingMatrix":
-        """Number the classes alphabetically, so that a class's number does not depend on its frequency."""
-        sizes = class_sizes(df, label)
-        labels = list(sizes)
+    def assemble(
+        cls, df: DataFrame, features: Sequence[str], label: str, sizes: dict[str, int] | None = None
+    ) -> "TrainingMatrix":
+        """Number the classes alphabetically, whatever their frequencies. Known `sizes` save counting them."""
+        sizes = sizes or class_sizes(df, label)
+        labels = sorted(sizes)
         position = (F.array_position(_label_array(labels), F.col(label)) - 1).cast("double")
         # The metadata saves MLlib a pass over the rows to count the classes.
         nominal = {"ml_attr": {"type": "nominal", "vals": labels}}

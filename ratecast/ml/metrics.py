@@ -28,7 +28,7 @@ def class_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def classification_report(cells: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support of each model's classes, with their plain and weighted means."""
+    """Precision, recall and F1 of each model's classes, with their counts and their plain and weighted means."""
     once, support = F.lit(1).cast("long"), F.col("actual_count")
     scopes = [
         {"scope": F.lit("class"), "class_label": F.col("direction"), "weight": once},
@@ -39,7 +39,11 @@ def classification_report(cells: DataFrame) -> DataFrame:
         _class_scores(cells)
         .select("*", stack(scopes))
         .groupBy("model_name", "scope", "class_label")
-        .agg(*(_weighted_mean(score, "weight").alias(score) for score in _SCORES), F.sum(support).alias("support"))
+        .agg(
+            *(_weighted_mean(score, "weight").alias(score) for score in _SCORES),
+            F.sum(support).alias("support"),
+            *(F.sum(count).alias(count) for count in ("predicted_count", "correct_count")),
+        )
     )
 
 

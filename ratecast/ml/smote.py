@@ -18,10 +18,11 @@ log = logging.getLogger(__name__)
 
 
 class Balanced(NamedTuple):
-    """The rows after oversampling, and the classes that stayed small for want of a second row."""
+    """The rows after oversampling, the classes that stayed small for want of a second row, and all class sizes."""
 
     rows: DataFrame
     too_small: list[str]
+    sizes: dict[str, int]
 
 
 def oversample(
@@ -48,7 +49,7 @@ def oversample(
     if too_small:
         log.warning("Classes with a single row cannot be oversampled: %s", ", ".join(too_small))
     if not growing:
-        return Balanced(originals, too_small)
+        return Balanced(originals, too_small, sizes)
 
     members = originals.where(F.col(label).isin(*growing)).select("base_id", label, *features)
     bases, *shares = run_together(
@@ -63,7 +64,8 @@ def oversample(
     ends = members.select(F.col("base_id").alias("neighbour_id"), F.struct(*features).alias("end"))
     between = {name: F.col(name) + F.col("gap") * (F.col("end")[name] - F.col(name)) for name in features}
     synthetic = lookup_join(drawn, ends, ["neighbour_id"]).withColumns(between)
-    return Balanced(originals.unionByName(synthetic.select(*originals.columns)), too_small)
+    rows = originals.unionByName(synthetic.select(*originals.columns))
+    return Balanced(rows, too_small, sizes | dict.fromkeys(growing, target))
 
 
 def _share(members: DataFrame, in_class: Column, size: int, target: int, seed: int) -> Column:

@@ -38,18 +38,16 @@ class History(NamedTuple):
     out_of_order: bool = False
 
 
-def latest_as_of(
-    days: DataFrame, history: History, by: Sequence[str], on: str, least: Sequence[str] = ()
-) -> DataFrame:
+def latest_as_of(days: DataFrame, history: History, by: Sequence[str], on: str, count: str | None = None) -> DataFrame:
     """One row per distinct `by` and date `on` of `days`, with the match of each offer or null.
 
-    The columns of `days` named in `least` are kept too, as their least value of the day.
+    `count` names a further column: the number of rows that `days` has for the key and date.
     """
     offers = [offer.alias(name) for name, offer in history.offers.items()]
     offered = history.rows.where(F.col(history.visible_from).isNotNull()).select(
         *by, F.col(history.visible_from).alias(on), F.struct(*history.order).alias("_rank"), *offers
     )
-    asked = days.select(*by, on, *least, F.lit(True).alias("_asked"))
+    asked = days.select(*by, on, F.lit(True).alias("_asked"))
     so_far = Window.partitionBy(*by).orderBy(on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     best_of_day, carried = [], {}
     for name in history.offers:
@@ -61,8 +59,9 @@ def latest_as_of(
             best_of_day.append(best[name].alias(name))
             carried[name] = F.last(name, ignorenulls=True).over(so_far)
     timeline = offered.unionByName(asked, allowMissingColumns=True)
-    daily = timeline.groupBy(*by, on).agg(*(F.min(name).alias(name) for name in ("_asked", *least)), *best_of_day)
-    return daily.withColumns(carried).where("_asked").drop("_asked")
+    daily = timeline.groupBy(*by, on).agg(F.count("_asked").alias("_asked"), *best_of_day)
+    found = daily.withColumns(carried).where(F.col("_asked") > 0)
+    return found.withColumnRenamed("_asked", count) if count else found.drop("_asked")
 
 
 def asof_join(rows: DataFrame, history: History, by: Sequence[str], on: str, how: str = "left") -> DataFrame:

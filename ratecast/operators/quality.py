@@ -1,6 +1,7 @@
 """Finding what is missing: cells, required values and expected deliveries."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +63,42 @@ def missing_items(df: DataFrame, by: Sequence[str], item: str, expected: Sequenc
     lacking = (F.when(~F.col(f"seen_{n}").eqNullSafe(True), name) for n, name in enumerate(expected))
     listed = seen.select(*by, F.explode(F.array(*lacking)).alias("missing_item"))
     return listed.where(F.col("missing_item").isNotNull())
+
+
+def missed_deliveries(
+    landed: DataFrame, entities: DataFrame, expected: Sequence[str], run_dates: Sequence[date]
+) -> DataFrame:
+    """One row per run date, `entity` and `expected` item that `landed`, with `entity, item, day`, lacks on that day.
+
+    `last_landed` is the item's latest earlier day. `extent` is 'flow' if nothing expected landed on the run date,
+    'entity' if nothing of that entity did, and otherwise 'item'. Each entity is reduced to one row before the shuffle.
+    """
+    days = sorted(set(run_dates))
+    landed = landed.where(F.col("item").isin(*expected) & (F.col("day") <= days[-1]))
+    active = {day for (day,) in landed.where(F.col("day").isin(days)).select("day").distinct().collect()}
+
+    def latest(day: date, item: str) -> Column:
+        last = F.max(F.when((F.col("item") == item) & (F.col("day") <= day), F.col("day")))
+        return F.struct(F.lit(item).alias("missing_item"), last.alias("last_landed"))
+
+    def state(day: date) -> Column:
+        items = F.array(*(latest(day, item) for item in expected))
+        return F.struct(F.lit(day).alias("run_date"), F.lit(day in active).alias("active"), items.alias("items"))
+
+    everyone = landed.unionByName(entities, allowMissingColumns=True).where(F.col("entity").isNotNull())
+    states = everyone.groupBy("entity").agg(F.array(*map(state, days)).alias("days")).select("entity", F.inline("days"))
+    delivered = F.exists("items", lambda item: item.last_landed.eqNullSafe(F.col("run_date")))
+    extent = F.when(~F.col("active"), "flow").when(delivered, "item").otherwise("entity")
+    listed = states.select("run_date", "entity", extent.alias("extent"), F.inline("items"))
+    return listed.where(~F.col("last_landed").eqNullSafe(F.col("run_date")))
+
+
+def junk_by_unit(values: DataFrame, unit: str, position: str, text: str, is_junk: Column) -> DataFrame:
+    """Per `unit_id`: how many values it has, how many are junk, and the position and text of the first of those."""
+    first = F.min(F.when(is_junk, F.struct(F.col(position).cast("long").alias("at"), F.col(text).alias("text"))))
+    return values.groupBy(F.col(unit).alias("unit_id")).agg(
+        F.count("*").alias("value_count"),
+        F.count_if(is_junk).alias("junk_count"),
+        first["at"].alias("junk_at"),
+        first["text"].alias("junk_text"),
+    )

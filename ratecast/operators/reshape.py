@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def pivot_wide(
@@ -49,6 +50,12 @@ def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFram
     return computed.select(*kept, F.inline(F.array(F.struct(*columns)))).select(*computed.columns)
 
 
+def with_absent_as_null(df: DataFrame, schema: str) -> DataFrame:
+    """Add those columns of `schema` that `df` lacks, as nulls."""
+    absent = [field for field in StructType.fromDDL(schema) if field.name not in df.columns]
+    return df.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
+
+
 def safe_name(name: str) -> str:
     """A column name that SQL accepts without quoting: '%' and '$' become '_'."""
     return re.sub(r"[%$]", "_", name)

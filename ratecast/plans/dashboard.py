@@ -1,17 +1,21 @@
 """The tables behind the dashboard, computed from the stored mart and the published model results."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.numbers import format_percent, parse_signed, round_metric
 from ratecast.indicators import MEETING_LAGS
+from ratecast.ml.fitting import MODEL_NAMES
 from ratecast.operators.ordered import with_position
 from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import stack
-from ratecast.plans.decisions import CHRONOLOGY, DECISION_KEY, meeting_order
+from ratecast.operators.slicing import Slicing
+from ratecast.plans.decisions import DECISION_KEY
 
 TRENDS_SINCE = date(2020, 1, 1)
 
@@ -30,7 +34,7 @@ def conditions(mart: DataFrame) -> DataFrame:
         {"feature": F.lit(feature), "current_value": F.col(feature), "previous_value": F.col(lag)}
         for lag, feature in MEETING_LAGS.items()
     ]
-    latest = latest_per_key(mart.drop("rate_change", "cash_rate"), ["economy_id"], CHRONOLOGY)
+    latest = latest_per_key(mart.drop("rate_change", "cash_rate"), ["economy_id"], ["mart_index"])
     return latest.select("economy_id", "decision_date", stack(metrics)).select(
         "economy_id",
         "feature",
@@ -44,8 +48,9 @@ def conditions(mart: DataFrame) -> DataFrame:
 def trends(mart: DataFrame, since: date = TRENDS_SINCE) -> DataFrame:
     """The points of each economy's charts: three features and the cash rate at every recent meeting."""
     recent = mart.where(F.col("decision_date") >= since)
-    points = recent.select(*DECISION_KEY, *_CHARTED_FEATURES, parse_signed(F.col("cash_rate")).alias("cash_rate"))
-    numbered = meeting_order(recent).apply(points, partial(with_position, name="point_no"))
+    points = recent.withColumn("cash_rate", parse_signed(F.col("cash_rate")))
+    in_mart_order = Slicing.measure(recent, ["economy_id"], ["mart_index"])
+    numbered = in_mart_order.apply(points, partial(with_position, name="point_no"))
     return numbered.select(*DECISION_KEY, "point_no", *_CHARTED_FEATURES, "cash_rate")
 
 
@@ -71,3 +76,28 @@ def model_panels(scores: DataFrame, importance: DataFrame, forecasts: DataFrame)
     )
     panels = (score_rows, importance_rows, forecast_rows)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), panels)
+
+
+def binary_model_report(cells: DataFrame, scores: DataFrame, importance: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """`section, model_name, item, amount`: each model's test counts and scores, and the features' importance.
+
+    Every model has a count for each pair of actual and predicted label, and all four scores; what is absent is 0.
+    """
+
+    def section(name: str, table: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+        rows = [
+            F.struct(
+                F.lit(model).alias("model_name"),
+                F.lit(item).alias("item"),
+                F.zeroifnull(F.sum(F.when(F.col("model_name") == model, amount))).cast("double").alias("amount"),
+            )
+            for model in MODEL_NAMES
+            for item, amount in amounts.items()
+        ]
+        return table.agg(F.array(*rows).alias("rows")).select(F.lit(name).alias("section"), F.inline("rows"))
+
+    pair = F.concat_ws("_", "actual_direction", "predicted_direction")
+    counts = {name: F.when(pair == name, F.col("forecast_count")) for name in map("_".join, product(labels, labels))}
+    shown = {metric: F.col(column) for metric, column in _SHOWN_SCORES.items()}
+    shares = importance.select(F.lit("importance"), "model_name", "feature", "importance")
+    return section("count", cells, counts).union(section("score", scores, shown)).union(shares)

@@ -18,6 +18,14 @@ DECISION_KEY = ("decision_id", "economy_id", "decision_date")
 MEETING = ("economy_id", "decision_date")
 CHRONOLOGY = ("decision_date", "decision_id")
 
+# Among the decisions of one meeting, history comes first by its ids, and then messages as they were published.
+_ARRIVAL = ("published_at", "message_id", "decision_id")
+
+
+def arrival_order(staged: DataFrame) -> list[str]:
+    """The columns that order the decisions of one meeting, nulls first."""
+    return [name for name in _ARRIVAL if name in staged.columns]
+
 
 def with_decision_date(decisions: DataFrame) -> DataFrame:
     """Add `date_text` as a date, null where it is invalid."""

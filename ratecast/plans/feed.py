@@ -1,11 +1,15 @@
 """Deciding which scanned decisions are new, and whether they are loaded in bulk or sent as messages."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup_join
-from ratecast.plans.decisions import MEETING, with_decision_date
+from ratecast.operators.reshape import with_absent_as_null
+from ratecast.plans.decisions import MEETING, arrival_order, with_decision_date
 from ratecast.sources.decision_pages import TEXT_COLUMNS
+from ratecast.sources.messages import encode_payload
 
 
 def latest_page_rows(scanned: DataFrame) -> DataFrame:
@@ -40,13 +44,39 @@ def new_decisions(scanned: DataFrame, marks: DataFrame) -> DataFrame:
     return routed.where("in_time").select(*MEETING, "route", *TEXT_COLUMNS, "page.*")
 
 
-def as_stored(decisions: DataFrame, origin: str) -> DataFrame:
-    """Rows for the decisions table, marked with their origin.
+def as_messages(decisions: DataFrame, deleted: DataFrame) -> DataFrame:
+    """One message per decision, given the `deleted` messages of the past.
 
-    Rows without a `decision_id` get a hash of their identity. It is the same on every retry, needs no
-    shared counter, and is large enough to sort after the ids of imported history.
+    A message's id follows from its meeting and from how many messages about that meeting were deleted. So a retry
+    repeats the id and is stored once, while a decision that is sent again after its deletion gets a new one.
     """
-    absent = (name for name in ("decision_id", "page_id", "message_id") if name not in decisions.columns)
-    rows = decisions.withColumns({"origin": F.lit(origin), **{name: F.lit(None).cast("long") for name in absent}})
-    identity = F.xxhash64("origin", "economy_id", "date_text", "message_id")
-    return rows.withColumn("decision_id", F.coalesce("decision_id", F.shiftrightunsigned(identity, 2) + 2**62))
+    deletions = deleted.groupBy(*MEETING).agg(F.count_distinct("message_id").alias("deletions"))
+    return decisions.join(deletions, list(MEETING), "left").select(
+        F.xxhash64(*MEETING, "deletions").alias("message_id"),
+        "economy_id",
+        F.col("fetched_at").alias("published_at"),
+        encode_payload().alias("payload"),
+        "page_id",
+    )
+
+
+def as_stored(decisions: DataFrame, origin: str) -> DataFrame:
+    """Rows for the decisions table, marked with their origin. What does not apply to that origin is null."""
+    identity = "decision_id long, page_id long, message_id long, published_at timestamp_ntz"
+    return with_absent_as_null(decisions, identity).withColumn("origin", F.lit(origin))
+
+
+def reload_account(before: DataFrame, staged: DataFrame, mart: DataFrame, since: date) -> DataFrame:
+    """What became of each meeting when those from `since` on were reloaded. `before` has `rows_before` per meeting."""
+    last = F.max_by(F.struct("rate_change", "cash_rate"), F.struct(*arrival_order(staged)))
+    after = staged.groupBy(*MEETING).agg(F.count("*").alias("rows_after"), last.alias("last"))
+    in_mart = mart.groupBy(*MEETING).agg(F.count("*").alias("mart_rows"))
+    outcome = (
+        F.when(F.col("rows_before").isNull(), "added")
+        .when(F.col("rows_after").isNull(), "removed")
+        .when(F.col("decision_date") >= since, "reloaded")
+        .otherwise("kept")
+    )
+    counts = (F.zeroifnull(name).alias(name) for name in ("rows_before", "rows_after", "mart_rows"))
+    meetings = before.join(after.join(in_mart, list(MEETING), "left"), list(MEETING), "full")
+    return meetings.select(*MEETING, outcome.alias("outcome"), *counts, "last.*")

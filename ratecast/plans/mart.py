@@ -1,6 +1,7 @@
 """The decision mart: what was known at each rate decision, and at the one before."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,17 @@ from ratecast.functions.numbers import is_finite, parse_signed
 from ratecast.indicators import MEASURES, MEETING_LAGS, SERIES
 from ratecast.operators.asof import History, latest_as_of
 from ratecast.operators.joins import lookup_join
-from ratecast.operators.ordered import RowOrder, with_lags
-from ratecast.operators.reshape import stack, with_computed_once
-from ratecast.plans.decisions import DECISION_KEY, MEETING
+from ratecast.operators.ordered import RowOrder, with_lags, with_position, with_running_total
+from ratecast.operators.ranking import latest_per_key
+from ratecast.operators.reshape import stack, with_absent_as_null, with_computed_once
+from ratecast.operators.slicing import Slicing
+from ratecast.plans.decisions import DECISION_KEY, MEETING, arrival_order
 from ratecast.plans.series import SERIES_KEY, VERSION_ORDER, with_obs_date
 
+# What a mart row says of its decision, and of its place in the mart and its way there.
+MART_VALUES = ("rate_change", "cash_rate", *(name for lag, feature in MEETING_LAGS.items() for name in (feature, lag)))
+BOOKKEEPING = ("mart_index", "origin", "page_id")
+
 
 class Readings(NamedTuple):
     """Rows of `economy_id`, `series`, `obs_date` and the measures. The greatest by `order` is the latest."""
@@ -57,7 +64,14 @@ def feeds_mart() -> Column:
     return F.col("series").isin(*SERIES) & is_complete()
 
 
-def features_as_of(days: DataFrame, readings: Readings, least: Sequence[str] = ()) -> DataFrame:
+def daily_winners(readings: Readings) -> DataFrame:
+    """The one reading of each economy, series and day that a decision can match."""
+    usable = readings.rows.where(feeds_mart() & F.col("obs_date").isNotNull())
+    winners = latest_per_key(usable, [*SERIES_KEY, "obs_date"], readings.order)
+    return with_absent_as_null(winners, "date_ns long, obs_id long")
+
+
+def features_as_of(days: DataFrame, readings: Readings, count: str | None = None) -> DataFrame:
     """The six features at each distinct economy and `decision_date`, and how many series had a match."""
     first, second = map(F.col, MEASURES)
     sources = {
@@ -71,7 +85,7 @@ def features_as_of(days: DataFrame, readings: Readings, least: Sequence[str] = (
     }
     offers = {name: F.when(F.col("series") == series, value) for name, (series, value) in sources.items()}
     history = readings.where(feeds_mart()).offering(offers)
-    return latest_as_of(days, history, ["economy_id"], "decision_date", least).withColumns(
+    return latest_as_of(days, history, ["economy_id"], "decision_date", count).withColumns(
         {
             "matched_series": sum(F.isnotnull(name).cast("int") for name in sources),
             "ratio_commodity": F.col("ratio_commodity.ratio"),
@@ -79,46 +93,59 @@ def features_as_of(days: DataFrame, readings: Readings, least: Sequence[str] = (
     )
 
 
-def meeting_features(staged: DataFrame, readings: Readings, least: Sequence[str] = ()) -> DataFrame:
+def meeting_features(staged: DataFrame, readings: Readings, count: str | None = None) -> DataFrame:
     """The features of each meeting that has a match in all six series."""
-    features = features_as_of(staged, readings, least)
+    features = features_as_of(staged, readings, count)
     return features.where(F.col("matched_series") == len(SERIES)).drop("matched_series")
 
 
 def decision_mart(staged: DataFrame, readings: Readings) -> DataFrame:
     """Each decision that has all six series, with every feature and its value in the previous mart row.
 
-    Lags are taken over meetings, of which an economy has at most one a day. Only the first decision of a
-    meeting needs the previous meeting's values; for its repeats the previous row is the same meeting.
+    `mart_index` numbers an economy's rows by date and then by arrival. Lags and positions are taken over
+    meetings, of which an economy has at most one a day. Only the first decision of a meeting needs the
+    previous meeting's values; for its repeats the previous row is the same meeting.
     """
-    meetings = meeting_features(staged, readings, least=["decision_id"]).withColumnRenamed("decision_id", "first_id")
-    lagged = with_lags(meetings, RowOrder(["economy_id"], ["decision_date"]), MEETING_LAGS)
-    is_first = F.col("decision_id") == F.col("first_id")
-    features = []
-    for lag, feature in MEETING_LAGS.items():
-        features += [feature, F.when(is_first, F.col(lag)).otherwise(F.col(feature)).alias(lag)]
-    return lookup_join(staged, lagged, MEETING).select(*DECISION_KEY, "rate_change", "cash_rate", *features)
+    by_date = RowOrder(["economy_id"], ["decision_date"])
+    lagged = with_lags(meeting_features(staged, readings, count="repeats"), by_date, MEETING_LAGS)
+    meetings = with_running_total(lagged, by_date, "first_index", F.col("repeats"))
+    by_arrival = Slicing.measure(staged, MEETING, arrival_order(staged))
+    numbered = by_arrival.apply(staged, partial(with_position, name="repeat_no"))
+    is_first = F.col("repeat_no") == 0
+    lags = {lag: F.when(is_first, F.col(lag)).otherwise(F.col(feature)) for lag, feature in MEETING_LAGS.items()}
+    rows = numbered.join(meetings, list(MEETING))
+    rows = rows.withColumns({**lags, "mart_index": F.col("first_index") + F.col("repeat_no")})
+    return with_absent_as_null(rows, "origin string, page_id long").select(*DECISION_KEY, *MART_VALUES, *BOOKKEEPING)
+
+
+def source_digests(staged: DataFrame, new_readings: DataFrame) -> DataFrame:
+    """Per economy, a digest of its `decisions` and of its new `readings`. Any change to a row shows in it."""
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        columns = sorted(rows.columns)
+        # The hash skips nulls, so it is told where they are.
+        return rows.select("economy_id", F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)").alias(name))
+
+    both = hashed(staged, "decisions").unionByName(hashed(new_readings, "readings"), allowMissingColumns=True)
+    return both.groupBy("economy_id").agg(F.sum("decisions").alias("decisions"), F.sum("readings").alias("readings"))
 
 
 def training_set(mart: DataFrame) -> DataFrame:
-    """The complete mart rows, with a numeric `rate_change` and its `direction`."""
+    """The mart rows that have all their values, with `rate_change` as a number and its `direction`."""
     change = F.col("rate_change")
-    numeric = with_computed_once(mart.where(all_present(mart.columns)), {"rate_change": parse_signed(change)})
+    numeric = with_computed_once(mart.where(all_present(MART_VALUES)), {"rate_change": parse_signed(change)})
     return numeric.where(change.isNotNull()).withColumn("direction", raise_hold_or_cut(change))
 
 
-def unreadable_changes(mart: DataFrame) -> DataFrame:
-    """The mart rows that cannot be labelled because their change is present but not a number."""
+def has_unreadable_change() -> Column:
+    """Whether a mart row cannot be labelled because its change is present but not a number."""
     change = F.col("rate_change")
-    return mart.where(change.isNotNull() & parse_signed(change).isNull()).select(*DECISION_KEY, change)
+    return change.isNotNull() & parse_signed(change).isNull()
 
 
-def matchable(staged: DataFrame, readings: Readings) -> DataFrame:
-    """The decisions that belong in the mart, found without matching them: all six series had begun."""
-    begun = readings.where(feeds_mart()).rows.groupBy(*SERIES_KEY).agg(F.min("obs_date").alias("first_day"))
-    ready = F.when(F.count("first_day") == len(SERIES), F.max("first_day"))
-    dated = lookup_join(staged, begun.groupBy("economy_id").agg(ready.alias("ready_from")), ["economy_id"])
-    return dated.where(F.col("decision_date") >= F.col("ready_from")).drop("ready_from")
+def unreadable_changes(mart: DataFrame) -> DataFrame:
+    """The mart rows that have an unreadable change."""
+    return mart.where(has_unreadable_change()).select(*DECISION_KEY, "rate_change")
 
 
 def lost_decisions(staged: DataFrame, readings: Readings) -> DataFrame:

@@ -1,12 +1,16 @@
 """Queries that run the decision feed, from landed pages to stored decisions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.jobs import feed
 from ratecast.lake import Lake
 from ratecast.plans.decisions import MEETING, with_decision_date
-from ratecast.sources.decision_pages import TEXT_COLUMNS, scan_pages
+from ratecast.plans.mart import MART_VALUES
+from ratecast.queries.marts import readings
+from ratecast.sources.decision_pages import TEXT_COLUMNS
 from ratecast.sources.messages import decode_messages
 from ratecast.sources.tables import Inputs
 
@@ -20,8 +24,7 @@ def _lake_with_history(inputs: Inputs) -> Lake:
 def decision_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions listed on every page, as text. Pages without a usable table are reported."""
     pages = Inputs(spark, data_dir).documents("decision_pages")
-    feed.report_unusable_pages(Lake.scratch(spark), pages)
-    return scan_pages(pages).select("page_id", "row_no", "economy_id", *TEXT_COLUMNS)
+    return feed.scan(Lake.scratch(spark), pages).select("page_id", "row_no", "economy_id", *TEXT_COLUMNS)
 
 
 def decision_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,18 @@ def decision_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_history(inputs)
     feed.replay_pages(lake, inputs.documents("decision_pages"))
     return feed.staged_decisions(lake).select(*MEETING, "rate_change", "cash_rate", "origin", "page_id")
+
+
+def decision_feed_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision mart built from the feed's own table, so that first loads and streamed decisions are in it."""
+    inputs = Inputs(spark, data_dir)
+    stored = feed.feed_mart(_lake_with_history(inputs), inputs.documents("decision_pages"), readings(spark, data_dir))
+    return stored.select("economy_id", "mart_index", "decision_date", "origin", "decision_id", "page_id", *MART_VALUES)
+
+
+def decision_reload_job(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
+    """What becomes of each meeting when those from `since` on are deleted and restored from the latest pages."""
+    inputs = Inputs(spark, data_dir)
+    lake, pages, history = _lake_with_history(inputs), inputs.documents("decision_pages"), readings(spark, data_dir)
+    feed.feed_mart(lake, pages, history, refreshable=True)
+    return feed.reload_period(lake, pages, history, since)

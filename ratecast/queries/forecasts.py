@@ -66,7 +66,7 @@ GROUP BY model_name, direction
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per model and class, with plain and weighted means."""
-    return metrics.classification_report(forecast_confusion(spark, data_dir))
+    return metrics.classification_report(forecast_confusion(spark, data_dir)).drop("predicted_count", "correct_count")
 
 
 CLASSIFICATION_REPORT_SQL = f"""

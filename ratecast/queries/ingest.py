@@ -1,27 +1,31 @@
 """Queries over downloads: indicator responses, statistical CSV files and cube messages."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.indicators import ANNUAL_INDICATORS, MEASURES, MONTHLY_CPI, SERIES
-from ratecast.jobs import annual, series
+from ratecast.indicators import ANNUAL_INDICATORS, MEASURES, MONTHLY_CPI, SERIES, WIDE_LAYOUTS, Measure
+from ratecast.jobs import annual, outages, series
 from ratecast.lake import Lake
 from ratecast.queries.sql_fragments import sql_list
-from ratecast.session import run_together
+from ratecast.session import prepare, run_together
 from ratecast.sources import cubes
 from ratecast.sources.downloads import downloads_from_table, with_snapshot_date
 from ratecast.sources.responses import ENVELOPE_KEY, split_responses
 from ratecast.sources.series_csv import complete_rows, parse_series_files, scan_all_columns
 from ratecast.sources.tables import Inputs
 
+RUN_DATES = (date(2026, 6, 1), date(2026, 7, 1))
+
 _PAGING = ("page", "pages", "per_page", "total")
 
 
 def api_response_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's outcome and paging fields, and whether the download missed later pages."""
-    split = split_responses(Inputs(spark, data_dir).documents("api_responses"))
+    split = split_responses(Inputs(prepare(spark), data_dir).documents("api_responses"))
     return split.select("response_id", "outcome", *_PAGING, "record_count", "truncated")
 
 
@@ -46,7 +50,7 @@ FROM (SELECT *, CASE WHEN outcome = 'ok' THEN doc END AS good FROM judged)
 def annual_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes in the raw layer after all days' responses have been packed and stored."""
     lake = Lake.scratch(spark)
-    annual.extract(lake, Inputs(spark, data_dir).documents("api_responses"))
+    annual.extract(lake, Inputs(prepare(spark), data_dir).documents("api_responses"))
     return lake.envelopes.read().select(*ENVELOPE_KEY, "source_name", "extracted_at", "record_count")
 
 
@@ -84,6 +88,42 @@ UNION ALL
 """
 
 
+def download_outage_report(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
+    """Every expected download that did not land on a run date, with how wide the outage is and its last good day."""
+    lake, inputs = Lake.scratch(spark), Inputs(prepare(spark), data_dir)
+    run_together(
+        spark,
+        partial(series.land, lake, downloads_from_table(inputs.table("series_files"))),
+        partial(annual.extract, lake, inputs.documents("api_responses")),
+    )
+    return outages.report(lake, inputs, run_dates)
+
+
+DOWNLOAD_OUTAGE_REPORT_SQL = f"""
+WITH expected AS (
+    SELECT 'series' AS flow, economy_id::VARCHAR AS entity, unnest([{sql_list(SERIES)}]) AS item
+    FROM (SELECT economy_id FROM rate_decisions UNION SELECT economy_id FROM series_files)
+    UNION ALL
+    SELECT 'annual', country_id, unnest([{sql_list(ANNUAL_INDICATORS)}])
+    FROM (SELECT country_id FROM annual_indicators UNION SELECT country_id FROM api_responses)
+    WHERE country_id IS NOT NULL),
+landed AS (
+    SELECT * FROM (
+        SELECT 'series' AS flow, economy_id::VARCHAR AS entity, series AS item, fetched_at::DATE AS day
+        FROM series_files
+        UNION SELECT 'annual', country_id, indicator_code, snapshot_date FROM ({ANNUAL_EXTRACT_JOB_SQL}))
+    SEMI JOIN expected USING (flow, entity, item))
+SELECT day AS run_date, flow, entity, item AS missing_item,
+       CASE WHEN NOT EXISTS (FROM landed l WHERE l.flow = e.flow AND l.day = e.day) THEN 'flow'
+            WHEN NOT EXISTS (FROM landed l WHERE l.flow = e.flow AND l.day = e.day AND l.entity = e.entity)
+            THEN 'entity' ELSE 'item' END AS extent,
+       (SELECT max(l.day) FROM landed l
+        WHERE l.flow = e.flow AND l.entity = e.entity AND l.item = e.item AND l.day < e.day) AS last_landed
+FROM (SELECT *, unnest([{sql_list(RUN_DATES)}])::DATE AS day FROM expected) e
+ANTI JOIN landed USING (flow, entity, item, day)
+"""
+
+
 def _land_and_clean(lake: Lake, inputs: Inputs) -> None:
     series.land(lake, downloads_from_table(inputs.table("series_files")))
     series.transform(lake)
@@ -120,6 +160,15 @@ def monthly_cpi_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_id", "economy_id", "obs_date", *named)
 
 
+def series_layout_scan(
+    spark: SparkSession, data_dir: str, layouts: Mapping[str, Sequence[Measure]] = WIDE_LAYOUTS
+) -> DataFrame:
+    """The landed CSV files read by named layouts of any width, incomplete records included."""
+    lake = Lake.scratch(spark)
+    series.land(lake, downloads_from_table(Inputs(spark, data_dir).table("series_files")))
+    return series.scan_layouts(lake, layouts)
+
+
 def cube_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimensions of each cube message with their members."""
     return cubes.dimension_members(Inputs(spark, data_dir).documents("cube_messages"))

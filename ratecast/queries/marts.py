@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.indicators import MEETING_FEATURES, MEETING_LAGS, SERIES
-from ratecast.jobs import checks, gold, training
+from ratecast.jobs import checks, gold, strict, training
 from ratecast.lake import Lake
 from ratecast.operators.statistics import value_counts
 from ratecast.plans import dashboard, mart
@@ -58,7 +58,7 @@ HAVING count(DISTINCT series) = 6
 
 def decision_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central mart as stored: each decision with six features as of its date and of the row before."""
-    return lake_with_mart(spark, data_dir).decision_mart.read()
+    return lake_with_mart(spark, data_dir).decision_mart.read().drop(*mart.BOOKKEEPING)
 
 
 DECISION_MART_SQL = f"""
@@ -73,7 +73,7 @@ def decision_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_mart(spark, data_dir)
     stored = lake.decision_mart.read()
     training.quarantine_changes(lake, stored)
-    return mart.training_set(stored)
+    return mart.training_set(stored).drop(*mart.BOOKKEEPING)
 
 
 DECISION_TRAINING_SET_SQL = f"""
@@ -86,10 +86,10 @@ WHERE COLUMNS(*) IS NOT NULL
 def mart_incremental_refresh(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
     """The mart as it stood before `since`, refreshed with all that came later, and what that changed."""
     lake, decisions, history = Lake.scratch(spark), staged(spark, data_dir), readings(spark, data_dir)
-    earlier_decisions = decisions.where(F.col("decision_date") < since)
-    gold.store_decision_mart(lake, earlier_decisions, history.where(F.col("snapshot_date") < since))
+    earlier = decisions.where(F.col("decision_date") < since), history.where(F.col("snapshot_date") < since)
+    gold.store_decision_mart(lake, *earlier, refreshable=True)
     gold.refresh_decision_mart(lake, decisions, history, since)
-    return lake.decision_mart.read_with_changes()
+    return gold.changes_since_build(lake).drop(*mart.BOOKKEEPING)
 
 
 _COMPARED = (*MEETING_FEATURES, *MEETING_LAGS)
@@ -183,7 +183,7 @@ GROUP BY flow, direction
 
 def dashboard_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's six latest features, formatted, with their change since the row before."""
-    return dashboard.conditions(decision_mart(spark, data_dir))
+    return dashboard.conditions(lake_with_mart(spark, data_dir).decision_mart.read())
 
 
 def _two_decimals_sql(value: str) -> str:
@@ -207,7 +207,7 @@ FROM (SELECT *, lead(current_value) OVER w AS previous_value
 
 def dashboard_trends(spark: SparkSession, data_dir: str, since: date = dashboard.TRENDS_SINCE) -> DataFrame:
     """Inflation, unemployment, growth and the cash rate at each meeting from `since` on."""
-    return dashboard.trends(decision_mart(spark, data_dir), since)
+    return dashboard.trends(lake_with_mart(spark, data_dir).decision_mart.read(), since)
 
 
 DASHBOARD_TRENDS_SQL = f"""
@@ -217,3 +217,32 @@ SELECT decision_id, economy_id, decision_date,
 FROM ({DECISION_MART_SQL})
 WHERE decision_date >= DATE '2020-01-01'
 """
+
+
+def strict_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which envelopes and economies a strict load accepts, the first junk value of the others, and what it stored."""
+    return strict.load(lake_with_mart(spark, data_dir), Inputs(spark, data_dir).table("indicator_envelopes"))
+
+
+STRICT_LOAD_JOB_SQL = f"""
+WITH envelopes AS (
+    SELECT * FROM indicator_envelopes
+    QUALIFY envelope_id = max(envelope_id) OVER (PARTITION BY country_id, indicator_code, snapshot_date)),
+checked AS (
+    SELECT 'annual' AS flow, envelope_id AS unit_id, place - 1 AS place, r.date AS text,
+           place IS NOT NULL AND NOT regexp_full_match(coalesce(r.date, ''), '[0-9]{{4}}') AS junk,
+           place IS NOT NULL AS typed
+    FROM envelopes
+    LEFT JOIN (SELECT envelope_id, unnest(records) AS r, generate_subscripts(records, 1) AS place FROM envelopes)
+    USING (envelope_id)
+    UNION ALL
+    SELECT 'meeting', economy_id, decision_id, rate_change,
+           rate_change IS NOT NULL AND ({signed_number_sql("rate_change")}) IS NULL,
+           decision_id IN (SELECT decision_id FROM ({DECISION_TRAINING_SET_SQL}))
+    FROM ({DECISION_MART_SQL}))
+SELECT flow, unit_id, NOT bool_or(junk) AS accepted, count(place) AS value_count, count(*) FILTER (junk) AS junk_count,
+       min(place) FILTER (junk) AS junk_at, first(text ORDER BY place) FILTER (junk) AS junk_text,
+       CASE WHEN bool_or(junk) THEN 0 ELSE count(*) FILTER (typed) END AS stored_rows
+FROM checked
+GROUP BY flow, unit_id
+"""

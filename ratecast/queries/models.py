@@ -22,6 +22,7 @@ from ratecast.operators.neighbours import with_nearest_neighbours
 from ratecast.plans.decisions import DECISION_KEY
 from ratecast.queries.annual import annual_features, indicators
 from ratecast.queries.marts import DECISION_TRAINING_SET_SQL, labelled_meetings, lake_with_mart
+from ratecast.session import prepare
 from ratecast.sources.tables import Inputs
 
 RUN_DATE = date(2026, 6, 1)
@@ -117,7 +118,7 @@ def decision_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
         examples, key=MEETINGS.key, features=MEETINGS.features, label=LABEL, settings=settings, names=["logistic"]
     )
     scored = fitted["logistic"].predict_with_chances(examples, "predicted_direction", DIRECTIONS)
-    return scored.drop(*MEETINGS.context, *MEETINGS.features)
+    return scored.select("decision_id", LABEL, *(f"p_{name}" for name in DIRECTIONS), "predicted_direction")
 
 
 def decision_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
@@ -152,14 +153,26 @@ def chronological_holdout(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def decision_training_run(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
     """A whole meeting training run: every example, the three models' test answers and the winner."""
-    return training.train_meeting_models(lake_with_mart(spark, data_dir), RUN_DATE, settings).rows
+    return training.train_meeting_models(lake_with_mart(spark, data_dir), RUN_DATE, settings).rows.drop("mart_index")
+
+
+def decision_predictions(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+    """The predictions that a meeting training run publishes: test rows, their place in the mart, and both labels."""
+    return training.meeting_results(trained_lake(spark, data_dir, settings)).table("predictions")
+
+
+def decision_class_report(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+    """How well each model of a meeting training run finds cuts, holds and raises among the test rows."""
+    report = training.meeting_results(trained_lake(spark, data_dir, settings)).table("class_scores")
+    counts, scores = ("support", "predicted_count", "correct_count"), ("precision_score", "recall_score", "f1_score")
+    return report.select("model_name", "scope", "class_label", *counts, *scores, "is_best")
 
 
 def next_decision_forecast(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Each economy's forecast from the best model, after that was stored and loaded again."""
-    return trained_lake(spark, data_dir, settings, run_date).load("models/meeting/forecast")
+    return training.meeting_results(trained_lake(spark, data_dir, settings, run_date)).forecasts.read()
 
 
 def stored_model_scoring(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
@@ -184,7 +197,14 @@ def annual_predictions(spark: SparkSession, data_dir: str, settings: ModelSettin
     """The predictions table that a yearly training run publishes: test rows, their features, both labels."""
     lake = Lake.scratch(spark)
     training.train_annual_models(lake, indicators(spark, data_dir), settings)
-    return lake.load("models/annual/predictions")
+    return training.annual_results(lake).table("predictions").drop("model_name")
+
+
+def annual_model_report(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS) -> DataFrame:
+    """The scores and feature importance that a yearly training run publishes, with the test counts behind them."""
+    lake = Lake.scratch(spark)
+    training.train_annual_models(lake, indicators(spark, data_dir), settings)
+    return reports.annual_model_report(lake)
 
 
 def annual_logistic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +217,6 @@ def monthly_refresh(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULTS, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The whole scheduled run for one day, summarised per country and economy."""
-    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    lake, inputs = Lake.scratch(spark), Inputs(prepare(spark), data_dir)
     monthly.refresh(lake, inputs, inputs.table("rate_decisions"), run_date, settings)
     return monthly.summary(lake)

@@ -13,22 +13,31 @@ LINKS_HEADING = "Related Documents"
 FOOTER_WORDS = "Legend|Cash rate"
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
-    """One row per decision, as text, in place of `html`. `row_no` counts all table rows from the header, 0."""
-    tables = _with_table(pages).where(F.col("_links") > 0)
-    rows = tables.select("*", F.posexplode("_rows").alias("row_no", "_row")).where(F.col("row_no") > 0)
+def read_pages(pages: DataFrame) -> DataFrame:
+    """In place of `html`: one row per table row below the header, or one with the `reason` why a page has none.
+
+    `row_no` counts all table rows from the header, 0. `decision_rows` and `unusable_pages` take the result apart.
+    """
+    reason = F.when(F.size("_rows") == 0, "no_table").when(F.col("_links") == 0, "no_links_heading")
+    tables = _with_table(pages).withColumn("reason", reason)
+    table_rows = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_rows"))).alias("row_no", "_row")
+    rows = tables.select("*", table_rows).where(~F.col("row_no").eqNullSafe(0))
     texts = {
         name: cell_text(F.get("_cells", F.when(F.col("_links") > place + 1, place).otherwise(place + 1)))
         for place, name in enumerate(TEXT_COLUMNS)
     }
     scanned = with_computed_once(rows.withColumn("_cells", row_cells(F.col("_row"))), texts)
-    return scanned.where(~F.col("date_text").rlike(FOOTER_WORDS)).drop("_rows", "_row", "_cells", "_links")
+    return scanned.drop("_rows", "_row", "_cells", "_links")
+
 
+def decision_rows(read: DataFrame) -> DataFrame:
+    """The rows that hold a decision: neither footers nor without a date."""
+    return read.where(~F.col("date_text").rlike(FOOTER_WORDS)).drop("reason")
 
-def unusable_pages(pages: DataFrame) -> DataFrame:
+
+def unusable_pages(read: DataFrame) -> DataFrame:
     """The pages that cannot be scanned, with the `reason`: error pages, cut-off pages, a changed layout."""
-    reason = F.when(F.size("_rows") == 0, "no_table").when(F.col("_links") == 0, "no_links_heading")
-    return _with_table(pages).withColumn("reason", reason).dropna(subset="reason").drop("_rows", "_links")
+    return read.where(F.col("reason").isNotNull()).drop("row_no", *TEXT_COLUMNS)
 
 
 def _with_table(pages: DataFrame) -> DataFrame:

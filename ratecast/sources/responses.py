@@ -17,7 +17,7 @@ _PAGING_FIELDS = ("page", "pages", "per_page", "total")
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's `outcome` and, where that is 'ok', its paging fields and `records`.
+    """Add each response's `outcome` and, where that is 'ok', its paging fields and `record_count`.
 
     `truncated` says that the service holds more records than the page that was downloaded.
     """
@@ -32,7 +32,6 @@ def split_responses(responses: DataFrame) -> DataFrame:
     contents = {
         **{name: variant_integer(document, f"$[0].{name}") for name in _PAGING_FIELDS},
         "record_count": record_count.cast("long"),
-        "records": json_objects(F.get_json_object("body", "$[1]"), RECORD),
     }
     parsed = with_json_variant(responses, "body", "_document")
     return (
@@ -45,9 +44,9 @@ def split_responses(responses: DataFrame) -> DataFrame:
 
 
 def pack_envelopes(split: DataFrame) -> DataFrame:
-    """One envelope per country, indicator and day, from the last good response of that day."""
+    """One envelope per country, indicator and day, from the last good response of that day. No other is decoded."""
     good = split.where(F.col("outcome") == "ok").select(
-        *ENVELOPE_KEY, "response_id", "fetched_at", "record_count", "records"
+        *ENVELOPE_KEY, "response_id", "fetched_at", "record_count", "body"
     )
     return latest_per_key(good, ENVELOPE_KEY, ["fetched_at", "response_id"]).select(
         F.col("response_id").alias("envelope_id"),
@@ -55,7 +54,7 @@ def pack_envelopes(split: DataFrame) -> DataFrame:
         F.lit(SOURCE_NAME).alias("source_name"),
         iso_instant(F.col("fetched_at")).alias("extracted_at"),
         "record_count",
-        "records",
+        json_objects(F.get_json_object("body", "$[1]"), RECORD).alias("records"),
     )
 
 

@@ -1,5 +1,6 @@
 """Statistical CSV files: a preamble that ends in column codes, then one record per period."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +15,32 @@ from ratecast.operators.reshape import with_computed_once
 PREAMBLE_RECORDS = 11
 
 
-def parse_series_files(files: DataFrame, layouts: Mapping[str, Sequence[Measure]] = SERIES) -> DataFrame:
-    """One row per record after the preamble, for the files whose `series` has a layout.
+def parse_layouts(files: DataFrame, layouts: Mapping[str, Sequence[Measure]]) -> DataFrame:
+    """One row per record after the preamble, for the files whose `series` has a layout, of any width.
 
-    `csv_text` gives way to `record`, `obs_date` and the measures, each null where it cannot be read.
+    `csv_text` gives way to `record`, `obs_date` and one column for each measure's name. A value is null where it
+    cannot be read, and where the file's layout does not have that measure.
     """
+    cells = defaultdict(list)
+    for series, layout in layouts.items():
+        for measure in layout:
+            cells[measure.name].append(F.when(F.col("series") == series, measure.cell))
+    if taken := cells.keys() & {*files.columns, "record", "obs_date"}:
+        raise ValueError(f"measures cannot be named like other columns: {', '.join(sorted(taken))}")
     records = _data_records(_split(files.where(F.col("series").isin(*layouts))))
-    measures = {}
-    for place, measure in enumerate(MEASURES):
-        cell = F.coalesce(*(F.when(F.col("series") == name, layout[place].cell) for name, layout in layouts.items()))
-        measures[measure] = parse_number(F.get("_cells", cell))
+    measures = {name: parse_number(F.get("_cells", F.coalesce(*choices))) for name, choices in cells.items()}
     return with_computed_once(records, {"obs_date": _period(), **measures}).drop("_cells")
 
 
+def parse_series_files(files: DataFrame, layouts: Mapping[str, Sequence[Measure]] = SERIES) -> DataFrame:
+    """`parse_layouts` for layouts of exactly two measures, which become `measure_1` and `measure_2`."""
+    renamed = {
+        series: [Measure(measure.cell, name) for measure, name in zip(layout, MEASURES, strict=True)]
+        for series, layout in layouts.items()
+    }
+    return parse_layouts(files, renamed)
+
+
 def complete_rows(parsed: DataFrame) -> DataFrame:
     """The parsed records that have a date and both measures."""
     return parsed.dropna(subset=["obs_date", *MEASURES]).drop("record")

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack. They go through Hadoop, so any URI Spark reads works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files of a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI. The catalog would resolve a relative one against its own folder."""
     system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Plain Parquet folders, for results that can always be rebuilt from their inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,16 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scan(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows of any number of folders, none included."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """The columns that `schema` declares, in its order and with its types."""
+    return df.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What a data set holds before its first write."""
     fields = StructType.fromDDL(schema)

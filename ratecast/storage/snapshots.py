@@ -35,7 +35,8 @@ class Snapshots:
 
     def write(self, df: DataFrame, day: date | None = None) -> None:
         """Replace `day` with its rows in `df`; without a day, replace every folder that `df` has rows for."""
-        rows = on_day(df, day).select(*self._columns())
+        # Without rebalancing, every task would write a file into every folder.
+        rows = on_day(df, day).select(*self._columns()).hint("rebalance", DAY, *self.subfolders)
         if day is None:
             writer = rows.write.partitionBy(DAY, *self.subfolders).option("partitionOverwriteMode", "dynamic")
         else:

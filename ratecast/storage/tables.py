@@ -4,28 +4,26 @@ Spark's overwrite removes the old files before it writes the new ones, and canno
 So every write here goes to a folder that no reader uses, and an empty marker file then makes it visible:
 
     copy-0/, copy-1/                 full contents; a replacement overwrites the one not in use
-    part-<tag>/                      rows added since
+    copy-<n>/_folded                 the parts that had been committed when that copy was begun
+    part-<tag>/                      appended rows, live unless the current copy has folded them in
     _commits/<number>.<folder>       one marker per finished write
 
-Appends may run side by side. A replacement must be the table's only writer.
+Appends may run beside each other and beside a replacement. Two replacements must not overlap.
 """
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratecast.operators.joins import lookup_join, with_change_kind
-from ratecast.operators.ranking import latest_per_key
 from ratecast.storage import files
-from ratecast.storage.parquet import no_rows
+from ratecast.storage.parquet import conform, scan
 
 _COPIES = ("copy-0", "copy-1")
-_MAX_PENDING_MERGES = 8
+
+_Result = TypeVar("_Result")
 
 
 @dataclass(frozen=True)
@@ -39,20 +37,24 @@ class CommittedFolder:
         """Whether any write has finished."""
         return bool(self._commits())
 
-    def live_folders(self) -> list[str]:
-        """The current full copy, if there is one, followed by the parts added since, oldest first."""
-        commits = self._commits()
-        start = max((place for place, name in enumerate(commits) if name in _COPIES), default=0)
-        return [f"{self.path}/{name}" for name in commits[start:]]
+    def current_copy(self) -> str:
+        """The folder of the last replacement."""
+        if copy := self._copy_in(self._commits()):
+            return copy
+        raise FileNotFoundError(f"nothing has been stored under {self.path}")
 
-    def replace_with(self, write: Callable[[str], None]) -> None:
-        """Let `write` overwrite the spare copy, then switch readers to it."""
+    def replace_with(self, write: Callable[[str], _Result]) -> _Result:
+        """Let `write` overwrite the spare copy, then switch readers to it. Returns what `write` returned."""
         replacements = sum(name in _COPIES for name in self._commits())
-        self._commit(_COPIES[replacements % 2], write)
+        return self._commit(_COPIES[replacements % 2], write)
 
-    def _commit(self, name: str, write: Callable[[str], None]) -> None:
-        write(f"{self.path}/{name}")
+    def _copy_in(self, commits: list[str]) -> str | None:
+        return next((f"{self.path}/{name}" for name in reversed(commits) if name in _COPIES), None)
+
+    def _commit(self, name: str, write: Callable[[str], _Result]) -> _Result:
+        result = write(f"{self.path}/{name}")
         files.create_marker(self.spark, f"{self.path}/_commits/{len(self._commits()):09d}.{name}")
+        return result
 
     def _commits(self) -> list[str]:
         markers = files.names_in(self.spark, f"{self.path}/_commits", "[0-9]*")
@@ -65,77 +67,45 @@ class Table(CommittedFolder):
 
     schema: str
 
+    def live_folders(self) -> list[str]:
+        """The current full copy, if there is one, followed by the parts that it does not hold."""
+        return self._live_in(self._commits())
+
     def read(self) -> DataFrame:
         """The rows committed so far. The result stays valid through the next replacement, not longer."""
-        return self._scan(self.live_folders())
-
-    def replace(self, df: DataFrame) -> None:
-        """Replace the contents with `df`, which may itself be computed from this table."""
-        self.replace_with(self._writer(df))
+        return scan(self.spark, self.schema, self.live_folders())
 
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Add rows. A `tag` that was committed before is skipped, which makes a retry harmless."""
         name = f"part-{tag or uuid.uuid4().hex}"
         if name not in self._commits():
-            self._commit(name, self._writer(df))
-
-    def delete_where(self, predicate: Column) -> None:
-        """Remove the rows for which `predicate` is true; those for which it is null stay."""
-        self.replace(self.read().where(~predicate.eqNullSafe(True)))
+            self._commit(name, conform(df, self.schema).write.mode("overwrite").parquet)
 
-    def compact(self) -> None:
-        """Fold all parts into one full copy."""
-        self.replace(self.read())
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _writer(self, df: DataFrame) -> Callable[[str], None]:
-        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
-        return df.select(*columns).write.mode("overwrite").parquet
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows committed so far with `change` of them. Rows that are appended meanwhile stay."""
+        commits = self._commits()
+        rows = conform(change(scan(self.spark, self.schema, self._live_in(commits))), self.schema)
 
+        def write(folder: str) -> None:
+            rows.write.mode("overwrite").parquet(folder)
+            files.write_text(self.spark, f"{folder}/_folded", "\n".join(commits))
 
-@dataclass(frozen=True)
-class KeyedTable(Table):
-    """A table with one row per `key`: the one with the greatest `precedence`, then the last merged.
+        self.replace_with(write)
 
-    A merge writes only its own rows, and reads settle the winners. The table is rewritten once in every
-    few merges, instead of on each.
-    """
+    def replace(self, df: DataFrame) -> None:
+        """Replace the contents with `df`. For contents that are computed from this table, use `rewrite`."""
+        self.rewrite(lambda _: df)
 
-    key: tuple[str, ...]
-    precedence: tuple[str, ...] = ()
+    def delete_where(self, predicate: Column) -> None:
+        """Remove the rows for which `predicate` is true; those for which it is null stay."""
+        self.rewrite(lambda rows: rows.where(~predicate.eqNullSafe(True)))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert or replace rows; `changes` holds at most one per key. Merging twice equals merging once."""
-        self.append(changes)
-        if len(self.live_folders()) > _MAX_PENDING_MERGES:
-            self.compact()
+    def compact(self) -> None:
+        """Fold all parts into one full copy."""
+        self.rewrite(lambda rows: rows)
 
-    def read(self) -> DataFrame:
-        """The winning row of each key. Stored rows that no merge touches take no part in the contest."""
-        folders = self.live_folders()
-        if len(folders) < 2:
-            return self._scan(folders)
-        untouched, _, winners = self._settle(folders)
-        return untouched.unionByName(winners)
-
-    def read_with_changes(self, changed: str = "updated") -> DataFrame:
-        """`read`, with a `change_kind` that says what the merges since the last full write did to each row.
-
-        A row whose `precedence` alone has moved counts as unchanged.
-        """
-        untouched, touched, winners = self._settle(self.live_folders())
-        compared = with_change_kind(winners, touched.drop(*self.precedence), self.key, changed)
-        return untouched.withColumn("change_kind", F.lit("unchanged")).unionByName(compared)
-
-    def _settle(self, folders: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The stored rows that no merge touches, those that one does, and the winners of all merged keys."""
-        stored = self._scan(folders[:1])
-        merges = (self._scan([folder]).withColumn("_merge", F.lit(n)) for n, folder in enumerate(folders[1:], start=1))
-        changes = reduce(DataFrame.unionByName, merges, self._scan([]).withColumn("_merge", F.lit(0)))
-        touched, untouched = (lookup_join(stored, changes, self.key, how) for how in ("left_semi", "left_anti"))
-        contenders = touched.withColumn("_merge", F.lit(0)).unionByName(changes)
-        return untouched, touched, latest_per_key(contenders, self.key, [*self.precedence, "_merge"]).drop("_merge")
+    def _live_in(self, commits: list[str]) -> list[str]:
+        copy = self._copy_in(commits)
+        gone = {*_COPIES, *(files.read_text(self.spark, f"{copy}/_folded").split("\n") if copy else [])}
+        parts = [f"{self.path}/{name}" for name in commits if name not in gone]
+        return [copy, *parts] if copy else parts

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratecast.lake import Lake
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ranking import latest_per_key
-from ratecast.plans.decisions import MEETING, high_water_marks, with_staged_names
+from ratecast.plans.decisions import MEETING, arrival_order, high_water_marks, with_staged_names
 from ratecast.plans.feed import as_stored
 from ratecast.session import run_together
 from ratecast.sources.messages import bad_messages, decode_messages, good_messages
@@ -39,7 +39,7 @@ def keep_current_decisions(lake: Lake, messages: DataFrame, staged: DataFrame, *
     """
     table = lake.current_decisions
     if not table.exists():
-        history = latest_per_key(staged, MEETING, ["decision_id"])
+        history = latest_per_key(staged, MEETING, arrival_order(staged))
         table.replace(history.withColumns({name: F.lit(None) for name in table.precedence}))
 
     def merge(batch: DataFrame, _tag: str) -> None:

@@ -1,11 +1,15 @@
-"""Consumers of decision messages that add features and forecasts to them."""
+"""Consumers of decision messages that add features and forecasts to them.
+
+Features come from the lake's daily readings, of which a batch reads only the buckets of its own economies. The
+first start fills that table from `readings`; `gold.index_readings` and mart refreshes keep it current.
+"""
 
 from pyspark.sql import DataFrame
 
 from ratecast.indicators import MEETING_FEATURES
-from ratecast.jobs.training import predict_ahead
+from ratecast.jobs import gold
+from ratecast.jobs.training import meeting_results, predict_ahead
 from ratecast.lake import Lake
-from ratecast.ml.classifier import Classifier
 from ratecast.operators.joins import lookup_join
 from ratecast.plans.decisions import MEETING
 from ratecast.plans.mart import Readings, features_as_of
@@ -15,9 +19,10 @@ from ratecast.streaming.runner import consume_once
 
 def enrich_decisions(lake: Lake, messages: DataFrame, readings: Readings, *, continuous: bool = False) -> None:
     """Store each decision with the features of its own date, however late its message comes."""
+    _ensure_readings(lake, readings)
 
     def store(batch: DataFrame, tag: str) -> None:
-        lake.enriched_decisions.append(_with_features(batch, readings), tag)
+        lake.enriched_decisions.append(_with_features(lake, batch), tag)
 
     consume_once(lake, "enrichment", messages, store, continuous)
 
@@ -26,17 +31,22 @@ def forecast_following_meetings(
     lake: Lake, messages: DataFrame, readings: Readings, *, continuous: bool = False
 ) -> None:
     """Store the stored model's forecast for the meeting after each decision that has all features."""
-    model = Classifier.load(lake.meeting_model)
+    model = meeting_results(lake).model()
+    _ensure_readings(lake, readings)
 
     def store(batch: DataFrame, tag: str) -> None:
-        complete = _with_features(batch, readings).dropna(subset=MEETING_FEATURES)
+        complete = _with_features(lake, batch).dropna(subset=MEETING_FEATURES)
         lake.live_forecasts.append(predict_ahead(model, complete, "predicted_direction"), tag)
 
     consume_once(lake, "forecasts", messages, store, continuous)
 
 
-def _with_features(batch: DataFrame, readings: Readings) -> DataFrame:
-    """Only the histories of the economies in the batch go through the as-of join."""
+def _ensure_readings(lake: Lake, readings: Readings) -> None:
+    if not lake.daily_readings.exists():
+        gold.index_readings(lake, readings)
+
+
+def _with_features(lake: Lake, batch: DataFrame) -> DataFrame:
     decisions = good_messages(batch).select("message_id", *MEETING)
-    histories = readings.of_economies(decisions.select("economy_id").distinct())
+    histories = gold.readings_of(lake, decisions.select("economy_id").distinct())
     return lookup_join(decisions, features_as_of(decisions, histories), MEETING)

@@ -50,7 +50,7 @@ def keep_latest_periods(lake: Lake, observations: DataFrame, *, continuous: bool
 
     def merge(batch: DataFrame, _tag: str) -> None:
         with cached(_two_newest(batch)) as arrived:
-            stored = table.read().join(arrived, list(SERIES_KEY), "left_semi")
+            stored = table.read(table.buckets_of(arrived)).join(arrived, list(SERIES_KEY), "left_semi")
             table.merge(_two_newest(arrived.unionByName(stored).select(*SERIES_KEY, F.inline("periods"))))
 
     run_stream(lake, "latest_periods", observations, merge, continuous)

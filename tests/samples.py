@@ -8,7 +8,8 @@ from ratecast.indicators import SERIES
 from ratecast.ml.fitting import ModelSettings
 
 NAN, INF = float("nan"), float("inf")
-QUICK = ModelSettings(logistic_iterations=20, forest_trees=5, forest_depth=3, boosted_max_trees=2, boosted_depth=2)
+QUICK = ModelSettings(logistic_iterations=20, forest_trees=5, forest_depth=3, boosted_rounds=2, boosted_depth=2)
+FEW_ROUNDS = ModelSettings(boosted_rounds=7)
 
 HISTORIES = {
     "cpi": [("2018-12-31", 1.8, 0.4), ("2019-03-31", 1.6, 0.3), ("2019-06-30", 1.5, 0.4), ("2019-09-30", 1.7, None)],

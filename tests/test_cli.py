@@ -3,11 +3,12 @@
 import pytest
 
 from ratecast.cli import main
+from ratecast.jobs.training import meeting_results
 from tests import samples
 from tests.compare import rows_of
-from tests.samples import day, instant, page
+from tests.samples import csv_file, day, instant, page
 
-SMALL_MODELS = "--forest-trees 3 --boosted-max-trees 1 --logistic-iterations 5".split()
+SMALL_MODELS = "--forest-trees 3 --boosted-rounds 1 --logistic-iterations 5".split()
 
 
 @pytest.fixture
@@ -31,12 +32,30 @@ def test_a_published_decision_reaches_the_mart_and_the_forecast(lake, places, de
         assert main([*command.split(), *places]) == 0
     assert main(["train-meetings", "--lake", lake.root, "--run-date", "2019-12-05", *SMALL_MODELS]) == 0
     assert main(["score", "--lake", lake.root]) == 0
-    forecast = rows_of(lake.load("models/meeting/forecast"), "run_date", "decision_date", "last_direction")
+    forecast = rows_of(meeting_results(lake).forecasts.read(), "run_date", "decision_date", "last_direction")
     assert forecast == [(day("2019-12-05"), day("2019-12-03"), "cut")]
-    assert lake.load("models/meeting/scored_mart").where("scorable").count() == 4
+    assert lake.load("reports/scored_mart").where("scorable").count() == 4
 
 
 def test_a_query_is_written_where_asked(spark, inputs, places, tmp_path):
     output = str(tmp_path / "coverage")
     assert main(["query", "decisions.decision_coverage", "--inputs", inputs.folder, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "high_water_mark") == [(day("2019-10-01"),)]
+
+
+def test_a_strict_load_can_fail_on_junk_and_names_it(lake, places, deliver, capsys):
+    deliver("observations", samples.observations())
+    deliver("rate_decisions", [(900, 1, "5 Nov 2019", "n/a", "1")])
+    assert main(["build-gold", *places]) == 0
+    assert main(["strict-load", "--lake", lake.root, "--fail-on-junk"]) == 1
+    assert "rate_change 'n/a' is unreadable in economy_id 1" in capsys.readouterr().err
+    assert not lake.strict_annual_rows.exists() and not lake.strict_training_rows.exists()
+
+
+def test_layouts_and_run_dates_come_from_the_command_line(lake, places, deliver):
+    deliver("series_files", [(1, 1, "gdp", instant("2026-06-01"), csv_file("gdp", [("31/3/2020", 1.5, 2.5)]))])
+    assert main(["land-series", *places]) == 0
+    assert main(["scan-layouts", "--lake", lake.root, "gdp:2:growth", "gdp:3:empty", "gdp:11:ratio"]) == 0
+    assert rows_of(lake.load("reports/layout_scan"), "growth", "empty", "ratio") == [(1.5, None, 2.5)]
+    assert main(["report-outages", *places, "2026-06-01", "2026-06-02"]) == 0
+    assert rows_of(lake.load("reports/outages").groupBy("extent").count()) == [("flow", 6), ("item", 5)]

@@ -5,13 +5,16 @@ from unittest import mock
 
 import pytest
 
-from ratecast.jobs import feed
-from ratecast.queries.feed import decision_feed, decision_publish_job
+from ratecast.jobs import feed, training
+from ratecast.plans import dashboard, mart
+from ratecast.plans.mart import Readings
+from ratecast.queries.feed import decision_feed, decision_feed_to_mart, decision_publish_job, decision_reload_job
 from ratecast.storage.tables import Table
 from ratecast.storage.topic import Topic
+from ratecast.streaming.decisions import subscribe
 from tests import plain, samples
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import instant, page
+from tests.samples import QUICK, day, instant, page, payload
 
 STAGED = "economy_id", "decision_date", "rate_change", "cash_rate", "origin", "page_id"
 
@@ -39,12 +42,12 @@ def folder(request) -> str:
 def replayed(folder: str) -> list[tuple]:
     stored = plain.table(folder, "rate_decisions")
     history = [
-        (row["economy_id"], day, row["change_text"], row["cash_rate_text"], "history", None)
+        (row["economy_id"], date, row["change_text"], row["cash_rate_text"], "history", None)
         for row in stored
-        if (day := plain.decision_date(row["date_text"]))
+        if (date := plain.decision_date(row["date_text"]))
     ]
     added = plain.replay(plain.table(folder, "decision_pages"), stored)
-    return history + [(economy, day, change, rate, route, n) for economy, day, route, _, change, rate, n in added]
+    return history + [(economy, date, change, rate, route, n) for economy, date, route, _, change, rate, n in added]
 
 
 def test_the_feed_equals_storing_pages_one_by_one(spark, folder):
@@ -68,7 +71,8 @@ def test_stops_and_repeats_neither_lose_nor_double_rows(lake, inputs, jumbled):
     for _ in range(2):
         feed.replay_pages(lake, pages)
         assert_same_rows(feed.staged_decisions(lake).select(*STAGED), replayed(jumbled))
-    assert lake.decisions.read().select("decision_id").distinct().count() == lake.decisions.read().count()
+    identities = rows_of(lake.decisions.read(), "decision_id", "economy_id", "date_text")
+    assert len(set(identities)) == len(identities)
     assert set(rows_of(lake.load("quarantine/page_rows"), "date_text")) == {("31 Feb 2019",), ("31 November 2019",)}
     assert lake.load("reports/unusable_pages").count() == 9
 
@@ -77,3 +81,75 @@ def test_unreadable_marks_fail_the_run_instead_of_reloading_history(lake, inputs
     with mock.patch.object(Table, "read", side_effect=OSError), pytest.raises(OSError):
         feed.publish(lake, inputs.table("decision_pages"))
     assert not lake.decisions.exists()
+
+
+def test_a_corrected_page_restores_a_deleted_decision(lake, frame):
+    feed.import_history(lake, frame(samples.decisions(), "rate_decisions"))
+
+    def streamed_after_replaying(rate: str) -> list[tuple]:
+        listing = page(("3 Dec 2019", "-0.25", rate))
+        feed.replay_pages(lake, frame([(1, 1, "", instant("2019-12-04"), listing)], "decision_pages"))
+        return rows_of(lake.decisions.read().where("origin = 'message'"), "cash_rate_text")
+
+    assert streamed_after_replaying("12.5") == [("12.5",)]
+    feed.delete_decisions(lake, "3 Dec 2019")
+    assert streamed_after_replaying("1.25") == streamed_after_replaying("1.25") == [("1.25",)]
+
+
+def test_the_later_of_two_messages_is_the_latest_decision(lake, inputs, deliver, frame):
+    feed.import_history(lake, frame(samples.decisions(), "rate_decisions"))
+    sent = [(9 - n, 1, instant(f"2019-10-0{n}"), payload("1 Oct 2019", cash_rate=str(n))) for n in range(1, 6)]
+    deliver("decision_messages", sent)
+    subscribe(lake, inputs.stream("decision_messages"))
+    readings = Readings.from_observations(frame(samples.observations(), "observations"))
+    trends = dashboard.trends(mart.decision_mart(feed.staged_decisions(lake), readings), day("2019-10-01"))
+    assert rows_of(trends, "point_no", "cash_rate") == list(enumerate([1.5, 1, 2, 3, 4, 5]))
+
+
+@pytest.fixture
+def two_economies(inputs, deliver) -> str:
+    """Economy 1 has history and a page that drops one meeting and adds one; economy 2 has only two pages."""
+    deliver("observations", [*samples.observations(1), *samples.observations(2)])
+    deliver("rate_decisions", [*samples.decisions(1), (900, 1, "1 Oct 2019", "0", "9")])
+    june, october, december = ("4 Jun 2019", "-0.25", "1"), ("1 Oct 2019", "0", "2"), ("3 Dec 2019", "+0.25", "3")
+    listings = [(1, page(december, october, ("6 Aug 2019", "0", "4"), june)), (2, page(june)), (2, page(october, june))]
+    for n, (economy, html) in enumerate(listings, start=1):
+        deliver("decision_pages", [(n, economy, "", instant(f"2020-01-0{n}"), html)])
+    return inputs.folder
+
+
+def test_history_first_loads_and_messages_all_reach_the_mart(spark, two_economies):
+    columns = "economy_id", "mart_index", "origin", "decision_id", "page_id", "unemployment_rate_lag1"
+    assert rows_of(decision_feed_to_mart(spark, two_economies), *columns) == [
+        (1, 0, "history", 101, None, None),
+        (1, 1, "history", 102, None, 5.1),
+        (1, 2, "history", 103, None, 5.2),
+        (1, 3, "history", 104, None, 5.2),
+        (1, 4, "history", 900, None, 5.3),
+        (1, 5, "message", None, 1, 5.3),
+        (2, 0, "batch", None, 2, None),
+        (2, 1, "message", None, 3, 5.2),
+    ]
+
+
+def test_decisions_without_an_id_are_trained_on_and_forecast(lake, inputs, two_economies):
+    feed.import_history(lake, inputs.table("rate_decisions"))
+    feed.feed_mart(lake, inputs.table("decision_pages"), Readings.from_observations(inputs.table("observations")))
+    run = training.train_meeting_models(lake, day("2020-01-05"), QUICK)
+    assert rows_of(run.rows.groupBy("is_test").count()) == [(False, 4), (True, 2)]
+    forecasts = rows_of(training.meeting_results(lake).forecasts.read(), "economy_id", "decision_id", "decision_date")
+    assert forecasts == [(1, None, day("2019-12-03")), (2, None, day("2019-10-01"))]
+
+
+def test_a_reload_accounts_for_every_meeting(spark, two_economies):
+    assert rows_of(decision_reload_job(spark, two_economies, day("2019-06-05")).drop("rate_change")) == [
+        (1, day("2019-02-05"), "kept", 1, 1, 0, "1.50"),
+        (1, day("2019-04-02"), "kept", 1, 1, 1, "1.50"),
+        (1, day("2019-06-04"), "kept", 1, 1, 1, "1.25"),
+        (1, day("2019-06-30"), "removed", 1, 0, 0, None),
+        (1, day("2019-08-06"), "added", 0, 1, 1, "4"),
+        (1, day("2019-10-01"), "reloaded", 2, 1, 1, "2"),
+        (1, day("2019-12-03"), "reloaded", 1, 1, 1, "3"),
+        (2, day("2019-06-04"), "kept", 1, 1, 1, "1"),
+        (2, day("2019-10-01"), "reloaded", 1, 1, 1, "2"),
+    ]

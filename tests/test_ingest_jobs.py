@@ -106,6 +106,23 @@ def test_days_merge_in_any_order(lake, frame):
     assert rows_of(lake.current_series.read(), "snapshot_date", "measure_1") == [(day("2026-05-15"), 1.0), (JUNE, 3.0)]
 
 
+def test_merging_day_by_day_reports_the_same_changes_as_one_merge(lake, frame):
+    stored = [(n, economy, "cpi", MAY, nanos("2021-03-31"), 1.0, 1.0) for n, economy in enumerate((1, 2, 3))]
+    days = [day(f"2026-06-{n}") for n in range(10, 20)]
+    rows = [(n % 4 + 1, "cpi", today, day("2021-03-31"), 1.0 + (n < 9), 1.0) for n, today in enumerate(days)]
+    lake.series_rows.write(frame(rows, lake.series_rows.schema))
+    series.start_current_series(lake, frame(stored, "observations"))
+    for today in days:
+        series.merge_snapshots(lake, today)
+        if today == days[4]:
+            lake.current_series.compact()
+    daily = rows_of(lake.current_series.read_with_changes("revised"))
+    assert [row[-1] for row in daily] == ["revised", "unchanged", "revised", "inserted"]
+    lake.current_series.replace(lake.current_series.read_start())
+    series.merge_snapshots(lake)
+    assert rows_of(lake.current_series.read_with_changes("revised")) == daily
+
+
 def test_merged_sample_snapshots(spark, tiny):
     columns = "economy_id", "series", "date_ns", "snapshot_date", "measure_1", "measure_2"
     start = {row[:3]: row[3:] for row in rows_of(series_current(spark, tiny), *columns)}

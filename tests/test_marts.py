@@ -56,7 +56,7 @@ def test_a_repeated_date_lags_behind_itself_and_a_zero_price_gives_null(sources)
 
 def test_lost_decisions_are_explained(sources):
     staged, readings = sources([(900, 1, "1 Jan 2019", "0", "1"), (901, 2, "1 Jan 2019", "0", "1")])
-    assert rows_of(mart.matchable(staged, readings), "decision_date") == [row[:1] for row in FEATURES]
+    assert rows_of(mart.decision_mart(staged, readings), "decision_date") == [row[:1] for row in FEATURES]
     lost = mart.lost_decisions(staged, readings)
     assert rows_of(lost, "decision_id", "series", "reason") == [
         (100, "productivity", "incomplete"),
@@ -75,15 +75,50 @@ def test_dashboard_conditions(sources):
 
 def test_a_refresh_writes_only_what_changed_and_equals_a_rebuild(lake, sources):
     quiet = samples.decisions(2), samples.observations(2)
-    gold.store_decision_mart(lake, *sources(*quiet))
+    gold.store_decision_mart(lake, *sources(*quiet), refreshable=True)
+    gold.register_marts(lake)
     late_decision = (900, 1, "1 Nov 2019", "0", "1")
     revision = (900, 1, "labour_force", day("2020-01-01"), nanos("2019-05-31"), 9.9, 9.9)
-    everything = sources([*quiet[0], late_decision], [*quiet[1], revision])
-    for written in ([(102,), (103,), (104,), (900,)], []):
-        gold.refresh_decision_mart(lake, *everything, day("2020-01-01"))
-        assert rows_of(lake.spark.read.parquet(lake.decision_mart.live_folders()[-1]), "decision_id") == written
+    staged, readings = sources([*quiet[0], late_decision], [*quiet[1], revision])
+    for rewritten in (1, 0):
+        before = lake.decision_mart.folders()
+        gold.refresh_decision_mart(lake, staged, readings.where("obs_id = 900"), day("2020-01-01"))
+        assert sum(old != new for old, new in zip(before, lake.decision_mart.folders())) == rewritten
+        changes = gold.changes_since_build(lake).where("change_kind != 'unchanged'")
+        changed = rows_of(changes, "decision_id", "change_kind")
+        assert changed == [(102, "updated"), (103, "updated"), (104, "updated"), (900, "inserted")]
+    assert rows_of(lake.spark.table("mart_decisions").drop("bucket")) == rows_of(mart.decision_mart(staged, readings))
+
+
+@pytest.mark.parametrize("refreshable", [False, True])
+def test_deleted_decisions_and_economies_leave_the_mart(lake, sources, refreshable):
+    staged, readings = sources(samples.decisions(2), samples.observations(2))
+    gold.store_decision_mart(lake, staged, readings, refreshable=refreshable)
     gold.register_marts(lake)
-    assert rows_of(lake.spark.table("mart_decisions")) == rows_of(mart.decision_mart(*everything))
+    remaining = staged.where("economy_id = 1 AND decision_id != 102")
+    gold.refresh_decision_mart(lake, remaining, readings, since=None)
+    rebuilt = rows_of(mart.decision_mart(remaining, readings))
+    assert rows_of(lake.spark.table("mart_decisions").drop("bucket")) == rebuilt and len(rebuilt) == 3
+
+
+def test_daily_refreshes_report_the_same_changes_as_one(lake, sources):
+    days = [day("2020-01-01") + timedelta(n) for n in range(10)]
+    revisions = [(900 + n, 1, "cpi", today, nanos("2019-06-30"), 1.5 + (9 - n), 0.4) for n, today in enumerate(days)]
+    staged, readings = sources([(900, 1, "1 Nov 2019", "0", "1")], revisions)
+    gold.store_decision_mart(lake, *sources(), refreshable=True)
+    for today in days:
+        gold.refresh_decision_mart(lake, staged, readings.where(f"snapshot_date <= '{today}'"), today)
+        if today == days[4]:
+            lake.daily_readings.compact()
+            gold.register_marts(lake)
+    # The last revision restores the first value.
+    kinds = rows_of(gold.changes_since_build(lake), "decision_id", "change_kind")
+    assert kinds == [*((n, "unchanged") for n in range(101, 105)), (900, "inserted")]
+
+
+def test_a_meeting_with_many_repeats_is_numbered_in_order(sources, any_piece_size):
+    rows = mart.decision_mart(*sources([(900 + n, 1, "4 Jun 2019", "0", "1") for n in range(40)]))
+    assert rows_of(rows, "mart_index", "decision_id") == list(enumerate([101, 102, *range(900, 940), 103, 104]))
 
 
 def test_the_modelled_layer_names_its_measures_and_can_be_rebuilt(spark, lake, frame, sources):

@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ratecast.indicators import ANNUAL_LAGS, MEETING_LAGS
@@ -15,7 +18,7 @@ from ratecast.ml.group_logistic import fit_per_group
 from ratecast.ml.split import random_split
 from ratecast.queries import annual, marts, models
 from tests.compare import assert_same_rows, mean_recall, rows_of
-from tests.samples import QUICK
+from tests.samples import FEW_ROUNDS, QUICK
 
 CELLS = "model_name string, actual_direction string, predicted_direction string, forecast_count long"
 
@@ -47,11 +50,11 @@ def test_scores_of_a_hand_worked_case(frame):
     assert_same_rows(
         metrics.classification_report(cells),
         [
-            ("m", "class", "cut", 0.5, 0.5, 0.5, 2),
-            ("m", "class", "hold", 0.5, 0.75, 0.6, 4),
-            ("m", "class", "raise", 0, 0, 0, 2),
-            ("m", "macro", "all", 1 / 3, 1.25 / 3, 1.1 / 3, 8),
-            ("m", "weighted", "all", 0.375, 0.5, 0.425, 8),
+            ("m", "class", "cut", 0.5, 0.5, 0.5, 2, 2, 1),
+            ("m", "class", "hold", 0.5, 0.75, 0.6, 4, 6, 3),
+            ("m", "class", "raise", 0, 0, 0, 2, 0, 0),
+            ("m", "macro", "all", 1 / 3, 1.25 / 3, 1.1 / 3, 8, 8, 4),
+            ("m", "weighted", "all", 0.375, 0.5, 0.425, 8, 8, 4),
         ],
     )
 
@@ -76,8 +79,8 @@ def test_classifiers_learn_a_planted_signal_and_survive_storing(frame, lake, lab
     features = ["signal", "constant"]
     fitted = fit_classifiers(table.dropna(), key=["id"], features=features, label="label", settings=QUICK)
     for classifier in fitted.values():
-        classifier.save(lake.meeting_model)
-        answers = Classifier.load(lake.meeting_model).predict(classifier.predict(table, "before"), "after")
+        classifier.save(lake.spark, lake.path("model"))
+        answers = Classifier.load(lake.spark, lake.path("model")).predict(classifier.predict(table, "before"), "after")
         assert all(len(set(row)) == 1 for row in rows_of(answers, "label", "before", "after"))
     shares = dict(rows_of(feature_importance(lake.spark, fitted["forest"]), "feature", "importance"))
     assert shares == {"signal": float(len(labels) > 1), "constant": 0.0}
@@ -85,7 +88,16 @@ def test_classifiers_learn_a_planted_signal_and_survive_storing(frame, lake, lab
 
 def test_loading_needs_a_stored_model(lake):
     with pytest.raises(FileNotFoundError):
-        Classifier.load(lake.meeting_model)
+        Classifier.load(lake.spark, lake.path("model"))
+
+
+@pytest.mark.parametrize("size", [199, 200])
+def test_boosting_fits_every_row_for_every_round(spark, size):
+    rows = spark.range(size).selectExpr("id", "double(id) AS x", "string(id > 99) AS y")
+    settings = replace(QUICK, boosted_rounds=12, boosted_depth=1)
+    fitted = fit_classifiers(rows, key=["id"], features=["x"], label="y", settings=settings, names=["boosted"])
+    (model,) = fitted["boosted"].models
+    assert model.getNumTrees == 12 and not model.isSet("validationIndicatorCol")
 
 
 def optimal_chances(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
@@ -148,6 +160,12 @@ def test_separable_constant_and_extreme_groups_converge(frame):
         assert_at_optimum(fit, groups[fit[0]])
 
 
+def test_a_group_that_does_not_converge_fails_the_job(frame):
+    table = frame([("a", False, 1.0), ("a", True, 2.0)], "name string, up boolean, x double")
+    with mock.patch("ratecast.ml.group_logistic._MAX_NEWTON_STEPS", 1), pytest.raises(PythonException, match="Newton"):
+        fit_per_group(table, "name", {"w": "x"}, F.col("up")).collect()
+
+
 def test_the_forest_recalls_held_out_meetings(spark, small):
     rows = models.decision_forest(spark, small).toPandas()
     chances = rows[[f"p_{name}" for name in models.DIRECTIONS]]
@@ -156,7 +174,7 @@ def test_the_forest_recalls_held_out_meetings(spark, small):
 
 
 def test_boosted_trees_recall_held_out_meetings(spark, small):
-    rows = models.decision_boosted_trees(spark, small).toPandas()
+    rows = models.decision_boosted_trees(spark, small, FEW_ROUNDS).toPandas()
     assert mean_recall(rows[rows.is_test], "predicted_direction") >= 0.7
 
 

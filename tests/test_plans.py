@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup_join
 from ratecast.plans import mart
-from ratecast.queries import decisions, feed, ingest, marts, series
+from ratecast.queries import decisions, ingest, marts, series
 from ratecast.session import scoped_setting
+from ratecast.sources.decision_pages import read_pages
 from ratecast.sources.downloads import with_snapshot_date
 from ratecast.sources.tables import Inputs
 from ratecast.storage.snapshots import on_day
@@ -42,13 +43,23 @@ def test_previews_are_cut_down_before_the_shuffle(spark, tiny, plan_of):
     assert len(re.findall("WindowGroupLimit.*Partial", plan_of(series.series_head_tail(spark, tiny)))) == 2
 
 
+def page_rows(spark, folder):
+    return read_pages(Inputs(spark, folder).documents("decision_pages"))
+
+
 @pytest.mark.parametrize(
-    "query", [feed.decision_page_scan, ingest.series_column_scan, ingest.cube_series_labels, ingest.api_response_split]
+    "query", [page_rows, ingest.series_column_scan, ingest.cube_series_labels, ingest.api_response_split]
 )
 def test_documents_are_parsed_in_the_jvm_without_grouping(spark, tiny, plan_of, query):
     assert not re.search("EvalPython|InArrow|InPandas|hashpartitioning", plan_of(query(spark, tiny)))
 
 
+def test_responses_and_cubes_are_parsed_whole_only_once(spark, tiny, plan_of):
+    responses, cubes = (plan_of(query(spark, tiny)) for query in (ingest.api_response_split, ingest.cube_series_labels))
+    assert responses.count("parseJson") == 1 and "get_json_object" not in responses
+    assert cubes.count('{"framed"') == 1 and "get_json_object(body" not in cubes
+
+
 def test_the_gap_report_reads_no_contents(spark, tiny, plan_of):
     assert not re.search("csv_text|records", plan_of(ingest.snapshot_gaps(spark, tiny)))
 

@@ -1,12 +1,15 @@
 """Readers of CSV, HTML and JSON against plain Python. The damaged documents here are made up."""
 
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratecast.indicators import MONTHLY_CPI
+from ratecast.indicators import MONTHLY_CPI, WIDE_LAYOUTS
 from ratecast.queries import feed, ingest
-from ratecast.sources.decision_pages import unusable_pages
+from ratecast.sources.decision_pages import read_pages, unusable_pages
+from ratecast.sources.json_text import with_json_object, with_json_variant
 from ratecast.sources.messages import decode_messages, encode_payload
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
@@ -34,6 +37,7 @@ ODD_PAGES = [
     + "<tr><td>1 May 2020<td>x<td>+1<td>2<td>3</table>",
     f"<table><thead>{HEADER}</thead>"
     + "<tbody><tr><td><track>1 <i>May</i>\n2020</td> stray <td>&minus;1</td></tbody></table>",
+    page(("4&nbspJun&nbsp2019", "&#150;1 &notit; &nothing", "&#x81;&copy")),
 ]
 ODD_CUBE = {
     "structures": [
@@ -62,6 +66,7 @@ ODD_CUBES = [
     json.dumps({"data": {"dataSets": ODD_CUBE["dataSets"]}}),
     json.dumps({"data": ODD_CUBE}) + "}",
     json.dumps({"data": ODD_CUBE})[:-1],
+    json.dumps({"data": ODD_CUBE}) + '],"x":[1',
     json.dumps([{"data": ODD_CUBE}]),
     '{"problem": "nothing matches"}',
     None,
@@ -114,7 +119,7 @@ def test_page_rows(spark, folder):
 
 def test_unusable_pages_are_named_with_a_reason(frame):
     pages = frame(list(enumerate(ODD_PAGES)), "page_id int, html string")
-    assert rows_of(unusable_pages(pages)) == [(0, "no_table"), (2, "no_table"), (3, "no_links_heading")]
+    assert rows_of(unusable_pages(read_pages(pages))) == [(0, "no_table"), (2, "no_table"), (3, "no_links_heading")]
 
 
 @pytest.mark.parametrize(
@@ -166,3 +171,47 @@ def test_payloads_write_nulls_out(frame):
     rows = frame([("4 Jun 2019", None, '"\u22121"')], "date_text string, change_text string, cash_rate_text string")
     encoded = rows.select(encode_payload()).first()[0]
     assert json.loads(encoded) == {"date": "4 Jun 2019", "change": None, "cash_rate": '"\u22121"'}
+
+
+def test_wide_layouts_deliver_every_measure_of_every_dated_record(spark, small):
+    files = [file for file in plain.table(small, "series_files") if file["series"] in WIDE_LAYOUTS]
+    landed = plain.latest(
+        files,
+        lambda file: (file["economy_id"], file["series"], file["fetched_at"].date()),
+        lambda file: (file["fetched_at"], file["file_id"]),
+    )
+    expected = []
+    for file in landed:
+        for day, cells in plain.dated_records(file["csv_text"]):
+            values = (
+                plain.number(plain.dig(cells, measure.cell) or "") if series == file["series"] else None
+                for series, layout in WIDE_LAYOUTS.items()
+                for measure in layout
+            )
+            landed_as = file["file_id"], file["economy_id"], file["series"], file["fetched_at"].date()
+            expected.append((*landed_as, day, *values))
+    assert_same_rows(ingest.series_layout_scan(spark, small), expected)
+
+
+def test_json_is_valid_exactly_when_a_strict_parser_says_so(frame):
+    chance = random.Random(3)
+    whole = ['{"date":"4 Jun 2019"}', "[{},[]]", '{"a":[1,{"b":null}],"a":"\\u00e9"}', '[1.5e3,"]",true]']
+    splinters = [*'[]{}",: \\1-', '],"x":[1', '],"framed":[', "]}", ',{"_seal":"0"}', "NaN", "null", "{}"]
+    texts = {text + splinter for text in whole for splinter in ("", *splinters)}
+    while len(texts) < 3000:
+        text = chance.choice(whole)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(splinters) + text[at + chance.randint(0, 2) :]
+        texts.add(text)
+
+    def verdicts(text: str) -> tuple[bool, bool]:
+        try:
+            return True, isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False, False
+
+    rows = with_json_variant(frame([(text,) for text in texts], "text string"), "text", "value")
+    judged = with_json_object(rows, "text", "date string", "object")
+    found = judged.select("text", F.isnotnull("value"), F.isnotnull("object"))
+    assert_same_rows(found, [(text, *verdicts(text)) for text in texts])

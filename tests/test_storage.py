@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.session import run_together, scoped_setting
+from ratecast.storage import files
+from ratecast.storage.buckets import KeyedTable
 from ratecast.storage.scratch import materialize, scratch_folder
 from ratecast.storage.snapshots import Snapshots
-from ratecast.storage.tables import KeyedTable, Table
+from ratecast.storage.tables import Table
 from tests.compare import rows_of
 from tests.samples import day
 
@@ -56,16 +58,63 @@ def test_a_write_that_stops_before_its_marker_is_invisible(table, frame, write):
     assert rows_of(table.read(), "text") == [("next",)]
 
 
-def test_merges_follow_precedence_then_arrival_through_compactions(spark, tmp_path, frame):
-    table = KeyedTable(spark, str(tmp_path / "table"), ROW, ("key",), ("version",))
-    table.replace(frame([(1, 5, "stored"), (2, 5, "stored"), (3, None, "stored"), (4, 1, "untouched")], ROW))
-    table.merge(frame([(1, 4, "older"), (2, 5, "equal"), (3, 0, "any")], ROW))
+@pytest.mark.parametrize("rewrite", [Table.compact, lambda table: table.delete_where(F.col("key") == 0)])
+def test_an_append_during_a_rewrite_survives(table, frame, rewrite):
+    table.append(frame([(1, 1, "before")], ROW))
+    late, write_text = frame([(2, 1, "meanwhile")], ROW), files.write_text
+
+    def append_first(*arguments):
+        table.append(late, tag="late")
+        write_text(*arguments)
+
+    with mock.patch.object(files, "write_text", append_first):
+        rewrite(table)
+    for _ in range(2):
+        assert rows_of(table.read(), "text") == [("before",), ("meanwhile",)]
+        table.append(late, tag="late")
+        table.compact()
+
+
+@pytest.fixture
+def keyed(spark, tmp_path) -> KeyedTable:
+    return KeyedTable(spark, str(tmp_path / "keyed"), ROW, "key", ("key",), ("version",))
+
+
+def test_merges_follow_precedence_then_arrival_through_compactions(keyed, frame):
+    keyed.replace(frame([(1, 5, "stored"), (2, 5, "stored"), (3, None, "stored"), (4, 1, "untouched")], ROW))
+    keyed.merge(frame([(1, 4, "older"), (2, 5, "equal"), (3, 0, "any")], ROW))
     expected = [(1, 5, "stored"), (2, 5, "equal"), (3, 0, "any"), (4, 1, "untouched")]
-    assert rows_of(table.read()) == expected
+    assert rows_of(keyed.read()) == expected
     for n in range(8):
-        table.merge(frame([(5, 1, f"merge {n}")], ROW))
-    assert rows_of(table.read()) == [*expected, (5, 1, "merge 7")]
-    assert len(table.live_folders()) == 2
+        keyed.merge(frame([(5, 1, f"merge {n}")], ROW))
+    assert rows_of(keyed.read()) == [*expected, (5, 1, "merge 7")]
+    assert max(map(len, keyed.folders())) == 1
+    kinds = ["unchanged", "updated", "updated", "unchanged", "inserted"]
+    assert rows_of(keyed.read_with_changes(), "key", "change_kind") == list(enumerate(kinds, start=1))
+    assert len(list(Path(keyed.path).glob("write-*"))) < 8
+
+
+def test_a_small_merge_touches_only_its_own_bucket(spark, keyed, frame):
+    keyed.replace(spark.range(20_000).selectExpr("id AS key", "1 AS version", "md5(string(id)) AS text"))
+    before = keyed.folders()
+    keyed.merge(frame([], ROW))
+    assert keyed.folders() == before
+    for text in ("first", "second"):
+        keyed.merge(change := frame([(7, 1, text)], ROW))
+    (bucket,) = keyed.buckets_of(change)
+    assert [len(folders) for folders in keyed.folders()] == [3 if n == bucket else 1 for n in range(len(before))]
+    assert all(f"bucket={bucket}/" in name for name in keyed.read([bucket]).inputFiles())
+    for _ in range(2):
+        assert rows_of(keyed.read().where("key = 7")) == [(7, 1, "second")]
+        keyed.compact([bucket])
+    assert [n for n, folders in enumerate(keyed.folders()) if folders != before[n]] == [bucket]
+    assert keyed.read().count() == 20_000
+
+
+def test_rows_for_another_bucket_are_refused(keyed, frame):
+    with pytest.raises(ValueError, match="not being replaced"):
+        keyed.replace_buckets([], frame([(1, 1, "stray")], ROW))
+    assert not keyed.exists()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

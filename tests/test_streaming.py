@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratecast.jobs import gold
 from ratecast.plans.decisions import stage
 from ratecast.plans.mart import Readings
 from ratecast.queries import streams
@@ -78,6 +79,13 @@ def test_enrichment(lake, tiny, stored, rough_ride):
     assert_matches_sql(lake.enriched_decisions.read(), streams.STREAM_DECISION_FEATURES_SQL, tiny)
 
 
+def test_a_batch_reads_only_the_readings_of_its_own_bucket(lake, stored, frame):
+    gold.index_readings(lake, Readings.from_observations(stored.table("observations")))
+    own = gold.readings_of(lake, frame([(2,)], "economy_id long")).rows
+    assert len(own.inputFiles()) == 1 < len(lake.daily_readings.read().inputFiles())
+    assert rows_of(own) == rows_of(lake.daily_readings.read().where("economy_id = 2"))
+
+
 def test_latest_deltas(lake, tiny, rough_ride):
     rough_ride("observations", lambda observations: series.keep_latest_periods(lake, observations))
     assert_matches_sql(series.latest_deltas(lake), streams.STREAM_LATEST_DELTA_SQL, tiny)

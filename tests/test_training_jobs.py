@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -16,17 +17,17 @@ from ratecast.sources.tables import Inputs
 from ratecast.streaming.enrichment import forecast_following_meetings
 from tests import samples
 from tests.compare import mean_recall, rows_of
-from tests.samples import NAN, QUICK, csv_file, day, instant, nanos, payload, record, response_body
+from tests.samples import FEW_ROUNDS, NAN, QUICK, csv_file, day, instant, nanos, payload, record, response_body
 
 JUNE = day("2026-06-01")
 
 
 @pytest.fixture(scope="module")
 def trained(spark, small):
-    """A lake after both training runs at their default sizes, with those runs."""
+    """A lake after both training runs at their default sizes, except for the boosting rounds, with those runs."""
     lake = marts.lake_with_mart(spark, small)
-    meetings = training.train_meeting_models(lake, JUNE)
-    return lake, meetings, training.train_annual_models(lake, annual.indicators(spark, small))
+    meetings = training.train_meeting_models(lake, JUNE, FEW_ROUNDS)
+    return lake, meetings, training.train_annual_models(lake, annual.indicators(spark, small), FEW_ROUNDS)
 
 
 def held_out(run: training.TrainingRun, share: float):
@@ -45,17 +46,63 @@ def test_the_meeting_run_learns_and_publishes(trained):
     lake, run, _ = trained
     tested, accuracy = held_out(run, 0.2)
     assert min(mean_recall(tested, f"{name}_direction") for name in MODEL_NAMES) >= 0.7
-    assert dict(rows_of(lake.load("models/meeting/scores"), "model_name", "accuracy")) == pytest.approx(accuracy)
-    assert lake.load("models/meeting/class_scores").count() == 3 * 5
-    predictions = lake.load("models/meeting/predictions")
+    results = training.meeting_results(lake)
+    assert dict(rows_of(results.table("scores"), "model_name", "accuracy")) == pytest.approx(accuracy)
+    assert results.table("class_scores").count() == 3 * 5
+    predictions = results.table("predictions")
     assert predictions.count() == len(tested) and set(MEETING_LAGS) < set(predictions.columns)
 
 
+def test_the_class_report_counts_the_runs_own_test_rows(trained):
+    lake, run, _ = trained
+    tested, _ = held_out(run, 0.2)
+    for row in training.meeting_results(lake).table("class_scores").where("scope = 'class'").collect():
+        actual, predicted = (tested[f"{side}_direction"] == row.class_label for side in ("actual", row.model_name))
+        counts = actual.sum(), predicted.sum(), (actual & predicted).sum()
+        assert (row.support, row.predicted_count, row.correct_count) == counts
+        assert row.is_best == (row.model_name == run.best.name)
+
+
+def test_published_meeting_predictions_know_their_place_in_the_mart(spark, small, trained):
+    lake, run, _ = trained
+    ordered = marts.decision_mart(spark, small).toPandas().sort_values(["decision_date", "decision_id"])
+    ordered["mart_index"] = ordered.groupby("economy_id").cumcount()
+    published = training.meeting_results(lake).table("predictions").toPandas()
+    assert len(published.merge(ordered)) == len(published) > 0
+    assert published.mart_index.min() > 0 and set(published.model_name) == {run.best.name}
+
+
+def test_the_annual_report_follows_from_the_test_rows(trained):
+    lake, _, run = trained
+    tested, accuracy = held_out(run, 0.5)
+    report = {row[:3]: row[3] for row in rows_of(reports.annual_model_report(lake))}
+    assert len(report) == 28
+    for name in MODEL_NAMES:
+        pairs = Counter(tested.actual_direction + "_" + tested[f"{name}_direction"])
+        assert {item: report["count", name, item] for item in pairs} == pairs
+        assert report["score", name, "accuracy"] == report["score", name, "recall"] == pytest.approx(accuracy[name])
+    shares = {lag: report["importance", "forest", lag] for lag in ANNUAL_LAGS}
+    assert max(shares, key=shares.get) == "cpi_lag1" and sum(shares.values()) == pytest.approx(1)
+
+
+def test_a_run_that_stops_leaves_the_previous_results_together(spark, tiny):
+    lake = models.trained_lake(spark, tiny, QUICK)
+
+    def published():
+        return rows_of(reports.model_report(lake)), rows_of(training.score_mart(lake))
+
+    before = published()
+    with mock.patch.object(training, "_forecast", side_effect=OSError), pytest.raises(OSError):
+        training.train_meeting_models(lake, JUNE, replace(QUICK, seed=7))
+    assert published() == before
+
+
 def test_the_annual_run_learns_and_publishes_apart(trained):
     lake, _, run = trained
     _, accuracy = held_out(run, 0.5)
     assert min(accuracy.values()) >= 0.68
-    assert (lake.load("models/annual/importance").count(), lake.load("models/meeting/importance").count()) == (4, 6)
+    both = training.annual_results(lake), training.meeting_results(lake)
+    assert [results.table("importance").count() for results in both] == [4, 6]
 
 
 def test_published_predictions_carry_their_own_features_and_label(spark, small):
@@ -68,7 +115,7 @@ def test_published_predictions_carry_their_own_features_and_label(spark, small):
 
 
 def test_forecasts_cover_every_economy(spark, small, trained):
-    forecasts = trained[0].load("models/meeting/forecast").toPandas()
+    forecasts = training.meeting_results(trained[0]).forecasts.read().toPandas()
     meetings = marts.labelled_meetings(spark, small).toPandas().sort_values(["decision_date", "decision_id"])
     assert sorted(forecasts.decision_id) == sorted(meetings.groupby("economy_id").decision_id.last())
     assert set(forecasts.predicted_direction) == set(forecasts.ahead_direction) == set(models.DIRECTIONS)
@@ -132,7 +179,7 @@ def planted(inputs, deliver) -> str:
 
 
 def test_a_planted_rule_is_learned_by_every_model(spark, planted):
-    rows = models.decision_training_run(spark, planted).toPandas()
+    rows = models.decision_training_run(spark, planted, FEW_ROUNDS).toPandas()
     assert len(rows) == 4 * 30 and set(rows.best_model) == {"logistic"}
     assert [mean_recall(rows[rows.is_test], f"{name}_direction") for name in MODEL_NAMES] == [1, 1, 1]
 
@@ -179,3 +226,9 @@ def test_a_monthly_run_that_failed_in_one_branch_resumes(lake, inputs, downloads
 
 def test_a_monthly_run_without_downloads_has_nothing_to_show(spark, inputs):
     assert models.monthly_refresh(spark, inputs.folder, QUICK).count() == 0
+
+
+def test_a_monthly_run_warns_of_a_day_without_downloads(lake, inputs, downloads, caplog):
+    monthly.refresh(lake, inputs, inputs.table("rate_decisions"), day("2026-07-01"), QUICK)
+    assert all(f"Nothing of the {flow} flow landed on 2026-07-01" in caplog.text for flow in ("annual", "series"))
+    assert lake.load("reports/outages").count() == 4 * 6
