@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
-from ratecast.llm.corpus import declaration
+from ratecast.llm.corpus import declaration, stored
+from ratecast.operators.joins import lookup_join
 
 UNDETERMINED = "und"
 
@@ -33,10 +34,10 @@ _Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The sample has at most `max_labelled` texts, and `max_per_language` of any one language."""
+    """The sample has at most `max_labelled` texts, and about `per_language` of each language that has so many."""
 
     max_labelled: int = 6000
-    max_per_language: int = 1000
+    per_language: int = 1000
     bucket_bits: int = 15
     dimensions: int = 16
     steps: int = 12_000
@@ -100,11 +101,11 @@ def _sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     """`lang, lot, buckets, shares` of the sampled texts."""
     usable = docs.where(F.col("lang").isNotNull() & _has_letter())
     texts = usable.select("lang", F.xxhash64("text", F.lit(settings.seed)).alias("lot"), "text")
-    lots = texts.select("lang", "lot").distinct()
-    # Spark keeps only the first turns of each language in every task before it shuffles them.
-    turns = lots.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-    first_turns = turns.where(F.col("turn") <= settings.max_per_language)
-    chosen = first_turns.orderBy("turn", "lang").limit(settings.max_labelled)
+    lots = stored(texts.select("lang", "lot").distinct(), "language-lots")
+    # Lots are uniform, so a lot's place in their range tells its turn within its language without any sorting.
+    turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
+    first_turns = lookup_join(lots, lots.groupBy("lang").count(), ["lang"]).where(turn <= settings.per_language)
+    chosen = first_turns.orderBy(turn, "lang").limit(settings.max_labelled)
     sampled = texts.join(F.broadcast(chosen), ["lang", "lot"], "left_semi").dropDuplicates(["lang", "lot"])
 
     def to_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
