@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ratecast.llm import queries
+from ratecast.llm.__main__ import main
 from ratecast.llm.corpus import SCHEMAS, read_table, stored
 from tests.compare import rows_of
 from tests.llm import plain
@@ -69,3 +70,8 @@ def test_the_native_operators_run_no_python_in_any_step(spark, tiny, query, caps
     plans = capsys.readouterr().out
     assert "FileScan" in plans
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_line_writes_a_querys_result(spark, tiny, tmp_path):
+    main(["html_extraction", tiny, str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == read_table(spark, tiny, "pages").count()
