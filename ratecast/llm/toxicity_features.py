@@ -29,6 +29,7 @@ FEATURES = (
     "second_strongest_term",
     "lexicon_weight",
     "lexicon_density",
+    "lexicon_significance",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -38,6 +39,7 @@ FEATURES = (
 )
 
 _STEM_BYTES = range(4, 9)
+_MAX_USES_PER_TEXT = 8
 _MIN_WEIGHT = 0.2
 _CONFIDENCE = 2.0
 _LETTERS = bytes(byte >= 0x80 or chr(byte).isalpha() for byte in range(256))
@@ -59,8 +61,8 @@ class Lexicon(NamedTuple):
 
 def learn_lexicon(examples: DataFrame, folds: int, toxic_share: float, max_terms: int) -> Lexicon:
     """The `max_terms` terms that mark toxic texts most surely, from `text, label, fold`."""
-    found = examples.select("text", "label", "fold").mapInArrow(_count_terms, "term long, cell long, texts long")
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("texts")).otherwise(0)) for cell in range(2 * folds)]
+    found = examples.select("text", "label", "fold").mapInArrow(_count_terms, "term long, cell long, uses long")
+    cells = [F.sum(F.when(F.col("cell") == cell, F.col("uses")).otherwise(0)) for cell in range(2 * folds)]
     clean, toxic = cells[0::2], cells[1::2]
     left_out = [*zip(toxic, clean), (0, 0)]
     variants = (_weight(sum(toxic) - fewer[0], sum(clean) - fewer[1], toxic_share) for fewer in left_out)
@@ -79,9 +81,9 @@ def with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
     """How far Wilson's lower bound on a term's precision lies above the share of toxic texts."""
-    texts, spread = toxic + clean, _CONFIDENCE**2
-    deviation = _CONFIDENCE * F.sqrt(toxic * clean / F.greatest(texts, F.lit(1)) + spread / 4)
-    return ((toxic + spread / 2 - deviation) / (texts + spread) - toxic_share) / (1 - toxic_share)
+    uses, spread = toxic + clean, _CONFIDENCE**2
+    deviation = _CONFIDENCE * F.sqrt(toxic * clean / F.greatest(uses, F.lit(1)) + spread / 4)
+    return ((toxic + spread / 2 - deviation) / (uses + spread) - toxic_share) / (1 - toxic_share)
 
 
 def _places(data: bytes, characters: bytes) -> np.ndarray:
@@ -120,16 +122,23 @@ def _vocabulary(words: tokens.Words) -> _Vocabulary:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of texts that hold each term, for each `cell`: twice the fold, plus the label."""
+    """The `uses` of each term in each `cell`, which is twice the fold plus the label.
+
+    A text uses a stem once for each different word that begins with it, up to a limit. So a few labelled texts are
+    enough to learn a stem that they vary, and no single text outweighs the rest.
+    """
     for chunk in tokens.chunks(batches):
         words, _ = _plain_words(*tokens.concatenate(chunk["text"]))
-        vocabulary = _vocabulary(words)
-        texts = np.split(vocabulary.numbers, words.bounds[1:-1])
-        held = [tokens.distinct(vocabulary.terms[text].ravel()) for text in texts]
-        cells = 2 * chunk["fold"].to_numpy().astype(np.int64) + chunk["label"].to_numpy()
-        pairs = pa.table({"term": np.concatenate(held), "cell": np.repeat(cells, [*map(len, held)])})
-        counts = pairs.group_by(["term", "cell"], use_threads=False).aggregate([([], "count_all")])
-        yield from counts.rename_columns(["term", "cell", "texts"]).to_batches()
+        vocabulary, held, uses = _vocabulary(words), [], []
+        for text in np.split(vocabulary.numbers, words.bounds[1:-1]):
+            whole, stems = np.hsplit(vocabulary.terms[tokens.distinct(text)], [1])
+            terms, counts = np.unique(np.append(whole, stems[stems != whole]), return_counts=True)
+            held.append(terms)
+            uses.append(np.minimum(counts, _MAX_USES_PER_TEXT))
+        cells = np.repeat(2 * chunk["fold"].to_numpy().astype(np.int64) + chunk["label"].to_numpy(), [*map(len, held)])
+        found = {"term": np.concatenate(held), "cell": cells, "uses": np.concatenate(uses)}
+        sums = pa.table(found).group_by(["term", "cell"], use_threads=False).aggregate([("uses", "sum")])
+        yield from sums.rename_columns(list(found)).to_batches()
 
 
 def _is_listed(vocabulary: _Vocabulary, listed: list[str]) -> np.ndarray:
@@ -184,6 +193,7 @@ def _word_features(words: tokens.Words, folds: np.ndarray, lexicon: Lexicon) ->
         "second_strongest_term": strongest[1],
         "lexicon_weight": weight,
         "lexicon_density": weight / lengths,
+        "lexicon_significance": weight / np.sqrt(lengths),
         "second_person_density": np.bincount(owners[pronouns], minlength=texts) / lengths,
         "second_person_proximity": proximity,
     }
