@@ -60,13 +60,19 @@ def repeated_passages(docs: DataFrame, settings: DedupSettings = DedupSettings()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """`doc_id, n_words, n_removed_words, source_ids, text` for each row, the text being what is left of it."""
-    by_document = passages.groupBy("doc_id").agg(_cuts(), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    by_document = broadcast_if_small(stored(by_document, "cuts"), F.size("cuts"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(by_document, "doc_id", "left")
-    joined = joined.withColumn("source_ids", F.coalesce("source_ids", F.array()))
-    schema = "doc_id long, n_words long, n_removed_words long, source_ids array<long>, text string"
-    return joined.mapInArrow(_cut_texts, schema)
+    """`doc_id, shares_passage, n_words, n_removed_words, source_ids, text` for each row, with its remaining text.
+
+    `shares_passage` is also true of the documents that keep a passage which later ones lose.
+    """
+    keepers = passages.select(F.col("source_id").alias("doc_id")).distinct()
+    involved = passages.unionByName(keepers, allowMissingColumns=True).groupBy("doc_id")
+    by_document = stored(involved.agg(_cuts(), F.sort_array(F.collect_set("source_id")).alias("source_ids")), "cuts")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    joined = texts.join(broadcast_if_small(by_document, 1 + F.size("cuts") + F.size("source_ids")), "doc_id", "left")
+    counts = "shares_passage boolean, n_words long, n_removed_words long"
+    return joined.withColumn("source_ids", F.coalesce("source_ids", F.array())).mapInArrow(
+        _cut_texts, f"doc_id long, {counts}, source_ids array<long>, text string"
+    )
 
 
 def _cuts() -> Column:
@@ -262,6 +268,7 @@ def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
+                "shares_passage": chunk["cuts"].is_valid(),
                 "n_words": np.diff(words.bounds),
                 "n_removed_words": removed,
                 "source_ids": chunk["source_ids"],

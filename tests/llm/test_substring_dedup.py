@@ -28,9 +28,10 @@ def assert_sound_and_complete(texts: dict, passages: list[tuple], width: int = 5
 def test_the_sample_corpus(spark, small, documents, sample_texts):
     passages = rows_of(repeated_passages(documents(sample_texts)))
     assert_sound_and_complete(sample_texts, passages)
-    affected = {row[0] for row in passages}
+    affected, keepers = ({row[column] for row in passages} for column in (0, 3))
     for row in queries.substring_dedup(spark, small).collect():
         assert (row.text != sample_texts[row.doc_id]) == bool(row.source_ids) == (row.doc_id in affected)
+        assert row.shares_passage == (row.doc_id in affected | keepers)
         assert len(plain.lower_words(row.text)) == row.n_words - row.n_removed_words
 
 
