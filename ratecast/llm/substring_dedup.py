@@ -80,10 +80,18 @@ def _cuts() -> Column:
 
     With starts and ends each sorted on their own, there is a gap wherever a start lies beyond the end before it.
     """
-    starts, ends = (F.sort_array(F.collect_list(name)) for name in ("start", "end"))
-    opening = F.filter(starts, lambda start, rank: start > F.coalesce(F.get(ends, rank - 1), F.lit(-1)))
-    closing = F.filter(ends, lambda end, rank: F.coalesce(F.get(starts, rank + 1) > end, F.lit(True)))
-    return F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("cuts")
+
+    def merge(pairs: Column) -> Column:
+        def is_apart(rank: Column) -> Column:
+            return F.coalesce(F.get(pairs, rank).start > F.get(pairs, rank - 1).end, F.lit(True))
+
+        opening = F.filter(pairs, lambda _, rank: is_apart(rank))
+        closing = F.filter(pairs, lambda _, rank: is_apart(rank + 1))
+        return F.arrays_zip(opening.start.alias("start"), closing.end.alias("end"))
+
+    # As a lambda's argument the arrays are sorted once, not once for each element.
+    ordered = F.arrays_zip(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    return F.transform(F.array(ordered), merge)[0].alias("cuts")
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
