@@ -20,6 +20,7 @@ WORD = r"\S+"
 # The most fixed-width entries, such as ids or spans, that are broadcast. Larger tables are joined by a shuffle.
 MAX_BROADCAST_ENTRIES = "spark.ratecast.maxBroadcastEntries"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,8 +45,12 @@ def declaration(df: DataFrame, name: str) -> str:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write one step's result to the shared checkpoint folder, and let Spark drop the step's shuffle files."""
-    with scoped_setting(df.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+    """Write one step's result to the shared checkpoint folder.
+
+    The step hands text to Python in small batches, and Spark drops its shuffle files as soon as it is done.
+    """
+    spark = df.sparkSession
+    with scoped_setting(spark, _ARROW_BATCH_BYTES, "8m"), scoped_setting(spark, _DROP_SHUFFLE_FILES, "true"):
         return materialize(df, purpose)
 
 
