@@ -113,8 +113,12 @@ def compare_models(
     results: Results, experiment: Experiment, training_set: DataFrame, settings: ModelSettings
 ) -> TrainingRun:
     """Split, fit and test, and write the tables of scores, per-class scores, importance and predictions."""
-    split = experiment.split(experiment.examples(training_set), settings.seed)
-    classifiers = experiment.fit(split, settings)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return results.save(f"work/{name}", df)
+
+    split = experiment.split(experiment.examples(training_set, store), settings.seed)
+    classifiers = experiment.fit(split, settings, store=store)
 
     tested = split.where("is_test")
     for name, classifier in classifiers.items():

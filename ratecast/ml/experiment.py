@@ -18,6 +18,9 @@ from ratecast.storage.scratch import materialize
 
 LABEL = "actual_direction"
 
+# Writes an intermediate result under a name, and returns it as stored.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -32,33 +35,33 @@ class Experiment:
     features: tuple[str, ...]
     test_share: float
     balance: bool
-    identify: Callable[[DataFrame], DataFrame] = lambda examples: examples
+    identify: Callable[[DataFrame, Store], DataFrame] = lambda examples, _store: examples
 
-    def examples(self, training_set: DataFrame) -> DataFrame:
+    def examples(self, training_set: DataFrame, store: Store = materialize) -> DataFrame:
         """The columns that the experiment needs, stored once for the many passes that follow."""
         label = F.col("direction").alias(LABEL)
-        return self.identify(materialize(training_set.select(*self.context, *self.features, label), "examples"))
+        return self.identify(store(training_set.select(*self.context, *self.features, label), "examples"), store)
 
     def split(self, examples: DataFrame, seed: int) -> DataFrame:
         """Add `is_test` for a random share of the examples."""
         return random_split(examples, self.key, self.test_share, seed)
 
     def fit(
-        self, split: DataFrame, settings: ModelSettings, names: Sequence[str] = MODEL_NAMES
+        self, split: DataFrame, settings: ModelSettings, names: Sequence[str] = MODEL_NAMES, store: Store = materialize
     ) -> dict[str, Classifier]:
         """Fit classifiers to the rows that are not `is_test`. Test rows reach neither balancing nor fitting."""
         rows, key, sizes = split.where(~F.col("is_test")), self.key, None
         if self.balance:
             (id_column,) = self.key
             balanced = oversample(rows, id_column=id_column, label=LABEL, features=self.features, seed=settings.seed)
-            rows = materialize(balanced.rows.drop("neighbour_id", "gap"), "balanced")
+            rows = store(balanced.rows.drop("neighbour_id", "gap"), "balanced")
             key, sizes = ("base_id", "copy_no"), balanced.sizes
         return fit_classifiers(
             rows, key=key, features=self.features, label=LABEL, settings=settings, names=names, class_sizes=sizes
         )
 
 
-def _with_example_id(meetings: DataFrame) -> DataFrame:
+def _with_example_id(meetings: DataFrame, store: Store) -> DataFrame:
     """A decision's own id where it has one. The others are numbered on from the greatest, in the mart's order."""
     own = F.col("decision_id")
     greatest, unnumbered = meetings.agg(F.max(own), F.count_if(own.isNull())).first()
@@ -69,7 +72,7 @@ def _with_example_id(meetings: DataFrame) -> DataFrame:
     in_mart_order = Slicing.measure(others, [], ["economy_id", "mart_index"])
     numbered = in_mart_order.apply(others, partial(with_position, name="example_id"))
     shifted = numbered.withColumn("example_id", F.col("example_id") + (greatest or 0) + 1)
-    return known.unionByName(materialize(shifted, "examples"))
+    return known.unionByName(store(shifted, "numbered-examples"))
 
 
 MEETINGS = Experiment(
