@@ -192,7 +192,8 @@ def _encode(vocabulary: _Vocabulary, batches: Iterable[pa.RecordBatch]) -> Itera
     """Each text as symbols, with its rare tokens and the sums over its frequent ones."""
     frequent, known = len(vocabulary.tokens), vocabulary.counts[:-1]
     log_counts = np.append(np.log10(known + 1), 0)
-    log_shares = np.append(np.log10(np.maximum(known, 1) / np.maximum(vocabulary.symbol_counts(), 1)[vocabulary.symbols[:-1]]), 0)
+    of_symbol = vocabulary.symbol_counts()[vocabulary.symbols[:-1]]
+    log_shares = np.append(np.log10(np.maximum(known, 1) / np.maximum(of_symbol, 1)), 0)
     for chunk in tokens.chunks(batches, size=2 * tokens.CHUNK_BYTES):
         stream, bounds = _tokenise(chunk["text"])
         entries = pc.index_in(stream, pa.array(vocabulary.tokens)).fill_null(frequent).to_numpy()

@@ -4,7 +4,7 @@ import random
 
 from ratecast.llm import queries
 from ratecast.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS
 
