@@ -7,12 +7,14 @@ walks it sees at most one per calendar day.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratecast.functions.nulls import all_present
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ordered import with_position
 from ratecast.operators.slicing import Slicing
@@ -43,27 +45,26 @@ def latest_as_of(days: DataFrame, history: History, by: Sequence[str], on: str,
 
     `count` names a further column: the number of rows that `days` has for the key and date.
     """
-    offers = [offer.alias(name) for name, offer in history.offers.items()]
-    offered = history.rows.where(F.col(history.visible_from).isNotNull()).select(
-        *by, F.col(history.visible_from).alias(on), F.struct(*history.order).alias("_rank"), *offers
-    )
     asked = days.select(*by, on, F.lit(True).alias("_asked"))
-    so_far = Window.partitionBy(*by).orderBy(on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best_of_day, carried = [], {}
-    for name in history.offers:
-        best = F.max(F.when(F.col(name).isNotNull(), F.struct("_rank", name)))
-        if history.out_of_order:
-            best_of_day.append(best.alias(name))
-            carried[name] = F.max(name).over(so_far)[name]
-        else:
-            best_of_day.append(best[name].alias(name))
-            carried[name] = F.last(name, ignorenulls=True).over(so_far)
-    timeline = offered.unionByName(asked, allowMissingColumns=True)
-    daily = timeline.groupBy(*by, on).agg(F.count("_asked").alias("_asked"), *best_of_day)
-    found = daily.withColumns(carried).where(F.col("_asked") > 0)
+    timeline = _offered(history, by, on).unionByName(asked, allowMissingColumns=True)
+    daily = timeline.groupBy(*by, on).agg(F.count("_asked").alias("_asked"), *_best_of_day(history))
+    found = daily.withColumns(_carried(history, Window.partitionBy(*by).orderBy(on))).where(F.col("_asked") > 0)
     return found.withColumnRenamed("_asked", count) if count else found.drop("_asked")
 
 
+def latest_of_each(days: DataFrame, history: History, by: Sequence[str], each: str, on: str) -> DataFrame:
+    """As `latest_as_of`, with a row for every value of the history's column `each` that has a match by the date."""
+    key = [*by, each]
+    daily = _offered(history, key, on).where(all_present(by)).groupBy(*key, on).agg(*_best_of_day(history))
+    # Both uses of `daily` read the same rows and columns, so they share one scan and one shuffle.
+    has_offer = reduce(or_, map(F.isnotnull, history.offers))
+    begun = daily.groupBy(*key).agg(F.min(F.when(has_offer, F.col(on))).alias("_begun"))
+    asked = days.select(*by, on).distinct().join(begun, list(by)).where(F.col("_begun") <= F.col(on))
+    is_asked = F.col("_begun").isNotNull()
+    matches = _carried(history, Window.partitionBy(*key).orderBy(on, is_asked))
+    return daily.unionByName(asked, allowMissingColumns=True).withColumns(matches).where(is_asked).drop("_begun")
+
+
 def asof_join(rows: DataFrame, history: History, by: Sequence[str], on: str, how: str = "left") -> DataFrame:
     """Attach the match of each offer to every row. 'inner' keeps only the rows that have every match."""
     if how not in ("left", "inner"):
@@ -96,3 +97,25 @@ def history_join(days: DataFrame, history: DataFrame, order: Slicing, *, on: str
     blocked = numbered.withColumn("_block", F.floor(F.col("_position") / _HISTORY_BLOCK_ROWS))
     pairs = requests.join(blocked, [*by, "_block"]).withColumn("recency", F.col("_visible") - F.col("_position"))
     return pairs.where(F.col("recency") > 0).drop("_block", "_visible", "_position")
+
+
+def _offered(history: History, by: Sequence[str], on: str) -> DataFrame:
+    """Each dated row's offers and their `_rank`, under the day `on` which they become visible."""
+    offers = [offer.alias(name) for name, offer in history.offers.items()]
+    return history.rows.where(F.col(history.visible_from).isNotNull()).select(
+        *by, F.col(history.visible_from).alias(on), F.struct(*history.order).alias("_rank"), *offers
+    )
+
+
+def _best_of_day(history: History) -> list[Column]:
+    """The greatest of each offer. It keeps its rank only where a later day may offer less."""
+    best = {name: F.max(F.when(F.col(name).isNotNull(), F.struct("_rank", name))) for name in history.offers}
+    return [(ranked if history.out_of_order else ranked[name]).alias(name) for name, ranked in best.items()]
+
+
+def _carried(history: History, days: WindowSpec) -> dict[str, Column]:
+    """Each offer's match, from the best of every day so far."""
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if history.out_of_order:
+        return {name: F.max(name).over(so_far)[name] for name in history.offers}
+    return {name: F.last(name, ignorenulls=True).over(so_far) for name in history.offers}

@@ -1,13 +1,15 @@
 """Finding the groups that are too large for one task, and spreading small but costly inputs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.session import shuffle_width
+from ratecast.storage.scratch import cached
 
 # A group is split only if it has more rows than this setting allows, whatever its share of the table.
 MIN_PIECE_ROWS = "spark.ratecast.minPieceRows"
@@ -26,26 +28,32 @@ class PieceSample(NamedTuple):
     per_piece: int
 
 
-def sample_for_splitting(df: DataFrame, by: Sequence[str], min_rows: int) -> PieceSample | None:
-    """A sample of `df` if some group exceeds a fair share of the work, and None if none does.
+@contextmanager
+def sample_for_splitting(df: DataFrame, by: Sequence[str], min_rows: int) -> Iterator[PieceSample | None]:
+    """Within a block, a sample of `df` if some group exceeds a fair share of the work, and None if none does.
 
     The sample has about 40 rows per piece and there are at most 50,000 pieces, however large `df` is.
     It decides only where the work is divided, never what the result is. `min_rows` is the size below
     which splitting costs more than it saves, unless the session sets its own.
+
+    The rows that were drawn to size the groups stay on the executors, and the sample is thinned from them.
     """
-    spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_PIECE_ROWS, str(min_rows)))
+    min_rows = int(df.sparkSession.conf.get(MIN_PIECE_ROWS, str(min_rows)))
     rate = min(1.0, 100 / min_rows)
-    sizes = df.sample(rate, _SEED).groupBy(*by).count()
-    total, largest = sizes.agg(F.sum("count") / rate, F.max("count") / rate).first()
+    with cached(df.sample(rate, _SEED)) if rate < 1 else nullcontext(df) as drawn:
+        yield _thinned(drawn, rate, by, min_rows)
+
+
+def _thinned(drawn: DataFrame, rate: float, by: Sequence[str], min_rows: int) -> PieceSample | None:
+    total, largest = drawn.groupBy(*by).count().agg(F.sum("count") / rate, F.max("count") / rate).first()
     if not total:
         return None
-    fair_share = min(total / (_PIECES_PER_TASK * shuffle_width(spark)), _PREFERRED_PIECE_ROWS)
+    fair_share = min(total / (_PIECES_PER_TASK * shuffle_width(drawn.sparkSession)), _PREFERRED_PIECE_ROWS)
     piece_rows = max(fair_share, min_rows, total / _MAX_PIECES)
     if largest <= piece_rows:
         return None
-    rate = min(1.0, _SAMPLE_ROWS_PER_PIECE / piece_rows)
-    return PieceSample(df.sample(rate, _SEED), math.ceil(piece_rows * rate))
+    wanted = min(rate, _SAMPLE_ROWS_PER_PIECE / piece_rows)
+    return PieceSample(drawn.sample(wanted / rate, _SEED + 1), math.ceil(piece_rows * wanted))
 
 
 def spread(df: DataFrame) -> DataFrame:

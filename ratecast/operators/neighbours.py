@@ -59,14 +59,16 @@ def _search_groups(points: DataFrame, k: int) -> DataFrame:
     search = partial(_search_cells, k=k, buckets=max(shuffle_width(spark), row_count // _BUCKET_ROWS))
     copies = top_per_key(points, ["_group", "_point"], ["id"], k)
     residents = copies.select("_group", "_point", "id", F.when(F.col("place") == 1, np.inf).alias("radius"))
-    divided = F.col("_group").isin(list(trees))
-    in_one_cell = search(residents.where(~divided).withColumn("cell", F.lit(0).cast("long"))).drop("cell")
+    undivided = residents.withColumn("cell", F.lit(0).cast("long"))
     if not trees:
-        return in_one_cell
+        return search(undivided).drop("cell")
 
+    # There are no more divided groups than pieces, whose number is capped.
+    divided = F.broadcast(spark.createDataFrame(pa.table({"_group": list(trees)})))
+    in_one_cell = search(undivided.join(divided, "_group", "left_anti")).drop("cell")
     # A broadcast pickles classes by name, so the trees travel as plain tuples.
     shared = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in trees.items()})
-    residents = residents.where(divided).withColumn("cell", _home_cell(shared))
+    residents = residents.join(divided, "_group", "left_semi").withColumn("cell", _home_cell(shared))
     at_home = materialize(search(residents), "neighbours")
     bounded = at_home.withColumn("radius", F.coalesce(F.get("found", k - 1).squared_distance, F.lit(np.inf)))
     visitors = bounded.select("_group", "_point", "radius", F.explode(_other_cells(shared)).alias("cell"))
@@ -77,10 +79,10 @@ def _search_groups(points: DataFrame, k: int) -> DataFrame:
 
 def _fit_trees(points: DataFrame) -> dict[str, KdTree]:
     """A tree for each group that needs more than one cell. Their total size is capped with the sample's."""
-    sample = sample_for_splitting(points.drop("id"), ["_group"], _MIN_CELL_ROWS)
-    if sample is None:
-        return {}
-    drawn = sample.rows.toArrow()
+    with sample_for_splitting(points.drop("id"), ["_group"], _MIN_CELL_ROWS) as sample:
+        if sample is None:
+            return {}
+        drawn = sample.rows.toArrow()
     matrix = _matrix(drawn["_point"].combine_chunks())
     groups = _groups(drawn["_group"].combine_chunks())
     return {name: KdTree.fit(matrix[at], sample.per_piece) for name, at in groups if len(at) > sample.per_piece}

@@ -35,14 +35,14 @@ class Slicing:
     def measure(cls, df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> "Slicing":
         """Choose cuts along `columns` for the groups `by`. Without `by` the table is one oversized group."""
         keyed = df.select(*by, F.struct(*columns).alias("_cut"))
-        sample = sample_for_splitting(keyed, by, _MIN_SLICE_ROWS if by else 1)
-        if sample is None:
-            return cls(by, columns)
-        place = F.row_number().over(Window.partitionBy(*by).orderBy("_cut"))
-        marked = sample.rows.withColumn("_cut", F.when(place % sample.per_piece == 0, F.col("_cut")))
-        per_group = marked.groupBy(*by).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        # Collecting the cuts, one per slice, fixes them: every later scan and retry sees the same ones.
-        cuts = per_group.where(F.size("_cuts") > 0).toArrow()
+        with sample_for_splitting(keyed, by, _MIN_SLICE_ROWS if by else 1) as sample:
+            if sample is None:
+                return cls(by, columns)
+            place = F.row_number().over(Window.partitionBy(*by).orderBy("_cut"))
+            marked = sample.rows.withColumn("_cut", F.when(place % sample.per_piece == 0, F.col("_cut")))
+            per_group = marked.groupBy(*by).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            # Collecting the cuts, one per slice, fixes them: every later scan and retry sees the same ones.
+            cuts = per_group.where(F.size("_cuts") > 0).toArrow()
         if not cuts.num_rows:
             return cls(by, columns)
         most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.indicators import MEASURES
-from ratecast.operators.asof import History, asof_join, history_join, latest_as_of
+from ratecast.operators.asof import History, asof_join, history_join, latest_of_each
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.reshape import stack
 from ratecast.operators.slicing import Slicing
 from ratecast.plans.decisions import DECISION_KEY, MEETING
 from ratecast.plans.mart import Readings, is_complete
-from ratecast.plans.series import SERIES_KEY, current_versions, with_finite_measures
+from ratecast.plans.series import current_versions, with_finite_measures
 
 
 def latest_of_series(staged: DataFrame, observations: DataFrame, series: str) -> DataFrame:
@@ -25,7 +25,7 @@ def latest_of_every_series(staged: DataFrame, observations: DataFrame) -> DataFr
     """Each decision with the latest complete row of every series that has one, and that row's age."""
     readings = Readings.from_observations(observations).where(is_complete())
     history = readings.offering({"match": F.struct("obs_id", "obs_date", *MEASURES)})
-    return _match_every_series(staged, readings, history).select(
+    return _match_every_series(staged, history).select(
         *DECISION_KEY,
         "series",
         "match.obs_id",
@@ -49,7 +49,7 @@ def latest_as_known(staged: DataFrame, observations: DataFrame) -> DataFrame:
     }
     rows = readings.rows.select("*", stack(appearances))
     history = History(rows, "visible_from", readings.order, offers, out_of_order=True)
-    return _match_every_series(staged, readings, history).select(
+    return _match_every_series(staged, history).select(
         *DECISION_KEY,
         "series",
         "hindsight_obs_id",
@@ -69,9 +69,6 @@ def history_up_to_meetings(staged: DataFrame, observations: DataFrame, series: s
     return history_join(staged, periods, order, on="decision_date", visible_from="obs_date")
 
 
-def _match_every_series(staged: DataFrame, readings: Readings, history: History) -> DataFrame:
+def _match_every_series(staged: DataFrame, history: History) -> DataFrame:
     """One row per decision and series that had begun by then, with its matches in `history`."""
-    begun = readings.rows.groupBy(*SERIES_KEY).agg(F.min("obs_date").alias("first_day"))
-    meetings = staged.select(*MEETING).distinct()
-    wanted = meetings.join(begun, "economy_id").where(F.col("first_day") <= F.col("decision_date"))
-    return lookup_join(staged, latest_as_of(wanted, history, SERIES_KEY, "decision_date"), MEETING)
+    return lookup_join(staged, latest_of_each(staged, history, ["economy_id"], "series", "decision_date"), MEETING)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.operators.joins import lookup_join
+from ratecast.operators.slicing import Slicing
 from ratecast.plans import mart
-from ratecast.queries import decisions, ingest, marts, series
+from ratecast.queries import alignment, decisions, ingest, marts, series
 from ratecast.session import scoped_setting
 from ratecast.sources.decision_pages import read_pages
 from ratecast.sources.downloads import with_snapshot_date
@@ -34,6 +35,27 @@ def test_the_mart_scans_observations_once_and_stays_distributed(spark, tiny, pla
     assert "partial_max" in plan and "In(series" in plan
 
 
+@pytest.mark.parametrize("query", [alignment.asof_join_inner, alignment.asof_join_as_known])
+def test_matching_every_series_scans_observations_once(spark, tiny, plan_of, query):
+    matches = query(spark, tiny)
+    matches.collect()
+    final, _ = plan_of(matches).split("== Initial Plan ==")
+    assert final.count("observations.parquet") == 1
+
+
+def test_sizes_and_cuts_come_from_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(600_000).mapInArrow(counted, "id long").withColumn("key", F.col("id") % 2)
+    assert Slicing.measure(rows, ["key"], ["id"]).cuts is not None
+    assert rows_read.value == 600_000
+
+
 def test_numbering_all_decisions_does_not_sort_them_in_one_task(spark, tiny, plan_of):
     windows = re.findall(r"windowspecdefinition\((\w+)#", plan_of(decisions.decision_ordinals(spark, tiny)))
     assert windows and "decision_date" not in windows
