@@ -1,5 +1,8 @@
 """The corpus tables, and the DataFrame helpers that the text operators share."""
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,19 @@ def declaration(df: DataFrame, name: str) -> str:
     return f"{name} {df.schema[name].dataType.simpleString()}"
 
 
+def batch_column(compute: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Array]], kind: str, *inputs: str) -> Column:
+    """A column of type `kind` that `compute` derives from batches of `inputs`, one value per row and in order.
+
+    The rest of each row waits in the JVM, so whole rows can be filtered on the result without a join.
+    """
+
+    @F.arrow_udf(kind)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return compute(map(pa.RecordBatch.from_struct_array, batches))
+
+    return computed(F.struct(*inputs))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write one step's result to the shared checkpoint folder.
 
