@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.corpus import broadcast_if_small, row_key, stored
+from ratecast.llm.corpus import stored
 from ratecast.llm.toxicity_features import FEATURES, Lexicon, learn_lexicon, with_features
 
 _ROWS_PER_TASK = 25_000
@@ -49,18 +49,16 @@ class ToxicityModel:
         return self._score(docs, F.col("doc_id")).toDF("doc_id", "score")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows of `docs` that score below `threshold`, with all their columns."""
-        toxic = self._score(docs, row_key()).where(F.col("score") >= threshold)
-        toxic = broadcast_if_small(stored(toxic.select("key"), "toxic"))
-        return docs.join(toxic, row_key() == toxic["key"], "left_anti")
+        """The rows of `docs` that score below `threshold`, with all their columns, in one scan and no shuffle."""
+        return self._score(docs, F.struct("*")).where(F.col("score") < threshold).select("carried.*")
 
-    def _score(self, docs: DataFrame, key: Column) -> DataFrame:
+    def _score(self, docs: DataFrame, carried: Column) -> DataFrame:
         if self.trees is None:
-            return docs.select(key.alias("key"), F.lit(self.toxic_share).alias("score"))
-        features = _vectors(docs.select(key.alias("key"), "text", F.lit(-1).alias("fold")), self.lexicon)
+            return docs.select(carried.alias("carried"), F.lit(self.toxic_share).alias("score"))
+        features = _vectors(docs.select(carried.alias("carried"), "text", F.lit(-1).alias("fold")), self.lexicon)
         calibrated = self.calibration.transform(_with_raw_score(features, self.trees))
         # The curve is flat in places; a trace of the raw score still ranks the texts there.
-        return calibrated.select("key", ((999 * F.col("score") + F.col("raw_score")) / 1000).alias("score"))
+        return calibrated.select("carried", ((999 * F.col("score") + F.col("raw_score")) / 1000).alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
+from ratecast.llm.corpus import batch_column
 
 # Common English insults. They stand in where labels are too few to learn a lexicon from.
 INSULTS = (
@@ -75,8 +76,9 @@ def learn_lexicon(examples: DataFrame, folds: int, toxic_share: float, max_terms
 
 def with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace `text` by the columns in `FEATURES`. `fold` picks the row of lexicon weights; -1 is the last."""
-    schema = rows.drop("text").withColumns({name: F.lit(None).cast("double") for name in FEATURES}).schema
-    return rows.mapInArrow(partial(_feature_batches, lexicon), schema)
+    fields = ", ".join(f"{name} double" for name in FEATURES)
+    features = batch_column(partial(_feature_batches, lexicon), f"struct<{fields}>", "text", "fold")
+    return rows.select(*rows.drop("text").columns, F.inline(F.array(features)))
 
 
 def _weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
@@ -146,7 +148,7 @@ def _is_listed(vocabulary: _Vocabulary, listed: list[str]) -> np.ndarray:
     return np.isin(vocabulary.terms[:, 0], hashes)[vocabulary.numbers]
 
 
-def _feature_batches(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_batches(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     for chunk in tokens.chunks(batches):
         data, offsets = tokens.concatenate(chunk["text"])
         words, disguised = _plain_words(data, offsets)
@@ -159,8 +161,7 @@ def _feature_batches(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Ite
         }
         for name, places in marks.items():
             features[name] = np.diff(np.searchsorted(places, offsets)) / np.diff(offsets)
-        others = {name: chunk[name] for name in chunk.schema.names if name != "text"}
-        yield pa.record_batch(others | {name: features[name].astype(np.float64) for name in FEATURES})
+        yield pa.StructArray.from_arrays([features[name].astype(np.float64) for name in FEATURES], FEATURES)
 
 
 def _word_features(words: tokens.Words, folds: np.ndarray, lexicon: Lexicon) -> dict[str, np.ndarray]:

@@ -25,7 +25,7 @@ def test_held_out_documents_of_the_sample_corpus(spark, small, sample):
     assert outcomes.count((1, 1)) > outcomes.count((1, 0))
 
 
-def test_an_unknown_insult_is_learned_by_its_stem_and_seen_through_disguise(documents, frame, no_broadcasts):
+def test_an_unknown_insult_is_learned_by_its_stem_and_seen_through_disguise(documents, frame, no_broadcasts, capsys):
     chance = random.Random(6)
     rude = {n: " ".join(f"blork{ending}" for ending in words(n, 2)) if n % 4 == 0 else "" for n in range(400)}
     docs = documents({n: f"{prose(n, chance.randint(5, 60))} {insults}" for n, insults in rude.items()})
@@ -37,7 +37,10 @@ def test_an_unknown_insult_is_learned_by_its_stem_and_seen_through_disguise(docu
     unseen = documents(toxic + clean)
     assert sorted(score >= 0.5 for _, score in rows_of(model.score(unseen))) == [False] * len(clean) + [True] * 2
     kept = model.drop_toxic(unseen)
-    assert rows_of(kept) == rows_of(documents(clean))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert kept.dtypes == unseen.dtypes and rows_of(kept) == rows_of(documents(clean))
 
 
 def test_features_of_a_hand_worked_text(frame):
