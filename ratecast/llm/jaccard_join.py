@@ -21,6 +21,7 @@ from ratecast.llm import neighbourhoods
 from ratecast.llm.components import connected_components
 from ratecast.llm.corpus import broadcast_if_small, stored
 from ratecast.llm.shingles import isolated_documents, shingle_sets
+from ratecast.operators.joins import lookup_join
 
 # Shuffling one signature costs about as much as visiting this many list entries inside a task.
 _SIGNATURE_COST = 200
@@ -67,16 +68,33 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     return links, membership.select("doc_id", "set_id")
 
 
+def link_counts(links: DataFrame, membership: DataFrame) -> DataFrame:
+    """`doc_id, n_links` from the results of `similar_pairs`: how many other documents each one links with.
+
+    Copies are counted through the size of their class, and never paired.
+    """
+    membership = stored(membership, "membership")
+    classes = membership.groupBy("set_id").agg(F.count("*").alias("members"))
+    left, right = F.col("left_id"), F.col("right_id")
+    both_ways = (F.struct(own.alias("own"), other.alias("set_id")) for own, other in [(left, right), (right, left)])
+    partners = lookup_join(links.select(F.inline(F.array(*both_ways))), classes, ["set_id"])
+    reached = classes.union(partners.select("own", "members"))
+    totals = reached.groupBy("set_id").agg((F.sum("members") - 1).alias("n_links"))
+    return lookup_join(membership, totals, ["set_id"]).select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each group, that with the smallest id, with all its columns. Rows without an id stay."""
     groups = similarity_groups(docs, settings)
     losers = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-copies")
-    repeated = stored(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "repeated-ids")
-    losers, repeated = broadcast_if_small(losers), broadcast_if_small(repeated)
-    kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
-    is_repeated = kept["doc_id"] == repeated["doc_id"]
-    once = kept.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, is_repeated, "left_anti").union(once)
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    repeated = stored(repeated.join(losers, "doc_id", "left_anti"), "repeated-ids")
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids)
+        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+    return matched(losers.union(repeated), "left_anti").union(matched(repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def choose_boundary(ranked: DataFrame) -> int:
@@ -98,7 +116,8 @@ def _prepare(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFr
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     isolated = stored(isolated_documents(docs, width, settings.percent), "isolated")
     undecided = stored(docs.select("doc_id").join(isolated, "doc_id", "left_anti"), "undecided")
-    docs = docs.join(broadcast_if_small(undecided), "doc_id", "left_semi")
+    # These texts are read twice, and picking them out may take a shuffle of the whole corpus.
+    docs = stored(docs.join(broadcast_if_small(undecided), "doc_id", "left_semi"), "undecided-texts")
 
     equal_sets = shingle_sets(docs, width).where(F.col("size") > 0).groupBy("fingerprint", "size")
     sets = stored(equal_sets.agg(F.min("doc_id").alias("set_id"), F.first("shingles").alias("shingles")), "sets")

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -10,6 +11,7 @@ from ratecast.llm.jaccard_join import (
     JoinSettings,
     choose_boundary,
     drop_near_duplicates,
+    link_counts,
     similar_pairs,
     similarity_groups,
 )
@@ -52,6 +54,9 @@ def test_pairs_and_membership_give_every_link(documents, families, no_broadcasts
     assert_same_rows(links, [(*pair, similarity) for pair, similarity in expected.items()])
     assert 1.0 not in expected.values() and 0.6 in expected.values()
 
+    degrees = Counter(doc_id for pair in plain.links(families, 2, 60) for doc_id in pair)
+    assert_same_rows(link_counts(links, membership), [(doc_id, degrees[doc_id]) for doc_id in families])
+
 
 def test_the_sample_corpus(spark, small, sample_texts):
     assert_same_rows(queries.jaccard_join(spark, small).select(*GROUPS), plain.similarity_groups(sample_texts, 4, 85))
@@ -67,7 +72,7 @@ def test_the_boundary_follows_the_costs(frame):
 
 def test_one_row_of_each_group_stays(documents):
     text = prose(1, 80)
-    docs = documents([(3, text), (4, None), (5, None), *[(2, text + " end"), (None, text)] * 2])
+    docs = documents([(3, text), (4, None), (5, None), *[(2, text + " end"), (6, text), (None, text)] * 2])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (None,), (2,), (4,), (5,)]
 
