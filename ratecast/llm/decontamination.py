@@ -1,7 +1,7 @@
 """Finding benchmark text in training documents through suffix arrays, and removing the documents that hold it.
 
 Each task cuts its documents into shards and builds a word-level suffix array of each. Every suffix of every benchmark
-item is searched in it, which gives the places and lengths of all verbatim matches. The corpus is never shuffled.
+item is searched in it, which gives the places and lengths of all verbatim matches. The search shuffles no text.
 The benchmark is sent to the tasks in blocks of bounded size, with one pass over the corpus per block.
 
 Words are runs of ASCII letters and digits and of anything outside ASCII, with A to Z in lower case. A null or empty
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
-from ratecast.llm.corpus import broadcast_if_small, declaration, row_key, stored
+from ratecast.llm.corpus import batch_column, broadcast_if_small, declaration, row_key, stored
 from ratecast.llm.suffix_array import SuffixArray, build_suffix_array
 
 
@@ -43,31 +43,43 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
     `matches` lists each run of words that windows of one item cover: its `start` and `end` in words, the `longest`
     verbatim match that begins in it, and the `item_id`. `n_hit` counts the words in any run.
     """
-    by_document = _search(docs, benchmark, settings).groupBy("key", "n_words")
+    by_document = _search(docs, _blocks(benchmark, settings), settings).groupBy("key", "n_words")
     found = by_document.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches")))).alias("matches"))
     return found.select("key.doc_id", "n_words", _words_covered(F.col("matches")).alias("n_hit"), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """The rows of `docs` without any match, with all their columns. Repeated clean rows all stay."""
-    affected = broadcast_if_small(_search(docs, benchmark, settings).where(F.size("matches") > 0).select("key"))
-    return docs.join(affected, row_key() == affected["key"], "left_anti")
+    """The rows of `docs` without any match, with all their columns. Repeated clean rows all stay.
 
+    A benchmark of one block is applied during the scan. Further blocks name their documents for a join.
+    """
+    first, *further = _blocks(benchmark, settings)
+    if further:
+        affected = broadcast_if_small(_search(docs, further, settings).where(F.size("matches") > 0).select("key"))
+        docs = docs.join(affected, row_key() == affected["key"], "left_anti")
+    return docs.where(F.size(_found_in_text(first, settings).matches) == 0)
 
-def _search(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) -> DataFrame:
-    """`key, n_words, matches`, with one row per document and benchmark block."""
-    texts = docs.select(row_key().alias("key"), "text")
+
+def _blocks(benchmark: DataFrame, settings: SearchSettings) -> list[DataFrame]:
+    """The distinct items, dealt into at least one block of about `block_bytes`."""
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
     # An item weighs its text and eight bytes for its id.
     total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(total / settings.block_bytes)
-    match = f"start long, end long, longest long, {declaration(items, 'item_id')}"
-    schema = f"{declaration(texts, 'key')}, n_words long, matches array<struct<{match}>>"
-    results = []
-    for block in range(blocks):
-        some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        results.append(stored(texts.mapInArrow(partial(_search_shards, some_items, settings), schema), "matches"))
-    return reduce(DataFrame.union, results)
+    count = math.ceil(total / settings.block_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block) for block in range(count)]
+
+
+def _search(docs: DataFrame, blocks: list[DataFrame], settings: SearchSettings) -> DataFrame:
+    """`key, n_words, matches`, with one row per document and benchmark block."""
+    searches = (docs.select(row_key().alias("key"), _found_in_text(block, settings).alias("found")) for block in blocks)
+    return reduce(DataFrame.union, (stored(search.select("key", "found.*"), "matches") for search in searches))
+
+
+def _found_in_text(block: DataFrame, settings: SearchSettings) -> Column:
+    """A struct of a text's `n_words` and its `matches` with one benchmark block."""
+    match = f"start long, end long, longest long, {declaration(block, 'item_id')}"
+    search = partial(_search_shards, block.toArrow(), settings)
+    return batch_column(search, f"struct<n_words long, matches array<struct<{match}>>>", "text")
 
 
 def _words_covered(matches: Column) -> Column:
@@ -81,9 +93,7 @@ def _words_covered(matches: Column) -> Column:
     return F.aggregate(matches, F.struct(zero.alias("total"), zero.alias("reach")), add).total
 
 
-def _search_shards(
-    items: pa.Table, settings: SearchSettings, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search_shards(items: pa.Table, settings: SearchSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     item_ids = items["item_id"].combine_chunks()
     item_words = tokens.lower_words(items["text"].combine_chunks(), tokens.ALPHANUMERIC)
     item_strings = item_words.strings()
@@ -98,7 +108,7 @@ def _search_shards(
             [start - first_word, end - first_word, longest, item_ids.take(item)], ["start", "end", "longest", "item_id"]
         )
         matches = tokens.list_array(runs, np.searchsorted(start, index.bounds))
-        yield pa.record_batch({"key": shard["key"], "n_words": np.diff(words.bounds), "matches": matches})
+        yield pa.StructArray.from_arrays([np.diff(words.bounds), matches], ["n_words", "matches"])
 
 
 def _match_suffixes(index: SuffixArray, words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:

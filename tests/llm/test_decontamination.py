@@ -49,6 +49,22 @@ def test_rows_are_judged_by_their_own_text_whatever_their_ids(documents, frame,
     assert rows_of(kept, "doc_id", "text") == [(None, clean), (1, clean), (2, clean), (2, clean), (3, None)]
 
 
+def test_dropping_is_one_pass_that_keeps_columns_of_any_name_and_type(documents, frame, no_broadcasts, capsys):
+    docs = documents({1: " ".join(ITEM), 2: prose(1, 30)}).withColumn("a.b", F.create_map(F.lit("id"), "doc_id"))
+    kept = drop_contaminated(docs, frame([(1, " ".join(ITEM))], BENCHMARK))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert kept.dtypes == docs.dtypes and rows_of(kept) == rows_of(docs.where("doc_id = 2"))
+
+
+def test_dropping_uses_every_block_of_the_benchmark(documents, frame, no_broadcasts):
+    docs = documents({n: f"see {prose(n, 12)}" for n in range(16)})
+    benchmark = frame([(n, prose(n, 12)) for n in range(12)], BENCHMARK)
+    kept = drop_contaminated(docs, benchmark, SearchSettings(block_bytes=500))
+    assert rows_of(kept) == rows_of(docs.where("doc_id >= 12"))
+
+
 def test_empty_tables(documents, frame):
     assert benchmark_matches(documents([]), frame([(1, "a")], BENCHMARK)).count() == 0
     assert rows_of(benchmark_matches(documents([(1, "a b")] * 2), frame([], BENCHMARK))) == [(1, 2, 0, [])]
