@@ -127,15 +127,17 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """`key, kind, role, start, end, scope` of every qualifying match.
+    """`key, kind, role, start, end, scope` of every qualifying match in the texts that can have a finding.
 
+    Every link needs a secret, so the other weak parts are sought only beside a secret or a base finding.
     Spark's expressions give matches without their places. Splitting on the same pattern gives the text between
     them, and a running total of both lengths gives the offsets.
     """
     names = [f"matches_{number}" for number in range(len(PATTERNS))]
     searches = {name: F.regexp_extract_all("text", F.lit(pattern.regex), 0) for name, pattern in zip(names, PATTERNS)}
-    searched = with_computed_once(docs.select("doc_id", "text"), searches)
-    suspect = searched.where(sum(F.size(name) for name in names[:-1]) > 0)
+    decisive = [name for name, part in zip(names, PATTERNS) if part.role == "secret" or part.kind in BASE_KINDS]
+    searched = with_computed_once(docs.select("doc_id", "text"), {name: searches.pop(name) for name in decisive})
+    suspect = with_computed_once(searched.where(sum(F.size(name) for name in decisive) > 0), searches)
     measured = F.concat(*(_measure(number, F.col(name)) for number, name in enumerate(names)))
     matches = suspect.select(row_key().alias("key"), measured.alias("found")).dropDuplicates(["key"])
 
