@@ -9,11 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ratecast.llm.tokens import run_starts
+from ratecast.llm.tokens import ranges, run_starts, window_hashes
 
 # Past the ends of a chain, this many equal words justify skipping a few unequal ones.
-_RESUME_WORDS = 3
-_SKIPS = sorted(np.ndindex(4, 4), key=lambda skip: (max(skip), skip[0] != skip[1]))[1:]
+RESUME_WORDS = 3
+MAX_SKIP = 3
+_SKIPS = sorted(np.ndindex(MAX_SKIP + 1, MAX_SKIP + 1), key=lambda skip: (max(skip), skip[0] != skip[1]))[1:]
+_SEGMENTS_AT_ONCE = 4096
 
 
 class Alignment(NamedTuple):
@@ -60,6 +62,45 @@ def merge_seeds(xs: np.ndarray, ys: np.ndarray, length: int, spacing: int) -> np
     return np.column_stack([xs[firsts], ys[firsts], np.maximum.reduceat(xs, firsts) - xs[firsts] + length])
 
 
+def equal_runs(words: np.ndarray, source: np.ndarray, length: int) -> np.ndarray:
+    """Every longest run of at least `length` equal words in two texts of 32-bit words, as segments.
+
+    Equal k-mers are paired only if the words before them differ, so a repetitive text is not matched word by word.
+    """
+    both, low_bits = np.concatenate([words, source]).astype(np.uint64), np.uint64(0xFFFFFFFF)
+    before = np.roll(both, 1)
+    before[:1], before[len(words) : len(words) + 1] = 0, 1
+    kmers = window_hashes(both, length).view(np.uint64)
+    keys = kmers & ~low_bits | before[: len(kmers)]
+    order = np.argsort(keys[len(words) :])
+    own, held = keys[: max(len(words) - length + 1, 0)], keys[len(words) :][order]
+    lows, highs = held.searchsorted(own & ~low_bits), held.searchsorted(own | low_bits, "right")
+    xs = np.flatnonzero(lows < highs)
+    firsts = np.append(lows[xs], held.searchsorted(own[xs], "right"))
+    counts = np.append(held.searchsorted(own[xs]), highs[xs]) - firsts
+    segments = []
+    for x, y in zip(np.append(xs, xs).repeat(counts).tolist(), order[ranges(firsts, counts)].tolist()):
+        if (equal := _equal_words(words[x:], source[y:])) >= length:
+            segments.append((x, y, equal))
+    return np.array(segments, np.int64).reshape(-1, 3)
+
+
+def continued(segments: np.ndarray, words: np.ndarray, source: np.ndarray, max_gap_edits: int) -> np.ndarray:
+    """The segments beyond an end of which both texts have enough words in common for an alignment to resume."""
+    edits = max(max_gap_edits, MAX_SKIP)
+    near = edits + RESUME_WORDS
+    steps, kept = np.arange(near + edits), []
+    own, other = np.append(words, -1 - steps), np.append(source, (1 << 32) + steps)
+    for first in range(0, len(segments) or 1, _SEGMENTS_AT_ONCE):
+        some = segments[first : first + _SEGMENTS_AT_ONCE]
+        starts = some[:, :2].T[:, None, :, None]
+        xs, ys = np.concatenate([starts - 1 - steps, starts + some[:, 2:] + steps], axis=1)
+        equal = own[xs][..., None] == other[ys][..., None, :]
+        common = np.minimum(equal[..., :near, :].any(axis=3).sum(axis=2), equal[..., :near].any(axis=2).sum(axis=2))
+        kept.append(some[common.max(axis=0) >= RESUME_WORDS])
+    return np.concatenate(kept)
+
+
 def chains(segments: np.ndarray, overlap: int, gap_cost: float, max_gap: int) -> Iterator[list[list[int]]]:
     """Divide the segments into chains that ascend in both texts, the best chain first.
 
@@ -146,17 +187,23 @@ def _extend(core: Alignment, words: np.ndarray, source: np.ndarray) -> Alignment
     )
 
 
+def _equal_words(words: np.ndarray, source: np.ndarray) -> int:
+    """How many leading words are equal."""
+    room = min(len(words), len(source))
+    first = (words[:room] != source[:room]).tobytes().find(1)
+    return room if first < 0 else first
+
+
 def _reach(words: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
     """How many leading words of each side align, and with how many edits."""
     x = y = edits = 0
     while True:
-        room = min(len(words) - x, len(source) - y)
-        equal = int(np.argmax(np.append(words[x : x + room] != source[y : y + room], True)))
+        equal = _equal_words(words[x:], source[y:])
         x, y = x + equal, y + equal
         ahead, source_ahead = words[x : x + 8].tolist(), source[y : y + 8].tolist()
         for skip, source_skip in _SKIPS:
-            resumed = ahead[skip : skip + _RESUME_WORDS]
-            if len(resumed) == _RESUME_WORDS and resumed == source_ahead[source_skip : source_skip + _RESUME_WORDS]:
+            resumed = ahead[skip : skip + RESUME_WORDS]
+            if len(resumed) == RESUME_WORDS and resumed == source_ahead[source_skip : source_skip + RESUME_WORDS]:
                 x, y, edits = x + skip, y + source_skip, edits + max(skip, source_skip)
                 break
         else:

@@ -7,6 +7,9 @@
 4. A passage whose seeds were first seen in several other documents has no single chain. So the stretches of shared
    seeds that are still standing are compared window by window. After that, no `min_words` consecutive words are
    left whole in two documents.
+5. Edited passages that are still standing are sought from all k-mers, and in all earlier documents (see `junctions`).
+   A single shared k-mer is enough to be aligned. The first holder of a junction is tried first, which settles large
+   groups of near copies; what is open after that meets every other holder.
 
 The document with the smallest id keeps a passage, and repeats within one document stay. Words are runs of anything
 but ASCII white space, with A to Z in lower case. Null and empty texts have no passages, and texts of any length are
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm import chaining, tokens
+from ratecast.llm import chaining, junctions, tokens
 from ratecast.llm.corpus import broadcast_if_small, stored
 
 _WORD_BYTES = 4
@@ -34,8 +37,8 @@ _PASSAGES = "doc_id long, start long, end long, source_id long, source_start lon
 class DedupSettings:
     """A passage has at least `min_words` words, of which the share `min_identity` needs no edit.
 
-    One in every `seed_window` k-mers of `seed_words` words is a seed. A chain pays `gap_cost` per skipped word, and
-    bridges at most `max_gap` words and `max_gap_edits` edits at once.
+    Seeds are k-mers of `seed_words` words: one in every `seed_window` at first, and then all. A chain pays `gap_cost`
+    per skipped word, and bridges at most `max_gap` words and `max_gap_edits` edits at once.
     """
 
     min_words: int = 50
@@ -55,8 +58,11 @@ def repeated_passages(docs: DataFrame, settings: DedupSettings = DedupSettings()
     """`doc_id, start, end, source_id, source_start, source_end, identity`: word ranges that an earlier document has."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     shared = stored(_with_first_occurrence(texts.mapInArrow(partial(_minimizers, settings), _SEEDS)), "shared-seeds")
-    aligned = stored(_align_chains(stored(_chains(shared, settings), "chains"), texts, settings), "passages")
-    return aligned.union(stored(_verbatim_rest(texts, shared, aligned, settings), "verbatim-passages"))
+    encoded = texts.mapInArrow(_encode, "doc_id long, all_words binary")
+    encoded = stored(encoded.groupBy("doc_id").agg(F.max("all_words").alias("all_words")), "words")
+    aligned = _align(_chains(shared, settings), encoded, settings)
+    found = aligned.union(stored(_verbatim_rest(texts, shared, aligned, settings), "verbatim-passages"))
+    return _with_edited_rest(found, encoded, settings)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -127,25 +133,53 @@ def _chains(shared: DataFrame, settings: DedupSettings) -> DataFrame:
 
     start = F.struct(F.lit(settings.seed_words).alias("length"), F.lit(None).cast("int").alias("last"))
     wide = pairs.where(F.aggregate(F.sort_array("xs"), start, step).length >= least)
-    return wide.mapInArrow(chain_pairs, "doc_id long, source_id long, segments array<long>")
+    chains = wide.mapInArrow(chain_pairs, "doc_id long, source_id long, segments array<long>")
+    for side, prefix in enumerate(("", "source_")):
+        end = F.element_at("segments", side - 3) + F.element_at("segments", -1)
+        chains = chains.withColumns({f"{prefix}start": F.col("segments")[side], f"{prefix}end": end})
+    return chains
+
+
+def _align(pairs: DataFrame, encoded: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Fetch the words around each pair of ranges, and align them: along `segments` if given, else along all chains."""
+    pairs = stored(pairs, "pairs")
+    involved = stored(pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct(), "involved")
+    needed = encoded.join(broadcast_if_small(involved), "doc_id", "left_semi")
+
+    def fetch(rows: DataFrame, owner: str, prefix: str) -> DataFrame:
+        first = F.greatest(F.col(f"{prefix}start") - settings.max_gap, F.lit(0))
+        end = F.col(f"{prefix}end") + settings.max_gap
+        words = F.substring("all_words", _WORD_BYTES * first.cast("int") + 1, _WORD_BYTES * (end - first).cast("int"))
+        joined = rows.join(needed.withColumnRenamed("doc_id", owner), owner)
+        fetched = joined.withColumns({f"{prefix}first": first, f"{prefix}words": words})
+        return fetched.drop("all_words", f"{prefix}start", f"{prefix}end")
 
+    both = fetch(fetch(pairs, "source_id", "source_"), "doc_id", "")
+    return stored(both.mapInArrow(partial(_align_batches, settings), _PASSAGES), "passages")
 
-def _align_chains(chains: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFrame:
-    """Fetch the words around each chain from both documents, and align them."""
-    involved = stored(chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct(), "involved")
-    needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
-    encoded = needed.mapInArrow(_encode, "doc_id long, all_words binary")
-    encoded = stored(encoded.groupBy("doc_id").agg(F.max("all_words").alias("all_words")), "words")
 
-    def fetch(rows: DataFrame, side: int, owner: str, prefix: str) -> DataFrame:
-        first = F.greatest(F.col("segments")[side] - settings.max_gap, F.lit(0))
-        end = F.element_at("segments", side - 3) + F.element_at("segments", -1) + settings.max_gap
-        words = F.substring("all_words", _WORD_BYTES * first.cast("int") + 1, _WORD_BYTES * (end - first).cast("int"))
-        joined = rows.join(encoded.withColumnRenamed("doc_id", owner), owner)
-        return joined.withColumns({f"{prefix}first": first, f"{prefix}words": words}).drop("all_words")
+def _with_edited_rest(found: DataFrame, encoded: DataFrame, settings: DedupSettings) -> DataFrame:
+    """`found`, and the edited passages that it does not cover."""
+
+    def cuts_of(passages: DataFrame) -> DataFrame:
+        return stored(passages.groupBy("doc_id").agg(_cuts()), "cuts")
 
-    both = fetch(fetch(chains, 1, "source_id", "source_"), 0, "doc_id", "")
-    return both.mapInArrow(partial(_align_batches, settings), _PASSAGES)
+    def standing(rows: DataFrame, cuts: DataFrame, start: str, end: str) -> DataFrame:
+        inside = F.exists("cuts", lambda cut: (cut.start <= F.col(start)) & (F.col(end) <= cut.end))
+        joined = rows.join(broadcast_if_small(cuts, F.size("cuts")), "doc_id", "left")
+        return joined.where(~F.coalesce(inside, F.lit(False))).drop("cuts")
+
+    def further(asking: DataFrame, holders: DataFrame, cuts: DataFrame) -> DataFrame:
+        pairs = junctions.meetings(asking, holders, settings.max_gap_edits)
+        return standing(_align(pairs, encoded, settings), cuts, "start", "end").distinct()
+
+    cuts = cuts_of(found)
+    held = junctions.find_junctions(encoded, cuts, settings.seed_words, settings.max_gap, settings.min_words)
+    asking, firsts = held.where("is_open"), stored(junctions.first_holders(held), "first-holders")
+    found = stored(found.union(further(asking, held.join(firsts, firsts.columns, "left_semi"), cuts)), "passages")
+    cuts = cuts_of(found)
+    rest = further(standing(asking, cuts, "low", "high"), held.join(firsts, firsts.columns, "left_anti"), cuts)
+    return found.union(stored(rest, "edited-passages"))
 
 
 def _verbatim_rest(texts: DataFrame, shared: DataFrame, aligned: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -203,10 +237,15 @@ def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -
         for row in chunk.to_pylist():
             words, source = np.frombuffer(row["words"], np.uint32), np.frombuffer(row["source_words"], np.uint32)
             first, source_first = row["first"], row["source_first"]
-            chain = np.reshape(row["segments"], (-1, 3)) - [first, source_first, 0]
-            # Only an id that was reused for another text can leave a chain without its words.
-            if (chain[-1, :2] + chain[-1, 2] > [len(words), len(source)]).any():
-                continue
+            if "segments" in row:
+                chains = [np.reshape(row["segments"], (-1, 3)) - [first, source_first, 0]]
+                # Only an id that was reused for another text can leave a chain without its words.
+                if (chains[0][-1, :2] + chains[0][-1, 2] > [len(words), len(source)]).any():
+                    continue
+            else:
+                runs = chaining.equal_runs(words, source, settings.seed_words)
+                runs = chaining.continued(runs, words, source, settings.max_gap_edits)
+                chains = chaining.chains(runs, settings.seed_words - 1, settings.gap_cost, settings.max_gap)
             passages += (
                 {
                     "doc_id": row["doc_id"],
@@ -217,7 +256,8 @@ def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -
                     "source_end": source_first + found.source_end,
                     "identity": found.identity(),
                 }
-                for found in chaining.align(words, source, chain, settings.max_gap_edits)
+                for chain in chains
+                for found in chaining.align(words, source, np.array(chain), settings.max_gap_edits)
                 if found.end - found.start >= settings.min_words and found.identity() >= settings.min_identity
             )
         if passages:
@@ -246,17 +286,10 @@ def _open_stretches(settings: DedupSettings, batches: Iterable[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "stretches": pa.list_(stretch)}))
 
 
-def _word_ranges(ranges: pa.ListArray, bounds: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ranges of words as ranges of the chunk's words, ending at least `margin` before the text does."""
-    rows, flat = ranges.value_parent_indices().to_numpy(), ranges.flatten()
-    limit = np.maximum(bounds[rows + 1] - margin, bounds[rows])
-    return tuple(np.minimum(bounds[rows] + flat.field(name).to_numpy(), limit) for name in ("start", "end"))
-
-
 def _whole_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in tokens.chunks(batches):
         words = tokens.lower_words(chunk["text"])
-        starts, ends = _word_ranges(chunk["stretches"], words.bounds, width - 1)
+        starts, ends = tokens.word_ranges(chunk["stretches"], words.bounds, width - 1)
         hashes = tokens.window_hashes(words.hashes(), width)
         yield _seed_batch(chunk, words, hashes, tokens.ranges(starts, ends - starts))
 
@@ -266,7 +299,7 @@ def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in tokens.chunks(batches):
         data, offsets = tokens.concatenate(chunk["text"])
         words = tokens.find_words(data, offsets)
-        gone = tokens.covered(*_word_ranges(chunk["cuts"], words.bounds), len(words.starts))
+        gone = tokens.covered(*tokens.word_ranges(chunk["cuts"], words.bounds), len(words.starts))
         removed = np.diff(tokens.offsets_of(gone)[words.bounds])
         texts = chunk["text"].cast(pa.large_binary()).to_pylist()
         for row in np.flatnonzero(removed):

@@ -144,6 +144,13 @@ def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(changes) > 0
 
 
+def word_ranges(ranges: pa.ListArray, bounds: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's ranges of words as ranges of the chunk's words, ending at least `margin` before the text does."""
+    rows, flat = ranges.value_parent_indices().to_numpy(), ranges.flatten()
+    limit = np.maximum(bounds[rows + 1] - margin, bounds[rows])
+    return tuple(np.minimum(bounds[rows] + flat.field(name).to_numpy(), limit) for name in ("start", "end"))
+
+
 def list_array(values, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow list per segment between `bounds`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -13,6 +13,11 @@ def around(seed, passage: list[str]) -> str:
     return " ".join(words(f"before {seed}", 30) + passage + words(f"after {seed}", 30))
 
 
+def changed(passage: list[str], step: int, mark: str = "changed") -> list[str]:
+    """Every `step`th word replaced. These corrupted copies are made up for the tests."""
+    return [mark if place % step == step // 2 else word for place, word in enumerate(passage)]
+
+
 def assert_sound_and_complete(texts: dict, passages: list[tuple], width: int = 50) -> None:
     """Every passage is as close to an earlier text as it claims, and every repeated window is inside passages."""
     split, cut = {n: plain.lower_words(text) for n, text in texts.items()}, {n: set() for n in texts}
@@ -52,6 +57,12 @@ def test_a_passage_whose_parts_all_came_earlier_is_found(documents):
     assert rows_of(repeated_passages(documents(texts))) == [(11, 30, 150, 10, 30, 150, 1.0)]
 
 
+def test_an_edited_passage_whose_parts_all_came_earlier_is_found(documents, no_broadcasts):
+    parts = {n: around(n, PASSAGE[start : start + 40]) for n, start in enumerate(range(0, 100, 20))}
+    texts = parts | {10: around(10, PASSAGE), 11: around(11, changed(PASSAGE, 40))}
+    assert rows_of(repeated_passages(documents(texts))) == [(11, 30, 150, 10, 30, 150, 0.975)]
+
+
 def test_odd_rows_are_cut_alike_or_left_alone(documents):
     shared = " ".join(PASSAGE[:30])
     rows = [*enumerate(ODD_TEXTS * 2), (50, shared), *[(51, f"  é\n{shared.upper()}\t\nend ")] * 2, (None, shared)]
