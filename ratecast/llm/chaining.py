@@ -14,7 +14,8 @@ from ratecast.llm.tokens import ranges, run_starts, window_hashes
 # Past the ends of a chain, this many equal words justify skipping a few unequal ones.
 RESUME_WORDS = 3
 MAX_SKIP = 3
-_SKIPS = sorted(np.ndindex(MAX_SKIP + 1, MAX_SKIP + 1), key=lambda skip: (max(skip), skip[0] != skip[1]))[1:]
+# An equal word scores 1 and an edit -1. An extension gives up this far below its best score.
+_MAX_DROP = 6
 _SEGMENTS_AT_ONCE = 4096
 
 
@@ -62,6 +63,13 @@ def merge_seeds(xs: np.ndarray, ys: np.ndarray, length: int, spacing: int) -> np
     return np.column_stack([xs[firsts], ys[firsts], np.maximum.reduceat(xs, firsts) - xs[firsts] + length])
 
 
+def common_words(words: np.ndarray, source: np.ndarray) -> int:
+    """How many words of a text have a partner of their own in the source. No alignment has more equal words."""
+    own, other = np.sort(words), np.sort(source)
+    seen = np.arange(len(own)) - own.searchsorted(own)
+    return int(np.count_nonzero(seen < other.searchsorted(own, "right") - other.searchsorted(own)))
+
+
 def equal_runs(words: np.ndarray, source: np.ndarray, length: int) -> np.ndarray:
     """Every longest run of at least `length` equal words in two texts of 32-bit words, as segments.
 
@@ -138,7 +146,9 @@ def chains(segments: np.ndarray, overlap: int, gap_cost: float, max_gap: int) ->
             yield chain[::-1]
 
 
-def align(words: np.ndarray, source: np.ndarray, chain: np.ndarray, max_gap_edits: int) -> Iterator[Alignment]:
+def align(
+    words: np.ndarray, source: np.ndarray, chain: np.ndarray, max_gap_edits: int, min_identity: float
+) -> Iterator[Alignment]:
     """Align two texts along a chain. A gap of over `max_gap_edits` edits ends one alignment and begins another."""
     current = None
     for x, y, length in chain.tolist():
@@ -149,12 +159,12 @@ def align(words: np.ndarray, source: np.ndarray, chain: np.ndarray, max_gap_edit
             if edits <= max_gap_edits:
                 current = current._replace(edits=current.edits + edits)
             else:
-                yield _extend(current, words, source)
+                yield _extend(current, words, source, min_identity)
                 current = None
         current = current or Alignment(x, x, y, y, 0)
         unequal = int(np.count_nonzero(words[x : x + length] != source[y : y + length]))
         current = current._replace(end=x + length, source_end=y + length, edits=current.edits + unequal)
-    yield _extend(current, words, source)
+    yield _extend(current, words, source, min_identity)
 
 
 def edit_distance(left: list[int], right: list[int]) -> int:
@@ -174,17 +184,23 @@ def edit_distance(left: list[int], right: list[int]) -> int:
     return len(right) + rising.bit_count() - falling.bit_count()
 
 
-def _extend(core: Alignment, words: np.ndarray, source: np.ndarray) -> Alignment:
-    """Grow an alignment at both ends, for as long as the texts go on alike."""
-    back, source_back, edits_back = _reach(words[: core.start][::-1], source[: core.source_start][::-1])
-    ahead, source_ahead, edits_ahead = _reach(words[core.end :], source[core.source_end :])
-    return Alignment(
-        core.start - back,
-        core.end + ahead,
-        core.source_start - source_back,
-        core.source_end + source_ahead,
-        core.edits + edits_back + edits_ahead,
+def _extend(core: Alignment, words: np.ndarray, source: np.ndarray, min_identity: float) -> Alignment:
+    """Grow an alignment at both ends, for as long as the texts go on alike and it keeps `min_identity`."""
+    backwards = _reach(words[: core.start][::-1], source[: core.source_start][::-1])
+    forwards = _reach(words[core.end :], source[core.source_end :])
+    grown = (
+        Alignment(
+            core.start - back,
+            core.end + ahead,
+            core.source_start - source_back,
+            core.source_end + source_ahead,
+            core.edits + edits_back + edits_ahead,
+        )
+        for back, source_back, edits_back in backwards
+        for ahead, source_ahead, edits_ahead in forwards
     )
+    close = (found for found in grown if found.identity() >= min_identity)
+    return max(close, key=lambda found: (found.end - found.start, -found.edits), default=core)
 
 
 def _equal_words(words: np.ndarray, source: np.ndarray) -> int:
@@ -194,17 +210,26 @@ def _equal_words(words: np.ndarray, source: np.ndarray) -> int:
     return room if first < 0 else first
 
 
-def _reach(words: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
-    """How many leading words of each side align, and with how many edits."""
-    x = y = edits = 0
-    while True:
-        equal = _equal_words(words[x:], source[y:])
-        x, y = x + equal, y + equal
-        ahead, source_ahead = words[x : x + 8].tolist(), source[y : y + 8].tolist()
-        for skip, source_skip in _SKIPS:
-            resumed = ahead[skip : skip + RESUME_WORDS]
-            if len(resumed) == RESUME_WORDS and resumed == source_ahead[source_skip : source_skip + RESUME_WORDS]:
-                x, y, edits = x + skip, y + source_skip, edits + max(skip, source_skip)
-                break
-        else:
-            return x, y, edits
+def _reach(words: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int]]:
+    """The places at which an alignment of the leading words can end: the words of each side, and the edits.
+
+    Each further edit is tried on all diagonals, until the score has dropped too far (Zhang and others, 2000).
+    """
+    own, other = memoryview(words), memoryview(source)
+    stops, front, top, edits = [(0, 0, 0)], {0: 0}, 0, 0
+    while front:
+        following: dict[int, int] = {}
+        for shift, start in front.items():
+            x, room = start, min(len(own), len(other) - shift)
+            while x < room and own[x] == other[x + shift]:
+                x += 1
+            score = x + max(shift, 0) - 2 * edits
+            if x > start and score > top or x >= start + RESUME_WORDS and score == top:
+                stops.append((x, x + shift, edits))
+                top = score
+            if x < room and score > top - _MAX_DROP:
+                for turn, reached in (shift, x + 1), (shift - 1, x + 1), (shift + 1, x):
+                    if following.get(turn, -1) < reached:
+                        following[turn] = reached
+        front, edits = following, edits + 1
+    return stops

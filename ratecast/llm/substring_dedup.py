@@ -231,6 +231,20 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "all_words": [part.tobytes() for part in parts]})
 
 
+def _passages(
+    words: np.ndarray, source: np.ndarray, chains: Iterable, settings: DedupSettings
+) -> Iterator[chaining.Alignment]:
+    """Align each chain that has an uncut k-mer in reach. Repetitive texts have thousands of chains over one passage."""
+    standing, reach = np.ones(len(words), np.bool_), settings.min_words
+    for chain in map(np.array, chains):
+        if standing[max(chain[0, 0] - reach, 0) : chain[-1, 0] + chain[-1, 2] + reach].any():
+            for found in chaining.align(words, source, chain, settings.max_gap_edits, settings.min_identity):
+                if found.end - found.start >= settings.min_words and found.identity() >= settings.min_identity:
+                    standing[max(found.start - settings.seed_words + 1, 0) : found.end] = False
+                    standing[len(words) - settings.seed_words + 1 :] = False
+                    yield found
+
+
 def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in tokens.chunks(batches, "words"):
         passages = []
@@ -242,6 +256,8 @@ def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -
                 # Only an id that was reused for another text can leave a chain without its words.
                 if (chains[0][-1, :2] + chains[0][-1, 2] > [len(words), len(source)]).any():
                     continue
+            elif chaining.common_words(words, source) < int(settings.min_identity * settings.min_words):
+                continue
             else:
                 runs = chaining.equal_runs(words, source, settings.seed_words)
                 runs = chaining.continued(runs, words, source, settings.max_gap_edits)
@@ -256,9 +272,7 @@ def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -
                     "source_end": source_first + found.source_end,
                     "identity": found.identity(),
                 }
-                for chain in chains
-                for found in chaining.align(words, source, np.array(chain), settings.max_gap_edits)
-                if found.end - found.start >= settings.min_words and found.identity() >= settings.min_identity
+                for found in _passages(words, source, chains, settings)
             )
         if passages:
             yield pa.RecordBatch.from_pylist(passages)

@@ -63,6 +63,16 @@ def test_an_edited_passage_whose_parts_all_came_earlier_is_found(documents, no_b
     assert rows_of(repeated_passages(documents(texts))) == [(11, 30, 150, 10, 30, 150, 0.975)]
 
 
+def test_short_passages_with_many_edits_are_found_even_from_one_seed(documents):
+    originals = [words(f"short {n}", 60) for n in range(21)]
+    copies = [changed(passage[:56], 8) + passage[56:] for passage in originals[:20]]
+    copies.append(changed(originals[20][:30], 6) + originals[20][30:31] + changed(originals[20][31:55], 6))
+    texts = {n: around(n, passage) for n, passage in enumerate(originals + copies)}
+    passages = rows_of(repeated_passages(documents(texts)))
+    assert_sound_and_complete(texts, passages)
+    assert [row[:4] for row in passages] == [(21 + n, 30, 30 + len(copy), n) for n, copy in enumerate(copies)]
+
+
 def test_odd_rows_are_cut_alike_or_left_alone(documents):
     shared = " ".join(PASSAGE[:30])
     rows = [*enumerate(ODD_TEXTS * 2), (50, shared), *[(51, f"  é\n{shared.upper()}\t\nend ")] * 2, (None, shared)]
