@@ -7,21 +7,27 @@ Repetition alone cannot tell everything: adverts and reader comments differ from
 each other. So the markup has a say as well. What it calls furniture goes, and where it names an article, text outside
 goes and text inside counts as template only if nearly every page has it.
 
-A large host is dealt into shards of bounded size, each of which sees the template on its own pages. Each input row
-gives one result row, repeated rows included; copies of a page count as one page when repeats are counted. Null or
-empty html gives empty text, and pages of any length are read whole. Pages whose url has no host count as one host.
+A large host is dealt into shards of bounded size. Its runs are first counted over all its pages, and each shard is
+told the counts of its own runs, so results do not depend on the shards. Each input row gives one result row, repeated
+rows included; copies of a page count as one page when repeats are counted. Null or empty html gives empty text, and
+pages of any length are read whole. Pages whose url has no host count as one host.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
 from ratecast.llm.corpus import broadcast_if_small, declaration, stored
 from ratecast.llm.html_blocks import FURNITURE, INVISIBLE, UNMARKED, Block, page_blocks
+from ratecast.llm.packed import Entries, Picker, combine, group_bounds, one_of_each, reduce_by_key, take, varies
 from ratecast.llm.suffix_array import SuffixArray, build_suffix_array
 from ratecast.session import shuffle_width
 
@@ -29,13 +35,18 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _COVERED_SHARE = 0.8
 _LINK_SHARE = 0.6
 
+_RUN = {"key": np.int64, "host": np.int64, "shard": np.int32, "version": np.int64}
+_HTML_BYTES_PER_RUN = 10
+_MAX_PASSES = 2
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
-    """A run of `run_tokens` tags and words is template if it is on `min_share` of a shard's pages, and on two at least.
+    """A run of `run_tokens` tags and words is template if it is on `min_share` of a host's pages, and on two at least.
 
-    Inside marked content it must be on `content_share` of them, and on `content_pages` at least. Without `use_markup`
-    repetition alone decides. A shard holds about `shard_pages` pages or `shard_bytes` of html at most.
+    So is a run on `section_pages` pages of a host of any size, as each section of a host may have its own template.
+    Inside marked content it must be on `content_share` of the host's pages, and on `content_pages` at least. Without
+    `use_markup` repetition alone decides. A shard holds about `shard_pages` pages or `shard_bytes` of html at most.
     """
 
     run_tokens: int = 8
@@ -45,6 +56,7 @@ class ExtractionSettings:
     use_markup: bool = True
     shard_pages: int = 128
     shard_bytes: int = 8 << 20
+    section_pages: int = 32
 
 
 def extract_main_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> DataFrame:
@@ -54,10 +66,13 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     """
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
     hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    load = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
-    large = stored(hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1), "large-hosts")
+    size = F.sum(F.octet_length("html"))
+    load = F.greatest(F.count("*") / settings.shard_pages, size / settings.shard_bytes)
+    hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards"), size.alias("bytes"))
+    large = stored(hosts.where(F.col("shards") > 1), "large-hosts")
     sharded = hosted.join(broadcast_if_small(large), "host", "left").select(
         "host",
+        "shards",
         F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard"),
         "page_id",
         "url",
@@ -65,15 +80,78 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     )
     counts = "n_chars long, n_blocks long, n_template_blocks long"
     schema = f"{declaration(pages, 'page_id')}, url string, text string, {counts}"
-    shards = sharded.repartition(shuffle_width(pages.sparkSession), "host", "shard").groupBy("host", "shard")
-    return shards.applyInArrow(lambda shard: _extract_shard(shard, settings), schema)
+    expected = (large.agg(F.sum("bytes")).first()[0] or 0) // _HTML_BYTES_PER_RUN
+    recurring = _host_counts(sharded.where(F.col("shards") > 1), expected, settings)
+    shards, runs = (
+        rows.repartition(shuffle_width(pages.sparkSession), "host", "shard").groupBy("host", "shard")
+        for rows in (sharded.drop("shards"), recurring)
+    )
+    return shards.cogroup(runs).applyInArrow(lambda shard, known: _extract_shard(shard, known, settings), schema)
+
 
+def _host_counts(sharded: DataFrame, expected: int, settings: ExtractionSettings) -> DataFrame:
+    """`host, shard, keys, pages`: the runs that a shard shares with others, and how many of the host's pages have each.
 
-def _extract_shard(shard: pa.Table, settings: ExtractionSettings) -> pa.Table:
-    pages = [page_blocks(page) for page in shard["html"].to_pylist()]
+    The host's own hash stands for a run that every page has, and so gives the number of its pages.
+    """
+    rows, schema = sharded.select("host", "shard", "html"), "host long, shard long, keys array<long>, pages array<long>"
+    return reduce_by_key(rows, partial(_page_runs, settings), _RUN, _count_runs, schema, expected, _MAX_PASSES)
+
+
+def _page_runs(
+    settings: ExtractionSettings, batches: Iterable[pa.RecordBatch], pick: Picker
+) -> Iterator[Entries]:
+    for chunk in tokens.chunks(batches, "html"):
+        pages, hosts, shards = _parse(chunk["html"], settings), chunk["host"].to_numpy(), chunk["shard"].to_numpy()
+        words, first_blocks = _tokens(pages)
+        rows, _, keys = _runs(words.hashes(), words.bounds[2 * first_blocks], hosts, settings.run_tokens)
+        picked = pick(keys := np.append(keys, hosts))
+        rows = np.append(rows, np.arange(len(pages)))[picked]
+        yield {"key": keys[picked], "host": hosts[rows], "shard": shards[rows], "version": _versions(pages)[rows]}
+
+
+def _count_runs(runs: Entries) -> pa.Table:
+    """A run that stays within one shard needs no row: that shard's suffix array counts all its pages."""
+    runs = take(runs, varies(runs["shard"], group_bounds(runs["key"])))
+    numbers = tokens.owners_of(group_bounds(runs["key"]))
+    runs["pages"] = np.bincount(numbers[one_of_each(runs["key"], runs["version"])])[numbers]
+    runs = take(runs, one_of_each(runs["key"], runs["shard"]))
+    runs = take(runs, np.lexsort([runs["shard"], runs["host"]]))
+    bounds = group_bounds(combine(runs["host"], runs["shard"]))
+    owners = {name: runs[name][bounds[:-1]].astype(np.int64) for name in ("host", "shard")}
+    keys, pages = (tokens.list_array(runs[name], bounds) for name in ("key", "pages"))
+    return pa.table({**owners, "keys": keys, "pages": pages})
+
+
+def _parse(html: pa.Array, settings: ExtractionSettings) -> list[list[Block]]:
+    pages = [page_blocks(page) for page in html.to_pylist()]
     if not settings.use_markup:
         pages = [[block._replace(zone=UNMARKED, linked=0) for block in page] for page in pages]
-    often, nearly_always = _template_marks(pages, settings)
+    return pages
+
+
+def _tokens(pages: list[list[Block]]) -> tuple[tokens.Words, np.ndarray]:
+    """The tags and the words of each block as two texts, and the number of each page's first block."""
+    parts = pa.array([part for page in pages for block in page for part in (block.tags, block.text)], pa.large_string())
+    return tokens.find_words(*tokens.concatenate(parts)), tokens.offsets_of([*map(len, pages)])
+
+
+def _versions(pages: list[list[Block]]) -> np.ndarray:
+    """A hash of each page that its copies share, whatever their furniture."""
+    contents = ("\n".join(block.text for block in page if block.zone != FURNITURE) for page in pages)
+    return np.frombuffer(b"".join(blake2b(text.encode(), digest_size=8).digest() for text in contents), np.int64)
+
+
+def _runs(hashes: np.ndarray, bounds: np.ndarray, hosts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The page, the place and the key of every run of `length` tokens. Keys differ between hosts."""
+    places = tokens.ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+    rows = tokens.owners_of(bounds)[places]
+    return rows, places, tokens.window_hashes(hashes, length)[places] ^ hosts[rows]
+
+
+def _extract_shard(shard: pa.Table, known: pa.Table, settings: ExtractionSettings) -> pa.Table:
+    pages = _parse(shard["html"], settings)
+    often, nearly_always = _template_marks(pages, shard["host"].to_numpy(), known, settings)
     texts = [_main_text(*page) for page in zip(pages, often, nearly_always)]
     return pa.table(
         {
@@ -87,26 +165,29 @@ def _extract_shard(shard: pa.Table, settings: ExtractionSettings) -> pa.Table:
     )
 
 
-def _template_marks(pages: list[list[Block]], settings: ExtractionSettings) -> list[list[list[bool]]]:
+def _template_marks(
+    pages: list[list[Block]], hosts: np.ndarray, known: pa.Table, settings: ExtractionSettings
+) -> list[list[list[bool]]]:
     """For each page's blocks, whether recurring runs cover them: by the general rule, then by that for content."""
-    blocks = [block for page in pages for block in page]
-    parts = pa.array([part for block in blocks for part in (block.tags, block.text)], pa.large_string())
-    words = tokens.find_words(*tokens.concatenate(parts))
-    first_blocks = tokens.offsets_of([*map(len, pages)])
-    numbers = pa.array(words.hashes()).dictionary_encode().indices.to_numpy()
-    index = build_suffix_array(numbers, words.bounds[2 * first_blocks], settings.run_tokens)
-
-    versions: dict[tuple[str, ...], int] = {}
-    contents = (tuple(block.text for block in page if block.zone != FURNITURE) for page in pages)
-    version_of_page = np.array([versions.setdefault(text, len(versions)) for text in contents])
-    spread = _pages_per_run(index, version_of_page, settings.run_tokens)
+    words, first_blocks = _tokens(pages)
+    hashes, bounds = words.hashes(), words.bounds[2 * first_blocks]
+    index = build_suffix_array(pa.array(hashes).dictionary_encode().indices.to_numpy(), bounds, settings.run_tokens)
+    versions, version_of_page = np.unique(_versions(pages), return_inverse=True)
+    spread, total = _pages_per_run(index, version_of_page, settings.run_tokens), len(versions)
 
     # The stream has one separator after each page.
+    if len(known):
+        rows, places, keys = _runs(hashes, bounds, hosts, settings.run_tokens)
+        found = pc.index_in(pa.array(np.append(keys, hosts[0])), pc.list_flatten(known["keys"]))
+        counts = pc.list_flatten(known["pages"]).take(found).fill_null(0).to_numpy()
+        spread[places + rows] = np.maximum(spread[places + rows], counts[:-1])
+        total = max(total, counts[-1])
     shift = tokens.owners_of(first_blocks)
     starts, ends = words.bounds[1::2] + shift, words.bounds[2::2] + shift
+    often = max(2, min(settings.min_share * total, settings.section_pages))
     marks = []
-    for least, share in (2, settings.min_share), (settings.content_pages, settings.content_share):
-        runs = np.flatnonzero(spread >= max(least, share * len(versions)))
+    for least in often, max(settings.content_pages, settings.content_share * total):
+        runs = np.flatnonzero(spread >= least)
         covered = tokens.offsets_of(tokens.covered(runs, runs + settings.run_tokens, len(spread)))
         template = covered[ends] - covered[starts] >= _COVERED_SHARE * (ends - starts)
         marks.append([page.tolist() for page in np.split(template, first_blocks[1:-1])])

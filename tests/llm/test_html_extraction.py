@@ -52,6 +52,21 @@ def test_a_template_without_telling_markup_is_found_in_every_shard_of_its_host(d
     assert rows_of(found, "page_id", "text", "n_template_blocks") == [(n, bodies[n], 3) for n in [*range(96), 95]]
 
 
+def test_each_sections_template_is_found_on_a_large_host(documents, no_broadcasts):
+    # Every twentieth page quotes one line, which is too seldom for a template.
+    bodies = [prose(n if n % 20 else "quoted", 30) + f" {n}" for n in range(400)]
+    pages = [f"<div>{prose(f'section {n % 4}', 12)}</div><p>{body}" for n, body in enumerate(bodies)]
+    found = extract_main_text(documents([(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)], PAGES))
+    assert rows_of(found, "page_id", "text") == list(enumerate(bodies))
+
+
+def test_a_page_alone_in_its_shard_loses_its_template_and_copies_count_once(documents):
+    bodies = [prose(min(n, 9), 30) for n in range(50)]
+    rows = [(n, f"http://a.example/{n}", f"<div>{prose('top', 12)}</div><p>{body}") for n, body in enumerate(bodies)]
+    found = extract_main_text(documents(rows, PAGES), ExtractionSettings(shard_bytes=50))
+    assert rows_of(found, "page_id", "text") == list(enumerate(bodies))
+
+
 def test_inside_an_article_only_what_nearly_every_page_has_is_template(documents):
     articles = [[prose(n, 40), *[prose("quoted", 15)] * (n % 2)] for n in range(10)]
     pages = [f"<article><p>{'<p>'.join(parts)}<p>{prose('please share', 10)}</article>" for parts in articles]
