@@ -57,7 +57,8 @@ class DedupSettings:
 def repeated_passages(docs: DataFrame, settings: DedupSettings = DedupSettings()) -> DataFrame:
     """`doc_id, start, end, source_id, source_start, source_end, identity`: word ranges that an earlier document has."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    shared = stored(_with_first_occurrence(texts.mapInArrow(partial(_minimizers, settings), _SEEDS)), "shared-seeds")
+    seeds = texts.mapInArrow(partial(_minimizers, settings), _SEEDS)
+    shared = stored(_with_first_occurrence(seeds, F.lit(True)), "shared-seeds")
     encoded = texts.mapInArrow(_encode, "doc_id long, all_words binary")
     encoded = stored(encoded.groupBy("doc_id").agg(F.max("all_words").alias("all_words")), "words")
     aligned = _align(_chains(shared, settings), encoded, settings)
@@ -100,11 +101,13 @@ def _cuts() -> Column:
     return F.transform(F.array(ordered), merge)[0].alias("cuts")
 
 
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """`doc_id, place, source_id, source_place` for the seeds that several documents hold."""
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+def _with_first_occurrence(seeds: DataFrame, asks: Column) -> DataFrame:
+    """Adds `source_id, source_place` to each row that `asks`, if a text after its seed's first one asks too."""
+    last = F.max(F.when(asks, F.col("doc_id"))).alias("last")
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), last)
     shared = firsts.where(F.col("first.doc_id") < F.col("last")).select("seed", "first.*")
-    return seeds.join(stored(shared.toDF("seed", "source_id", "source_place"), "first-seeds"), "seed").drop("seed")
+    sources = stored(shared.toDF("seed", "source_id", "source_place"), "first-seeds")
+    return seeds.where(asks).join(sources, "seed").drop("seed")
 
 
 def _chains(shared: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -183,15 +186,20 @@ def _with_edited_rest(found: DataFrame, encoded: DataFrame, settings: DedupSetti
 
 
 def _verbatim_rest(texts: DataFrame, shared: DataFrame, aligned: DataFrame, settings: DedupSettings) -> DataFrame:
-    """The windows of `min_words` words that still repeat once the aligned passages are gone, as passages."""
-    cuts = aligned.select("doc_id", "start", "end")
+    """The windows of `min_words` words that an earlier text has and the aligned passages do not cover, as passages.
+
+    A window that is cut can still be the first occurrence, unless it lies within one verbatim passage.
+    """
+    cuts = aligned.select("doc_id", "start", "end", "identity")
     marks = shared.select("doc_id", "place").unionByName(cuts, allowMissingColumns=True)
-    by_document = marks.groupBy("doc_id").agg(F.collect_list("place").alias("places"), _cuts())
+    copies = F.collect_list(F.when(F.col("identity") == 1, F.array("start", "end"))).alias("copies")
+    by_document = marks.groupBy("doc_id").agg(F.collect_list("place").alias("places"), _cuts(), copies)
     stretches = by_document.where(F.size("places") > 1).mapInArrow(
-        partial(_open_stretches, settings), "doc_id long, stretches array<struct<start long, end long>>"
+        partial(_stretches, settings), "doc_id long, stretches array<struct<start long, end long, is_open boolean>>"
     )
-    suspects = texts.join(broadcast_if_small(stored(stretches, "open-stretches"), F.size("stretches")), "doc_id")
-    repeats = _with_first_occurrence(suspects.mapInArrow(partial(_whole_windows, settings.min_words), _SEEDS))
+    suspects = texts.join(broadcast_if_small(stored(stretches, "stretches"), F.size("stretches")), "doc_id")
+    windows = suspects.mapInArrow(partial(_whole_windows, settings.min_words), f"{_SEEDS}, is_open boolean")
+    repeats = _with_first_occurrence(windows, F.col("is_open"))
     shift = (F.col("source_place") - F.col("place")).alias("shift")
     diagonals = repeats.where(F.col("doc_id") != F.col("source_id")).groupBy("doc_id", "source_id", shift)
     places = F.col("places")
@@ -278,25 +286,30 @@ def _align_batches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -
             yield pa.RecordBatch.from_pylist(passages)
 
 
-def _open_stretches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where a repeated window can start: each of its windows of k-mers has a shared seed, and it is not cut whole."""
+def _stretches(settings: DedupSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where a repeated window can start: each of its windows of k-mers has a shared seed. Open if not cut whole."""
     inner = settings.min_words - settings.seed_words - settings.seed_window + 2
     for batch in batches:
         rows = []
-        for doc_id, places, cuts in zip(batch["doc_id"].to_pylist(), batch["places"], batch["cuts"].to_pylist()):
+        others = (batch[name].to_pylist() for name in ("doc_id", "cuts", "copies"))
+        for places, doc_id, cuts, copies in zip(batch["places"], *others):
             places = places.values.to_numpy()
             length = int(places.max()) + settings.min_words + 1
             first_windows = np.maximum(places - settings.seed_window + 1, 0)
             seeded = tokens.offsets_of(tokens.covered(first_windows, places + 1, length))
             starts = np.flatnonzero(seeded[inner:] - seeded[:-inner] == inner)
-            if len(starts) and cuts:
-                bounds = np.array([(cut["start"], cut["end"]) for cut in cuts])
-                gone = tokens.offsets_of(tokens.covered(*bounds.T, length))
-                starts = starts[gone[starts + settings.min_words] - gone[starts] < settings.min_words]
+            if len(starts) and copies:
+                firsts, ends = np.array(copies).T
+                starts = starts[~tokens.covered(firsts, ends - settings.min_words + 1, length)[starts]]
             if len(starts):
-                runs = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1)
-                rows.append({"doc_id": doc_id, "stretches": [(run[0], run[-1] + 1) for run in runs]})
-        stretch = pa.struct({"start": pa.int64(), "end": pa.int64()})
+                bounds = np.array([(cut["start"], cut["end"]) for cut in cuts], np.int64).reshape(-1, 2)
+                gone = tokens.offsets_of(tokens.covered(*bounds.T, length))
+                is_open = gone[starts + settings.min_words] - gone[starts] < settings.min_words
+                breaks = np.flatnonzero((np.diff(starts) > 1) | np.diff(is_open))
+                firsts, lasts = np.append(0, breaks + 1), np.append(breaks, -1)
+                stretches = zip(starts[firsts], starts[lasts] + 1, is_open[firsts].tolist())
+                rows.append({"doc_id": doc_id, "stretches": list(stretches)})
+        stretch = pa.struct({"start": pa.int64(), "end": pa.int64(), "is_open": pa.bool_()})
         yield pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "stretches": pa.list_(stretch)}))
 
 
@@ -305,7 +318,9 @@ def _whole_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         words = tokens.lower_words(chunk["text"])
         starts, ends = tokens.word_ranges(chunk["stretches"], words.bounds, width - 1)
         hashes = tokens.window_hashes(words.hashes(), width)
-        yield _seed_batch(chunk, words, hashes, tokens.ranges(starts, ends - starts))
+        is_open = chunk["stretches"].flatten().field("is_open").to_numpy(zero_copy_only=False)
+        windows = _seed_batch(chunk, words, hashes, tokens.ranges(starts, ends - starts))
+        yield windows.append_column("is_open", pa.array(is_open.repeat(ends - starts)))
 
 
 def _cut_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,15 @@ def test_short_passages_with_many_edits_are_found_even_from_one_seed(documents):
     assert [row[:4] for row in passages] == [(21 + n, 30, 30 + len(copy), n) for n, copy in enumerate(copies)]
 
 
+def test_a_window_across_two_cut_passages_is_still_a_source(documents):
+    # The first text takes the seeds at the joint, so that they form no chain.
+    planted = [PASSAGE[40:80], PASSAGE[:60], PASSAGE[60:], PASSAGE, PASSAGE[30:90]]
+    texts = {n: around(n, passage) for n, passage in enumerate(planted)}
+    passages = rows_of(repeated_passages(documents(texts)))
+    assert_sound_and_complete(texts, passages)
+    assert passages[-1] == (4, 30, 90, 3, 60, 120, 1.0)
+
+
 def test_odd_rows_are_cut_alike_or_left_alone(documents):
     shared = " ".join(PASSAGE[:30])
     rows = [*enumerate(ODD_TEXTS * 2), (50, shared), *[(51, f"  é\n{shared.upper()}\t\nend ")] * 2, (None, shared)]
