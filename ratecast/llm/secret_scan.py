@@ -3,7 +3,7 @@
 Three kinds of finding always count: `assign`, a long value given to a name like password; `access`, an access key
 id; and `hex`, a long hexadecimal string. Other parts of a credential are too common to report alone. Such a weak
 `identifier`, `secret` or `endpoint` is reported only when an interval join finds its complement close by in the
-same scope, which is a paragraph or a [section] of a configuration file.
+same scope, which ends at a blank line or a [section] header. Under such a header, parts link at any distance.
 
 Offsets count code points and ends are exclusive. Only findings are shuffled, and each meets just those in its own
 stretch of text, so a long document full of keys is no burden. Each input row gives one result row, repeated rows
@@ -58,6 +58,7 @@ PATTERNS = (
     Pattern("endpoint", "endpoint", r"://(?:[^\s/@]+@)?([\w-][\w.-]*\w(?::\d+)?)", 1),
     Pattern("endpoint", "endpoint", rf"(?i)(host(?:name)?|server|endpoint){_GIVEN}(?!\w+://)([\w.-]*\w(?::\d+)?)", 2),
     Pattern("scope", "scope", r"\n[\x20\t\r]*(?=\n|\[[^\]\n]{1,80}\]\r?\n)"),
+    Pattern("section", "section", r"(?:\A|\n)[\x20\t\r]*(\[[^\]\n]{1,80}\])(?=\r?\n)", 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -66,7 +67,7 @@ _KINDS = list(dict.fromkeys(pattern.kind for pattern in PATTERNS))
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """`doc_id, spans`, each span a `kind, start, end`, by start. Linked parts are at most `reach` characters apart."""
+    """`doc_id, spans`, each span a `kind, start, end`, by start. Outside sections, parts link within `reach`."""
     rank = F.array_position(F.lit(_KINDS), F.col("kind"))
     by_place = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
     spans = F.transform(by_place, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
@@ -99,7 +100,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200)
 
 
 def _findings(docs: DataFrame, reach: int) -> DataFrame:
-    """`key, kind, start, end` of the base findings, and of the weak parts whose complement is in reach."""
+    """`key, kind, start, end` of the base findings, and of the weak parts whose complement is in reach or section."""
     parts = stored(_parts(docs), "secret-parts")
     is_base = F.col("kind").isin(*BASE_KINDS)
 
@@ -107,14 +108,24 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
         first, last = F.col("start") - margin, F.col("end") + margin
         return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach))).alias("stretch")
 
-    weak = parts.where(~is_base).select("*", stretches(reach))
+    def is_linked(role: str) -> Column:
+        in_section = (F.col(f"last_{role}") >= F.col("end")) | (F.col(f"first_{role}") <= F.col("start"))
+        return distance.between(0, reach) & (other.role == role) | F.coalesce(in_section, F.lit(False))
+
+    # A part may not overlap its complement. The first end and the last start of a role tell whether one lies apart.
+    scopes = parts.groupBy("key", "scope").agg(
+        F.bool_or(F.col("kind") == "section").alias("is_section"),
+        *(F.min(F.when(F.col("role") == role, F.col("end"))).alias(f"first_{role}") for role in _ROLES),
+        *(F.max(F.when(F.col("role") == role, F.col("start"))).alias(f"last_{role}") for role in _ROLES),
+    )
+    weak = parts.where(F.col("kind").isin(*_ROLES)).join(scopes.where("is_section"), ["key", "scope"], "left")
     described = F.struct("role", "start", "end", is_base.alias("base"))
     others = parts.select("key", "scope", stretches(0), described.alias("other"))
     other = F.col("other")
     distance = F.greatest(other.start - F.col("end"), F.col("start") - other.end)
-    neighbours = weak.join(others, ["key", "scope", "stretch"])
+    neighbours = weak.select("*", stretches(reach)).join(others, ["key", "scope", "stretch"])
     linked = neighbours.groupBy("key", "kind", "start", "end").agg(
-        *(F.bool_or(distance.between(0, reach) & (other.role == role)).alias(role) for role in _ROLES),
+        *(F.bool_or(is_linked(role)).alias(role) for role in _ROLES),
         F.bool_or(other.base & (other.start <= F.col("start")) & (F.col("end") <= other.end)).alias("known"),
     )
     complete = (

@@ -59,6 +59,16 @@ def test_weak_parts_are_reported_only_beside_their_complement(documents):
     assert {text: [(kind, text[start:end]) for kind, start, end in found[n]] for n, text in texts.items()} == LINKED
 
 
+def test_parts_link_across_a_whole_section(documents):
+    # A configuration file made up for the test.
+    start, end = f"id = {ACCESS}\nnote = {'x' * 600}\n", f"aws_secret_access_key = {RANDOM}"
+    linked = [f"[default]\n{start}{end}", f"é\n[default]\r\n{start}{end}"]
+    apart = [f"[default]\n{start}[other]\n{end}", start + end]
+    masked = [text.replace(RANDOM, "#") for text in linked] + apart
+    redacted = redact_secrets(documents(dict(enumerate(linked + apart))), mask="#")
+    assert_same_rows(redacted.select("text"), [(text.replace(ACCESS, "#"),) for text in masked])
+
+
 def test_redaction_masks_every_span_and_nothing_else(documents, no_broadcasts):
     masked = {
         f"\U0001f600 token='x{HEX}x', {ACCESS}{HEX}": "\U0001f600 token='#', #",
