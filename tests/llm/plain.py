@@ -110,14 +110,14 @@ def unigram_scores(texts, trains):
         yield doc_id, len(own), sum(token in counts for token in own), total, score
 
 
-def base_secrets(text):
+def base_secrets(text, whole_matches=False):
     kinds = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
         ("access", r"AKIA[A-Z0-9]+", 0, 18),
         ("hex", r"[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -35,7 +35,7 @@ def spans_of(docs) -> dict:
 def test_the_sample_corpus(spark, small, sample_texts):
     expected = []
     for doc_id, text in sample_texts.items():
-        spans = plain.base_secrets(text)
+        spans = plain.base_secrets(text, whole_matches=True)
         listed = ["{}:{}:{}".format(*span) for span in spans]
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         expected.append((doc_id, *counts, plain.digest(listed), ",".join(listed)))
@@ -43,6 +43,12 @@ def test_the_sample_corpus(spark, small, sample_texts):
     assert any(row[-1] for row in expected)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, documents, tmp_path):
+    documents({1: f"\U0001f600 Token = '{HEX}' secret=short"}).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:27", "hex:11:27"]
+    assert_same_rows(queries.secret_scan(spark, str(tmp_path)), [(1, 1, 0, 1, plain.digest(listed), ",".join(listed))])
+
+
 def test_base_spans_of_jumbled_and_odd_texts(documents):
     chance = random.Random(8)
     names, values = ["Token", "secret", "api_key", "ſecret"], ["\U0001f600", "AKIA", ACCESS, HEX, HEX[:9]]
