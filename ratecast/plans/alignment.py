@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.indicators import MEASURES
-from ratecast.operators.asof import History, asof_join, history_join, latest_of_each
-from ratecast.operators.joins import lookup_join
+from ratecast.operators.asof import History, asof_join, history_join
 from ratecast.operators.reshape import stack
 from ratecast.operators.slicing import Slicing
-from ratecast.plans.decisions import DECISION_KEY, MEETING
+from ratecast.operators.timelines import join_each_series
+from ratecast.plans.decisions import DECISION_KEY
 from ratecast.plans.mart import Readings, is_complete
 from ratecast.plans.series import current_versions, with_finite_measures
 
@@ -71,4 +71,4 @@ def history_up_to_meetings(staged: DataFrame, observations: DataFrame, series: s
 
 def _match_every_series(staged: DataFrame, history: History) -> DataFrame:
     """One row per decision and series that had begun by then, with its matches in `history`."""
-    return lookup_join(staged, latest_of_each(staged, history, ["economy_id"], "series", "decision_date"), MEETING)
+    return join_each_series(staged.select(*DECISION_KEY), history, ["economy_id"], "series", "decision_date")
