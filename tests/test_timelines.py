@@ -44,3 +44,7 @@ def assert_one_shuffle_per_side(match, frame, capsys) -> None:
 
 def test_known_matches_are_neither_sorted_nor_shuffled(frame, capsys):
     assert_one_shuffle_per_side(alignment.latest_as_known, frame, capsys)
+
+
+def test_latest_matches_are_neither_sorted_nor_shuffled(frame, capsys):
+    assert_one_shuffle_per_side(alignment.latest_of_every_series, frame, capsys)
