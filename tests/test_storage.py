@@ -154,3 +154,14 @@ def test_a_scoped_setting_is_restored(spark):
     with scoped_setting(spark, "spark.sql.shuffle.partitions", "3"), scoped_setting(spark, "example.key", "x"):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("example.key", None)) == ("8", None)
+
+
+def test_merged_rows_are_shuffled_once_and_without_a_second_copy_of_their_rank(spark, tmp_path, frame, capsys):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ROW, "key", ("key",), ("version",))
+    with scoped_setting(spark, "spark.ratecast.buckets", "1"):
+        keyed.replace(frame([(n, 1, str(n)) for n in range(2000)], ROW))
+    keyed.merge(frame([(0, 1, None), (1, 0, "stale")], ROW))
+    keyed.read().explain()
+    after, before = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "Sort" not in before and "max_by" not in after
+    assert rows_of(keyed.read().where("key < 2")) == [(0, 1, None), (1, 1, "1")]
