@@ -188,3 +188,15 @@ def test_crowded_odd_rows_around_1970_match_sql(spark, inputs, deliver, name):
     deliver("rate_decisions", [(n, pick(1, 1, 2, 3), *row) for n, row in enumerate(texts)])
     query, sql = STATED[name]
     assert_matches_sql(query(spark, inputs.folder), sql, inputs.folder)
+
+
+def test_revised_readings_reach_the_features_without_being_settled_first(lake, frame, capsys):
+    stored = [(n, 1, "cpi", day("2020-02-01"), nanos("2020-01-01") - n * 10**14, n / 7, 1.0) for n in range(1000)]
+    gold.index_readings(lake, Readings.from_observations(frame(stored, "observations")))
+    revision = frame([(-1, 1, "cpi", day("2020-03-01"), nanos("2020-01-01"), -5.0, 1.0)], "observations")
+    gold.index_readings(lake, Readings.from_observations(revision), day("2020-03-01"))
+    days = frame([(1, day("2020-04-01"))], "economy_id long, decision_date date")
+    readings = gold.readings_of(lake, days.select("economy_id"))
+    readings.rows.explain()
+    assert "Aggregate" not in capsys.readouterr().out and readings.rows.count() == 1001
+    assert rows_of(mart.features_as_of(days, readings), "trimmed_mean_yoy") == [(-5.0,)]
