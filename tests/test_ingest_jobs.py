@@ -3,6 +3,7 @@
 import hashlib
 import json
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -150,3 +151,11 @@ def test_files_written_by_pandas_are_imported(lake, tmp_path):
     old.assign(**{"GDP_$": 0.0}).to_parquet(tmp_path / "old" / "gdp" / "rows.parquet")
     with pytest.raises(ValueError, match="collide"):
         legacy.import_series(lake, str(tmp_path / "old"))
+
+
+def test_judged_responses_are_read_back_from_files_that_can_be_split(lake, frame):
+    responses = frame([(1, "XA", "FR.INR.LEND", instant("2026-06-01"), 200, response_body())], "api_responses")
+    with mock.patch.object(annual, "pack_envelopes", wraps=annual.pack_envelopes) as pack:
+        annual.extract(lake, responses)
+    (judged,) = pack.call_args.args
+    assert judged.inputFiles() and lake.envelopes.read().count() == 1
