@@ -159,3 +159,11 @@ def test_judged_responses_are_read_back_from_files_that_can_be_split(lake, frame
         annual.extract(lake, responses)
     (judged,) = pack.call_args.args
     assert judged.inputFiles() and lake.envelopes.read().count() == 1
+
+
+def test_files_are_dealt_evenly_for_parsing_however_they_were_scanned(spark):
+    cores = spark.sparkContext.defaultParallelism
+    names = "id AS file_id", "id AS economy_id", "'cpi' AS series", "DATE'2026-06-01' AS snapshot_date", "'' AS content"
+    lopsided = spark.range(1000 * cores, numPartitions=cores).where("id < 1000").selectExpr(*names)
+    sizes = series._as_text(lopsided).rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and max(sizes) < 250
