@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.ml import trees
+from ratecast.ml import binned, trees
 from ratecast.ml.classifier import Classifier
 from ratecast.ml.fitting import MAX_UNBINNED_ROWS, fit_classifiers
 from ratecast.session import scoped_setting
@@ -80,3 +80,24 @@ def test_the_forest_of_a_large_table_varies_its_trees_and_finds_the_signal(spark
     assert constant == 0 and signal > 0.9 and noise + signal == pytest.approx(1)
     boxes = forest.models[0].boxes
     assert len(boxes) == 20 and len({tree.tobytes() for tree in boxes}) > 3
+
+
+@pytest.fixture
+def cells_counted(spark, monkeypatch):
+    """Counts the cells that enter histograms."""
+    counted = spark.sparkContext.accumulator(0)
+    histogram = trees.histogram
+
+    def counting(groups, count, codes, amounts):
+        counted.add(len(groups))
+        return histogram(groups, count, codes, amounts)
+
+    monkeypatch.setattr(binned, "histogram", counting)
+    with scoped_setting(spark, MAX_UNBINNED_ROWS, "0"):
+        yield counted
+
+
+def test_boosting_counts_at_most_half_the_cells_below_the_root(spark, cells_counted):
+    rows = planted(spark, 900).withColumn("noise", (F.col("id") % 25).cast("double"))
+    fit(rows, "boosted", boosted_rounds=1, boosted_depth=3)
+    assert 9 * 25 < cells_counted.value <= 2 * 9 * 25
