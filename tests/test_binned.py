@@ -101,3 +101,9 @@ def test_boosting_counts_at_most_half_the_cells_below_the_root(spark, cells_coun
     rows = planted(spark, 900).withColumn("noise", (F.col("id") % 25).cast("double"))
     fit(rows, "boosted", boosted_rounds=1, boosted_depth=3)
     assert 9 * 25 < cells_counted.value <= 2 * 9 * 25
+
+
+def test_the_forest_does_not_count_every_cell_at_every_level(spark, cells_counted):
+    rows = planted(spark, 9000).withColumn("noise", (F.col("id") % 25).cast("double"))
+    fit(rows, "forest", forest_trees=4, forest_depth=3)
+    assert 4 * 9 * 25 < cells_counted.value < 2.2 * 4 * 9 * 25
