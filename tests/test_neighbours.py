@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ratecast.indicators import MEETING_LAGS
 from ratecast.ml.smote import oversample
-from ratecast.operators.kdtree import nearest
+from ratecast.operators.kdtree import KdTree, nearest
 from ratecast.operators.neighbours import with_nearest_neighbours
 from ratecast.queries import models
 from tests.compare import rows_of
@@ -45,6 +45,24 @@ def test_the_tree_search_is_exact(seed, size, dimensions, k, decimals):
         assert list(zip(distance[query == n], found[query == n])) == brute_force(points, ids, point, k)
 
 
+def test_outliers_do_not_make_points_visit_many_cells():
+    points = np.random.default_rng(2).normal(size=(8000, 3)) * [1, 1, 1e-3]
+    points[:2000:2, 2] = np.geomspace(1e-3, 1e30, 1000)
+    tree, ordinary = KdTree.fit(points, 250), points[2000:]
+    visitors, _ = tree.reach(ordinary, np.full(len(ordinary), 0.02**2))
+    assert len(visitors) < 1.5 * len(ordinary)
+
+
+@pytest.mark.parametrize("offset", [1e7, 1e120])
+def test_the_tree_search_is_exact_beside_distant_points(offset):
+    random = np.random.default_rng(3)
+    points, ids = random.integers(0, 12, (900, 3)) / 4, np.arange(900)
+    points[::30, 0] += offset
+    query, distance, found = nearest(points, ids, points[:90], np.full(90, np.inf), 5)
+    for n, point in enumerate(points[:90]):
+        assert list(zip(distance[query == n], found[query == n])) == brute_force(points, ids, point, 5)
+
+
 def test_neighbours_are_exact_across_cells(frame, any_piece_size):
     rows = labelled_points()
     result = with_nearest_neighbours(frame(rows, POINTS), by=["label"], id_column="id", features="xyz", k=5).collect()
