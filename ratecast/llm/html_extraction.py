@@ -13,7 +13,7 @@ rows included; copies of a page count as one page when repeats are counted. Null
 pages of any length are read whole. Pages whose url has no host count as one host.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ratecast.llm import tokens
 from ratecast.llm.corpus import broadcast_if_small, declaration, stored
+from ratecast.llm.frequent import frequent_keys
 from ratecast.llm.html_blocks import FURNITURE, INVISIBLE, UNMARKED, Block, page_blocks
 from ratecast.llm.packed import Entries, Picker, combine, group_bounds, one_of_each, reduce_by_key, take, varies
 from ratecast.llm.suffix_array import SuffixArray, build_suffix_array
@@ -39,6 +40,9 @@ _RUN = {"key": np.int64, "host": np.int64, "shard": np.int32, "version": np.int6
 _HTML_BYTES_PER_RUN = 10
 _MAX_PASSES = 2
 
+# Marks the runs to be counted, given their keys and their hosts.
+_RunFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
@@ -80,8 +84,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     )
     counts = "n_chars long, n_blocks long, n_template_blocks long"
     schema = f"{declaration(pages, 'page_id')}, url string, text string, {counts}"
-    expected = (large.agg(F.sum("bytes")).first()[0] or 0) // _HTML_BYTES_PER_RUN
-    recurring = _host_counts(sharded.where(F.col("shards") > 1), expected, settings)
+    recurring = _host_counts(sharded.where(F.col("shards") > 1), large, settings)
     shards, runs = (
         rows.repartition(shuffle_width(pages.sparkSession), "host", "shard").groupBy("host", "shard")
         for rows in (sharded.drop("shards"), recurring)
@@ -89,24 +92,54 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     return shards.cogroup(runs).applyInArrow(lambda shard, known: _extract_shard(shard, known, settings), schema)
 
 
-def _host_counts(sharded: DataFrame, expected: int, settings: ExtractionSettings) -> DataFrame:
+def _host_counts(sharded: DataFrame, hosts: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """`host, shard, keys, pages`: the runs that a shard shares with others, and how many of the host's pages have each.
 
-    The host's own hash stands for a run that every page has, and so gives the number of its pages.
+    The host's own hash stands for a run that every page has, and so gives the number of its pages. Runs that occur
+    less than `section_pages` times are not shuffled, except on hosts with so few different pages that they matter.
     """
-    rows, schema = sharded.select("host", "shard", "html"), "host long, shard long, keys array<long>, pages array<long>"
-    return reduce_by_key(rows, partial(_page_runs, settings), _RUN, _count_runs, schema, expected, _MAX_PASSES)
+
+    def runs_on(some: DataFrame) -> int:
+        return (some.agg(F.sum("bytes")).first()[0] or 0) // _HTML_BYTES_PER_RUN
+
+    def count(pages: DataFrame, wanted: _RunFilter, expected: int) -> DataFrame:
+        emit = partial(_page_runs, settings, wanted)
+        schema = "host long, shard long, keys array<long>, pages array<long>"
+        return reduce_by_key(pages, emit, _RUN, _count_runs, schema, expected, _MAX_PASSES)
+
+    def is_frequent(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        return frequent.admits(keys) | (keys == owners)
+
+    rows = sharded.select("host", "shard", "html")
+    frequent = frequent_keys(rows, partial(_run_keys, settings), settings.section_pages, runs_on(hosts))
+    counts = count(rows, is_frequent, frequent.occurrences)
+
+    totals = counts.groupBy("host").agg(F.max(F.array_max("pages")).alias("total"))
+    lowest = min(settings.min_share, settings.content_share) * F.col("total")
+    few = stored(hosts.join(totals.where(lowest < settings.section_pages), "host", "left_semi"), "hosts-of-few-pages")
+    if few.isEmpty():
+        return counts
+    their_rows = rows.join(broadcast_if_small(few), "host", "left_semi")
+    return counts.union(count(their_rows, lambda keys, owners: ~is_frequent(keys, owners), runs_on(few)))
+
+
+def _run_keys(settings: ExtractionSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for chunk in tokens.chunks(batches, "html"):
+        words, first_blocks = _tokens(_parse(chunk["html"], settings))
+        yield _runs(words.hashes(), words.bounds[2 * first_blocks], chunk["host"].to_numpy(), settings.run_tokens)[-1]
 
 
 def _page_runs(
-    settings: ExtractionSettings, batches: Iterable[pa.RecordBatch], pick: Picker
+    settings: ExtractionSettings, wanted: _RunFilter, batches: Iterable[pa.RecordBatch], pick: Picker
 ) -> Iterator[Entries]:
     for chunk in tokens.chunks(batches, "html"):
         pages, hosts, shards = _parse(chunk["html"], settings), chunk["host"].to_numpy(), chunk["shard"].to_numpy()
         words, first_blocks = _tokens(pages)
         rows, _, keys = _runs(words.hashes(), words.bounds[2 * first_blocks], hosts, settings.run_tokens)
-        picked = pick(keys := np.append(keys, hosts))
-        rows = np.append(rows, np.arange(len(pages)))[picked]
+        rows, keys = np.append(rows, np.arange(len(pages))), np.append(keys, hosts)
+        picked = np.flatnonzero(wanted(keys, hosts[rows]))
+        picked = picked[pick(keys[picked])]
+        rows = rows[picked]
         yield {"key": keys[picked], "host": hosts[rows], "shard": shards[rows], "version": _versions(pages)[rows]}
 
 

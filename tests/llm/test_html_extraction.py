@@ -3,7 +3,7 @@
 import html
 import re
 
-from ratecast.llm import queries
+from ratecast.llm import html_extraction, queries
 from ratecast.llm.corpus import SCHEMAS
 from ratecast.llm.html_extraction import ExtractionSettings, extract_main_text
 from tests.compare import assert_same_rows, rows_of
@@ -74,5 +74,21 @@ def test_inside_an_article_only_what_nearly_every_page_has_is_template(documents
     assert_same_rows(found.select("text"), [(" ".join(parts),) for parts in articles])
 
 
+def test_only_runs_that_can_be_template_are_shuffled(spark, documents, monkeypatch):
+    shuffled, count_runs = spark.sparkContext.accumulator(0), html_extraction._count_runs
+
+    def counting(runs):
+        shuffled.add(len(runs["key"]))
+        return count_runs(runs)
+
+    monkeypatch.setattr(html_extraction, "_count_runs", counting)
+    # The first line is on just enough pages for a template, and the second on one too few.
+    lines = [prose("enough" if n < 32 else "too few" if n < 63 else f"own {n}", 12) for n in range(200)]
+    rows = [(n, f"http://a.example/{n}", f"<div>{line}</div><p>{prose(n, 100)}") for n, line in enumerate(lines)]
+    found = extract_main_text(documents(rows, PAGES), ExtractionSettings(shard_pages=4))
+    assert rows_of(found, "page_id", "text") == [(n, f"{lines[n]} " * (n >= 32) + prose(n, 100)) for n in range(200)]
+    assert 200 < shuffled.value < 1000
+
+
 def test_an_empty_table(documents):
     assert extract_main_text(documents([], PAGES)).count() == 0
