@@ -49,6 +49,17 @@ def test_edit_distance(left, right):
     assert chaining.edit_distance(left, right) == plain.edit_distance(left, right)
 
 
+@thorough
+@given(symbols, symbols.filter(len))
+def test_no_alignment_passes_the_farthest_end_of_its_start(left, right):
+    shared = [place for place, word in enumerate(left) if word in right]
+    expected = [
+        (start, 1 + max(last for count, last in enumerate(shared[n:], 1) if 5 * count >= 4 * (last + 1 - start)))
+        for n, start in enumerate(shared)
+    ]
+    assert list(zip(*chaining.farthest_ends(np.array(left, int), np.array(right), 0.8))) == expected
+
+
 @thorough
 @given(st.lists(st.tuples(places, places, st.integers(1, 9)), min_size=1, max_size=12, unique=True))
 def test_the_first_chain_is_the_best_and_every_segment_is_in_one(segments):
