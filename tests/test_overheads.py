@@ -1,5 +1,10 @@
 """Costs that jobs avoid without changing their results."""
 
+import platform
+import subprocess
+import sys
+from pathlib import Path
+
 from ratecast.ml import experiment
 from ratecast.session import ARROW_BATCH_BYTES, narrow_rows, scoped_setting
 from tests.samples import QUICK
@@ -22,3 +27,20 @@ def test_narrow_batches_stay_bounded_by_rows_and_overlapping_blocks_restore_the_
             starts = rows.mapInArrow(lambda batches: (batch[:1] for batch in batches), "id long")
             assert [row.id for row in starts.collect()] == [0, 10_000, 20_000]
         assert spark.conf.get(ARROW_BATCH_BYTES) == "1k"
+
+
+def test_passes_over_blocks_reuse_their_memory():
+    script = """
+import resource
+import numpy as np
+from ratecast.ml.binned import _measure_each
+
+def fresh_pages(size):
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    np.ones(size) * np.ones(size) + np.ones(size) * np.ones(size)
+    return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+print(sum(list(_measure_each(fresh_pages, [200_000] * 12))[2:]))
+"""
+    pages = int(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1]))
+    assert pages < 200 or platform.libc_ver()[0] != "glibc"
