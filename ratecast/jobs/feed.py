@@ -21,9 +21,14 @@ def import_history(lake: Lake, decisions: DataFrame) -> None:
     lake.decisions.append(as_stored(decisions, "history"), tag="history")
 
 
+def parse_pages(lake: Lake, pages: DataFrame) -> DataFrame:
+    """The pages' table rows as stored. Until other pages are parsed, every job here takes them in place of `pages`."""
+    return pages if "row_no" in pages.columns else lake.save("work/publish/page_rows", read_pages(pages))
+
+
 def scan(lake: Lake, pages: DataFrame) -> DataFrame:
     """The decisions on the pages, each of which is parsed once. Pages without a usable table are reported."""
-    read = lake.save("work/publish/page_rows", read_pages(pages))
+    read = parse_pages(lake, pages)
     lake.save("reports/unusable_pages", unusable_pages(read))
     return decision_rows(read).drop("url")
 

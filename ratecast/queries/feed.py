@@ -59,6 +59,7 @@ def decision_feed_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_reload_job(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
     """What becomes of each meeting when those from `since` on are deleted and restored from the latest pages."""
     inputs = Inputs(spark, data_dir)
-    lake, pages, history = _lake_with_history(inputs), inputs.documents("decision_pages"), readings(spark, data_dir)
+    lake, history = _lake_with_history(inputs), readings(spark, data_dir)
+    pages = feed.parse_pages(lake, inputs.documents("decision_pages"))
     feed.feed_mart(lake, pages, history, refreshable=True)
     return feed.reload_period(lake, pages, history, since)

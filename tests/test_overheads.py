@@ -3,10 +3,15 @@
 import platform
 import subprocess
 import sys
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
+from ratecast.jobs import feed
 from ratecast.ml import experiment
+from ratecast.queries.feed import decision_reload_job
 from ratecast.session import ARROW_BATCH_BYTES, narrow_rows, scoped_setting
+from tests.compare import rows_of
 from tests.samples import QUICK
 
 
@@ -44,3 +49,13 @@ print(sum(list(_measure_each(fresh_pages, [200_000] * 12))[2:]))
 """
     pages = int(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1]))
     assert pages < 200 or platform.libc_ver()[0] != "glibc"
+
+
+def test_a_feed_and_its_reload_parse_the_pages_once(spark, inputs, deliver, monkeypatch):
+    # This page is made up for the test.
+    html = "<table><tr><th>Date<th>Change<th>Rate<th>Related Documents<tr><td>4 Feb 2025<td>0.00<td>4.10<td></table>"
+    deliver("decision_pages", [(1, 1, "https://bank.example", datetime(2025, 3, 1), html)])
+    monkeypatch.setattr(feed, "read_pages", Mock(wraps=feed.read_pages))
+    account = decision_reload_job(spark, inputs.folder)
+    assert rows_of(account) == [(1, date(2025, 2, 4), "reloaded", 1, 1, 0, "0.00", "4.10")]
+    assert feed.read_pages.call_count == 1
