@@ -5,10 +5,12 @@ import subprocess
 import sys
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
-from ratecast.jobs import feed
+from ratecast.jobs import feed, gold, training
 from ratecast.ml import experiment
+from ratecast.queries import streams
 from ratecast.queries.feed import decision_reload_job
 from ratecast.session import ARROW_BATCH_BYTES, narrow_rows, scoped_setting
 from tests.compare import rows_of
@@ -59,3 +61,12 @@ def test_a_feed_and_its_reload_parse_the_pages_once(spark, inputs, deliver, monk
     account = decision_reload_job(spark, inputs.folder)
     assert rows_of(account) == [(1, date(2025, 2, 4), "reloaded", 1, 1, 0, "0.00", "4.10")]
     assert feed.read_pages.call_count == 1
+
+
+def test_the_readings_of_a_forecast_stream_are_indexed_during_training(spark, inputs, monkeypatch):
+    both_running = Barrier(2, timeout=20)
+    monkeypatch.setattr(training, "train_meeting_models", lambda *_: both_running.wait())
+    monkeypatch.setattr(gold, "index_readings", lambda *_: both_running.wait())
+    monkeypatch.setattr(streams.enrichment, "forecast_following_meetings", Mock())
+    streams.stream_forecast(spark, inputs.folder, QUICK)
+    assert streams.enrichment.forecast_following_meetings.call_count == 1
