@@ -111,3 +111,18 @@ def test_balanced_meetings(spark, small, tiny_pieces):
     rows = rows_of(models.smote_balance(spark, small))
     assert {len(row[5]) for row in rows} == {len(MEETING_LAGS)}
     assert_balanced(rows)
+
+
+def test_only_tied_hits_are_sorted_by_id(monkeypatch):
+    points, ids = np.random.default_rng(4).normal(size=(2000, 4)), np.arange(2000)
+    points[1], sizes, lexsort = points[0], [], np.lexsort
+
+    def recording(keys):
+        sizes.append(len(keys[0]))
+        return lexsort(keys)
+
+    monkeypatch.setattr(np, "lexsort", recording)
+    query, distance, found = nearest(points, ids, points, np.full(2000, np.inf), 5)
+    assert sum(sizes) < 200
+    for n, point in enumerate(points[:50]):
+        assert list(zip(distance[query == n], found[query == n])) == brute_force(points, ids, point, 5)
