decision_reload_job: shuffle daily readings once in and once out

Symptom: The job shuffled 1,230 MB for 0.07 GB of input, close to half of it to store the daily readings and match them again.
Evidence: Indexing shuffled the readings by day (183 MB) and again by bucket (172 MB); the refresh shuffled them by day (147 MB) and again by economy (44 MB), though they were already one a day.
Fix: Give the daily readings one shuffle each way: by ranges of bucket and key when stored, with crowded days reduced first, and by economy when matched, without version columns unless merges are pending.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2638 -> 2603 s, shuffle 12.32 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.93 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 10890 -> 10243 s, shuffle 79.24 -> 49.32 GB, spill 6.39 -> 0.00 GB, read 24.72 -> 23.63 GB, longest task 64 -> 59 s, peak JVM execution memory of a task 1141 -> 839 MB; with hot keys, at 1 GB of input CPU 2645 -> 2469 s, shuffle 10.61 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.68 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 503 MB.

@@ -10,7 +10,9 @@ from ratecast.indicators import MEASURES, SERIES
 from ratecast.lake import Lake
 from ratecast.operators.joins import lookup_join, with_change_kind
 from ratecast.operators.ordered import RowOrder, with_position
+from ratecast.operators.ranking import latest_per_key
 from ratecast.operators.reshape import safe_name
+from ratecast.operators.slicing import Slicing
 from ratecast.plans import annual, mart
 from ratecast.plans.decisions import DECISION_KEY, MEETING, invalid_dates, stage
 from ratecast.plans.mart import Readings
@@ -72,7 +74,7 @@ def index_readings(lake: Lake, readings: Readings, since: date | None = None) ->
     if since and lake.daily_readings.exists():
         _index_new_readings(lake, readings.where(F.col("snapshot_date") >= since))
     else:
-        lake.daily_readings.replace(mart.daily_winners(readings))
+        _index_all_readings(lake, readings)
 
 
 def readings_of(lake: Lake, economies: DataFrame) -> Readings:
@@ -81,7 +83,9 @@ def readings_of(lake: Lake, economies: DataFrame) -> Readings:
     A day's older versions may be among them. An as-of join passes over those, so they are not shuffled out first.
     """
     table = lake.daily_readings
-    return Readings(table.read_versions(table.buckets_of(economies)), table.precedence).of_economies(economies)
+    buckets = table.buckets_of(economies)
+    order = table.precedence if table.has_versions(buckets) else ()
+    return Readings(table.read_versions(buckets), order, daily=True).of_economies(economies)
 
 
 def refresh_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, since: date | None) -> None:
@@ -141,6 +145,16 @@ def inventory(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _index_all_readings(lake: Lake, readings: Readings) -> None:
+    """One shuffle brings the versions of a day together and takes them to their bucket."""
+    table, usable = lake.daily_readings, readings.rows.where(mart.can_match())
+    # That shuffle sends a whole day to one task, so days with too many rows are reduced before it.
+    days = Slicing.measure(usable, table.key, ["obs_date"])
+    rows = days.shrink_oversized(usable, partial(latest_per_key, key=table.key, order=readings.order))
+    gathered = Readings(table.gather(rows), readings.order)
+    table.replace(mart.daily_winners(gathered, within=["bucket"]), gathered=True)
+
+
 def _index_new_readings(lake: Lake, new: Readings) -> DataFrame:
     winners = lake.save("work/refresh/readings", mart.daily_winners(new))
     lake.daily_readings.merge(winners)

@@ -29,6 +29,8 @@ class History(NamedTuple):
 
     Normally what becomes visible later is also greater. Set `out_of_order` where it need not be, as with
     a late revision of an old period.
+
+    Set `daily` where `rows` are already reduced to a few per key and day. They are then shuffled once, by key.
     """
 
     rows: DataFrame
@@ -36,6 +38,7 @@ class History(NamedTuple):
     order: Sequence[str]
     offers: Mapping[str, Column]
     out_of_order: bool = False
+    daily: bool = False
 
 
 def latest_as_of(days: DataFrame, history: History, by: Sequence[str], on: str, count: str | None = None) -> DataFrame:
@@ -43,9 +46,7 @@ def latest_as_of(days: DataFrame, history: History, by: Sequence[str], on: str,
 
     `count` names a further column: the number of rows that `days` has for the key and date.
     """
-    asked = days.select(*by, on, F.lit(True).alias("_asked"))
-    timeline = _offered(history, by, on).unionByName(asked, allowMissingColumns=True)
-    daily = timeline.groupBy(*by, on).agg(F.count("_asked").alias("_asked"), *_best_of_day(history))
+    daily = _one_row_a_day(days, history, by, on)
     found = daily.withColumns(_carried(history, Window.partitionBy(*by).orderBy(on))).where(F.col("_asked") > 0)
     return found.withColumnRenamed("_asked", count) if count else found.drop("_asked")
 
@@ -84,6 +85,20 @@ def history_join(days: DataFrame, history: DataFrame, order: Slicing, *, on: str
     return pairs.where(F.col("recency") > 0).drop("_block", "_visible", "_position")
 
 
+def _one_row_a_day(days: DataFrame, history: History, by: Sequence[str], on: str) -> DataFrame:
+    """For each key and day of either side, the best of every offer and how often the day is `_asked` for."""
+    offered = _offered(history, by, on)
+    if history.daily:
+        # Only `days` can have more rows per key than the calendar allows, so only they are reduced first.
+        asked = days.groupBy(*by, on).agg(F.count("*").alias("_asked"))
+        timeline = offered.unionByName(asked, allowMissingColumns=True).repartition(*by)
+        times_asked = F.zeroifnull(F.sum("_asked"))
+    else:
+        timeline = offered.unionByName(days.select(*by, on, F.lit(True).alias("_asked")), allowMissingColumns=True)
+        times_asked = F.count("_asked")
+    return timeline.groupBy(*by, on).agg(times_asked.alias("_asked"), *_best_of_day(history))
+
+
 def _offered(history: History, by: Sequence[str], on: str) -> DataFrame:
     """Each dated row's offers and their ranks, under the day `on` which they become visible."""
     offers = [offer.alias(name) for name, offer in history.offers.items()]

@@ -70,6 +70,15 @@ class Slicing:
             parts.append(compute(sliced, RowOrder(self.by, self.columns, sliced=True)).drop(SLICE))
         return reduce(DataFrame.unionByName, parts)
 
+    def shrink_oversized(self, df: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the oversized groups with `shrink` of them. All other rows pass without a shuffle."""
+        if self.cuts is None:
+            return df
+        if not self.by:
+            return shrink(df)
+        whole, oversized = (join_per_slice(df, self.cuts, self.by, how) for how in ("left_anti", "left_semi"))
+        return whole.unionByName(shrink(oversized))
+
     def with_slice(self, df: DataFrame) -> DataFrame:
         """The rows of the oversized groups with their slice number, found by binary search among the cuts."""
         df = join_per_slice(df, self.cuts, self.by, "inner") if self.by else df.withColumn("_cuts", self.cuts.scalar())

@@ -26,10 +26,14 @@ BOOKKEEPING = ("mart_index", "origin", "page_id")
 
 
 class Readings(NamedTuple):
-    """Rows of `economy_id`, `series`, `obs_date` and the measures. The greatest by `order` is the latest."""
+    """Rows of `economy_id`, `series`, `obs_date` and the measures. The greatest by `order` is the latest.
+
+    `daily` says that a series has only a few rows a day. With a single one, `order` may be empty.
+    """
 
     rows: DataFrame
     order: Sequence[str]
+    daily: bool = False
 
     @classmethod
     def from_observations(cls, observations: DataFrame) -> "Readings":
@@ -51,7 +55,7 @@ class Readings(NamedTuple):
 
     def offering(self, offers: Mapping[str, Column]) -> History:
         """The readings as the history of an as-of join, each visible from its own day."""
-        return History(self.rows, "obs_date", self.order, offers)
+        return History(self.rows, "obs_date", self.order, offers, daily=self.daily)
 
 
 def is_complete() -> Column:
@@ -64,10 +68,17 @@ def feeds_mart() -> Column:
     return F.col("series").isin(*SERIES) & is_complete()
 
 
-def daily_winners(readings: Readings) -> DataFrame:
-    """The one reading of each economy, series and day that a decision can match."""
-    usable = readings.rows.where(feeds_mart() & F.col("obs_date").isNotNull())
-    winners = latest_per_key(usable, [*SERIES_KEY, "obs_date"], readings.order)
+def can_match() -> Column:
+    """Whether a reading feeds the mart and has a day from which decisions see it."""
+    return feeds_mart() & F.col("obs_date").isNotNull()
+
+
+def daily_winners(readings: Readings, within: Sequence[str] = ()) -> DataFrame:
+    """The one reading of each economy, series and day that a decision can match.
+
+    `within` names columns that follow from those three, and by which the readings are partitioned as well.
+    """
+    winners = latest_per_key(readings.rows.where(can_match()), [*within, *SERIES_KEY, "obs_date"], readings.order)
     return with_absent_as_null(winners, "date_ns long, obs_id long")
 
 

@@ -81,11 +81,14 @@ class BucketedTable:
         folders = [f"{start}/{name}" for name in files.names_in(self.spark, start, "bucket=*")]
         return scan(self.spark, self.schema, folders)
 
-    def replace(self, df: DataFrame) -> None:
-        """Replace the contents with `df`, which may itself be computed from this table."""
+    def replace(self, df: DataFrame, *, gathered: bool = False) -> None:
+        """Replace the contents with `df`, which may itself be computed from this table.
+
+        Rows that `KeyedTable.gather` has `gathered` bring their `bucket` along, and are written where they lie.
+        """
         before, layout = self._layout(), self._empty_layout()
         layout.start, layout.retired = before.free_write(), sorted(before.live_writes())
-        self._write(df, layout, layout.start)
+        self._write(df, layout, layout.start, gathered)
         self._commit(layout)
 
     def replace_buckets(self, buckets: Collection[int], df: DataFrame) -> None:
@@ -122,12 +125,15 @@ class BucketedTable:
     def _read(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
         return scan(self.spark, self.schema, self._folders(layout, buckets))
 
-    def _write(self, df: DataFrame, layout: _Layout, write: int) -> list[int]:
+    def _write(self, df: DataFrame, layout: _Layout, write: int, gathered: bool = False) -> list[int]:
         """Store `df` as the newest write of its buckets in `layout`, and return those buckets."""
         folder = f"{self.path}/write-{write}"
         layout.version += 1
-        placed = F.lit(layout.version).cast("long").alias("_version"), self._bucket(len(layout.buckets))
-        rows = conform(df, self.schema).select("*", *placed).hint("rebalance", "bucket")
+        version, bucket_of_row = F.lit(layout.version).cast("long").alias("_version"), self._bucket(len(layout.buckets))
+        if gathered:
+            rows = conform(df, f"{self.schema}, bucket long").select("*", version)
+        else:
+            rows = conform(df, self.schema).select("*", version, bucket_of_row).hint("rebalance", "bucket")
         rows.write.partitionBy("bucket").option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
         written = [int(name.removeprefix("bucket=")) for name in files.names_in(self.spark, folder, "bucket=*")]
         for bucket in written:
@@ -146,6 +152,15 @@ class KeyedTable(BucketedTable):
     key: tuple[str, ...]
     precedence: tuple[str, ...] = ()
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Add the `bucket` that `replace` gives each row, and shuffle the rows into even ranges of bucket and key.
+
+        They can then be grouped by both and stored without another shuffle. Each task writes to few buckets, and
+        a hot `by` value is spread over several tasks by the rest of the key.
+        """
+        bucket = self._bucket(len(self._empty_layout().buckets))
+        return rows.withColumn("bucket", bucket).repartitionByRange("bucket", *self.key)
+
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace rows; `changes` holds at most one per key. Merging twice equals merging once."""
         layout = self._layout()
@@ -159,6 +174,11 @@ class KeyedTable(BucketedTable):
         buckets = range(len(self._layout().buckets)) if buckets is None else buckets
         self.replace_buckets(buckets, self.read(buckets))
 
+    def has_versions(self, buckets: Collection[int]) -> bool:
+        """Whether any of the buckets has pending merges, so that `read_versions` may give a key more than once."""
+        layout = self._layout()
+        return any(len(layout.buckets[bucket]) > 1 for bucket in buckets)
+
     def read_versions(self, buckets: Collection[int]) -> DataFrame:
         """The rows of some buckets with those that merges have replaced, for a reader that picks winners anyway."""
         return super()._read(self._layout(), buckets)

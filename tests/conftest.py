@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,20 @@ def deliver(inputs):
     return add_file
 
 
+@pytest.fixture
+def plans_writing(spark, monkeypatch):
+    """Gives the physical plans of the Parquet writes so far whose path contains a name, oldest first."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writes.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    with scoped_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        yield lambda name: [plan for path, plan in writes if name in path]
+
+
 @pytest.fixture
 def tiny_pieces(spark):
     """Makes groups of a few rows count as oversized, so that the code for hot keys runs."""
