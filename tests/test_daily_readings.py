@@ -86,3 +86,19 @@ def test_indexed_readings_are_matched_in_one_shuffle(lake, readings, staged, mon
     _, before_last_shuffle = capsys.readouterr().out.split("Exchange", 1)
     assert "partial_max" not in before_last_shuffle and bool(indexed.order) == has_merges
     assert rows_of(features) == rows_of(mart.features_as_of(days, readings, "repeats"))
+
+
+def test_a_refreshable_mart_is_built_from_the_indexed_readings(lake, readings, staged, plans_writing):
+    stored = gold.store_decision_mart(lake, staged, readings, refreshable=True)
+    (plan,) = plans_writing("gold/mart_decisions")
+    assert "clean/daily_readings" in plan and "obs_id" not in plan
+    assert rows_of(stored) == rows_of(mart.decision_mart(staged, readings)) and stored.count() == 6
+    assert gold.store_decision_mart(lake, staged, readings.where(F.lit(False)), refreshable=True).isEmpty()
+
+
+@pytest.mark.parametrize("obs_id", [900, None])
+def test_of_differing_readings_under_one_id_a_build_takes_the_greatest_feature(lake, frame, staged, obs_id):
+    rivals = [(obs_id, 1, "productivity", KNOWN, JUNE, *measures) for measures in ((1.0, 9.0), (2.0, 3.0))]
+    readings = Readings.from_observations(frame([*samples.observations(), *rivals], "observations"))
+    stored = gold.store_decision_mart(lake, staged, readings, refreshable=True)
+    assert rows_of(stored.where("decision_id = 102"), "year_ended_productivity_growth") == [(9.0,)]
