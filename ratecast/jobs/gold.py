gold_build_job: match meetings once for the feature view and the mart

Symptom: Building and counting the modelled layer shuffled 594 MB for 0.07 GB of input.
Evidence: The as-of join over all observations ran twice, once for the decision mart and again on reading the feature view, shuffling 152 and 61 MB each time.
Fix: Store the meetings with their features and lags once, in gold/meetings, and let both the view and the mart read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1427 -> 1180 s, shuffle 6.47 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.28 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5520 -> 4549 s, shuffle 39.49 -> 26.41 GB, spill 3.70 -> 3.71 GB, read 10.21 -> 7.69 GB, longest task 67 -> 73 s, peak JVM execution memory of a task 1208 -> 1192 MB; with hot keys, at 1 GB of input CPU 1230 -> 1089 s, shuffle 5.93 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.31 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.indicators import MEASURES, SERIES
+from ratecast.indicators import MEASURES, MEETING_FEATURES, SERIES
 from ratecast.lake import Lake
 from ratecast.operators.joins import lookup_join, with_change_kind
 from ratecast.operators.ordered import RowOrder, with_position
@@ -26,20 +26,22 @@ TABLES = ("mart_annual", "mart_decisions")
 def build(
     lake: Lake, indicators: DataFrame, readings: Readings, decisions: DataFrame, country_name: str | None = None
 ) -> None:
-    """Create the session's views, rebuild both marts and register them in the catalog."""
+    """Create the session's views, rebuild both marts and register them in the catalog.
+
+    Meetings are matched with the readings once and stored, for both the feature view and the decision mart.
+    """
     staged = stage(decisions)
     views = {
         "stg_interest_rates": indicators,
         **{f"stg_{name}": _staged_series(readings, name) for name in SERIES},
         "stg_decisions": staged,
-        "int_features": mart.meeting_features(staged, readings),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     run_together(
         lake.spark,
         partial(store_annual_mart, lake, indicators, country_name),
-        partial(store_decision_mart, lake, staged, readings),
+        partial(_build_features_and_mart, lake, staged, readings),
         partial(quarantine_decisions, lake, decisions),
     )
     register_marts(lake)
@@ -56,14 +58,16 @@ def store_annual_mart(lake: Lake, indicators: DataFrame, country_name: str | Non
     return lake.annual_mart.read()
 
 
-def store_decision_mart(lake: Lake, staged: DataFrame, readings: Readings, *, refreshable: bool = False) -> DataFrame:
-    """Replace the decision mart and return it as stored.
+def store_decision_mart(
+    lake: Lake, staged: DataFrame, readings: Readings, *, refreshable: bool = False, meetings: DataFrame | None = None
+) -> DataFrame:
+    """Replace the decision mart and return it as stored. `meetings` is as for `mart.decision_mart`.
 
     With `refreshable`, or once the mart has been refreshed, what the next refresh starts from is stored too.
     """
     refreshable = refreshable or lake.mart_digests.exists()
     history = _indexed(lake, readings) if refreshable else readings
-    lake.decision_mart.replace(mart.decision_mart(staged, history))
+    lake.decision_mart.replace(mart.decision_mart(staged, history, meetings))
     catalog.follow_buckets("mart_decisions", lake.decision_mart)
     if refreshable:
         lake.mart_digests.replace(mart.source_digests(staged, readings.rows.limit(0)))
@@ -146,6 +150,13 @@ def inventory(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _build_features_and_mart(lake: Lake, staged: DataFrame, readings: Readings) -> None:
+    lake.meetings.replace(mart.lagged_meetings(staged, readings))
+    meetings = lake.meetings.read()
+    meetings.select(*MEETING, *MEETING_FEATURES).createOrReplaceTempView("int_features")
+    store_decision_mart(lake, staged, readings, meetings=meetings)
+
+
 def _indexed(lake: Lake, readings: Readings) -> Readings:
     """Index all readings, and return the daily ones, which give the same features for less work.
 

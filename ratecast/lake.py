@@ -120,6 +120,12 @@ class Lake:
         """Distinct yearly observations."""
         return self._table("gold/mart_annual", _ANNUAL_VALUE)
 
+    @property
+    def meetings(self) -> Table:
+        """Each meeting's features and lags as of the last build of the modelled layer. The feature view reads it."""
+        schema = f"economy_id long, decision_date date, {_FEATURES_WITH_LAGS}, first_index long"
+        return self._table("gold/meetings", schema)
+
     @property
     def decision_mart(self) -> BucketedTable:
         """Decisions with their features and lags. `economy_id` and the position `mart_index` identify a row."""

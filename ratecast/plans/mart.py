@@ -119,16 +119,24 @@ def meeting_features(staged: DataFrame, readings: Readings, count: str | None =
     return features.where(F.col("matched_series") == len(SERIES)).drop("matched_series")
 
 
-def decision_mart(staged: DataFrame, readings: Readings) -> DataFrame:
+def lagged_meetings(staged: DataFrame, readings: Readings) -> DataFrame:
+    """`meeting_features` with those of the previous meeting, and the `first_index` of each meeting in the mart."""
+    by_date = RowOrder(["economy_id"], ["decision_date"])
+    lagged = with_lags(meeting_features(staged, readings, count="repeats"), by_date, MEETING_LAGS)
+    return with_running_total(lagged, by_date, "first_index", F.col("repeats"))
+
+
+def decision_mart(staged: DataFrame, readings: Readings, meetings: DataFrame | None = None) -> DataFrame:
     """Each decision that has all six series, with every feature and its value in the previous mart row.
 
     `mart_index` numbers an economy's rows by date and then by arrival. Lags and positions are taken over
     meetings, of which an economy has at most one a day. Only the first decision of a meeting needs the
     previous meeting's values; for its repeats the previous row is the same meeting.
+
+    A caller that has the `lagged_meetings` of these inputs already passes them as `meetings`.
     """
-    by_date = RowOrder(["economy_id"], ["decision_date"])
-    lagged = with_lags(meeting_features(staged, readings, count="repeats"), by_date, MEETING_LAGS)
-    meetings = with_running_total(lagged, by_date, "first_index", F.col("repeats"))
+    if meetings is None:
+        meetings = lagged_meetings(staged, readings)
     by_arrival = Slicing.measure(staged, MEETING, arrival_order(staged))
     numbered = by_arrival.apply(staged, partial(with_position, name="repeat_no"))
     is_first = F.col("repeat_no") == 0

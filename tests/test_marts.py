@@ -133,6 +133,28 @@ def test_the_modelled_layer_names_its_measures_and_can_be_rebuilt(spark, lake, f
     assert rows_of(lake.load("quarantine/decisions"), "decision_id") == [(900,)]
 
 
+def test_the_feature_view_and_the_mart_share_one_match(spark, lake, frame, sources, plans_writing, capsys):
+    gold.build(lake, frame([], "annual_indicators"), sources()[1], frame(samples.decisions(), "rate_decisions"))
+    spark.table("int_features").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sum("partial_max" in plan for plan in plans_writing("gold/")) == 1
+    assert rows_of(spark.table("int_features")) == [(1, *row) for row in FEATURES]
+
+
+def test_the_feature_view_keeps_odd_meetings_and_follows_a_rebuild(spark, lake, frame, sources):
+    # Made-up slips: a repeated row, a missing economy and a missing date.
+    odd = [*[(900, 1, "4 Jun 2019", None, None)] * 2, (901, None, "4 Jun 2019", "0", "1"), (902, 1, None, "0", "1")]
+    staged, readings = sources(odd, [(number, None, *rest) for number, _, *rest in samples.observations()])
+    yearly = frame([], "annual_indicators")
+    gold.build(lake, yearly, readings, frame([*samples.decisions(), *odd], "rate_decisions"))
+    view, features = spark.table("int_features"), mart.meeting_features(staged, readings)
+    assert view.dtypes == features.dtypes
+    assert rows_of(view) == [(None, *FEATURES[1]), *((1, *row) for row in FEATURES)]
+    assert rows_of(lake.decision_mart.read()) == rows_of(mart.decision_mart(staged, readings))
+    gold.build(lake, yearly, readings, frame([], "rate_decisions"))
+    assert spark.table("int_features").count() == spark.table("mart_decisions").count() == 0
+
+
 def test_yearly_lags_count_rows_and_an_unchanged_rate_is_down(frame):
     years = {2015: (5.0, 1.0), 2016: (5.5, 2.0), 2017: (5.5, 3.0), 2019: (5.0, 4.0)}
 
