@@ -50,7 +50,7 @@ def test_readings_are_shuffled_once_to_be_indexed(lake, readings, plans_writing)
 
 def test_odd_readings_are_indexed_under_their_own_buckets(lake, readings, frame, any_piece_size):
     table = lake.daily_readings
-    winners = mart.daily_winners(readings).select(*table.read().columns)
+    winners = mart.daily_winners(readings, mark_disputes=True).select(*table.read().columns)
     gold.index_readings(lake, readings.where(F.lit(False)))
     assert table.exists() and table.read().isEmpty()
     with scoped_setting(lake.spark, BUCKET_COUNT, "5"):
